@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.functions.cleaning import literal, or_default
+
 NULL_KEY_PART = "_null_"
 
 
 def surrogate_key(*columns: str, separator: str = "-") -> Column:
     """The hex MD5 of a natural key. Facts and dimensions compute it alike, so neither has to look the other up."""
-    parts = [F.coalesce(F.col(column).cast("string"), F.lit(NULL_KEY_PART)) for column in columns]
-    return F.md5(F.concat_ws(separator, *parts))
+    parts = (or_default(f"string({column})", NULL_KEY_PART) for column in columns)
+    return F.expr(f"md5(concat_ws({literal(separator)}, {', '.join(parts)}))")
 
 
 def first_match(cases: Sequence[tuple[Column, str]], default: str | None = None) -> Column:
@@ -23,15 +25,21 @@ def first_match(cases: Sequence[tuple[Column, str]], default: str | None = None)
     return choice.otherwise(default)
 
 
-def band(value: Column, floors: Mapping[str, int], default: str) -> Column:
-    """The label with the highest floor that `value` reaches."""
-    descending = sorted(floors, key=floors.get, reverse=True)
-    return first_match([(value >= floors[label], label) for label in descending], default)
+def band(column: str, floors: Mapping[str, int], default: str) -> Column:
+    """The label with the highest floor that the column reaches."""
+    return _case(
+        {label: f"{column} >= {floors[label]}" for label in sorted(floors, key=floors.get, reverse=True)}, default
+    )
+
+
+def group_codes(column: str, groups: Mapping[str, Sequence[str]], default: str) -> Column:
+    """The name of the group that lists the column's code, compared exactly."""
+    return _case({name: f"{column} IN ({', '.join(map(literal, codes))})" for name, codes in groups.items()}, default)
 
 
-def group_codes(code: Column, groups: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The name of the group that lists `code`, compared exactly."""
-    return first_match([(code.isin(*codes), name) for name, codes in groups.items()], default)
+def _case(conditions: Mapping[str, str], default: str) -> Column:
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return F.expr(f"CASE {branches} ELSE {literal(default)} END")
 
 
 def first_present(*columns: str, default: str) -> Column:

@@ -24,7 +24,9 @@ class CurrentCustomers:
         self.spark = warehouse.spark
         self.holders = BatchLog(self.spark, warehouse.location("token_holders", "silver"))
         self.orders = BatchLog(self.spark, warehouse.location("token_orders", "silver"))
-        self.people = KeyedTable(self.spark, warehouse.location("current_dim_customers", "gold"), ["customer_unique_id"])
+        self.people = KeyedTable(
+            self.spark, warehouse.location("current_dim_customers", "gold"), ["customer_unique_id"]
+        )
 
     def apply(self, batch_id: BatchId, raw_customers: DataFrame, raw_orders: DataFrame) -> None:
         """Merge a batch of bronze rows. Only people with a new row or a newly matched order are written."""

@@ -46,7 +46,9 @@ def delivery_days_model(spark: SparkSession, source: Source, cutoff: date = TRAI
 
 def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
     """One row per order whose headers agree: its outcomes, whether it `is_history`, and its `features`."""
-    promised = _clipped(micros_between("order_purchase_at", "order_estimated_delivery_at") / (24 * MICROS_PER_HOUR), LONGEST_DAYS)
+    promised = _clipped(
+        micros_between("order_purchase_at", "order_estimated_delivery_at") / (24 * MICROS_PER_HOUR), LONGEST_DAYS
+    )
     orders = _with_route(_unambiguous_orders(mart), mart).select(
         "order_id",
         "seller_id",
@@ -82,7 +84,9 @@ def _unambiguous_orders(mart: Mart) -> DataFrame:
     header = F.struct(*(column for column in orders.columns if column != "order_id"))
     versions = orders.groupBy("order_id").agg(F.min(header).alias("header"), F.max(header).alias("other"))
     single = versions.where("header = other").select("order_id", "header.*")
-    dated = with_dates(single.withColumn("purchased", date_key("order_purchase_at")), mart, "purchased", ["month_of_year"])
+    dated = with_dates(
+        single.withColumn("purchased", date_key("order_purchase_at")), mart, "purchased", ["month_of_year"]
+    )
     return dated.dropna(subset="month_of_year")
 
 
@@ -93,7 +97,9 @@ def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
     located = materialize(with_position(lookup(orders, prefixes, "customer_id"), positions, "prefix", "to"))
 
     sellers = with_position(seller_places(mart), positions, "seller_zip_code_prefix", "from")
-    weights = mart["stg_products"].groupBy("product_id").agg(F.max(_clipped(F.col("product_weight_g"), 100_000)).alias("grams"))
+    weights = mart["stg_products"].groupBy("product_id").agg(
+        F.max(_clipped(F.col("product_weight_g"), 100_000)).alias("grams")
+    )
     lines = lookup(lookup(mart["stg_order_items"], sellers, "seller_id"), weights, "product_id")
     lines = lines.join(located.select("order_id", "to_lat", "to_lng"), "order_id")
     km = great_circle_km(*map(F.col, ("from_lat", "from_lng", "to_lat", "to_lng")))

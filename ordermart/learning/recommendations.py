@@ -49,7 +49,9 @@ def product_recommendations(
             owned.selectExpr("*", "0D AS strength", "true AS is_owned"),
         )
     )
-    tallied = votes.groupBy("customer_pk", "place").agg(F.sum("strength").alias("strength"), F.max("is_owned").alias("is_owned"))
+    tallied = votes.groupBy("customer_pk", "place").agg(
+        F.sum("strength").alias("strength"), F.max("is_owned").alias("is_owned")
+    )
     offers = lookup(tallied.where("NOT is_owned"), ranking, "place", "inner")
     scored = offers.withColumn("score", F.round(F.col("strength") + F.col("buyers") / max(bought.count(), 1), 12))
     best = top_per_key(scored, ["customer_pk"], [F.desc("score"), "place"], per_buyer, "product_rank")
@@ -59,7 +61,9 @@ def product_recommendations(
 def _links(histories: Ordered, neighbours: int) -> DataFrame:
     """Each product's strongest links, in both directions of time: `place`, `other` and `strength`."""
     steps = histories.previous("before", F.struct("place", "buyers")).rows.dropna(subset="before")
-    both_ways = steps.selectExpr("stack(2, place, buyers, before.place, before.place, before.buyers, place) AS (place, buyers, other)")
+    both_ways = steps.selectExpr(
+        "stack(2, place, buyers, before.place, before.place, before.buyers, place) AS (place, buyers, other)"
+    )
     counted = both_ways.groupBy("place", "buyers", "other").count()
     strongest = top_per_key(counted, ["place"], [F.desc("count"), "other"], neighbours, "rank")
     return strongest.select("place", "other", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("strength"))

@@ -47,9 +47,11 @@ def review_sentiment_model(spark: SparkSession, source: Source, cutoff: date = d
 
     The model is a logistic regression on hashed words and word pairs. The pairs carry negations.
     """
-    text = F.concat_ws(" ", "review_comment_title", "review_comment_message")
+    title = F.nullif(F.lower("review_comment_title"), F.lit(domain.NO_TITLE.lower()))
+    text = F.concat_ws(" ", title, "review_comment_message")
+    is_history = date_key("review_creation_at") < cutoff
     reviews = commented_reviews(open_mart(spark, source)).select(
-        "review_id", "is_negative", (date_key("review_creation_at") < cutoff).alias("is_history"), words(text).alias("words")
+        "review_id", "is_negative", is_history.alias("is_history"), words(text).alias("words")
     )
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(materialize(reviews))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
@@ -81,7 +83,9 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     clauses = materialize(clauses.withColumn("words", F.array_distinct(words("text"))).drop("text"))
     unhappy = clauses.where("is_negative = 1")
     marked = lookup(unhappy.withColumn("word", F.explode("words")), _complaint_words(clauses), "word", "left_semi")
-    complaints = marked.groupBy("review", "month_start_date", "clause").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    complaints = marked.groupBy("review", "month_start_date", "clause").agg(
+        F.sort_array(F.collect_set("word")).alias("words")
+    )
     complaints = materialize(complaints)
 
     # Clustering sees each wording once, weighted by its use.
@@ -96,9 +100,8 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     monthly = raised.agg(F.count_distinct("review").alias("reviews"))
     totals = unhappy.groupBy("month_start_date").agg(F.count_distinct("review").alias("unhappy_reviews"))
     described = monthly.join(_describe_clusters(assigned, typical_words), "cluster").join(totals, "month_start_date")
-    return described.selectExpr(
-        "topic_id", "typical_words", "month_start_date", "reviews", "unhappy_reviews", "reviews / unhappy_reviews AS share"
-    )
+    counts = described.select("topic_id", "typical_words", "month_start_date", "reviews", "unhappy_reviews")
+    return counts.withColumn("share", F.col("reviews") / F.col("unhappy_reviews"))
 
 
 def _complaint_words(clauses: DataFrame) -> DataFrame:
@@ -113,11 +116,15 @@ def _complaint_words(clauses: DataFrame) -> DataFrame:
 def _describe_clusters(assigned: DataFrame, typical_words: int) -> DataFrame:
     """Per cluster, its rank by use as `topic_id`, and those of its top words that are half as frequent as the first."""
     uses = assigned.selectExpr("cluster", "uses", "explode(words) AS word").groupBy("cluster", "word")
-    top = top_per_key(uses.agg(F.sum("uses").alias("uses")), ["cluster"], [F.desc("uses"), "word"], typical_words, "rank")
+    top = top_per_key(
+        uses.agg(F.sum("uses").alias("uses")), ["cluster"], [F.desc("uses"), "word"], typical_words, "rank"
+    )
     typical = top.withColumn("most", F.max("uses").over(Window.partitionBy("cluster"))).where("uses * 2 >= most")
     listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ").alias("typical_words")
     clusters = typical.groupBy("cluster").agg(listed, F.max("uses").alias("uses"))
-    ranked = clusters.agg(F.sort_array(F.collect_list(F.struct(-F.col("uses"), "typical_words", "cluster"))).alias("all"))
+    ranked = clusters.agg(
+        F.sort_array(F.collect_list(F.struct(-F.col("uses"), "typical_words", "cluster"))).alias("all")
+    )
     return ranked.selectExpr("posexplode(all) AS (index, topic)").selectExpr(
         "topic.cluster", "bigint(index + 1) AS topic_id", "topic.typical_words"
     )

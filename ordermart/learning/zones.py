@@ -40,14 +40,15 @@ def _k_means(prefixes: DataFrame, zones: int) -> list[Centre]:
 
 
 def _settle(prefixes: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
-    """MLlib may stop early or leave a cluster empty. Go on, reseeding at the worst-served prefix, until neither holds."""
+    """MLlib may stop early or leave a cluster empty. Go on until neither holds, reseeding at badly served prefixes."""
     while True:
         summary = _assign(prefixes, centres).groupBy("zone_id").agg(
             F.expr("struct(sum(weight * lat) / sum(weight), sum(weight * lng) / sum(weight)) AS mean"),
             F.expr("max(struct(weight * squared_distance AS cost, lat, lng)) AS worst"),
         )
         found = summary.collect()
-        if len(found) == zones and all(math.dist(centres[row.zone_id - 1], row.mean) <= SETTLED_DEGREES for row in found):
+        drift = max(math.dist(centres[row.zone_id - 1], row.mean) for row in found)
+        if len(found) == zones and drift <= SETTLED_DEGREES:
             return centres
         seeds = sorted((row.worst for row in found), reverse=True)[: zones - len(found)]
         centres = [tuple(row.mean) for row in found] + [(seed.lat, seed.lng) for seed in seeds]

@@ -19,20 +19,20 @@ def zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
 
     Medians shrug off the swapped, unsigned and zero coordinates that would drag a mean across the map.
     """
-    observed = open_mart(spark, source)["stg_geolocation"].withColumnRenamed("geolocation_zip_code_prefix", "zip_prefix")
+    observed = _observed(open_mart(spark, source))
     located = _usual_names(observed).join(_medians(observed), "zip_prefix", "left")
     return located.select("zip_prefix", F.coalesce("points", F.lit(0)).alias("points"), "lat", "lng", "city", "state")
 
 
 def zip_positions(mart: Mart) -> DataFrame:
     """`zip_prefix`, `lat` and `lng` of the prefixes that have a position, computed once for repeated use."""
-    observed = mart["stg_geolocation"].withColumnRenamed("geolocation_zip_code_prefix", "zip_prefix")
-    return materialize(_medians(observed).drop("points"))
+    return materialize(_medians(_observed(mart)).drop("points"))
 
 
 def with_position(rows: DataFrame, positions: DataFrame, prefix: str, name: str) -> DataFrame:
     """Attach `<name>_lat` and `<name>_lng` of the zip prefix in column `prefix`, null if it has no position."""
-    return lookup(rows, positions.selectExpr(f"zip_prefix AS {prefix}", f"lat AS {name}_lat", f"lng AS {name}_lng"), prefix)
+    renamed = positions.selectExpr(f"zip_prefix AS {prefix}", f"lat AS {name}_lat", f"lng AS {name}_lng")
+    return lookup(rows, renamed, prefix)
 
 
 def seller_places(mart: Mart) -> DataFrame:
@@ -42,10 +42,16 @@ def seller_places(mart: Mart) -> DataFrame:
     )
 
 
+def _observed(mart: Mart) -> DataFrame:
+    return mart["stg_geolocation"].withColumnRenamed("geolocation_zip_code_prefix", "zip_prefix")
+
+
 def _medians(observed: DataFrame) -> DataFrame:
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     axes = F.array(*((axis.cast("decimal(12,9)") * _NANODEGREES).cast("long") for axis in (lat, lng)))
-    coordinates = observed.select("zip_prefix", F.posexplode(F.when(within_bounds(lat, lng), axes)).alias("axis", "value"))
+    coordinates = observed.select(
+        "zip_prefix", F.posexplode(F.when(within_bounds(lat, lng), axes)).alias("axis", "value")
+    )
     middle = {"lower": quantile_rank(1, 2), "upper": upper_median_rank}
     medians = values_at_ranks(coordinates, ["zip_prefix", "axis"], "value", middle, _BUCKET)
     degrees = (F.col("lower") + F.col("upper")) / (2 * _NANODEGREES)

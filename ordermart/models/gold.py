@@ -62,11 +62,11 @@ DATE_COLUMNS = """
 
 
 def region_of(state: str) -> Column:
-    return group_codes(F.col(state), domain.REGIONS, domain.UNKNOWN_REGION)
+    return group_codes(state, domain.REGIONS, domain.UNKNOWN_REGION)
 
 
 def segment_of(orders: str) -> Column:
-    return band(F.col(orders), domain.SEGMENTS, domain.NO_ORDERS_SEGMENT)
+    return band(orders, domain.SEGMENTS, domain.NO_ORDERS_SEGMENT)
 
 
 def is_delayed() -> Column:
@@ -103,7 +103,9 @@ def orders_per_token(orders: DataFrame) -> DataFrame:
 
 def order_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """`total_orders` of any status per person who has some. Orders are counted first, so copies never fan out."""
-    tokens = lookup(customers.select("customer_id", "customer_unique_id"), orders_per_token(orders), "customer_id", "inner")
+    tokens = lookup(
+        customers.select("customer_id", "customer_unique_id"), orders_per_token(orders), "customer_id", "inner"
+    )
     return tokens.groupBy("customer_unique_id").agg(F.sum("orders").alias("total_orders"))
 
 

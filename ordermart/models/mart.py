@@ -64,7 +64,9 @@ class Mart:
         """Given DataFrames by table or model name. A bronze table that is not given is empty."""
 
         def stored(name: str) -> DataFrame | None:
-            return frames[name] if name in frames else small_table(spark, [], SOURCES[name]) if name in SOURCES else None
+            if name in SOURCES and name not in frames:
+                return small_table(spark, [], SOURCES[name])
+            return frames.get(name)
 
         return cls(spark, stored)
 

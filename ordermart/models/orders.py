@@ -25,7 +25,9 @@ def latest_review_per_order(spark: SparkSession, source: Source) -> DataFrame:
         F.max(F.struct("review_answer_at", "review_id", "review_score")).alias("latest"),
         F.count_distinct("review_id").alias("review_count"),
     )
-    return latest.select("order_id", "latest.review_id", "latest.review_score", "latest.review_answer_at", "review_count")
+    return latest.select(
+        "order_id", "latest.review_id", "latest.review_score", "latest.review_answer_at", "review_count"
+    )
 
 
 def order_scores(mart: Mart) -> DataFrame:

@@ -21,7 +21,7 @@ from ordermart.functions.cleaning import (
     strip,
 )
 from ordermart.models.domain import NO_MESSAGE, NO_TITLE
-from ordermart.operators.rows import at_least, conform, require
+from ordermart.operators.rows import at_least, conform, lower_bounds, presence, require
 from ordermart.sources.schemas import BRONZE
 
 Rule = Callable[[str], str]
@@ -64,9 +64,7 @@ class SilverModel:
     def view_query(self, table: str) -> str:
         """The same model as SQL over a catalog table."""
         columns = ",\n  ".join(f"{expression} AS {name}" for name, expression in self.columns().items())
-        conditions = [f"{column} IS NOT NULL" for column in self.required]
-        conditions += [f"{column} >= {minimum}" for column, minimum in self.minimums.items()]
-        return f"SELECT\n  {columns}\nFROM {table}\nWHERE {' AND '.join(conditions)}"
+        return f"SELECT\n  {columns}\nFROM {table}\nWHERE {presence(self.required)} AND {lower_bounds(self.minimums)}"
 
     def rejection(self) -> Column:
         """For a raw row that is dropped, the first column to blame and why. Null for a row that is kept."""

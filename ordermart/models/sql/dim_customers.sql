@@ -10,8 +10,10 @@ SELECT
 FROM (
     SELECT
         customer_unique_id,
-        first(customer_city ORDER BY customer_id, customer_city NULLS LAST, customer_state NULLS LAST) AS customer_city,
-        first(customer_state ORDER BY customer_id, customer_city NULLS LAST, customer_state NULLS LAST) AS customer_state,
+        first(customer_city ORDER BY customer_id, customer_city NULLS LAST, customer_state NULLS LAST)
+            AS customer_city,
+        first(customer_state ORDER BY customer_id, customer_city NULLS LAST, customer_state NULLS LAST)
+            AS customer_state,
         count(order_id) AS total_orders
     FROM stg_customers LEFT JOIN stg_orders USING (customer_id)
     GROUP BY customer_unique_id

@@ -22,11 +22,10 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"_table_{key}" for key in keys}
     # The seed differs from table to table, or a second lookup on the same keys would reuse the first one's shuffle.
-    seed = F.lit(zlib.crc32(",".join(table.columns).encode()))
-    condition = [F.hash(*keys, seed) == F.hash(*renamed.values(), seed)]
-    for key, other in renamed.items():
-        condition.append(F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    seed = zlib.crc32(",".join(table.columns).encode())
+    condition = [f"hash({', '.join(keys)}, {seed}) = hash({', '.join(renamed.values())}, {seed})"]
+    condition += [f"{key} {'<=>' if match_nulls else '='} {other}" for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)), how).drop(*renamed.values())
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> DataFrame:

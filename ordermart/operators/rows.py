@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,20 +13,30 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
 
 
+def presence(columns: Sequence[str]) -> str:
+    """SQL for: none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns) or "true"
+
+
+def lower_bounds(minimums: Mapping[str, float]) -> str:
+    """SQL for: every column reaches its minimum. Null reaches none."""
+    return " AND ".join(f"{column} >= {minimum}" for column, minimum in minimums.items()) or "true"
+
+
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of the columns is null."""
-    return rows.where(reduce(and_, (F.col(column).isNotNull() for column in columns), F.lit(True)))
+    return rows.where(presence(columns))
 
 
 def at_least(rows: DataFrame, minimums: Mapping[str, float]) -> DataFrame:
-    """The rows in which every column reaches its minimum. Null reaches none."""
-    return rows.where(reduce(and_, (F.col(column) >= low for column, low in minimums.items()), F.lit(True)))
+    return rows.where(lower_bounds(minimums))
 
 
 def fill(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Constants in place of null, keeping each column's type."""
     types = dict(rows.dtypes)
-    return rows.withColumns({name: F.coalesce(name, F.lit(value).cast(types[name])) for name, value in defaults.items()})
+    return rows.withColumns(
+        {name: F.coalesce(name, F.lit(value).cast(types[name])) for name, value in defaults.items()}
+    )
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, rank: str) -> DataFrame:

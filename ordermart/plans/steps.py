@@ -137,7 +137,9 @@ def lines_with_header(spark: SparkSession, source: Source) -> DataFrame:
 def lines_with_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines with their order's payment totals."""
     mart = open_mart(spark, source)
-    return gold.with_payments(mart["stg_order_items"].select("order_id", "order_item_id"), payments_per_order(spark, mart))
+    return gold.with_payments(
+        mart["stg_order_items"].select("order_id", "order_item_id"), payments_per_order(spark, mart)
+    )
 
 
 def line_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -52,7 +52,11 @@ def cast_failure_audit(spark: SparkSession, source: Source) -> DataFrame:
         return totals.selectExpr(f"'{model.source}' AS table_name", "rows", "inline(counts)")
 
     return union_all(audit(model) for model in SILVER.values() if model.parsed).selectExpr(
-        "table_name", "column_name", "rows - given AS null_rows", "given - read AS failed_rows", "read AS converted_rows"
+        "table_name",
+        "column_name",
+        "rows - given AS null_rows",
+        "given - read AS failed_rows",
+        "read AS converted_rows",
     )
 
 

@@ -17,5 +17,6 @@ WITH given AS (
         unnest((SELECT [count(geolocation_lat), count(geolocation_lng)] FROM stg_geolocation))
     FROM raw_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
 )
-SELECT table_name, column_name, kept - filled AS null_rows, filled - converted AS failed_rows, converted AS converted_rows
+SELECT table_name, column_name,
+    kept - filled AS null_rows, filled - converted AS failed_rows, converted AS converted_rows
 FROM given

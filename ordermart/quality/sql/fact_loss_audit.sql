@@ -3,7 +3,8 @@ WITH lines AS (
         price,
         ifnull(order_id IS NOT NULL AND order_item_id IS NOT NULL AND price >= 0 AND freight_value >= 0, false) AS kept,
         EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = line.order_id) AS has_order,
-        (SELECT count(*) FROM stg_orders o JOIN stg_customers USING (customer_id) WHERE o.order_id = line.order_id) AS made
+        (SELECT count(*) FROM stg_orders o JOIN stg_customers USING (customer_id) WHERE o.order_id = line.order_id)
+            AS made
     FROM raw_order_items line
 )
 SELECT

@@ -30,7 +30,8 @@ WITH nulls AS (
     SELECT model, column_name, count(key_value)
     FROM (VALUES
         ('stg_customers', 'customer_id'), ('stg_orders', 'order_id'), ('stg_sellers', 'seller_id'),
-        ('stg_products', 'product_id'), ('stg_product_category', 'product_category_name'), ('fct_order', 'order_item_pk')
+        ('stg_products', 'product_id'), ('stg_product_category', 'product_category_name'),
+        ('fct_order', 'order_item_pk')
     ) AS tested (model, column_name)
     LEFT JOIN repeated_keys USING (model, column_name)
     GROUP BY ALL

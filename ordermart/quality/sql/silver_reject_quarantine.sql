@@ -12,7 +12,8 @@ WITH blamed (table_name, blame) AS (
         WHEN payment_installments < 1 THEN 'payment_installments<'
         WHEN payment_value IS NULL THEN 'payment_value' WHEN payment_value < 0 THEN 'payment_value<' END
     FROM raw_order_payments
-    UNION ALL SELECT 'raw_order_reviews', CASE WHEN review_id IS NULL THEN 'review_id' WHEN order_id IS NULL THEN 'order_id' END
+    UNION ALL SELECT 'raw_order_reviews', CASE
+        WHEN review_id IS NULL THEN 'review_id' WHEN order_id IS NULL THEN 'order_id' END
     FROM raw_order_reviews
     UNION ALL SELECT 'raw_customers', CASE
         WHEN customer_id IS NULL THEN 'customer_id' WHEN customer_unique_id IS NULL THEN 'customer_unique_id' END

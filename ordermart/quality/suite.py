@@ -93,7 +93,9 @@ def lines_with_negative_amounts(spark: SparkSession, source: Source) -> DataFram
 
 def milestones_out_of_order(spark: SparkSession, source: Source) -> DataFrame:
     """The order headers in which a milestone comes before the one that leads to it, once per broken rule."""
-    checks = {name: Holds("stg_orders", later, f"{later} >= {earlier}") for name, (later, earlier) in MILESTONE_RULES.items()}
+    checks = {
+        name: Holds("stg_orders", later, f"{later} >= {earlier}") for name, (later, earlier) in MILESTONE_RULES.items()
+    }
     return failing_rows(open_mart(spark, source), "rule_name", checks)
 
 

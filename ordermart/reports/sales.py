@@ -35,7 +35,9 @@ def sales_geography_rollup(spark: SparkSession, source: Source) -> DataFrame:
     dated = star(open_mart(spark, source), *place).dropna(subset="order_purchase_date")
     sales = dated.withColumn("year_number", F.year("order_purchase_date").cast("long"))
     levels = [["year_number", *place[:depth]] for depth in range(len(place) + 1)]
-    level = first_match([(F.grouping(column) == 0, column.removeprefix("customer_")) for column in place[::-1]], "total")
+    level = first_match(
+        [(F.grouping(column) == 0, column.removeprefix("customer_")) for column in place[::-1]], "total"
+    )
     rolled_up = sales.groupingSets(levels, "year_number", *place).agg(
         level.alias("level"),
         total("item_price").alias("revenue"),
@@ -77,7 +79,9 @@ def category_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def top_products_per_category(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The `n` products with the most revenue in each English category; ties go to the smaller product id."""
     mart = open_mart(spark, source)
-    sold = mart["fct_order"].groupBy("product_pk").agg(total("item_price").alias("revenue"), F.count("*").alias("items"))
+    sold = mart["fct_order"].groupBy("product_pk").agg(
+        total("item_price").alias("revenue"), F.count("*").alias("items")
+    )
     known = sold.join(products(mart), "product_pk")
     best = top_per_key(known, ["category"], [F.desc("revenue"), "product_id"], n, "product_rank")
     return best.select("category", "product_rank", "product_id", "revenue", "items")

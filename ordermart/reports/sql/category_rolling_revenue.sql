@@ -7,5 +7,6 @@ SELECT now.category, now.date_day, now.revenue::DECIMAL(28, 2) AS revenue,
     (sum(past.revenue) FILTER (past.date_day >= now.iso_week_start_date))::DECIMAL(28, 2) AS week_to_date,
     (sum(past.revenue) FILTER (past.date_day >= now.month_start_date))::DECIMAL(28, 2) AS month_to_date
 FROM daily now
-JOIN daily past ON past.category IS NOT DISTINCT FROM now.category AND past.date_day BETWEEN now.date_day - 31 AND now.date_day
+JOIN daily past ON past.category IS NOT DISTINCT FROM now.category
+    AND past.date_day BETWEEN now.date_day - 31 AND now.date_day
 GROUP BY now.category, now.date_day, now.revenue

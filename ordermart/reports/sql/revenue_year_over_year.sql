@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT date_day, customer_region, sum(item_price) AS revenue FROM star_rows WHERE date_day IS NOT NULL GROUP BY ALL
 ), grid AS (
-    SELECT date_day, prior_year_over_year_date_day AS earlier, unnest((SELECT list(DISTINCT customer_region) FROM daily)) AS region
+    SELECT date_day, prior_year_over_year_date_day AS earlier,
+        unnest((SELECT list(DISTINCT customer_region) FROM daily)) AS region
     FROM dim_date
     WHERE date_day BETWEEN (SELECT min(date_day) FROM daily) AND (SELECT max(date_day) FROM daily)
 )

@@ -3,7 +3,8 @@ SELECT zip_prefix, customers, list_min(distances) AS nearest_km,
     ifnull(len(list_filter(distances, lambda km: km <= 50)), 0) AS sellers_within_50km
 FROM (
     SELECT zip_prefix, customers, list_transform(sellers, lambda s: 2 * 6371 * asin(sqrt(
-        sin(radians(s.north - lat) / 2) ^ 2 + cos(radians(lat)) * cos(radians(s.north)) * sin(radians(s.east - lng) / 2) ^ 2
+        sin(radians(s.north - lat) / 2) ^ 2
+        + cos(radians(lat)) * cos(radians(s.north)) * sin(radians(s.east - lng) / 2) ^ 2
     ))) AS distances
     FROM (
         SELECT zip_prefix, lat, lng, count(DISTINCT customer_unique_id) AS customers, (

@@ -1,7 +1,7 @@
 SELECT seller_id, count(*) AS items, count(DISTINCT order_id) AS orders, sum(item_price)::DECIMAL(28, 2) AS revenue,
     avg((order_delivered_carrier_at > shipping_limit_at)::INT) AS missed_handover_rate,
-    avg(is_delivery_delayed) FILTER (order_delivered_customer_at IS NOT NULL AND order_estimated_delivery_at IS NOT NULL)
-        AS late_rate,
+    avg(is_delivery_delayed)
+        FILTER (order_delivered_customer_at IS NOT NULL AND order_estimated_delivery_at IS NOT NULL) AS late_rate,
     any_value(mean_review_score) AS mean_review_score
 FROM fct_order
 LEFT JOIN (

@@ -3,7 +3,8 @@ SELECT (floor(km / 100) * 100)::BIGINT AS band_km, count(*) AS items, avg(km) AS
 FROM (
     SELECT item_freight_value, is_delivery_delayed,
         2 * 6371 * asin(sqrt(
-            sin(radians(b.lat - a.lat) / 2) ^ 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ^ 2
+            sin(radians(b.lat - a.lat) / 2) ^ 2
+            + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ^ 2
         )) AS km
     FROM line_facts
     LEFT JOIN seller_places USING (seller_id)

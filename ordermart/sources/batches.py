@@ -137,7 +137,9 @@ class KeyedTable(BatchLog):
             changes = lookup(changes, newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
         rows = changes.where("_is_row").drop("_is_row")
         if snapshot:
-            untouched = lookup(self._read(snapshot), newest.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+            untouched = lookup(
+                self._read(snapshot), newest.select(*self.keys), self.keys, "left_anti", match_nulls=True
+            )
             rows = untouched.unionByName(rows)
         return rows.drop("_sequence")
 

@@ -17,7 +17,7 @@ def bronze_path(spark: SparkSession, folder: str, table: str) -> str:
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table's declared columns, over all loaded drops."""
     schema = SOURCES[table]
-    return spark.read.schema(schema).parquet(bronze_path(spark, folder, table)).select(*schema.names)
+    return spark.read.schema(schema).parquet(bronze_path(spark, folder, table)).selectExpr(*schema.names)
 
 
 def declare_source(warehouse: Warehouse, folder: str, table: str) -> None:

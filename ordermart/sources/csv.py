@@ -9,8 +9,10 @@ backslash is ordinary. Lines end in LF or CR LF. Empty lines outside quotes are
 nothing is trimmed.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,32 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns wanted from a file. They bind by exact header name, or by position.
+
+    A file's other columns are ignored, and columns that it lacks are null.
+    """
+
+    schema: StructType
+    by_position: bool = False
+
+    def slots(self) -> list["_Slot"]:
+        return [
+            _Slot(
+                str(index) if self.by_position else f"array_position(names, {literal(field.name)}) - 1", field.dataType
+            )
+            for index, field in enumerate(self.schema)
+        ]
+
+
+class _Slot(NamedTuple):
+    """SQL over a header's `names` for a field's index, negative or null if there is none, and the field's type."""
+
+    index: str
+    kind: DataType
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """The records of some files, not yet split into fields.
@@ -68,50 +96,50 @@ class CsvFiles:
 
     def fields(self) -> DataFrame:
         """Each record with its `fields` as text, padded with nulls, and the `header_width` of its file."""
-        return _split(self._with_header({}), self.width)
-
-    def typed(self, schema: StructType, by_position: bool = False) -> DataFrame:
-        """Each record's `_record` column, as in `judged`, followed by the schema's columns.
+        return _split(self._with_header([]), self.width)
 
-        Columns bind by exact header name, or by position. Unknown columns are ignored and absent ones are null.
-        """
-        return self._bind(schema, by_position, schema.names)
+    def typed(self, layout: Layout) -> DataFrame:
+        """Each record as a struct `_record` with the columns of `judged`, followed by the layout's columns."""
+        values = [f"value_{number}" for number in range(len(layout.schema))]
+        return self._bind(layout.slots()).selectExpr("_record", *values).toDF("_record", *layout.schema.names)
 
-    def judged(self, schema: StructType, by_position: bool = False) -> DataFrame:
-        """Per record, a struct `_record`: `folder`, `line_no`, `text`, the `defect` of a bad record, and `is_short`.
+    def judged(self, layouts: Mapping[str, Layout]) -> DataFrame:
+        """The records of files with different layouts, by file name, in one pass that keeps no values.
 
-        Only the fields that can make a record bad are looked at.
+        The columns are `folder`, `file_name`, `line_no`, `text`, `is_short`, and the `defect` of a bad record.
         """
-        fallible = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-        return self._bind(schema, by_position, fallible).drop(*fallible)
-
-    def _with_header(self, slots: dict[str, str]) -> DataFrame:
-        described = (f"{slot} AS {name}" for name, slot in slots.items())
-        return self.records.join(self.headers.selectExpr("file", "size(names) AS header_width", *described), "file")
-
-    def _bind(self, schema: StructType, by_position: bool, columns: Sequence[str]) -> DataFrame:
-        wanted = [(index, field) for index, field in enumerate(schema) if field.name in columns]
-        slots = {
-            f"slot_{index}": str(index) if by_position else f"int(array_position(names, {literal(field.name)})) - 1"
-            for index, field in wanted
-        }
-        bound = self._with_header(slots)
-        if wanted:
-            texts = (f"get(fields, slot_{index}) AS text_{index}" for index, _ in wanted)
-            bound = _split(bound, self.width).selectExpr("*", *texts)
-            values = (f"{_convert(f'text_{index}', field.dataType)} AS value_{index}" for index, field in wanted)
-            bound = bound.selectExpr("*", *values)
+        # Text cannot be wrong. The n-th column of any other type is checked in one slot for all layouts.
+        shared = defaultdict(list)
+        for file_name, layout in layouts.items():
+            seen = Counter()
+            for index, kind in layout.slots():
+                if not isinstance(kind, StringType):
+                    seen[kind] += 1
+                    shared[kind, seen[kind]].append(f"WHEN {literal(file_name)} THEN {index}")
+        slots = [_Slot(f"CASE file_name {' '.join(cases)} END", kind) for (kind, _), cases in shared.items()]
+        return self._bind(slots).select("_record.*").where(F.col("file_name").isin(*layouts))
+
+    def _with_header(self, slots: Sequence[_Slot]) -> DataFrame:
+        indexes = (f"int({slot.index}) AS slot_{number}" for number, slot in enumerate(slots))
+        return self.records.join(self.headers.selectExpr("file", "size(names) AS header_width", *indexes), "file")
+
+    def _bind(self, slots: Sequence[_Slot]) -> DataFrame:
+        numbers = range(len(slots))
+        any_slot = " OR ".join(f"slot_{number} >= 0" for number in numbers) or "false"
+        split = _split(self._with_header(slots), self.width, only_if=any_slot)
+        texts = split.selectExpr("*", *(f"get(fields, slot_{number}) AS text_{number}" for number in numbers))
+        values = texts.selectExpr("*", *(f"{_convert(f'text_{n}', slots[n].kind)} AS value_{n}" for n in numbers))
         unreadable = " OR ".join(
-            f"(text_{index} IS NOT NULL AND value_{index} IS NULL)"
-            for index, field in wanted
-            if not isinstance(field.dataType, StringType)
+            f"(text_{number} IS NOT NULL AND value_{number} IS NULL)"
+            for number in numbers
+            if not isinstance(slots[number].kind, StringType)
         )
         defect = (
             f"CASE WHEN is_unclosed THEN '{UNCLOSED_QUOTE}' WHEN field_count > header_width THEN '{EXTRA_FIELD}' "
             f"WHEN {unreadable or 'false'} THEN '{BAD_VALUE}' END"
         )
-        about = F.expr(f"struct(folder, line_no, text, {defect} AS defect, field_count < header_width AS is_short)")
-        return bound.select(about.alias("_record"), *(F.col(f"value_{i}").alias(field.name) for i, field in wanted))
+        about = f"struct(folder, file_name, line_no, text, field_count < header_width AS is_short, {defect} AS defect)"
+        return values.withColumn("_record", F.expr(about))
 
 
 def good_rows(typed: DataFrame) -> DataFrame:
@@ -134,12 +162,13 @@ def _occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"
 
 
-def _split(records: DataFrame, width: int) -> DataFrame:
+def _split(records: DataFrame, width: int, only_if: str = "true") -> DataFrame:
     """Add `fields`. Parsing inside a generator keeps later filters from repeating it for every field they test."""
     names = [f"_field_{index}" for index in range(width)]
-    padded = F.expr(f"concat(text, repeat(',', {width} - field_count))")
-    parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    return records.select("*", F.inline(F.array(parsed))).withColumn("fields", F.array(*names)).drop(*names)
+    padded = f"CASE WHEN {only_if} THEN concat(text, repeat(',', {width} - field_count)) END"
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = f"""from_csv({padded}, '{schema}', map('escape', '"'))"""
+    return records.selectExpr("*", f"inline(array({parsed}))").selectExpr("*", f"array({', '.join(names)}) AS fields")
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ordermart.session import small_table, union_all
-from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, good_rows, scan_lines
+from ordermart.session import small_table
+from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, Layout, good_rows, scan_lines
 from ordermart.sources.inference import column_types
 from ordermart.sources.schemas import BRONZE
 from ordermart.storage import absolute, exists, matching
@@ -27,15 +26,14 @@ class Entry:
 
     table: str
     file_name: str
-    schema: StructType
-    by_position: bool = False
+    layout: Layout
 
 
 Manifest = Sequence[Entry]
 
 # The translation list's header does not name the table's columns, so it binds by position.
 MANIFEST = tuple(
-    Entry(table, f"{table.removeprefix('raw_')}.csv", schema, by_position=table == "raw_product_category")
+    Entry(table, f"{table.removeprefix('raw_')}.csv", Layout(schema, by_position=table == "raw_product_category"))
     for table, schema in BRONZE.items()
 )
 
@@ -71,18 +69,16 @@ def read_files(spark: SparkSession, folder: str, names: str, within: str | None
 
 def table_rows(files: CsvFiles, entry: Entry, only_short: bool = False) -> DataFrame:
     """The good records of an entry's files: `drop_id` and the table's columns."""
-    good = good_rows(files.named(entry.file_name).typed(entry.schema, entry.by_position))
-    return (good.where("_record.is_short") if only_short else good).select(drop_id("_record.folder"), *entry.schema.names)
+    good = good_rows(files.named(entry.file_name).typed(entry.layout))
+    return (good.where("_record.is_short") if only_short else good).select(
+        drop_id("_record.folder"), *entry.layout.schema.names
+    )
 
 
 def verdicts(files: CsvFiles, manifest: Manifest) -> DataFrame:
     """Every record of the manifest's files, with its `defect` if it is bad and whether it `is_short`."""
-    return union_all(
-        files.named(entry.file_name)
-        .judged(entry.schema, entry.by_position)
-        .select(drop_id("_record.folder"), F.lit(entry.file_name).alias("file_name"), "_record.*")
-        for entry in manifest
-    ).drop("folder")
+    judged = files.judged({entry.file_name: entry.layout for entry in manifest})
+    return judged.select(drop_id("folder"), "*").drop("folder")
 
 
 def record_counts(judged: DataFrame) -> DataFrame:

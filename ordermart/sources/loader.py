@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.session import side_by_side, small_table, union_all
 from ordermart.sources.bronze import declare_loaded
-from ordermart.sources.csv import CsvFiles, good_rows, scan_lines
+from ordermart.sources.csv import CsvFiles, Layout, good_rows, scan_lines
 from ordermart.sources.exports import (
     MANIFEST,
     MAX_BAD_RECORDS,
@@ -36,20 +36,24 @@ class TooManyBadRecords(ValueError):
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The good records of a CSV file, folder or glob. Without a schema, types are detected from all values."""
     files = CsvFiles.of(scan_lines(spark.read, path))
-    return good_rows(files.typed(schema or infer_schema(files))).drop("_record")
+    return good_rows(files.typed(Layout(schema or infer_schema(files)))).drop("_record")
 
 
 def load_csv(
-    warehouse: Warehouse, path: str, table: str, schema: StructType | None = None, max_bad_records: int = MAX_BAD_RECORDS
+    warehouse: Warehouse,
+    path: str,
+    table: str,
+    schema: StructType | None = None,
+    max_bad_records: int = MAX_BAD_RECORDS,
 ) -> DataFrame:
     """Replace one bronze table with the good records of a CSV file, folder or glob, and return it."""
     with working_folder(warehouse.spark) as work:
         files = CsvFiles.of(scan_lines(warehouse.spark.read, path), work)
-        schema = schema or infer_schema(files)
-        bad_records = files.judged(schema).where("_record.defect IS NOT NULL").count()
+        records = files.typed(Layout(schema or infer_schema(files)))
+        bad_records = records.where("_record.defect IS NOT NULL").count()
         if bad_records > max_bad_records:
             raise TooManyBadRecords(f"{path} has {bad_records} bad records, and the budget is {max_bad_records}")
-        return warehouse.publish_table(good_rows(files.typed(schema)).drop("_record"), table, "bronze")
+        return warehouse.publish_table(good_rows(records).drop("_record"), table, "bronze")
 
 
 def vet_exports(
@@ -97,6 +101,11 @@ def ingest_bronze(
         return warehouse.publish_table(report, "load_report", "bronze")
 
 
+def all_loaded(report: DataFrame) -> bool:
+    """Whether no file of a load report failed. An absent file is not a failure."""
+    return report.where("status = 'failed'").isEmpty()
+
+
 def store_files(warehouse: Warehouse, files: CsvFiles, manifest: Manifest, loaded: DataFrame) -> None:
     """Write the files named by `loaded` (`drop_id`, `table_name`, `rows_loaded`), each over its own partition."""
     without_rows = loaded.where("rows_loaded = 0").select("table_name", "drop_id").collect()
@@ -144,8 +153,8 @@ def _write(warehouse: Warehouse, entry: Entry, rows: DataFrame, overwrite_mode:
     rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(location, "overwrite", "drop_id")
     # A partitioned write passes over a drop without rows, but such a load must replace its predecessor too.
     for drop in empty_drops:
-        small_table(warehouse.spark, [], entry.schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
-    declare_loaded(warehouse, entry.table, entry.schema, location)
+        small_table(warehouse.spark, [], entry.layout.schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
+    declare_loaded(warehouse, entry.table, entry.layout.schema, location)
 
 
 def _holding(warehouse: Warehouse, entry: Entry, newest: int | None) -> DataFrame:
@@ -154,7 +163,7 @@ def _holding(warehouse: Warehouse, entry: Entry, newest: int | None) -> DataFram
     if held is None:
         counted = small_table(spark, [(None,)], "row_count long")
     else:
-        counted = spark.read.schema(entry.schema).parquet(location).selectExpr("count(*) AS row_count")
+        counted = spark.read.schema(entry.layout.schema).parquet(location).selectExpr("count(*) AS row_count")
     return counted.select(
         F.lit(entry.table).alias("table_name"),
         F.lit(held).cast("long").alias("drop_id"),

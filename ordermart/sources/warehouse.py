@@ -68,7 +68,9 @@ class Warehouse:
         table = self._release(name, layer)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION {literal(location)}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION {literal(location)}"
+        )
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)

@@ -30,7 +30,9 @@ def stream_ingest_files(
     """
     warehouse = Warehouse.at(spark, target)
     log = BatchLog(spark, warehouse.location("file_log", "bronze"))
-    tables = small_table(spark, [(entry.file_name, entry.table) for entry in manifest], "file_name string, table_name string")
+    tables = small_table(
+        spark, [(entry.file_name, entry.table) for entry in manifest], "file_name string, table_name string"
+    )
 
     def load(lines: DataFrame, batch_id: int) -> None:
         if log.has(batch_id):
@@ -61,7 +63,7 @@ def stream_ingest_files(
         F.sum("bad_records").alias("bad_records"),
     )
     stored = union_all(
-        spark.read.schema(entry.schema)
+        spark.read.schema(entry.layout.schema)
         .parquet(warehouse.location(entry.table, "bronze"))
         .selectExpr(f"'{entry.table}' AS table_name", "count(*) AS rows_loaded")
         for entry in manifest

@@ -54,7 +54,9 @@ def daily_defects(raw_orders: DataFrame) -> DataFrame:
     """Per purchase date: raw headers, those that silver rejects, and kept ones with a padded id or unreadable time."""
     rejected = stg_orders.rejection().isNotNull()
     padded = " OR ".join(f"{column} != {stg_orders.cleaned(column)}" for column in ("order_id", "customer_id"))
-    unreadable = " OR ".join(f"({text} IS NOT NULL AND {stg_orders.cleaned(text)} IS NULL)" for text in stg_orders.parsed)
+    unreadable = " OR ".join(
+        f"({text} IS NOT NULL AND {stg_orders.cleaned(text)} IS NULL)" for text in stg_orders.parsed
+    )
     day = date_key(F.expr(stg_orders.cleaned("order_purchase_timestamp")))
     return raw_orders.groupBy(day.alias("order_purchase_date")).agg(
         F.count("*").alias("rows_seen"),

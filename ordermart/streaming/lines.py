@@ -62,7 +62,9 @@ def stream_daily_revenue(
     with working_folder(spark) as work:
         headers = materialize(orders, work)
         lines = arriving(spark, lines_folder, "raw_order_items", pace)
-        run_batches(warehouse, "daily_revenue", lines, lambda batch, number: table.add(number, daily(batch, headers)), pace)
+        run_batches(
+            warehouse, "daily_revenue", lines, lambda batch, number: table.add(number, daily(batch, headers)), pace
+        )
     return table.current_or_empty(daily(lines, orders).schema)
 
 
