@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.models.gold import fct_order
+from ordermart.models.gold import line_facts, payment_totals, with_payments, with_person
 from ordermart.models.mart import Mart
 from ordermart.models.silver import stg_order_updates
 from ordermart.operators.joins import having_keys
 from ordermart.operators.rows import keep_first
 from ordermart.sources.batches import BatchId, KeyedTable
 from ordermart.sources.warehouse import Warehouse
+from ordermart.storage import materialize, working_folder
 
 
 class CurrentOrders:
@@ -56,16 +57,15 @@ class CurrentFact:
         if self.table.has(batch_id):
             return
         self.orders.apply(batch_id, raw_updates)
-        changed = self.orders.table.keys_of(batch_id)
         # The current headers, not the batch's own: on a late retry, newer ones may have arrived in between.
-        headers = having_keys(self.orders.read().dropna(subset="update_id"), changed, "order_id").drop("update_id")
-        rows = fct_order(
-            having_keys(self.mart["stg_order_items"], changed, "order_id"),
-            headers,
-            having_keys(self.mart["stg_customers"], headers, "customer_id"),
-            having_keys(self.mart["stg_order_payments"], changed, "order_id"),
-        )
-        self.table.replace(batch_id, rows, cleared=changed)
+        updated = self.orders.read().dropna(subset="update_id").drop("update_id")
+        changed = having_keys(updated, self.orders.table.keys_of(batch_id), "order_id")
+        # Both steps are stored so that their size is known. A small batch is then broadcast, and no table is shuffled.
+        with working_folder(self.mart.spark) as work:
+            headers = materialize(changed, work)
+            totals = payment_totals(having_keys(self.mart["stg_order_payments"], headers, "order_id"))
+            context = materialize(with_payments(with_person(headers, self.mart["stg_customers"]), totals), work)
+            self.table.replace(batch_id, line_facts(self.mart["stg_order_items"], context), cleared=headers)
 
     def read(self) -> DataFrame:
         return self.table.current()
