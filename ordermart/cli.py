@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -25,6 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ordermart").setLevel(logging.INFO)
     succeeded = options.run(SparkSession.getActiveSession() or build_session(options.master), options)
     return 0 if succeeded else 1
 
@@ -36,7 +39,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
-    _show(build_warehouse(spark, options.bronze or f"{options.target}/bronze", options.target), options)
+    _show(build_warehouse(spark, _bronze_folder(options), options.target), options)
     return True
 
 
@@ -68,9 +71,11 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace, use_gold: bool = True) -> Mart:
-    return Mart.over(
-        spark, options.bronze or f"{options.target}/bronze", f"{options.target}/gold" if use_gold else None
-    )
+    return Mart.over(spark, _bronze_folder(options), f"{options.target}/gold" if use_gold else None)
+
+
+def _bronze_folder(options: argparse.Namespace) -> str:
+    return options.bronze or f"{options.target}/bronze"
 
 
 def _manifest(options: argparse.Namespace) -> Manifest:

@@ -27,9 +27,8 @@ def first_match(cases: Sequence[tuple[Column, str]], default: str | None = None)
 
 def band(column: str, floors: Mapping[str, int], default: str) -> Column:
     """The label with the highest floor that the column reaches."""
-    return _case(
-        {label: f"{column} >= {floors[label]}" for label in sorted(floors, key=floors.get, reverse=True)}, default
-    )
+    highest_first = sorted(floors, key=floors.get, reverse=True)
+    return _case({label: f"{column} >= {floors[label]}" for label in highest_first}, default)
 
 
 def group_codes(column: str, groups: Mapping[str, Sequence[str]], default: str) -> Column:

@@ -20,8 +20,8 @@ from ordermart.operators.joins import lookup
 from ordermart.reports.star import with_dates
 from ordermart.storage import materialize
 
-# Durations beyond this come from placeholder dates. They are clipped so that they cannot dominate a fit.
-LONGEST_DAYS = 120
+# Values beyond these come from placeholders and typing errors. They are clipped so that they cannot dominate a fit.
+LONGEST_DAYS, HEAVIEST_GRAMS = 120, 100_000
 # A seller's record is pulled toward the average as if they had this many more ordinary orders.
 PRIOR_ORDERS = 20
 
@@ -46,9 +46,7 @@ def delivery_days_model(spark: SparkSession, source: Source, cutoff: date = TRAI
 
 def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
     """One row per order whose headers agree: its outcomes, whether it `is_history`, and its `features`."""
-    promised = _clipped(
-        micros_between("order_purchase_at", "order_estimated_delivery_at") / (24 * MICROS_PER_HOUR), LONGEST_DAYS
-    )
+    promised = micros_between("order_purchase_at", "order_estimated_delivery_at") / (24 * MICROS_PER_HOUR)
     orders = _with_route(_unambiguous_orders(mart), mart).select(
         "order_id",
         "seller_id",
@@ -56,7 +54,7 @@ def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
         "lines",
         "weight_g",
         "km",
-        promised.alias("promised"),
+        _clipped(promised, LONGEST_DAYS).alias("promised"),
         (F.col("purchased") < cutoff).alias("is_history"),
         (F.col("order_delivered_customer_at") > F.col("order_estimated_delivery_at")).cast("long").alias("is_late"),
         days_between("order_purchase_at", "order_delivered_customer_at").alias("actual_delivery_days"),
@@ -84,10 +82,8 @@ def _unambiguous_orders(mart: Mart) -> DataFrame:
     header = F.struct(*(column for column in orders.columns if column != "order_id"))
     versions = orders.groupBy("order_id").agg(F.min(header).alias("header"), F.max(header).alias("other"))
     single = versions.where("header = other").select("order_id", "header.*")
-    dated = with_dates(
-        single.withColumn("purchased", date_key("order_purchase_at")), mart, "purchased", ["month_of_year"]
-    )
-    return dated.dropna(subset="month_of_year")
+    dated = single.withColumn("purchased", date_key("order_purchase_at"))
+    return with_dates(dated, mart, "purchased", ["month_of_year"]).dropna(subset="month_of_year")
 
 
 def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
@@ -97,11 +93,10 @@ def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
     located = materialize(with_position(lookup(orders, prefixes, "customer_id"), positions, "prefix", "to"))
 
     sellers = with_position(seller_places(mart), positions, "seller_zip_code_prefix", "from")
-    weights = mart["stg_products"].groupBy("product_id").agg(
-        F.max(_clipped(F.col("product_weight_g"), 100_000)).alias("grams")
-    )
+    grams = _clipped(F.col("product_weight_g"), HEAVIEST_GRAMS)
+    weights = mart["stg_products"].groupBy("product_id").agg(F.max(grams).alias("grams"))
     lines = lookup(lookup(mart["stg_order_items"], sellers, "seller_id"), weights, "product_id")
-    lines = lines.join(located.select("order_id", "to_lat", "to_lng"), "order_id")
+    lines = lookup(lines, located.select("order_id", "to_lat", "to_lng"), "order_id", "inner")
     km = great_circle_km(*map(F.col, ("from_lat", "from_lng", "to_lat", "to_lng")))
     baskets = lines.groupBy("order_id").agg(
         F.count("*").alias("lines"),

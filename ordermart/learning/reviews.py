@@ -83,10 +83,8 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     clauses = materialize(clauses.withColumn("words", F.array_distinct(words("text"))).drop("text"))
     unhappy = clauses.where("is_negative = 1")
     marked = lookup(unhappy.withColumn("word", F.explode("words")), _complaint_words(clauses), "word", "left_semi")
-    complaints = marked.groupBy("review", "month_start_date", "clause").agg(
-        F.sort_array(F.collect_set("word")).alias("words")
-    )
-    complaints = materialize(complaints)
+    by_clause = marked.groupBy("review", "month_start_date", "clause")
+    complaints = materialize(by_clause.agg(F.sort_array(F.collect_set("word")).alias("words")))
 
     # Clustering sees each wording once, weighted by its use.
     wordings = materialize(complaints.groupBy("words").agg(F.count("*").alias("uses")))
@@ -116,15 +114,13 @@ def _complaint_words(clauses: DataFrame) -> DataFrame:
 def _describe_clusters(assigned: DataFrame, typical_words: int) -> DataFrame:
     """Per cluster, its rank by use as `topic_id`, and those of its top words that are half as frequent as the first."""
     uses = assigned.selectExpr("cluster", "uses", "explode(words) AS word").groupBy("cluster", "word")
-    top = top_per_key(
-        uses.agg(F.sum("uses").alias("uses")), ["cluster"], [F.desc("uses"), "word"], typical_words, "rank"
-    )
+    counted = uses.agg(F.sum("uses").alias("uses"))
+    top = top_per_key(counted, ["cluster"], [F.desc("uses"), "word"], typical_words, "rank")
     typical = top.withColumn("most", F.max("uses").over(Window.partitionBy("cluster"))).where("uses * 2 >= most")
     listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ").alias("typical_words")
     clusters = typical.groupBy("cluster").agg(listed, F.max("uses").alias("uses"))
-    ranked = clusters.agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("uses"), "typical_words", "cluster"))).alias("all")
-    )
+    standing = F.struct(-F.col("uses"), "typical_words", "cluster")
+    ranked = clusters.agg(F.sort_array(F.collect_list(standing)).alias("all"))
     return ranked.selectExpr("posexplode(all) AS (index, topic)").selectExpr(
         "topic.cluster", "bigint(index + 1) AS topic_id", "topic.typical_words"
     )

@@ -81,7 +81,7 @@ def with_person(rows: DataFrame, customers: DataFrame, attributes: Sequence[str]
 
 def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines with their header. Orphan lines and orders without lines go."""
-    return items.join(orders, "order_id")
+    return lookup(items, orders, "order_id", "inner")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -14,11 +14,9 @@ from ordermart.operators.ordering import runs
 
 def dated_purchases(mart: Mart, attributes: Sequence[str] = ()) -> DataFrame:
     """Orders that have a purchase time, with the person and any customer `attributes`. Customer copies count once."""
-    orders = mart["stg_orders"].select("order_id", "customer_id", "order_purchase_at").dropna(
-        subset="order_purchase_at"
-    )
+    orders = mart["stg_orders"].select("order_id", "customer_id", "order_purchase_at")
     customers = mart["stg_customers"].select("customer_id", "customer_unique_id", *attributes).distinct()
-    return with_person(orders, customers, attributes)
+    return with_person(orders.dropna(subset="order_purchase_at"), customers, attributes)
 
 
 def customer_address_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,7 +44,5 @@ def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     roots = links.selectExpr("node AS customer_unique_id", "root AS cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     people = holders.select("customer_unique_id").distinct().join(roots, "customer_unique_id", "left")
-    clustered = lookup(
-        people.withColumn("cluster_id", F.coalesce("cluster_id", "customer_unique_id")), sizes, "cluster_id"
-    )
-    return clustered.fillna({"cluster_size": 1})
+    clustered = people.withColumn("cluster_id", F.coalesce("cluster_id", "customer_unique_id"))
+    return lookup(clustered, sizes, "cluster_id").fillna({"cluster_size": 1})

@@ -14,9 +14,8 @@ from ordermart.storage import materialize
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every linked node that is not itself a root."""
     proper = edges.where(F.col(left) != F.col(right))
-    links = materialize(
-        proper.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root")).distinct()
-    )
+    downward = proper.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    links = materialize(downward.distinct())
     while not _is_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
-    """An equi-join of `rows` with a table that was aggregated by the same keys.
+    """An equi-join that stays splittable next to an aggregate on the same keys.
 
-    Spark splits an oversized join partition only when both sides come straight out of a shuffle. An aggregate that is
-    already partitioned by the keys does not, so a plain join with it leaves all rows of a hot key to one task. Joining
-    on a redundant hash of the keys as well gives the aggregate a shuffle of its own, and so makes the join splittable.
+    Spark splits an oversized join partition only if both sides come straight out of a shuffle and no later step relies
+    on the join's partitioning. An aggregate by the keys, before or after a plain join, shares that partitioning, and
+    all rows of a hot key then go to one task. Joining on a redundant hash of the keys as well prevents the sharing.
 
     No side is forced into a broadcast: Spark picks one only where the measured size is under its threshold.
     With `match_nulls`, a null key matches a null key.

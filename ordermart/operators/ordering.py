@@ -88,9 +88,8 @@ def runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], state: S
     """
     time = order_by[0]
     current = F.struct(*state)
-    ahead = Ordered.of(rows, keys, order_by).following(
-        "_next", F.struct(current.alias("state"), F.col(time).alias("at"))
-    )
+    observation = F.struct(current.alias("state"), F.col(time).alias("at"))
+    ahead = Ordered.of(rows, keys, order_by).following("_next", observation)
     changes = F.col("_next").isNotNull() & (F.col("_next.state") != current)
     counted = ahead.running_total("_changes", changes.cast("long")).rows
     version = F.col("_changes") - changes.cast("long") + 1

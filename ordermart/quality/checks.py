@@ -136,9 +136,8 @@ class Relationship(Check):
         ]
 
     def violations(self, tables: Tables) -> DataFrame:
-        children = tables[self.model].dropna(subset=self.column).groupBy(self.column).agg(
-            F.count("*").alias("child_rows")
-        )
+        values = tables[self.model].dropna(subset=self.column).groupBy(self.column)
+        children = values.agg(F.count("*").alias("child_rows"))
         parents = tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
         return children.join(parents, self.column, "left_anti")
 

@@ -34,9 +34,8 @@ def approx_bronze_profile(spark: SparkSession, source: Source) -> DataFrame:
             f"hll_sketch_estimate({distinct_sketch(column)}) AS distinct_estimate)"
             for column in BRONZE[table].names
         )
-        return mart[table].selectExpr(f"array({columns}) AS profile").selectExpr(
-            f"'{table}' AS table_name", "inline(profile)"
-        )
+        totals = mart[table].selectExpr(f"array({columns}) AS profile")
+        return totals.selectExpr(f"'{table}' AS table_name", "inline(profile)")
 
     return union_all(map(profile, BRONZE))
 

@@ -121,17 +121,14 @@ def order_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
     daily = steps.dropna(subset="date_day").groupBy("backlog", "date_day")
     changes = materialize(daily.agg(F.sum("step").alias("change"), F.max("step").alias("highest")))
 
-    span = changes.where("backlog = 'open' AND highest = 1").selectExpr(
-        "sequence(min(date_day), max(date_day)) AS days"
-    )
+    purchase_days = changes.where("backlog = 'open' AND highest = 1")
+    span = purchase_days.selectExpr("sequence(min(date_day), max(date_day)) AS days")
     grid = span.selectExpr("explode(days) AS date_day", "explode(array('open', 'overdue')) AS backlog")
     so_far = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("backlog").orderBy("date_day"))
     sizes = grid.join(changes, ["backlog", "date_day"], "left").withColumn("size", so_far)
     return sizes.groupBy("date_day").agg(
-        *(
-            F.max(F.when(F.col("backlog") == name, F.col("size"))).alias(f"{name}_orders")
-            for name in ("open", "overdue")
-        )
+        F.expr("max(size) FILTER (WHERE backlog = 'open') AS open_orders"),
+        F.expr("max(size) FILTER (WHERE backlog = 'overdue') AS overdue_orders"),
     )
 
 

@@ -38,9 +38,8 @@ def seller_coverage(spark: SparkSession, source: Source, radius_km: int = 50) ->
     mart = open_mart(spark, source)
     positions = zip_positions(mart)
     people = mart["stg_customers"].groupBy(F.col("customer_zip_code_prefix").alias("zip_prefix"))
-    demand = materialize(
-        people.agg(F.count_distinct("customer_unique_id").alias("customers")).join(positions, "zip_prefix")
-    )
+    customers = people.agg(F.count_distinct("customer_unique_id").alias("customers"))
+    demand = materialize(customers.join(positions, "zip_prefix"))
     sellers = seller_places(mart).groupBy(F.col("seller_zip_code_prefix").alias("zip_prefix"))
     supply = sellers.agg(F.count("*").alias("weight")).join(positions, "zip_prefix")
     covered = demand.join(nearby(demand, supply, "zip_prefix", radius_km), "zip_prefix", "left")

@@ -24,6 +24,5 @@ def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
         total("payment_value").alias("paid"),
         F.avg("payment_installments").alias("mean_installments"),
     )
-    return mix.withColumn(
-        "value_share", ratio(F.col("paid"), F.sum("paid").over(Window.partitionBy("month_start_date")))
-    )
+    whole_month = F.sum("paid").over(Window.partitionBy("month_start_date"))
+    return mix.withColumn("value_share", ratio(F.col("paid"), whole_month))

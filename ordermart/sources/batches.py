@@ -137,10 +137,8 @@ class KeyedTable(BatchLog):
             changes = lookup(changes, newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
         rows = changes.where("_is_row").drop("_is_row")
         if snapshot:
-            untouched = lookup(
-                self._read(snapshot), newest.select(*self.keys), self.keys, "left_anti", match_nulls=True
-            )
-            rows = untouched.unionByName(rows)
+            changed = newest.select(*self.keys)
+            rows = lookup(self._read(snapshot), changed, self.keys, "left_anti", match_nulls=True).unionByName(rows)
         return rows.drop("_sequence")
 
     def current_or_empty(self, schema: StructType) -> DataFrame:

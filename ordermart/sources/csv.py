@@ -2,7 +2,7 @@
 
 Spark's CSV source cannot do this alone. In multi-line mode it reads a whole file in one task, it binds all files by
 the first one's column order, and it does not tell a short record from one with too many fields. So the files are
-scanned as splittable text, lines are regrouped into records where quotes demand it, and `from_csv` parses each record.
+scanned as splittable text, lines are regrouped into records where quotes demand it, and each record is then parsed.
 
 The dialect: commas separate fields, double quotes protect commas and line breaks, a doubled quote is one quote, and
 backslash is ordinary. Lines end in LF or CR LF. Empty lines outside quotes are skipped, empty fields are null, and
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType, TimestampType
 
 from ordermart.functions.cleaning import INTEGER, NUMBER, literal, matches, safe_timestamp
+from ordermart.operators.joins import lookup
 from ordermart.session import union_all
 from ordermart.storage import materialize
 
@@ -28,9 +29,11 @@ _PLACE = ("file", "folder", "file_name")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], names: str = "*") -> DataFrame:
-    """The physical lines of the files that match the glob `names`, each with its `file` and the `block` it is in."""
+    """The physical lines of the files that match the glob `names`, each with its file and the `block` it is in."""
     lines = reader.format("text").options(lineSep="\n", pathGlobFilter=names).load(paths)
-    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
+    return lines.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_name", "_metadata.file_block_start AS block", "value"
+    )
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,9 @@ class Layout:
     by_position: bool = False
 
     def slots(self) -> list["_Slot"]:
-        return [
-            _Slot(
-                str(index) if self.by_position else f"array_position(names, {literal(field.name)}) - 1", field.dataType
-            )
-            for index, field in enumerate(self.schema)
-        ]
+        if self.by_position:
+            return [_Slot(str(index), field.dataType) for index, field in enumerate(self.schema)]
+        return [_Slot(f"array_position(names, {literal(field.name)}) - 1", field.dataType) for field in self.schema]
 
 
 class _Slot(NamedTuple):
@@ -64,8 +64,8 @@ class CsvFiles:
     """The records of some files, not yet split into fields.
 
     `listing` has a row per file that has a line, and `headers` one per file that has a header, with its column
-    `names`. `records` has a row per record after the header, with the `line_no` on which it starts. All name the
-    `file` by its path, and by the `folder` and `file_name` that end it. `width` is that of the widest header.
+    `names`. `records` has a row per record after the header, with the `line_no` on which it starts. All give the
+    `file` as a number, and the `folder` and `file_name` that end its path. `width` is that of the widest header.
     """
 
     listing: DataFrame
@@ -75,19 +75,25 @@ class CsvFiles:
 
     @classmethod
     def of(cls, lines: DataFrame, within: str | None = None) -> "CsvFiles":
-        """Assemble the output of `scan_lines` once, into scratch space, for all later passes to share."""
-        # Both passes over the lines must see the same blocks, and a second scan might be split differently.
-        lines = _mark_lines(lines).persist()
-        try:
-            blocks = materialize(_blocks(lines), within)
-            stored = materialize(_records(lines, blocks), within, ["file_name"])
-        finally:
-            lines.unpersist()
-        first = materialize(stored.where("is_header").select(*_PLACE, "field_count", "text"), within)
+        """Store the output of `scan_lines` in scratch space, for all later passes to share.
+
+        The files are scanned just once, because a second scan might cut them into different blocks. Most lines are a
+        record as they stand. Only headers, and the blocks that a record of several lines touches, are shuffled.
+        """
+        lines = materialize(_mark_lines(lines), within)
+        blocks = materialize(_blocks(lines), within)
+        numbered = _number_lines(lines, blocks)
+        stands_alone = F.expr("toggles = 0 AND toggles_before % 2 = 0 AND line_no != header_line")
+        regrouped = materialize(_regroup(numbered.where(~stands_alone)), within)
+
+        first = materialize(regrouped.where("is_header").select(*_PLACE, "field_count", "text"), within)
         width = first.agg(F.max("field_count")).first()[0] or 1
-        names = "transform(slice(fields, 1, field_count), name -> coalesce(name, '')) AS names"
-        headers = _split(first, width).selectExpr(*_PLACE, names)
-        return cls(blocks.select(*_PLACE).distinct(), headers, stored.where("NOT is_header").drop("is_header"), width)
+        headers = _split(first, width).selectExpr(*_PLACE, "slice(fields, 1, field_count) AS names")
+
+        others = regrouped.where("NOT is_header").drop("is_header")
+        alone = numbered.where(stands_alone & ~F.col("is_empty")).withColumn("is_unclosed", F.lit(False))
+        records = others.unionByName(alone.select(*others.columns))
+        return cls(blocks.select(*_PLACE).distinct(), headers, records, width)
 
     def named(self, file_name: str) -> "CsvFiles":
         """The files of one name, from whichever folder."""
@@ -95,8 +101,9 @@ class CsvFiles:
         return CsvFiles(self.listing.where(wanted), self.headers.where(wanted), self.records.where(wanted), self.width)
 
     def fields(self) -> DataFrame:
-        """Each record with its `fields` as text, padded with nulls, and the `header_width` of its file."""
-        return _split(self._with_header([]), self.width)
+        """Each record with the `header_width` of its file, and as many `fields`: text, or null if empty or missing."""
+        split = _split(self._with_header([]), self.width)
+        return split.withColumn("fields", F.expr(f"transform(sequence(0, header_width - 1), at -> {_field('at')})"))
 
     def typed(self, layout: Layout) -> DataFrame:
         """Each record as a struct `_record` with the columns of `judged`, followed by the layout's columns."""
@@ -121,17 +128,17 @@ class CsvFiles:
 
     def _with_header(self, slots: Sequence[_Slot]) -> DataFrame:
         indexes = (f"int({slot.index}) AS slot_{number}" for number, slot in enumerate(slots))
-        return self.records.join(self.headers.selectExpr("file", "size(names) AS header_width", *indexes), "file")
+        headers = self.headers.selectExpr("file", "size(names) AS header_width", *indexes)
+        return lookup(self.records, headers, "file", "inner")
 
     def _bind(self, slots: Sequence[_Slot]) -> DataFrame:
-        numbers = range(len(slots))
-        any_slot = " OR ".join(f"slot_{number} >= 0" for number in numbers) or "false"
+        texts = [_field(f"slot_{number}") for number in range(len(slots))]
+        any_slot = " OR ".join(f"slot_{number} >= 0" for number in range(len(slots))) or "false"
         split = _split(self._with_header(slots), self.width, only_if=any_slot)
-        texts = split.selectExpr("*", *(f"get(fields, slot_{number}) AS text_{number}" for number in numbers))
-        values = texts.selectExpr("*", *(f"{_convert(f'text_{n}', slots[n].kind)} AS value_{n}" for n in numbers))
+        values = {f"value_{number}": _convert(text, slots[number].kind) for number, text in enumerate(texts)}
         unreadable = " OR ".join(
-            f"(text_{number} IS NOT NULL AND value_{number} IS NULL)"
-            for number in numbers
+            f"(value_{number} IS NULL AND {text} IS NOT NULL)"
+            for number, text in enumerate(texts)
             if not isinstance(slots[number].kind, StringType)
         )
         defect = (
@@ -139,7 +146,7 @@ class CsvFiles:
             f"WHEN {unreadable or 'false'} THEN '{BAD_VALUE}' END"
         )
         about = f"struct(folder, file_name, line_no, text, field_count < header_width AS is_short, {defect} AS defect)"
-        return values.withColumn("_record", F.expr(about))
+        return _computed_once(split, values).withColumn("_record", F.expr(about))
 
 
 def good_rows(typed: DataFrame) -> DataFrame:
@@ -162,79 +169,101 @@ def _occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"
 
 
+def _field_count(text: str) -> str:
+    outside_quotes = f"""regexp_replace({text}, '"[^"]*"', '')"""
+    return f"""1 + if(contains({text}, '"'), {_occurrences(outside_quotes, ",")}, {_occurrences(text, ",")})"""
+
+
+def _field(index: str) -> str:
+    return f"nullif(get(fields, {index}), '')"
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add costly columns through a generator, since a later filter repeats a plain column's work for every mention."""
+    named = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({named})))") if columns else rows
+
+
 def _split(records: DataFrame, width: int, only_if: str = "true") -> DataFrame:
-    """Add `fields`. Parsing inside a generator keeps later filters from repeating it for every field they test."""
-    names = [f"_field_{index}" for index in range(width)]
-    padded = f"CASE WHEN {only_if} THEN concat(text, repeat(',', {width} - field_count)) END"
+    """Add the array `fields`. A record without quotes is cut at its commas, in half the time that `from_csv` takes."""
+    names = [f"field_{index}" for index in range(width)]
     schema = ", ".join(f"{name} string" for name in names)
-    parsed = f"""from_csv({padded}, '{schema}', map('escape', '"'))"""
-    return records.selectExpr("*", f"inline(array({parsed}))").selectExpr("*", f"array({', '.join(names)}) AS fields")
+    parsed = f"""from_csv(concat(text, repeat(',', {width} - field_count)), '{schema}', map('escape', '"'))"""
+    quoted = records.selectExpr("*", f"""CASE WHEN ({only_if}) AND contains(text, '"') THEN {parsed} END AS quoted""")
+    unquoted = ", ".join(f"coalesce(quoted.{name}, '')" for name in names)
+    fields = f"CASE WHEN quoted IS NOT NULL THEN array({unquoted}) WHEN {only_if} THEN split(text, ',') END"
+    return _computed_once(quoted, {"fields": fields})
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
     """A line with an odd number of quotes is a `toggle`: it opens or closes a record that spans lines."""
-    return lines.selectExpr(
-        "file",
+    texts = lines.selectExpr(
+        "path",
+        "if(contains(file_name, '%'), url_decode(replace(file_name, '+', '%2B')), file_name) AS file_name",
         "block",
+        "xxhash64(path, block) AS block_key",
         "monotonically_increasing_id() AS position",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
-        _occurrences("value", '"') + " % 2 AS toggle",
+    )
+    toggle = _occurrences("text", '"') + " % 2"
+    return texts.selectExpr(
+        "*", "text = '' AS is_empty", f"{toggle} AS toggle", f"{_field_count('text')} AS field_count"
     )
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with all that it must know about the rest of its file."""
-    blocks = lines.groupBy("file", "block").agg(
+    blocks = lines.groupBy("path", "file_name", "block", "block_key").agg(
         F.count("*").alias("lines"),
         F.sum("toggle").alias("toggles"),
         F.min("position").alias("first"),
-        F.min(F.when(F.col("text") != "", F.col("position"))).alias("first_filled"),
+        F.expr("min(position) FILTER (WHERE NOT is_empty)").alias("first_filled"),
     )
-    whole_file = Window.partitionBy("file")
+    whole_file = Window.partitionBy("path")
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = blocks.withColumn("shift", F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1)
+    blocks = blocks.withColumn("shift", F.sum("lines").over(so_far) - F.expr("lines + first - 1"))
     return blocks.select(
-        "file",
-        "block",
+        F.min("first").over(whole_file).alias("file"),
+        F.expr("split_part(path, '/', -2) AS folder"),
+        "file_name",
+        "block_key",
+        "first",
+        "lines",
         "shift",
         "toggles",
-        F.expr("split_part(file, '/', -2) AS folder"),
-        F.expr("url_decode(replace(split_part(file, '/', -1), '+', '%2B')) AS file_name"),
         (F.sum("toggles").over(so_far) - F.col("toggles")).alias("toggles_before"),
         F.sum("toggles").over(whole_file).alias("file_toggles"),
-        F.min(F.col("first_filled") + F.col("shift")).over(whole_file).alias("header_line"),
+        F.min(F.expr("first_filled + shift")).over(whole_file).alias("header_line"),
     )
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lines as records. Blocks that no multi-line record touches pass without a shuffle."""
-    numbered = lines.join(blocks, ["file", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
-    plain = F.expr("toggles = 0 AND toggles_before % 2 = 0")
-    so_far = Window.partitionBy("file", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    quoted = numbered.where(~plain).withColumn("seen", F.col("toggles_before") + F.sum("toggle").over(so_far))
+def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Lines with their block's columns and `line_no`. The positions would tell two blocks of equal key apart."""
+    paired = lines.drop("path", "block").join(blocks.drop("file_name"), "block_key")
+    own = paired.where("position >= first AND position < first + lines")
+    return own.withColumn("line_no", F.expr("position + shift"))
+
+
+def _regroup(lines: DataFrame) -> DataFrame:
+    """Numbered lines as records. The lines from an odd-numbered toggle through the next toggle are one record."""
+    so_far = Window.partitionBy("first").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.withColumn("seen", F.col("toggles_before") + F.sum("toggle").over(so_far))
     # After a quote that never closes, every line stays a bad record of its own instead of joining one huge record.
-    unclosed = F.expr("seen % 2 = 1 AND seen = file_toggles")
-    spans_lines = F.expr("toggle = 1 OR seen % 2 = 1") & ~unclosed
+    marked = counted.withColumn("is_unclosed", F.expr("seen % 2 = 1 AND seen = file_toggles"))
+    is_part = F.expr("(toggle = 1 OR seen % 2 = 1) AND NOT is_unclosed")
 
-    place = [*_PLACE, "header_line"]
-    parts = quoted.where(spans_lines).groupBy(*place, F.expr("(seen + 1) div 2")).agg(
+    shared = [*_PLACE, "header_line", "is_unclosed"]
+    parts = marked.where(is_part).groupBy(*shared, F.expr("(seen + 1) div 2"))
+    joined = parts.agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"),
     )
-    records = union_all(
-        rows.select(*place, "line_no", "text", flag.alias("is_unclosed"))
-        for rows, flag in (
-            (numbered.where(plain), F.lit(False)),
-            (quoted.where(~spans_lines), unclosed),
-            (parts, F.lit(False)),
-        )
-    )
-    outside_quotes = """if(contains(text, '"'), regexp_replace(text, '"[^"]*"', ''), text)"""
-    return records.where("text != ''").withColumn("bare", F.expr(outside_quotes)).selectExpr(
+    records = union_all(rows.select(*shared, "line_no", "text") for rows in (marked.where(~is_part), joined))
+    return records.where("text != ''").selectExpr(
         *_PLACE,
         "line_no",
         "text",
         "line_no = header_line AS is_header",
         "is_unclosed",
-        _occurrences("bare", ",") + " + 1 AS field_count",
+        f"{_field_count('text')} AS field_count",
     )

@@ -50,7 +50,7 @@ def infer_schema(files: CsvFiles) -> StructType:
 
 def _profile(files: CsvFiles) -> DataFrame:
     records = files.fields().where("field_count <= header_width AND NOT is_unclosed")
-    values = records.selectExpr("file", "posexplode(slice(fields, 1, header_width)) AS (position, value)")
+    values = records.selectExpr("file", "posexplode(fields) AS (position, value)")
     seen = values.groupBy("file", "position").agg(
         F.bit_or(F.expr(_KIND)).alias("kinds"), F.count_if(F.col("value").isNull()).alias("null_count")
     )

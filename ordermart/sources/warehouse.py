@@ -1,5 +1,6 @@
 """Publishing tables and views: files under one target folder, names in one catalog namespace per layer."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from ordermart.storage import absolute, scratch_folder
 
 BeforeWrite = Callable[[str], None]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,8 +35,10 @@ class Warehouse:
         return f"{self.root}/{_namespace(layer)}/{name}"
 
     def announce(self, name: str) -> None:
+        """Call this before a table is stored, to let `before_write` object and to log the run's progress."""
         if self.before_write:
             self.before_write(name)
+        log.info("Writing %s under %s", name, self.root)
 
     def publish_table(
         self,

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, within: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors, keeps column pruning, and gives the planner the true size
@@ -64,7 +64,7 @@ def materialize(rows: DataFrame, within: str | None = None, partition_by: Sequen
     """
     spark = rows.sparkSession
     path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     if not within:
         system, location = _locate(spark, path)
         system.deleteOnExit(location)

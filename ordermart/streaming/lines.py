@@ -43,8 +43,8 @@ def stream_daily_revenue(
     of the days that it touches.
     """
     mart, warehouse = open_mart(spark, at_rest), Warehouse.at(spark, target)
-    keys = ["order_purchase_date", "customer_region"]
-    table = KeyedTable(spark, warehouse.location("daily_revenue", "gold"), keys)
+    name, keys = "daily_revenue", ["order_purchase_date", "customer_region"]
+    table = KeyedTable(spark, warehouse.location(name, "gold"), keys)
     regions = mart["dim_customers"].select("customer_unique_id", "customer_region")
     orders = lookup(gold.with_person(mart["stg_orders"], mart["stg_customers"]), regions, "customer_unique_id")
     orders = orders.select(
@@ -62,9 +62,7 @@ def stream_daily_revenue(
     with working_folder(spark) as work:
         headers = materialize(orders, work)
         lines = arriving(spark, lines_folder, "raw_order_items", pace)
-        run_batches(
-            warehouse, "daily_revenue", lines, lambda batch, number: table.add(number, daily(batch, headers)), pace
-        )
+        run_batches(warehouse, name, lines, lambda batch, number: table.add(number, daily(batch, headers)), pace)
     return table.current_or_empty(daily(lines, orders).schema)
 
 

@@ -114,10 +114,10 @@ def assert_same_rows(actual: Sequence[tuple], expected: Iterable[Sequence]) -> N
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         for value, other in zip(got, wanted, strict=True):
-            both_floats = isinstance(value, float) and isinstance(other, float)
-            assert math.isclose(
-                value, other, rel_tol=1e-9, abs_tol=1e-8
-            ) if both_floats else value == other, (got, wanted)
+            if isinstance(value, float) and isinstance(other, float):
+                assert math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-8), (got, wanted)
+            else:
+                assert value == other, (got, wanted)
 
 
 def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, statement: str) -> None:

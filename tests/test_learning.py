@@ -20,6 +20,7 @@ from ordermart.session import small_table
 from ordermart.sources.schemas import BRONZE
 from tests.support import assert_same_rows, connect, data_folder, mart_of, records, rows_of
 
+REVIEW_COLUMNS = "review_id order_id review_score review_comment_message review_creation_date"
 UNAMBIGUOUS_ORDERS = """
     SELECT * FROM (SELECT DISTINCT * FROM stg_orders)
     QUALIFY count(*) OVER (PARTITION BY order_id) = 1 AND order_purchase_at::DATE IN (SELECT date_day FROM dim_date)"""
@@ -37,9 +38,8 @@ def query(folder, text):
 def area_under_curve(outcomes_and_scores):
     known = pd.DataFrame([row for row in outcomes_and_scores if row[0] is not None], columns=["outcome", "score"])
     positives = known.outcome.sum()
-    return (
-        known.score.rank()[known.outcome == 1].sum() - positives * (positives + 1) / 2
-    ) / positives / (len(known) - positives)
+    pairs_in_order = known.score.rank()[known.outcome == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(known) - positives))
 
 
 def altered(spark, folder, table, changes):
@@ -73,11 +73,8 @@ def test_what_happens_after_checkout_changes_no_prediction(spark, awkward):
     outcomes = ("order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
     changes = {name: F.when(is_later, "2019-09-09").otherwise(F.col(name)) for name in outcomes}
     before = dict(rows_of(late_delivery_model(spark, awkward), "order_id", "late_probability"))
-    after = dict(
-        rows_of(
-            late_delivery_model(spark, altered(spark, awkward, "raw_orders", changes)), "order_id", "late_probability"
-        )
-    )
+    changed = altered(spark, awkward, "raw_orders", changes)
+    after = dict(rows_of(late_delivery_model(spark, changed), "order_id", "late_probability"))
     assert len(set(before.values())) > 10
     assert {order: after[order] for order in before} == pytest.approx(before, abs=1e-9)
 
@@ -97,10 +94,8 @@ def test_sentiment_reads_whole_texts_and_ignores_case_and_later_scores(spark):
     history = [(f"h{n}", "o", 1 + 4 * (n % 2), "ótimo" if n % 2 else "péssimo", "2018-01-01") for n in range(20)]
     texts = {"a": "péssimo", "b": "PESSIMO", "c": "x " * 20_000 + "péssimo", "d": "ótimo", "e": "", "f": None}
     later = [(name, "o", 5 if name == "a" else 10, text, "2018-07-01") for name, text in texts.items()]
-    columns = "review_id order_id review_score review_comment_message review_creation_date"
-    scored = rows_of(
-        review_sentiment_model(spark, mart_of(spark, raw_order_reviews=records(columns, *history, *later, *later)))
-    )
+    mart = mart_of(spark, raw_order_reviews=records(REVIEW_COLUMNS, *history, *later, *later))
+    scored = rows_of(review_sentiment_model(spark, mart))
     chance = {name: probability for name, _, probability in scored}
     assert [row[:2] for row in scored] == [("a", 0), ("b", None), ("c", None), ("d", None), ("e", None)]
     assert chance["a"] == chance["b"] == chance["c"] > chance["e"] > chance["d"]
@@ -108,16 +103,10 @@ def test_sentiment_reads_whole_texts_and_ignores_case_and_later_scores(spark):
 
 def test_topics_recover_planted_complaints(spark):
     # Made-up comments: two complaints, wrapped in words that happy reviews use as well.
-    comments = [(1, "o pedido veio quebrado")] * 6 + [(2, "o pedido veio atrasado. quebrado!")] * 2 + [
-        (5, "o pedido veio")
-    ] * 9
+    complaints = [(1, "o pedido veio quebrado")] * 6 + [(2, "o pedido veio atrasado. quebrado!")] * 2
+    comments = complaints + [(5, "o pedido veio")] * 9
     reviews = [(f"r{n}", "o", score, text, "2018-03-04") for n, (score, text) in enumerate(comments)]
-    mart = mart_of(
-        spark,
-        raw_order_reviews=records(
-            "review_id order_id review_score review_comment_message review_creation_date", *reviews
-        ),
-    )
+    mart = mart_of(spark, raw_order_reviews=records(REVIEW_COLUMNS, *reviews))
     assert rows_of(review_topics(spark, mart)) == [
         (1, "quebrado", date(2018, 3, 1), 8, 8, 1.0),
         (2, "atrasado", date(2018, 3, 1), 2, 8, 0.25),
@@ -127,9 +116,8 @@ def test_topics_recover_planted_complaints(spark):
 def test_recommendations_are_new_personal_and_useful(spark, large):
     purchases = "SELECT DISTINCT customer_pk, product_pk, order_purchase_date < '2018-06-01' FROM fct_order"
     owned, bought_later = defaultdict(set), defaultdict(set)
-    for person, product, is_history in query(
-        large, f"{purchases} WHERE product_pk != md5('_null_') AND order_purchase_date NOTNULL"
-    ):
+    known = "product_pk != md5('_null_') AND order_purchase_date NOTNULL"
+    for person, product, is_history in query(large, f"{purchases} WHERE {known}"):
         (owned if is_history else bought_later)[person].add(product)
     popular = [product for product, _ in Counter(p for products in owned.values() for p in products).most_common()]
     lists = defaultdict(list)

@@ -150,6 +150,5 @@ def test_calendar_agrees_with_the_standard_library(spark):
 def test_calendar_bounds_and_leap_day(spark):
     leap_day = date(2016, 2, 29)
     assert gold.dim_date(spark, leap_day, leap_day).count() == 0
-    assert rows_of(
-        gold.dim_date(spark, leap_day, leap_day, inclusive=True), "prior_year_date_day"
-    ) == [(date(2015, 2, 28),)]
+    one_day = gold.dim_date(spark, leap_day, leap_day, inclusive=True)
+    assert rows_of(one_day, "prior_year_date_day") == [(date(2015, 2, 28),)]

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ordermart.jobs import JOBS
 from ordermart.models.mart import Mart
 from ordermart.reports.sales import top_products_per_category
+from ordermart.sources.exports import MANIFEST, read_files, table_rows, verdicts
 from ordermart.sources.schemas import BRONZE
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, write_files
+
+# The JVM only interprets a method of more bytes than this.
+JIT_LIMIT = 8000
 
 # Thresholds that make a few thousand rows count as a skewed partition, without forcing any split.
 SKEW_SETTINGS = {
@@ -30,9 +34,11 @@ def with_hot_key(spark, table, key):
 
     def column(name, field):
         value = F.col("text") if field.name.endswith("_id") and field.dataType.typeName() == "string" else F.lit(1)
-        value = F.when(
-            F.col("id") % 3 == 0, F.md5(F.lit("1"))
-        ).otherwise(value) if (name, field.name) == (table, key) else value
+        # Skew is measured in compressed bytes, so the rows of the hot key must differ in something.
+        if field.dataType.typeName() == "decimal":
+            value = F.pmod(F.xxhash64("id", F.lit(field.name)), F.lit(10**15))
+        if (name, field.name) == (table, key):
+            value = F.when(F.col("id") % 3 == 0, F.md5(F.lit("1"))).otherwise(value)
         return value.cast(field.dataType).alias(field.name)
 
     return Mart.of(
@@ -55,6 +61,13 @@ def test_joins_split_a_hot_key(spark, as_if_large, table, key, model):
         assert "skew=true" in final_plan(rows.select(F.max(F.xxhash64(*rows.columns))))
 
 
+@pytest.mark.parametrize("name", ["seller_scorecard", "customer_segment_value"])
+def test_a_hot_order_is_split_even_if_lines_are_then_grouped_by_order(spark, as_if_large, name):
+    with settings(spark, SKEW_SETTINGS):
+        plan = final_plan(JOBS[name](spark, with_hot_key(spark, "raw_order_items", "order_id")))
+    assert re.search(r"Join\(skew=true\) .*order_id.* Inner", plan)
+
+
 def test_a_hot_person_is_reduced_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(Mart.over(spark, awkward)["dim_customers"]))
 
@@ -66,6 +79,15 @@ def test_conditions_and_columns_reach_the_scan(spark, awkward):
     assert "product_id" not in plan.partition("ReadSchema")[2]
 
 
+def test_the_code_that_parses_a_record_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    files = read_files(spark, write_files(tmp_path, {"products.csv": ",".join(BRONZE["raw_products"].names)}), "*")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (verdicts(files, MANIFEST), *(table_rows(files, entry) for entry in MANIFEST)):
+            rows.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < JIT_LIMIT
+
+
 def test_a_report_skips_the_tables_that_it_does_not_use(spark, awkward):
     assert "payment_value" not in plan_of(top_products_per_category(spark, awkward))
 

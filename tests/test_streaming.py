@@ -93,9 +93,8 @@ def test_quality_monitor_sends_every_row_one_way(spark, replay, awkward, tmp_pat
     counts, raw = replay(stream_quality_monitor, ["raw_orders"]), Mart.over(spark, awkward)["raw_orders"]
     assert rows_of(counts) == rows_of(daily_defects(raw))
     for layer, expected in (("silver", stg_orders(raw)), ("quarantine", stg_orders.rejected(raw))):
-        assert rows_of(
-            BatchLog(spark, str(tmp_path / "target" / layer / "streamed_orders")).read()
-        ) == rows_of(expected)
+        stored = BatchLog(spark, str(tmp_path / "target" / layer / "streamed_orders"))
+        assert rows_of(stored.read()) == rows_of(expected)
 
 
 def test_defects_are_counted_among_kept_rows_only(spark, tmp_path):
