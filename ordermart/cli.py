@@ -1,4 +1,7 @@
-"""The command line. The exit status is 1 if a file failed to load or an assertion failed, and otherwise 0."""
+"""Load, build, test and query an order warehouse.
+
+`run`, `ingest`, `vet` and `test` exit with status 1 if a file is over its bad-record budget or an assertion fails.
+"""
 
 import argparse
 import inspect
@@ -8,7 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.jobs import JOBS
+from ordermart.jobs import JOBS, STREAMS
 from ordermart.models.mart import Mart
 from ordermart.plans.build import build_warehouse
 from ordermart.plans.elt import run_elt
@@ -16,14 +19,18 @@ from ordermart.quality.checks import all_passed
 from ordermart.quality.suite import extended_quality_report, quality_report
 from ordermart.session import build_session
 from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest
-from ordermart.sources.loader import all_loaded, ingest_bronze
+from ordermart.sources.loader import all_loaded, ingest_bronze, reload_bronze, vet_exports
 from ordermart.storage import materialize
+from ordermart.streaming.running import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.command == "stream" and len(options.folders) != len(followed := _followed_folders(options.name)):
+        parser.error(f"{options.name} follows {' and '.join(followed)}")
     if options.command == "jobs":
-        for name, job in JOBS.items():
+        for name, job in (JOBS | STREAMS).items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -38,6 +45,19 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     return all_loaded(report)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> bool:
+    held = reload_bronze(spark, options.exports, options.target, _manifest(options), options.max_bad_records)
+    _show(held.orderBy("table_name"), options)
+    return True
+
+
+def _vet(spark: SparkSession, options: argparse.Namespace) -> bool:
+    vetted = vet_exports(spark, options.exports, options.target, _manifest(options), options.max_bad_records)
+    report = materialize(vetted)
+    _show(report.orderBy("within_budget", "drop_id", "file_name"), options)
+    return report.where("NOT within_budget").isEmpty()
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     _show(build_warehouse(spark, _bronze_folder(options), options.target), options)
     return True
@@ -70,6 +90,17 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    stream = STREAMS[options.name]
+    at_rest = {"at_rest": _mart(spark, options)} if "at_rest" in inspect.signature(stream).parameters else {}
+    _show(stream(spark, *options.folders, **at_rest, target=options.target, pace=Pace(options.interval)), options)
+    return True
+
+
+def _followed_folders(stream: str) -> list[str]:
+    return [name for name in inspect.signature(STREAMS[stream]).parameters if name.endswith("_folder")]
+
+
 def _mart(spark: SparkSession, options: argparse.Namespace, use_gold: bool = True) -> Mart:
     return Mart.over(spark, _bronze_folder(options), f"{options.target}/gold" if use_gold else None)
 
@@ -115,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[loading], help="ingest, build and test").set_defaults(run=_run)
     commands.add_parser("ingest", parents=[loading], help="load CSV exports into bronze").set_defaults(run=_ingest)
+    commands.add_parser("reload", parents=[loading], help="replace whole bronze tables").set_defaults(run=_reload)
+    commands.add_parser("vet", parents=[loading], help="count and set aside bad records").set_defaults(run=_vet)
     commands.add_parser("build", parents=[reading], help="publish silver and gold").set_defaults(run=_build)
     test = commands.add_parser("test", parents=[reading], help="evaluate the assertions")
     test.add_argument("--extended", action="store_true", help="add three stricter assertions")
@@ -123,5 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see 'ordermart jobs'")
     job.add_argument("--output", help="a new folder for the whole result as Parquet")
     job.set_defaults(run=_job)
-    commands.add_parser("jobs", help="list the jobs")
+    stream = commands.add_parser("stream", parents=[reading], help="follow folders into which files land")
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="see 'ordermart jobs'")
+    stream.add_argument("folders", nargs="+", metavar="FOLDER", help="where the files land")
+    stream.add_argument("--interval", help="keep watching this often, such as '1 minute', instead of catching up once")
+    stream.set_defaults(run=_stream)
+    commands.add_parser("jobs", help="list the jobs and streams")
     return parser

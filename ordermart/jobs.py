@@ -1,4 +1,4 @@
-"""The jobs that can be run by name. Each takes a session and a source, and returns a DataFrame."""
+"""What can be run by name. A job takes a session and a source, a stream a session and the folders that it follows."""
 
 from collections.abc import Callable
 
@@ -10,6 +10,7 @@ from ordermart.models import geography, orders, people
 from ordermart.plans import build
 from ordermart.quality import audits, profiles, refinements, suite
 from ordermart.reports import customers, delivery, distances, payments, sales
+from ordermart.streaming import files, headers, lines
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -75,3 +76,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         demand.category_demand_forecast,
     )
 }
+
+STREAMS: dict[str, Callable[..., DataFrame]] = {
+    stream.__name__: stream
+    for stream in (
+        files.stream_ingest_files,
+        headers.stream_quality_monitor,
+        headers.stream_order_state,
+        headers.stream_status_counts,
+        lines.stream_fct_order,
+        lines.stream_daily_revenue,
+        lines.stream_order_settlement,
+    )
+}

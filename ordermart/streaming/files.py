@@ -17,13 +17,13 @@ _SUMMARY = ("files_loaded", "files_rejected", "rows_loaded", "bad_records")
 
 def stream_ingest_files(
     spark: SparkSession,
-    exports: str,
+    exports_folder: str,
     target: str | None = None,
     pace: Pace = Pace(),
     manifest: Manifest = MANIFEST,
     max_bad_records: int = MAX_BAD_RECORDS,
 ) -> DataFrame:
-    """Load each file that lands whole in a numbered drop under `exports`, and sum up the loads per bronze table.
+    """Load each file that lands whole in a numbered drop of the folder, and sum up the loads per bronze table.
 
     A file over its bad-record budget is rejected whole and holds up no other. `bronze/file_log` records every file's
     fate. A file fills exactly one partition of its table, so a replayed batch overwrites its own rows.
@@ -52,7 +52,7 @@ def stream_ingest_files(
             store_files(warehouse, files, manifest, fates.where("is_loaded"))
             log.append(batch_id, fates.withColumn("rows_loaded", F.expr("if(is_loaded, rows_loaded, 0)")))
 
-    lines = scan_lines(pace.reader(spark), f"{absolute(spark, exports)}/[0-9]*", file_names(manifest))
+    lines = scan_lines(pace.reader(spark), f"{absolute(spark, exports_folder)}/[0-9]*", file_names(manifest))
     run_batches(warehouse, "bronze_files", lines, load, pace)
 
     if not log.batch_ids():

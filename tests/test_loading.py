@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermart.cli import main
@@ -12,7 +13,7 @@ from ordermart.plans.elt import run_elt
 from ordermart.sources.exports import MANIFEST
 from ordermart.sources.loader import all_loaded, ingest_bronze, reload_bronze, vet_exports
 from ordermart.sources.schemas import BRONZE
-from tests.support import rows_of, write_files
+from tests.support import land, rows_of, write_files
 
 ORDERS, ITEMS, PAYMENTS = MANIFEST[:3]
 THREE_TABLES = (ORDERS, ITEMS, PAYMENTS)
@@ -158,6 +159,24 @@ def test_the_command_line_steps(spark, tmp_path, target, capsys):
     assert "star_query" in capsys.readouterr().out
 
 
+def test_the_command_line_vets_and_reloads(spark, exports, target):
+    assert main(["vet", exports, "--target", target]) == 1
+    assert not Path(target, "bronze").exists()
+    assert main(["reload", exports, "--target", target, "--max-bad-records", "2"]) == 0
+    assert rows_of(spark.table("bronze.raw_order_items"), "drop_id", "order_item_id") == [(2, 2)]
+
+
+def test_the_command_line_follows_a_folder(spark, tmp_path, awkward, target, capsys):
+    land(tmp_path / "lines", pq.read_table(f"{awkward}/raw_order_items.parquet"))
+    arguments = [str(tmp_path / "lines"), "--target", target, "--bronze", awkward]
+    assert main(["stream", "stream_fct_order", *arguments]) == 0
+    stored = spark.read.parquet(f"{target}/gold/streamed_fct_order")
+    assert rows_of(stored) == rows_of(Mart.over(spark, awkward)["fct_order"])
+    with pytest.raises(SystemExit):
+        main(["stream", "stream_order_settlement", *arguments])
+    assert "follows lines_folder and payments_folder" in capsys.readouterr().err
+
+
 def test_a_missing_bronze_table_stops_the_build(spark, tmp_path, target):
     with pytest.raises(FileNotFoundError, match="raw_orders"):
         build_warehouse(spark, str(tmp_path), target)
