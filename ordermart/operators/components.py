@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.storage import materialize
+from ordermart.storage import materialize, working_folder
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every linked node that is not itself a root."""
     proper = edges.where(F.col(left) != F.col(right))
     downward = proper.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialize(downward.distinct())
-    while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with working_folder(edges.sparkSession) as folder:
+        links = materialize(downward.distinct(), folder)
+        while not _is_stars(links):
+            links = materialize(_small_star(_large_star(links)), folder)
+        return materialize(links)
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:

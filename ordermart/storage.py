@@ -30,10 +30,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def scratch_folder(spark: SparkSession, label: str, expiring: bool = False) -> str:
     """A new, unique path under the shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    Only a local session may go without that setting; it then gets a temporary folder. An `expiring` folder is created
+    at once, and removed when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -42,7 +53,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
         root = context.getCheckpointDir()
-    return absolute(spark, f"{root}/{label}-{uuid.uuid4().hex}")
+    folder = absolute(spark, f"{root}/{label}-{uuid.uuid4().hex}")
+    if expiring:
+        system, location = _locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
 
 
 @contextmanager
@@ -63,9 +79,6 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     on which to decide a broadcast. The files go when the application ends, or with the working folder `within`.
     """
     spark = rows.sparkSession
-    path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "step")
+    path = f"{within or scratch_folder(spark, 'step', expiring=True)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    if not within:
-        system, location = _locate(spark, path)
-        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
