@@ -99,9 +99,8 @@ class QualityModel:
             least = np.maximum(np.partition(cosines, -voters, axis=1)[:, -voters], 1e-6)
             rows, nearest = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(self.labels))
             weights = cosines[rows, nearest].astype(float) ** self.sharpness
-            # The prior has a slight vote, which decides only where nothing is near.
-            ayes = np.bincount(rows, weights * self.labels[nearest], len(cosines)) + 0.01 * prior
-            scores[block] = ayes / (np.bincount(rows, weights, len(cosines)) + 0.01)
+            ayes, votes = (np.bincount(rows, cast, len(cosines)) for cast in (weights * self.labels[nearest], weights))
+            np.divide(ayes, votes, out=scores[block], where=votes > 0)
         return scores
 
 
