@@ -69,7 +69,8 @@ def near_duplicate_classes(
         profiles = materialize(_profiles(texts, shingle_words, least, block_bytes), folder)
         signed = profiles.where(F.col("digest").isNotNull())
         firsts = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("first")), folder)
-        copies = lookup(signed.select("doc_id", "digest"), firsts, "digest", "inner").select("doc_id", "first")
+        copies = lookup(signed.select("doc_id", "digest"), firsts, "digest", "inner").where("doc_id != first")
+        copies = materialize(copies.select("doc_id", "first"), folder)
         distinct_sets = firsts.select(F.col("first").alias("doc_id"))
         sets = materialize(signed.drop("digest").join(distinct_sets, "doc_id", "left_semi"), folder)
 
@@ -206,14 +207,20 @@ def _crossing_links(sets: DataFrame, groups: DataFrame, threshold: Fraction, til
     involved = entries.select("doc_id", "leader", "group").distinct().join(sets, "doc_id")
     weighed = involved.select("doc_id", "leader", "group", (F.length("shared") / 8 + _ROW_WEIGHT).cast("long").alias("weight"))
     laid = Ordered.of(weighed, [], ["leader", "group", "doc_id"]).running_total("filled", F.col("weight")).rows
-    chunks = materialize(laid.selectExpr("doc_id", "group", f"(filled - weight) DIV {tile_shingles} AS chunk"), folder)
+    chunks = laid.selectExpr("doc_id", "group", f"(filled - weight) DIV {tile_shingles} AS chunk")
+    # A chunk's documents are numbered, so that any subset of them is a few words of bits.
+    seat = F.row_number().over(Window.partitionBy("chunk").orderBy("doc_id")) - 1
+    numbered = chunks.withColumn("seat", seat).selectExpr("* EXCEPT (seat)", "seat DIV 64 word", "shiftleft(1L, seat % 64) bit")
+    chunks = materialize(numbered, folder)
     placed = entries.select("doc_id", "signature", "stray").join(chunks, "doc_id")
+    holders = placed.groupBy("signature", "stray", "chunk", "word").agg(F.bit_or("bit").alias("bits"))
 
     # A stray must meet every chunk that has its signature, and the others every chunk where a stray has it.
-    presence = placed.groupBy("signature", F.col("chunk").alias("facing")).agg(F.max("stray").alias("has_stray"))
-    callers = F.explode(F.when(F.col("has_stray"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))
-    meetings = lookup(placed, presence.select("signature", "facing", callers.alias("stray")), ["signature", "stray"], "inner")
-    seats = meetings.select("doc_id", "group", "chunk", "facing").distinct()
+    presence = holders.groupBy("signature", F.col("chunk").alias("facing")).agg(F.max("stray").alias("has_stray"))
+    callers = presence.selectExpr("signature", "facing", "explode(if(has_stray, array(true, false), array(true))) AS stray")
+    meetings = lookup(holders, callers, ["signature", "stray"], "inner")
+    called = meetings.groupBy("chunk", "word", "facing").agg(F.bit_or("bits").alias("bits"))
+    seats = called.join(chunks, ["chunk", "word"]).where("bits & bit != 0").select("doc_id", "group", "chunk", "facing")
     tile = (F.least("chunk", "facing").alias("low"), F.greatest("chunk", "facing").alias("high"))
     seated = seats.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id").select("*", *tile)
     return map_groups(seated.groupBy("low", "high"), lambda table: _verify_tile(table, threshold), "one long, other long")
