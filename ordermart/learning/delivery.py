@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.geo import great_circle_km
 from ordermart.functions.times import MICROS_PER_HOUR, date_key, days_between, micros_between
-from ordermart.models.domain import TRAINING_CUTOFF
+from ordermart.models.domain import CALENDAR_END, CALENDAR_START, TRAINING_CUTOFF
 from ordermart.models.geography import seller_places, with_position, zip_positions
 from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.operators.joins import lookup
 from ordermart.reports.star import with_dates
 from ordermart.storage import materialize
 
-# Values beyond these come from placeholders and typing errors. They are clipped so that they cannot dominate a fit.
-LONGEST_DAYS, HEAVIEST_GRAMS = 120, 100_000
+# Huber's loss: an error in log days counts squared up to this size and linearly beyond, so placeholders stay harmless.
+HUBER_WIDTH, HUBER_PASSES = 0.4, 3
 # A seller's record is pulled toward the average as if they had this many more ordinary orders.
 PRIOR_ORDERS = 20
 
@@ -39,14 +39,16 @@ def delivery_days_model(spark: SparkSession, source: Source, cutoff: date = TRAI
     Fitting the logarithm aims at the median, which suits a long-tailed duration judged by absolute error.
     """
     orders = checkout_features(open_mart(spark, source), cutoff)
-    scored = _fit_and_score(orders, F.log1p(_clipped(F.col("actual_delivery_days"), LONGEST_DAYS)), "gaussian")
-    days = _clipped(F.expm1("prediction"), LONGEST_DAYS)
+    scored = _fit_and_score(orders, _log_of("actual_delivery_days"), "gaussian", HUBER_PASSES)
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scored.select("order_id", "actual_delivery_days", days.alias("predicted_days"))
 
 
 def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
     """One row per order whose headers agree: its outcomes, whether it `is_history`, and its `features`."""
     promised = micros_between("order_purchase_at", "order_estimated_delivery_at") / (24 * MICROS_PER_HOUR)
+    # An estimate outside the calendar is a placeholder, and promises nothing.
+    is_real = date_key("order_estimated_delivery_at").between(CALENDAR_START, CALENDAR_END)
     orders = _with_route(_unambiguous_orders(mart), mart).select(
         "order_id",
         "seller_id",
@@ -54,7 +56,7 @@ def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
         "lines",
         "weight_g",
         "km",
-        _clipped(promised, LONGEST_DAYS).alias("promised"),
+        F.when(is_real, _not_below_zero(promised)).alias("promised"),
         (F.col("purchased") < cutoff).alias("is_history"),
         (F.col("order_delivered_customer_at") > F.col("order_estimated_delivery_at")).cast("long").alias("is_late"),
         days_between("order_purchase_at", "order_delivered_customer_at").alias("actual_delivery_days"),
@@ -72,8 +74,12 @@ def checkout_features(mart: Mart, cutoff: date) -> DataFrame:
     return materialize(recorded.select("order_id", "is_history", "is_late", "actual_delivery_days", vector))
 
 
-def _clipped(value: Column, highest: float) -> Column:
-    return F.when(value < 0, 0).when(value > highest, highest).otherwise(value)
+def _not_below_zero(value: Column) -> Column:
+    return F.when(value < 0, 0).otherwise(value)
+
+
+def _log_of(days: str) -> Column:
+    return F.log1p(_not_below_zero(F.col(days)))
 
 
 def _unambiguous_orders(mart: Mart) -> DataFrame:
@@ -93,7 +99,7 @@ def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
     located = materialize(with_position(lookup(orders, prefixes, "customer_id"), positions, "prefix", "to"))
 
     sellers = with_position(seller_places(mart), positions, "seller_zip_code_prefix", "from")
-    grams = _clipped(F.col("product_weight_g"), HEAVIEST_GRAMS)
+    grams = _not_below_zero(F.col("product_weight_g")).cast("double")
     weights = mart["stg_products"].groupBy("product_id").agg(F.max(grams).alias("grams"))
     lines = lookup(lookup(mart["stg_order_items"], sellers, "seller_id"), weights, "product_id")
     lines = lookup(lines, located.select("order_id", "to_lat", "to_lng"), "order_id", "inner")
@@ -108,7 +114,7 @@ def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
 
 def _with_seller_record(orders: DataFrame) -> DataFrame:
     """Add how much more of the promised time the seller's other past orders used than the average past order did."""
-    used = F.log1p(_clipped(F.col("actual_delivery_days"), LONGEST_DAYS)) - F.log1p("promised")
+    used = _log_of("actual_delivery_days") - F.log1p("promised")
     timed = orders.withColumn("used", F.when(F.col("is_history"), used))
     excess = F.col("used") - (timed.agg(F.avg("used")).first()[0] or 0.0)
     records = timed.groupBy("seller_id").agg(F.sum(excess).alias("excess"), F.count("used").alias("timed_orders"))
@@ -118,11 +124,19 @@ def _with_seller_record(orders: DataFrame) -> DataFrame:
     return lookup(timed, records, "seller_id").withColumn("seller_record", F.coalesce(record, F.lit(0.0)))
 
 
-def _fit_and_score(orders: DataFrame, label: Column, family: str) -> DataFrame:
-    """Later orders with a `prediction` of `label`. Where history does not vary, that is a constant."""
+def _fit_and_score(orders: DataFrame, label: Column, family: str, passes: int = 1) -> DataFrame:
+    """Later orders with a `prediction` of `label`. Where history does not vary, that is a constant.
+
+    Each pass after the first weighs down the orders that the one before it missed widely, which gives Huber's loss.
+    """
     prepared = orders.withColumns({"label": label.cast("double"), "features": array_to_vector(F.col("features"))})
     history, later = prepared.where("is_history AND label IS NOT NULL"), prepared.where("NOT is_history")
     lowest, highest = history.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return later.withColumn("prediction", F.lit(lowest or 0.0))
-    return GeneralizedLinearRegression(family=family, regParam=0.01, tol=1e-4).fit(history).transform(later)
+    regression = GeneralizedLinearRegression(family=family, regParam=0.01, tol=1e-4, weightCol="weight")
+    model = regression.fit(history.withColumn("weight", F.lit(1.0)))
+    for _ in range(passes - 1):
+        weight = HUBER_WIDTH / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_WIDTH))
+        model = regression.fit(model.transform(history).withColumn("weight", weight).drop("prediction"))
+    return model.transform(later)

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,10 @@ from ordermart.storage import materialize
 
 # The weight of the latest week in a category's level; earlier weeks fade geometrically.
 SMOOTHING = 0.2
-# Growth compares the last two spans of this many weeks, and is believed up to this much a week.
-GROWTH_WEEKS, MAX_WEEKLY_GROWTH = 13, 0.02
+# Growth compares the last two spans of this many weeks.
+GROWTH_WEEKS = 13
+# How much of the measured growth to believe. The one that would have done best over the last span is taken.
+DAMPINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def category_demand_forecast(
@@ -22,23 +25,22 @@ def category_demand_forecast(
     """Forecast and actual lines sold per category, for `weeks` weeks from the first Monday on or after `cutoff`.
 
     A category's level is its exponentially smoothed weekly sales, with zero for a week without any. Growth is
-    estimated from all categories together, because one category's trend is mostly noise.
+    estimated from all categories together, because one category's trend is mostly noise, and is damped as far as a
+    backtest on history suggests.
     """
     monday = cutoff + timedelta(days=-cutoff.weekday() % 7)
     sales = dated_star(open_mart(spark, source), "category", "iso_week_start_date")
     week = (F.datediff("iso_week_start_date", F.lit(monday)) / 7).cast("int").alias("week")
     weekly = materialize(sales.groupBy("category", week).agg(F.count("*").alias("items")))
 
-    recent, before = weekly.selectExpr(
-        f"sum(items) FILTER (WHERE week BETWEEN -{GROWTH_WEEKS} AND -1)",
-        f"sum(items) FILTER (WHERE week BETWEEN -{2 * GROWTH_WEEKS} AND -{GROWTH_WEEKS + 1})",
-    ).first()
-    growth = (recent / before) ** (1 / GROWTH_WEEKS) if recent and before else 1.0
-    growth = min(max(growth, 1 - MAX_WEEKLY_GROWTH), 1 + MAX_WEEKLY_GROWTH)
+    # One total per week of the calendar, at most.
+    totals = dict(weekly.where("week < 0").groupBy("week").agg(F.sum("items")).collect())
+    history = np.array([totals.get(number, 0) for number in range(-1, min(totals, default=-1) - 1, -1)], float)
+    damping = min(DAMPINGS, key=lambda candidate: _backtest_error(history, candidate, weeks))
+    growth, scale = _trend(history, damping)
 
-    # Each past week is first grown to the last week of history, so that the level does not lag behind the trend.
     age = -1 - F.col("week")
-    weight = SMOOTHING * F.pow((1 - SMOOTHING) * growth, age)
+    weight = scale * F.pow(1 - SMOOTHING, age)
     categories = weekly.groupBy("category").agg(
         F.sum(F.when(age >= 0, F.col("items") * weight)).alias("level"),
         F.array(*(F.sum(F.when(F.col("week") == ahead, F.col("items"))) for ahead in range(weeks))).alias("actuals"),
@@ -50,3 +52,24 @@ def category_demand_forecast(
         F.coalesce("actual", F.lit(0)).alias("actual_items"),
         (F.col("level") * F.pow(growth, F.col("ahead") + 1)).alias("forecast_items"),
     )
+
+
+def _trend(history: np.ndarray, damping: float) -> tuple[float, float]:
+    """The weekly growth of totals given newest first, and the factor from their faded sum to the current level."""
+    recent, before = history[:GROWTH_WEEKS].sum(), history[GROWTH_WEEKS : 2 * GROWTH_WEEKS].sum()
+    is_measurable = recent and before and len(history) >= 2 * GROWTH_WEEKS
+    growth = (recent / before) ** (damping / GROWTH_WEEKS) if is_measurable else 1.0
+    # What the faded sum would be for a level of 1, so that the level does not lag behind the trend.
+    ages = np.arange(len(history))
+    expected = (1 - SMOOTHING) ** ages @ growth ** -np.minimum(ages, 2 * GROWTH_WEEKS)
+    return float(growth), float(1 / expected)
+
+
+def _backtest_error(history: np.ndarray, damping: float, weeks: int) -> float:
+    error = 0.0
+    for hidden in range(1, min(GROWTH_WEEKS + 1, len(history))):
+        known, outcomes = history[hidden:], history[:hidden][::-1][:weeks]
+        growth, scale = _trend(known, damping)
+        level = scale * (1 - SMOOTHING) ** np.arange(len(known)) @ known
+        error += np.abs(outcomes - level * growth ** np.arange(1, len(outcomes) + 1)).sum()
+    return error

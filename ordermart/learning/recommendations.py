@@ -19,14 +19,14 @@ PRIOR_BUYERS = 50
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, per_buyer: int = 5, neighbours: int = 20
+    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, per_buyer: int = 5
 ) -> DataFrame:
     """For everyone who bought before `cutoff`, the best `per_buyer` products that they had not bought by then.
 
     This is an item-to-item nearest-neighbour model. Two products are linked when a person bought one right after the
-    other, which gives one link per purchase even for a reseller, and the model consists of each product's
-    `neighbours` strongest links. A product's score for a person is its share of all purchases plus the links to it
-    from what they own. Every product has a score, and the list is the exact top of them all.
+    other, which gives one link per purchase even for a reseller, and every link is kept. A product's score for a
+    person is its share of all purchases plus the strongest link to it from what they own. Every product has a score,
+    and the list is the exact top of them all.
     """
     fact = open_mart(spark, source)["fct_order"]
     known = fact.where((F.col("order_purchase_date") < cutoff) & (F.col("product_pk") != F.md5(F.lit(NULL_KEY_PART))))
@@ -39,7 +39,8 @@ def product_recommendations(
     histories = Ordered.of(placed, ["customer_pk"], ["first_at", "place"])
     owned = histories.rows.select("customer_pk", "place")
 
-    linked = lookup(owned, _links(histories, neighbours), "place", "inner")
+    purchases = max(bought.count(), 1)
+    linked = _contending_links(owned, _ranked_links(histories, purchases), per_buyer)
     # The best unlinked products are the first unowned places. Each lies at the top, or just behind an owned one.
     nearby = F.expr(f"explode(concat(sequence(1L, {per_buyer}), sequence(place + 1, place + {per_buyer}))) AS place")
     votes = union_all(
@@ -50,20 +51,31 @@ def product_recommendations(
         )
     )
     tallied = votes.groupBy("customer_pk", "place").agg(
-        F.sum("strength").alias("strength"), F.max("is_owned").alias("is_owned")
+        F.max("strength").alias("strength"), F.max("is_owned").alias("is_owned")
     )
     offers = lookup(tallied.where("NOT is_owned"), ranking, "place", "inner")
-    scored = offers.withColumn("score", F.round(F.col("strength") + F.col("buyers") / max(bought.count(), 1), 12))
+    scored = offers.withColumn("score", F.round(F.col("strength") + F.col("buyers") / purchases, 12))
     best = top_per_key(scored, ["customer_pk"], [F.desc("score"), "place"], per_buyer, "product_rank")
     return best.select("customer_pk", "product_rank", "product_pk", "score")
 
 
-def _links(histories: Ordered, neighbours: int) -> DataFrame:
-    """Each product's strongest links, in both directions of time: `place`, `other` and `strength`."""
+def _ranked_links(histories: Ordered, purchases: int) -> DataFrame:
+    """All links, in both directions of time: `place`, `other`, `strength`, and the `rank` by the score that results."""
     steps = histories.previous("before", F.struct("place", "buyers")).rows.dropna(subset="before")
-    both_ways = steps.selectExpr(
-        "stack(2, place, buyers, before.place, before.place, before.buyers, place) AS (place, buyers, other)"
+    both_ways = steps.selectExpr("stack(2, struct(place, buyers), before, before, struct(place, buyers)) AS (own, to)")
+    counted = both_ways.groupBy("own", "to").count()
+    strength = F.col("count") / (F.col("own.buyers") + PRIOR_BUYERS)
+    worse = -F.round(strength + F.col("to.buyers") / purchases, 12)
+    links = counted.select(
+        "own.place", F.col("to.place").alias("other"), strength.alias("strength"), worse.alias("worse")
     )
-    counted = both_ways.groupBy("place", "buyers", "other").count()
-    strongest = top_per_key(counted, ["place"], [F.desc("count"), "other"], neighbours, "rank")
-    return strongest.select("place", "other", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("strength"))
+    return materialize(Ordered.of(links, ["place"], ["worse", "other"]).numbered("rank").rows.drop("worse"))
+
+
+def _contending_links(owned: DataFrame, links: DataFrame, per_buyer: int) -> DataFrame:
+    """The links that can reach a person's list: of each owned product's, as many as the list and all that they own."""
+    baskets = owned.groupBy("customer_pk").agg(F.count("*").alias("basket"))
+    degrees = links.groupBy("place").agg(F.count("*").alias("degree"))
+    sized = lookup(lookup(owned, baskets, "customer_pk", "inner"), degrees, "place", "inner")
+    wanted = sized.withColumn("rank", F.expr(f"explode(sequence(1L, least(basket + {per_buyer}, degree)))"))
+    return lookup(wanted, links, ["place", "rank"], "inner")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,7 +90,9 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     wordings = materialize(complaints.groupBy("words").agg(F.count("*").alias("uses")))
     if wordings.isEmpty():
         return small_table(spark, [], _TOPICS)
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=2**12).transform(wordings)
+    # Every complaint word has a dimension of its own. The list is as long as one cluster centre.
+    vocabulary = sorted(row.word for row in wordings.selectExpr("explode(words) AS word").distinct().collect())
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(wordings)
     k_means = KMeans(k=topics, weightCol="uses", distanceMeasure="cosine", predictionCol="cluster", seed=1)
     assigned = materialize(k_means.fit(vectors).transform(vectors).drop("features"))
 

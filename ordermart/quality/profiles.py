@@ -15,8 +15,8 @@ WATCHED_KEYS = {
     "raw_geolocation": ("geolocation_zip_code_prefix",),
 }
 
-# A frequent-items sketch of this size miscounts any value by less than 0.05% of the rows.
-_TRACKED_VALUES = 10_000
+# A frequent-items sketch of `_TRACKED_PER_SHARE / share` values miscounts by less than a fifteenth of that share.
+_TRACKED_PER_SHARE, _LARGEST_SKETCH = 75, 1_000_000
 
 
 def distinct_sketch(column: str) -> str:
@@ -47,12 +47,14 @@ def approx_hot_keys(spark: SparkSession, source: Source, share: float = 0.0075)
     """
     mart = open_mart(spark, source)
     # At most 1 / share values can be that frequent. The sketch also lists null, and may overestimate a few others.
-    listed = min(int(2 / share), _TRACKED_VALUES)
+    listed, tracked = int(2 / share), round(_TRACKED_PER_SHARE / share)
+    if tracked > _LARGEST_SKETCH:
+        raise ValueError(f"a sketch can find shares down to {_TRACKED_PER_SHARE / _LARGEST_SKETCH}, not {share}")
 
     def frequent(table: str) -> DataFrame:
         columns = ", ".join(
             f"struct('{column}' AS column_name, count({column}) AS total_rows, "
-            f"approx_top_k({column}, {listed}, {_TRACKED_VALUES}) AS top)"
+            f"approx_top_k({column}, {listed}, {tracked}) AS top)"
             for column in WATCHED_KEYS[table]
         )
         return mart[table].selectExpr(f"array({columns}) AS sketches").selectExpr("inline(sketches)")

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from hashlib import md5
 
 import pandas as pd
@@ -220,3 +220,34 @@ def test_an_empty_zone_is_reseeded(spark):
         spark, [(1, 0.0, 0.0), (1, 0.0, 1.0), (5, 9.0, 9.0), (1, 30.0, 9.0)], "weight long, lat double, lng double"
     )
     assert sorted(_settle(prefixes, [(0.0, 0.0), (80.0, 80.0), (85.0, 85.0)], 3)) == [(0, 0.5), (9, 9), (30, 9)]
+
+
+def test_very_slow_deliveries_are_predicted_as_such(spark):
+    def order(number, purchased):
+        days = timedelta(150 + number % 40)
+        return (f"o{number}", "c", str(purchased), str(purchased + days), str(purchased + days + timedelta(5)))
+
+    orders = [order(n, date(2017, 1, 1) + timedelta(n)) for n in range(400)] + [
+        order(n, date(2018, 7, 1)) for n in range(400, 440)
+    ]
+    times = "order_purchase_timestamp order_delivered_customer_date order_estimated_delivery_date"
+    columns = f"order_id customer_id {times}"
+    scored = rows_of(delivery_days_model(spark, mart_of(spark, raw_orders=records(columns, *orders))))
+    assert len(scored) == 40 and all(abs(predicted - days) < 6 for _, days, predicted in scored)
+
+
+def test_fast_growth_is_followed(spark):
+    monday = date(2018, 6, 4)
+    sold = {str(monday + timedelta(weeks=week)): round(400 * 1.05**week) for week in range(-52, 8)}
+    mart = mart_of(
+        spark,
+        raw_orders=records("order_id customer_id order_purchase_timestamp", *((day, "c", day) for day in sold)),
+        raw_customers=records("customer_id customer_unique_id", ("c", "u")),
+        raw_order_items=[
+            {
+                "order_id": day, "order_item_id": n, "price": "1", "freight_value": "1"
+            } for day in sold for n in range(sold[day])
+        ],
+    )
+    forecast = rows_of(category_demand_forecast(spark, mart), "actual_items", "forecast_items")
+    assert len(forecast) == 8 and all(predicted == pytest.approx(actual, rel=0.02) for actual, predicted in forecast)
