@@ -70,6 +70,10 @@ class Mart:
 
         return cls(spark, stored)
 
+    def using(self, **frames: DataFrame) -> "Mart":
+        """This mart with some models replaced, such as `fct_order` by one that is kept current batch by batch."""
+        return Mart(self.spark, lambda name: frames[name] if name in frames else self._stored(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             stored = self._stored(name)

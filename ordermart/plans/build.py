@@ -26,13 +26,12 @@ def publish_gold(warehouse: Warehouse, mart: Mart, name: str) -> DataFrame:
     return warehouse.publish_table(mart[name], name, "gold", cluster_by=CLUSTERING.get(name, ()))
 
 
-def build_models(warehouse: Warehouse) -> Mart:
+def build_models(warehouse: Warehouse) -> None:
     """Publish the nine silver views over the catalog's bronze tables, then the star over the views."""
     spark = warehouse.spark
     side_by_side(spark, lambda model: publish_silver(warehouse, model), SILVER.values())
     views = Mart.published(spark, layers=("bronze", "silver"))
     side_by_side(spark, lambda name: publish_gold(warehouse, views, name), GOLD)
-    return Mart.published(spark)
 
 
 def inventory(mart: Mart, names: Sequence[str]) -> DataFrame:
@@ -53,7 +52,8 @@ def build_warehouse(spark: SparkSession, bronze_folder: str, target: str | None
     """Turn the nine bronze tables into nine silver views and a stored four-table star, and list what was published."""
     warehouse = Warehouse.at(spark, target)
     side_by_side(spark, lambda table: declare_source(warehouse, bronze_folder, table), BRONZE)
-    return inventory(build_models(warehouse), [*SILVER, *GOLD])
+    build_models(warehouse)
+    return inventory(Mart.published(spark), [*SILVER, *GOLD])
 
 
 def _one_view(spark: SparkSession, bronze_folder: str, target: str | None, model: SilverModel) -> DataFrame:

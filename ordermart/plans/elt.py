@@ -41,5 +41,7 @@ def run_elt(
     """
     warehouse = Warehouse.at(spark, target, before_write)
     load_report = ingest_bronze(spark, exports, warehouse.root, manifest, max_bad_records, before_write)
-    mart = build_models(warehouse)
+    build_models(warehouse)
+    # By path, because the catalog's names follow whichever target was built last.
+    mart = Mart.over(spark, f"{warehouse.root}/bronze", f"{warehouse.root}/gold")
     return EltRun(mart, load_report, warehouse.publish_table(quality_report(spark, mart), "quality_report", "quality"))

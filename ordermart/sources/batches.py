@@ -2,10 +2,12 @@
 
 Each batch is an ordinary Spark write into a folder of its own, and counts once Spark has left its `_SUCCESS` marker
 there. So a batch is stored whole or not at all, storing it again changes nothing, and no stored file is ever rewritten.
-There must be only one writer at a time.
+An empty folder under `_attempts` tells where a batch was written, so that no batch has to list those before it. There
+must be only one writer at a time.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.operators.joins import lookup
 from ordermart.session import small_table
-from ordermart.storage import matching
+from ordermart.storage import make_folder, matching
 
 BatchId = int | str
 _SNAPSHOT = "snapshot"
@@ -28,11 +30,23 @@ class _Commit(NamedTuple):
     path: str
 
 
-def _commits(spark: SparkSession, root: str) -> list[_Commit]:
-    """The finished folders `<sequence>-<name>`, oldest first."""
-    folders = [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{root}/*/_SUCCESS")]
-    named = ((folder.rpartition("/")[2].partition("-"), folder) for folder in folders)
-    return sorted(_Commit(int(sequence), name, folder) for (sequence, _, name), folder in named)
+def _finished(spark: SparkSession, pattern: str) -> list[_Commit]:
+    """The finished folders `<sequence>/<name>` that match a glob, oldest first."""
+    folders = (marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{pattern}/_SUCCESS"))
+    return [_Commit(int(folder.split("/")[-2]), folder.split("/")[-1], folder) for folder in folders]
+
+
+def _commit_at(spark: SparkSession, root: str, sequence: int) -> _Commit | None:
+    """Sequence numbers have no gaps, and each has one finished folder."""
+    return next(iter(_finished(spark, f"{root}/{sequence:010d}/*")), None)
+
+
+def _count_commits(spark: SparkSession, root: str) -> int:
+    """Found by doubling and bisection, so that a long history is never listed."""
+    high = 1
+    while _commit_at(spark, root, high - 1):
+        high *= 2
+    return bisect_left(range(high), True, high // 2, high - 1, key=lambda at: not _commit_at(spark, root, at))
 
 
 def _batch_name(batch_id: BatchId) -> str:
@@ -48,13 +62,20 @@ class BatchLog:
     spark: SparkSession
     root: str
 
+    def is_started(self) -> bool:
+        return _commit_at(self.spark, self.root, 0) is not None
+
     def batch_ids(self) -> list[str]:
-        """The stored batches, in the order in which they came."""
-        commits = _commits(self.spark, self.root)
-        return [commit.name.removeprefix("batch-") for commit in commits if commit.name != _SNAPSHOT]
+        """The stored batches, in the order in which they came. This lists the whole history."""
+        return [commit.name.removeprefix("batch-") for commit in self._history() if commit.name != _SNAPSHOT]
+
+    def last_batch_id(self) -> str | None:
+        newest_first = reversed(range(_count_commits(self.spark, self.root)))
+        names = (_commit_at(self.spark, self.root, sequence).name for sequence in newest_first)
+        return next((name.removeprefix("batch-") for name in names if name != _SNAPSHOT), None)
 
     def has(self, batch_id: BatchId) -> bool:
-        return str(batch_id) in self.batch_ids()
+        return self._find(batch_id) is not None
 
     def append(self, batch_id: BatchId, rows: DataFrame) -> bool:
         """Store a batch. False means that it was there already, and that `rows` was not evaluated."""
@@ -65,15 +86,25 @@ class BatchLog:
 
     def read(self, only: Collection[BatchId] | None = None) -> DataFrame:
         """The rows of all batches, or of `only` those."""
-        names = None if only is None else {_batch_name(batch_id) for batch_id in only}
-        commits = [commit for commit in _commits(self.spark, self.root) if names is None or commit.name in names]
+        commits = self._history() if only is None else [commit for commit in map(self._find, only) if commit]
         return self._read(commits).drop("_sequence")
 
+    def _history(self) -> list[_Commit]:
+        return _finished(self.spark, f"{self.root}/[0-9]*/*")
+
+    def _find(self, batch_id: BatchId) -> _Commit | None:
+        name = _batch_name(batch_id)
+        tried = (int(path.rpartition("/")[2]) for path in matching(self.spark, f"{self.root}/_attempts/{name}/*"))
+        commits = (_commit_at(self.spark, self.root, sequence) for sequence in tried)
+        return next((commit for commit in commits if commit and commit.name == name), None)
+
     def _commit(self, name: str, rows: DataFrame) -> None:
-        sequence = max((commit.sequence for commit in _commits(self.spark, self.root)), default=-1) + 1
+        sequence = _count_commits(self.spark, self.root)
+        if name != _SNAPSHOT:
+            make_folder(self.spark, f"{self.root}/_attempts/{name}/{sequence}")
         writer = rows.withColumn("_sequence", F.lit(sequence).cast("long")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{sequence:010d}-{name}", mode="overwrite")
+        writer.parquet(f"{self.root}/{sequence:010d}/{name}", mode="overwrite")
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -92,9 +123,6 @@ class KeyedTable(BatchLog):
     keys: Sequence[str]
     compact_after: int = 32
 
-    def is_started(self) -> bool:
-        return bool(_commits(self.spark, self.root))
-
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if not self.is_started():
@@ -126,6 +154,10 @@ class KeyedTable(BatchLog):
         """The keys that a stored batch changed."""
         return super().read([batch_id]).select(*self.keys).distinct()
 
+    def read(self) -> DataFrame:
+        """The table as it stands, without superseded rows."""
+        return self.current()
+
     def current(self) -> DataFrame:
         """The table as it stands."""
         snapshot, batches = self._since_snapshot()
@@ -150,6 +182,10 @@ class KeyedTable(BatchLog):
         self._commit(_SNAPSHOT, self.current())
 
     def _since_snapshot(self) -> tuple[list[_Commit], list[_Commit]]:
-        commits = _commits(self.spark, self.root)
-        snapshot = [commit for commit in commits if commit.name == _SNAPSHOT][-1:]
-        return snapshot, [commit for commit in commits if not snapshot or commit.sequence > snapshot[0].sequence]
+        batches = []
+        for sequence in reversed(range(_count_commits(self.spark, self.root))):
+            commit = _commit_at(self.spark, self.root, sequence)
+            if commit.name == _SNAPSHOT:
+                return [commit], batches
+            batches.append(commit)
+        return [], batches

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.functions.cleaning import literal
-from ordermart.storage import absolute, scratch_folder
+from ordermart.storage import absolute, replacing, scratch_folder
 
 BeforeWrite = Callable[[str], None]
 
@@ -25,11 +26,12 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None, before_write: BeforeWrite | None = None) -> "Warehouse":
-        """The warehouse at `target`, or a new one in shared scratch space.
+        """The warehouse at `target`, or a new one in shared scratch space that goes when the application ends.
 
         `before_write` is told each table's name before it is stored, and can cancel the run by raising.
         """
-        return cls(spark, absolute(spark, target) if target else scratch_folder(spark, "warehouse"), before_write)
+        root = absolute(spark, target) if target else scratch_folder(spark, "warehouse", expiring=True)
+        return cls(spark, root, before_write)
 
     def location(self, name: str, layer: str | None = None) -> str:
         return f"{self.root}/{_namespace(layer)}/{name}"
@@ -50,6 +52,8 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table as a whole and return it as read back, in the column order of `rows`.
 
+        If the write fails, the earlier table stays as it was. Otherwise it is kept under `<root>/replaced`.
+
         `partition_by` gives a folder per value; rebalancing makes that one file for a small value and many for a hot
         one. `cluster_by` sorts rows across and within files, so that Parquet statistics can skip most of them. End it
         with a column of many values if the leading ones are skewed.
@@ -61,10 +65,15 @@ class Warehouse:
             laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif partition_by:
             laid_out = rows.hint("rebalance", *partition_by)
-        table = self._release(name, layer)
-        writer = laid_out.write.options(path=self.location(name, layer), partitionOverwriteMode="static")
-        writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.spark.table(table).select(*rows.columns)
+        self._release(name, layer)
+        with self.replacing(name, layer) as draft:
+            laid_out.write.parquet(draft, partitionBy=list(partition_by) or None)
+        stored = self.declare_table(name, layer, rows.schema.toNullable(), self.location(name, layer), partition_by)
+        return stored.select(*(f"`{column}`" for column in rows.columns))
+
+    def replacing(self, name: str, layer: str | None) -> AbstractContextManager[str]:
+        """A folder for a table's next version. The current one stays until that is complete, and is then archived."""
+        return replacing(self.spark, self.location(name, layer), f"{self.root}/replaced/{_namespace(layer)}/{name}")
 
     def declare_table(
         self, name: str, layer: str | None, schema: StructType, location: str, partition_by: Sequence[str] = ()

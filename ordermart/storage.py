@@ -1,9 +1,9 @@
 """Paths on any Hadoop-compatible file system, and scratch space that outlives an executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,18 +40,48 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, archive: str) -> Iterator[str]:
+    """A new folder to write into, which takes the place of `path` only if the block succeeds.
+
+    What was at `path` is kept, in a folder of its own under `archive`, on the same file system.
+    """
+    parent, _, name = path.rpartition("/")
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{parent}/_{name}-{version}"
+    (system, live), (_, new), (_, old) = (_locate(spark, place) for place in (path, draft, f"{archive}/{version}"))
+    try:
+        yield draft
+        if had_table := system.exists(live):
+            make_folder(spark, archive)
+            if not system.rename(live, old):
+                raise OSError(f"cannot set {path} aside")
+        if not system.rename(new, live):
+            if had_table:
+                system.rename(old, live)
+            raise OSError(f"cannot put the new {path} in place")
+    finally:
+        system.delete(new, True)
+
+
 def scratch_folder(spark: SparkSession, label: str, expiring: bool = False) -> str:
     """A new, unique path under the shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may go without that setting; it then gets a temporary folder. An `expiring` folder is created
-    at once, and removed when the application ends.
+    Only a local session may go without that setting; it then uses its warehouse directory. An `expiring` folder is
+    created at once, and removed when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
         root = context.getCheckpointDir()
     folder = absolute(spark, f"{root}/{label}-{uuid.uuid4().hex}")
     if expiring:
@@ -72,7 +102,7 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors, keeps column pruning, and gives the planner the true size
@@ -80,5 +110,5 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{within or scratch_folder(spark, 'step', expiring=True)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

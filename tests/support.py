@@ -28,6 +28,8 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "DOUBLE": "double", "B
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

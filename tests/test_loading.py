@@ -180,3 +180,12 @@ def test_the_command_line_follows_a_folder(spark, tmp_path, awkward, target, cap
 def test_a_missing_bronze_table_stops_the_build(spark, tmp_path, target):
     with pytest.raises(FileNotFoundError, match="raw_orders"):
         build_warehouse(spark, str(tmp_path), target)
+
+
+def test_each_run_keeps_to_its_own_target(spark, exports, tmp_path):
+    first = run_elt(spark, exports, str(tmp_path / "first"))
+    other = write_files(tmp_path / "other", {"orders.csv": "order_id,customer_id\nelsewhere,c\n"})
+    second = run_elt(spark, other, str(tmp_path / "second"))
+    assert rows_of(first.mart["stg_orders"], "order_id") == [("o1",), ("o2",), ("o3",)]
+    assert rows_of(second.mart["stg_orders"], "order_id") == [("elsewhere",)]
+    assert (first.mart["fct_order"].count(), second.mart["fct_order"].count()) == (2, 0)

@@ -6,9 +6,10 @@ import pytest
 
 from ordermart.plans.build import publish_dim_products, publish_stg_sellers
 from ordermart.session import side_by_side, small_table
+from ordermart.sources import batches
 from ordermart.sources.batches import BatchLog, KeyedTable
 from ordermart.sources.warehouse import Warehouse
-from ordermart.storage import exists, materialize, working_folder
+from ordermart.storage import exists, matching, materialize, working_folder
 from tests.support import arrow_table, land, rows_of
 
 
@@ -80,7 +81,7 @@ def test_a_batch_is_stored_once_and_only_when_it_is_complete(spark, tmp_path):
     assert log.append("a", pairs(spark, ("x", 1))) and not log.append("a", pairs(spark, ("x", 9)))
     log.append("b", pairs(spark, ("y", 9)))
     # The state that a crash just before the commit leaves behind.
-    next(Path(tmp_path).glob("*-b/_SUCCESS")).unlink()
+    next(Path(tmp_path).glob("*/batch-b/_SUCCESS")).unlink()
     assert rows_of(log.read()) == [("x", 1)]
     assert log.append("b", pairs(spark, ("y", 2)))
     assert (log.batch_ids(), rows_of(log.read())) == (["a", "b"], [("x", 1), ("y", 2)])
@@ -106,3 +107,33 @@ def test_totals_are_added_once(spark, tmp_path):
         table.add(batch_id, pairs(spark, *rows))
     assert rows_of(table.current()) == [("a", 1), ("b", 2), (None, 3)]
     assert rows_of(table.keys_of(1)) == [("b",), (None,)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("k",)])
+def test_a_failed_rewrite_leaves_the_old_table(spark, warehouse, tmp_path, partition_by):
+    warehouse.publish_table(pairs(spark, ("old", 1)), "sturdy", "gold", partition_by)
+    failing = spark.range(0, 100, numPartitions=4).selectExpr(
+        "'new' AS k", "if(id < 90, id, raise_error('made up')) AS v"
+    )
+    with pytest.raises(Exception, match="made up"):
+        warehouse.publish_table(failing, "sturdy", "gold", partition_by)
+    assert rows_of(spark.table("gold.sturdy"), "k", "v") == [("old", 1)]
+    assert [folder.name for folder in (tmp_path / "gold").iterdir()] == ["sturdy"]
+
+    assert rows_of(warehouse.publish_table(pairs(spark, ("new", 2)), "sturdy", "gold", partition_by)) == [("new", 2)]
+    assert rows_of(
+        spark.read.parquet(*map(str, (tmp_path / "replaced/gold/sturdy").iterdir())), "k", "v"
+    ) == [("old", 1)]
+
+
+def test_a_batch_lists_little_of_a_long_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.start(pairs(spark, ("a", 1)))
+    snapshot = tmp_path / f"{0:010d}"
+    for sequence in range(1, 1000):
+        (tmp_path / f"{sequence:010d}").symlink_to(snapshot)
+    listed = []
+    monkeypatch.setattr(batches, "matching", lambda *where: (found := matching(*where), listed.extend(found))[0])
+    table.add(1000, pairs(spark, ("a", 2)))
+    assert len(listed) < 100
+    assert rows_of(table.read()) == [("a", 3)] and table.last_batch_id() == "1000"
