@@ -49,8 +49,9 @@ def _observed(mart: Mart) -> DataFrame:
 def _medians(observed: DataFrame) -> DataFrame:
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     axes = F.array(*((axis.cast("decimal(12,9)") * _NANODEGREES).cast("long") for axis in (lat, lng)))
-    coordinates = observed.select(
-        "zip_prefix", F.posexplode(F.when(within_bounds(lat, lng), axes)).alias("axis", "value")
+    # Both passes of the median read these integers, so the texts are parsed only once.
+    coordinates = materialize(
+        observed.select("zip_prefix", F.posexplode(F.when(within_bounds(lat, lng), axes)).alias("axis", "value"))
     )
     middle = {"lower": quantile_rank(1, 2), "upper": upper_median_rank}
     medians = values_at_ranks(coordinates, ["zip_prefix", "axis"], "value", middle, _BUCKET)

@@ -4,7 +4,7 @@
 person. Uniqueness is tested, not enforced, so a repeated key multiplies the rows that join to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from typing import Literal
@@ -17,10 +17,11 @@ from ordermart.functions.money import total_cost
 from ordermart.functions.times import date_key, days_between, late_flag
 from ordermart.models import domain
 from ordermart.operators import calendar
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.operators.rows import fill, keep_first
 
 DayCount = Literal["elapsed", "calendar"]
+Join = Callable[..., DataFrame]
 
 FACT_COLUMNS = (
     "order_item_pk",
@@ -79,9 +80,9 @@ def with_person(rows: DataFrame, customers: DataFrame, attributes: Sequence[str]
     return rows.join(customers.select("customer_id", "customer_unique_id", *attributes), "customer_id")
 
 
-def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order(items: DataFrame, orders: DataFrame, join: Join = lookup) -> DataFrame:
     """Order lines with their header. Orphan lines and orders without lines go."""
-    return lookup(items, orders, "order_id", "inner")
+    return join(items, orders, "order_id", "inner")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -92,9 +93,9 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_payments(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def with_payments(rows: DataFrame, totals: DataFrame, join: Join = lookup) -> DataFrame:
     """Attach `payment_totals`, which are zero for an unpaid order and never add a row."""
-    return fill(lookup(rows, totals, "order_id"), {"total_order_payment_value": 0, "payment_methods_count": 0})
+    return fill(join(rows, totals, "order_id"), {"total_order_payment_value": 0, "payment_methods_count": 0})
 
 
 def orders_per_token(orders: DataFrame) -> DataFrame:
@@ -189,7 +190,11 @@ def order_context(
 
 
 def line_facts(
-    items: DataFrame, context: DataFrame, carry: Sequence[str] = (), day_count: DayCount = "elapsed"
+    items: DataFrame,
+    context: DataFrame,
+    carry: Sequence[str] = (),
+    day_count: DayCount = "elapsed",
+    join: Join = lookup,
 ) -> DataFrame:
     """Fact rows for a table or stream of order lines, followed by any context columns to `carry` along."""
     derived = {
@@ -204,7 +209,7 @@ def line_facts(
         "estimated_delivery_days": days_between("order_purchase_at", "order_estimated_delivery_at", day_count),
         "is_delivery_delayed": is_delayed(),
     }
-    return with_order(items, context).withColumns(derived).selectExpr(*FACT_COLUMNS, *carry)
+    return with_order(items, context, join).withColumns(derived).selectExpr(*FACT_COLUMNS, *carry)
 
 
 def fct_order(
@@ -214,7 +219,7 @@ def fct_order(
 
     The order's payment total repeats on each of its lines, so reduce to orders before summing it.
     """
-    return line_facts(items, order_context(orders, customers, payments), day_count=day_count)
+    return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=salted_lookup)
 
 
 def with_seller_key(fact: DataFrame) -> DataFrame:

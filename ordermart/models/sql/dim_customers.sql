@@ -4,8 +4,13 @@ SELECT
     customer_city,
     customer_state,
     ifnull(region, 'Unknown') AS customer_region,
-    ['New', 'Casual', 'Regular', 'Loyal', 'VIP'][1 + len(list_filter([1, 3, 6, 11], lambda low: low <= total_orders))]
-        AS customer_segment,
+    CASE
+        WHEN total_orders >= 11 THEN 'VIP'
+        WHEN total_orders >= 6 THEN 'Loyal'
+        WHEN total_orders >= 3 THEN 'Regular'
+        WHEN total_orders >= 1 THEN 'Casual'
+        ELSE 'New'
+    END AS customer_segment,
     total_orders
 FROM (
     SELECT

@@ -1,11 +1,19 @@
-"""Joins that adaptive execution can always split on a hot key."""
+"""Joins that spread the rows of a hot key over several tasks."""
 
 import zlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LARGEST_SKETCH = 1_000_000
+
+
+def common_type(*columns: DataFrame) -> str:
+    """The SQL type in which Spark compares these one-column frames."""
+    return reduce(lambda one, other: one.union(other), columns).dtypes[0][1]
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -17,17 +25,45 @@ def lookup(
     all rows of a hot key then go to one task. Joining on a redundant hash of the keys as well prevents the sharing.
 
     No side is forced into a broadcast: Spark picks one only where the measured size is under its threshold.
-    With `match_nulls`, a null key matches a null key.
+    With `match_nulls`, a null key matches a null key. Keys of different types are compared in their common type.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"_table_{key}" for key in keys}
     # The seed differs from table to table, or a second lookup on the same keys would reuse the first one's shuffle.
     seed = zlib.crc32(",".join(table.columns).encode())
-    condition = [f"hash({', '.join(keys)}, {seed}) = hash({', '.join(renamed.values())}, {seed})"]
+    sides = {key: (key, other) for key, other in renamed.items()}
+    for key in keys:
+        if rows.schema[key].dataType != table.schema[key].dataType:
+            kind = common_type(rows.select(key), table.select(key))
+            sides[key] = tuple(f"CAST({name} AS {kind})" for name in sides[key])
+    condition = [" = ".join(f"hash({', '.join(side)}, {seed})" for side in zip(*sides.values()))]
     condition += [f"{key} {'<=>' if match_nulls else '='} {other}" for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)), how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
+    """The keys estimated to hold more than one of `parts` equal shares of the rows. A sketch finds them in one scan."""
+    sketch = f"approx_top_k({key}, {parts}, {min(20 * parts, _LARGEST_SKETCH)})"
+    counted = rows.selectExpr(f"{sketch} AS top", "count(*) AS total").selectExpr("total", "inline(top)")
+    frequent = counted.where(f"item IS NOT NULL AND count > greatest(total / {parts}, 1)")
+    return [row.item for row in frequent.collect()]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """An inner or left `lookup` that first looks for hot keys among `rows`, at the price of one scan of the key.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are narrow and alike.
+    Here the rows of such a key are divided by the partition that they come from, and its partners are repeated.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not (hot := hot_keys(rows, key, partitions)):
+        return lookup(rows, table, key, how)
+    salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, repeated, [key, "_salt"], how).drop("_salt")
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`, which may repeat keys."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -16,6 +16,7 @@ from ordermart.models.domain import CALENDAR_START, NO_MESSAGE, NO_TITLE
 from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.models.silver import SilverModel
 from ordermart.operators import calendar
+from ordermart.operators.joins import salted_lookup
 from ordermart.operators.rows import at_least, conform, fill, require
 from ordermart.plans.build import publish_gold
 from ordermart.sources.bronze import declare_source
@@ -138,7 +139,7 @@ def lines_with_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines with their order's payment totals."""
     mart = open_mart(spark, source)
     return gold.with_payments(
-        mart["stg_order_items"].select("order_id", "order_item_id"), payments_per_order(spark, mart)
+        mart["stg_order_items"].select("order_id", "order_item_id"), payments_per_order(spark, mart), salted_lookup
     )
 
 

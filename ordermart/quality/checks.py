@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import literal
 from ordermart.models.mart import Mart
+from ordermart.operators.joins import common_type
 from ordermart.operators.rows import label_rows
 from ordermart.session import small_table, union_all
 
@@ -150,8 +151,12 @@ def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """
     by_model = defaultdict(list)
     for index, check in enumerate(checks):
-        for probe in check.probes():
-            entry = f"named_struct('check', {index}, 'key', string({probe.key}), 'is_parent', {probe.is_parent})"
+        probes = check.probes()
+        # Keys travel as text, so a child and its parent must first agree on how a value is written.
+        kind = common_type(*(tables[probe.model].selectExpr(probe.key) for probe in probes)) if probes[1:] else None
+        for probe in probes:
+            key = f"CAST({probe.key} AS {kind})" if kind else probe.key
+            entry = f"named_struct('check', {index}, 'key', string({key}), 'is_parent', {probe.is_parent})"
             by_model[probe.model].append(f"CASE WHEN {probe.condition} THEN {entry} END")
     entries = union_all(
         tables[model].selectExpr(f"inline(array({', '.join(probes)}))") for model, probes in by_model.items()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs import JOBS
 from ordermart.models.mart import Mart
+from ordermart.plans.steps import lines_with_payments
 from ordermart.reports.sales import top_products_per_category
 from ordermart.sources.exports import MANIFEST, read_files, table_rows, verdicts
 from ordermart.sources.schemas import BRONZE
@@ -34,9 +35,6 @@ def with_hot_key(spark, table, key):
 
     def column(name, field):
         value = F.col("text") if field.name.endswith("_id") and field.dataType.typeName() == "string" else F.lit(1)
-        # Skew is measured in compressed bytes, so the rows of the hot key must differ in something.
-        if field.dataType.typeName() == "decimal":
-            value = F.pmod(F.xxhash64("id", F.lit(field.name)), F.lit(10**15))
         if (name, field.name) == (table, key):
             value = F.when(F.col("id") % 3 == 0, F.md5(F.lit("1"))).otherwise(value)
         return value.cast(field.dataType).alias(field.name)
@@ -49,7 +47,6 @@ def with_hot_key(spark, table, key):
 @pytest.mark.parametrize(
     ("table", "key", "model"),
     [
-        ("raw_order_items", "order_id", "fct_order"),
         ("raw_orders", "order_id", "fct_order"),
         ("raw_orders", "customer_id", "fct_order"),
         ("raw_customers", "customer_id", "dim_customers"),
@@ -65,7 +62,18 @@ def test_joins_split_a_hot_key(spark, as_if_large, table, key, model):
 def test_a_hot_order_is_split_even_if_lines_are_then_grouped_by_order(spark, as_if_large, name):
     with settings(spark, SKEW_SETTINGS):
         plan = final_plan(JOBS[name](spark, with_hot_key(spark, "raw_order_items", "order_id")))
-    assert re.search(r"Join\(skew=true\) .*order_id.* Inner", plan)
+    assert re.search(r"Join\S* .*order_id.*_salt.* Inner", plan)
+
+
+@pytest.mark.parametrize("joined", [lambda mart: mart["fct_order"], lambda mart: lines_with_payments(mart.spark, mart)])
+def test_a_hot_order_of_identical_lines_is_spread_under_default_skew_settings(spark, as_if_large, joined):
+    mart = with_hot_key(spark, "raw_order_items", "order_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        sizes = [
+            row["count"]
+            for row in joined(mart).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        ]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 6
 
 
 def test_a_hot_person_is_reduced_before_the_shuffle(spark, awkward):
