@@ -40,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
-    report = ingest_bronze(spark, options.exports, options.target, _manifest(options), options.max_bad_records)
+    manifest, budget = _manifest(options), options.max_bad_records
+    report = ingest_bronze(spark, options.exports, options.target, manifest, budget, detect_types=options.detect_types)
     _show(report.orderBy("drop_id", "table_name"), options)
     return all_loaded(report)
 
@@ -145,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[loading], help="ingest, build and test").set_defaults(run=_run)
-    commands.add_parser("ingest", parents=[loading], help="load CSV exports into bronze").set_defaults(run=_ingest)
+    ingest = commands.add_parser("ingest", parents=[loading], help="load CSV exports into bronze")
+    ingest.add_argument("--detect-types", action="store_true", help="take columns and types from the files")
+    ingest.set_defaults(run=_ingest)
     commands.add_parser("reload", parents=[loading], help="replace whole bronze tables").set_defaults(run=_reload)
     commands.add_parser("vet", parents=[loading], help="count and set aside bad records").set_defaults(run=_vet)
     commands.add_parser("build", parents=[reading], help="publish silver and gold").set_defaults(run=_build)

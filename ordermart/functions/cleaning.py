@@ -14,7 +14,8 @@ _CLOCK = r"[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 INTEGER = r"[+-]?\d+"
-NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?"
+_MANTISSA, _EXPONENT = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)", r"[eE][+-]?\d+"
+NUMBER = f"{_MANTISSA}(?:{_EXPONENT})?"
 
 
 def literal(text: str) -> str:
@@ -70,5 +71,21 @@ def safe_timestamp(text: str) -> str:
 
 
 def safe_decimal(text: str, precision: int = 38, scale: int = 9) -> str:
-    """A decimal number, with halves going away from zero. Junk, NaN and overflow are null."""
-    return f"CASE WHEN {matches(text, f' *{NUMBER} *')} THEN try_cast({text} AS DECIMAL({precision}, {scale})) END"
+    """A decimal number, with halves going away from zero. Junk, NaN and overflow are null.
+
+    A text with an exponent is sized up as a double first, because a bare cast gives up on '0e50' and '1e-10000'.
+    """
+    kind, size = f"DECIMAL({precision}, {scale})", f"abs(try_cast({text} AS DOUBLE))"
+    cast = f"try_cast({text} AS {kind})"
+    sized = f"CASE WHEN {size} < 1e-{scale + 1} THEN CAST(0 AS {kind}) WHEN {size} < 1e{precision + 1} THEN {cast} END"
+    return (
+        f"CASE WHEN {matches(text, f' *{_MANTISSA} *')} THEN {cast} "
+        f"WHEN {matches(text, f' *{_MANTISSA}{_EXPONENT} *')} THEN {sized} END"
+    )
+
+
+def exact_decimal(text: str, precision: int, scale: int) -> str:
+    """A decimal number that fits the type without rounding, as far as 38 digits show. Anything else is null."""
+    cast = f"try_cast({text} AS DECIMAL({precision}, {scale}))"
+    widest = f"try_cast({text} AS DECIMAL(38, {38 - precision + scale}))"
+    return f"CASE WHEN {matches(text, NUMBER)} AND {cast} = {widest} THEN {cast} END"

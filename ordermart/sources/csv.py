@@ -5,8 +5,8 @@ the first one's column order, and it does not tell a short record from one with
 scanned as splittable text, lines are regrouped into records where quotes demand it, and each record is then parsed.
 
 The dialect: commas separate fields, double quotes protect commas and line breaks, a doubled quote is one quote, and
-backslash is ordinary. Lines end in LF or CR LF. Empty lines outside quotes are skipped, empty fields are null, and
-nothing is trimmed.
+backslash is ordinary, as is a quote that does not begin a field. Lines end in LF or CR LF. Empty lines outside quotes
+are skipped, empty fields are null, and nothing is trimmed. A number that its column would have to round is bad.
 """
 
 from collections import Counter, defaultdict
@@ -14,12 +14,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructType, TimestampType
 
-from ordermart.functions.cleaning import INTEGER, NUMBER, literal, matches, safe_timestamp
+from ordermart.functions.cleaning import INTEGER, NUMBER, exact_decimal, literal, matches, safe_timestamp
 from ordermart.operators.joins import lookup
 from ordermart.session import union_all
 from ordermart.storage import materialize
@@ -27,6 +27,11 @@ from ordermart.storage import materialize
 EXTRA_FIELD, BAD_VALUE, UNCLOSED_QUOTE = "extra_field", "bad_value", "unclosed_quote"
 _PLACE = ("file", "folder", "file_name")
 
+# Possessive quantifiers never backtrack, so these take linear time and no stack on a field of any length.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f',((?:"{_QUOTED_TEXT}")?+[^,]*+)'
+_ENDS_IN_QUOTES = f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}'
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], names: str = "*") -> DataFrame:
     """The physical lines of the files that match the glob `names`, each with its file and the `block` it is in."""
@@ -51,6 +56,13 @@ class Layout:
             return [_Slot(str(index), field.dataType) for index, field in enumerate(self.schema)]
         return [_Slot(f"array_position(names, {literal(field.name)}) - 1", field.dataType) for field in self.schema]
 
+    def indexes(self) -> str:
+        """SQL for the indexes of all `slots` as one array."""
+        if self.by_position:
+            return f"sequence(0, {len(self.schema) - 1})"
+        wanted = ", ".join(map(literal, self.schema.names))
+        return f"transform(array({wanted}), name -> int(array_position(names, name)) - 1)"
+
 
 class _Slot(NamedTuple):
     """SQL over a header's `names` for a field's index, negative or null if there is none, and the field's type."""
@@ -65,13 +77,12 @@ class CsvFiles:
 
     `listing` has a row per file that has a line, and `headers` one per file that has a header, with its column
     `names`. `records` has a row per record after the header, with the `line_no` on which it starts. All give the
-    `file` as a number, and the `folder` and `file_name` that end its path. `width` is that of the widest header.
+    `file` as a number, and the `folder` and `file_name` that end its path.
     """
 
     listing: DataFrame
     headers: DataFrame
     records: DataFrame
-    width: int
 
     @classmethod
     def of(cls, lines: DataFrame, within: str | None = None) -> "CsvFiles":
@@ -83,26 +94,24 @@ class CsvFiles:
         lines = materialize(_mark_lines(lines), within)
         blocks = materialize(_blocks(lines), within)
         numbered = _number_lines(lines, blocks)
-        stands_alone = F.expr("toggles = 0 AND toggles_before % 2 = 0 AND line_no != header_line")
+        stands_alone = F.expr("NOT has_opening AND starts_inside = 0 AND line_no != header_line")
         regrouped = materialize(_regroup(numbered.where(~stands_alone)), within)
 
-        first = materialize(regrouped.where("is_header").select(*_PLACE, "field_count", "text"), within)
-        width = first.agg(F.max("field_count")).first()[0] or 1
-        headers = _split(first, width).selectExpr(*_PLACE, "slice(fields, 1, field_count) AS names")
+        headers = materialize(regrouped.where("is_header").selectExpr(*_PLACE, f"{_fields('text')} AS names"), within)
 
         others = regrouped.where("NOT is_header").drop("is_header")
         alone = numbered.where(stands_alone & ~F.col("is_empty")).withColumn("is_unclosed", F.lit(False))
         records = others.unionByName(alone.select(*others.columns))
-        return cls(blocks.select(*_PLACE).distinct(), headers, records, width)
+        return cls(blocks.select(*_PLACE).distinct(), headers, records)
 
     def named(self, file_name: str) -> "CsvFiles":
         """The files of one name, from whichever folder."""
         wanted = F.col("file_name") == file_name
-        return CsvFiles(self.listing.where(wanted), self.headers.where(wanted), self.records.where(wanted), self.width)
+        return CsvFiles(self.listing.where(wanted), self.headers.where(wanted), self.records.where(wanted))
 
     def fields(self) -> DataFrame:
         """Each record with the `header_width` of its file, and as many `fields`: text, or null if empty or missing."""
-        split = _split(self._with_header([]), self.width)
+        split = _split(self._with_header([]))
         return split.withColumn("fields", F.expr(f"transform(sequence(0, header_width - 1), at -> {_field('at')})"))
 
     def typed(self, layout: Layout) -> DataFrame:
@@ -111,9 +120,10 @@ class CsvFiles:
         return self._bind(layout.slots()).selectExpr("_record", *values).toDF("_record", *layout.schema.names)
 
     def judged(self, layouts: Mapping[str, Layout]) -> DataFrame:
-        """The records of files with different layouts, by file name, in one pass that keeps no values.
+        """The records of files with different layouts, by file name, in one pass.
 
-        The columns are `folder`, `file_name`, `line_no`, `text`, `is_short`, and the `defect` of a bad record.
+        The columns are `folder`, `file_name`, `line_no`, `text`, `is_short`, the `defect` of a bad record, and `texts`,
+        the fields in the order of the layout, for `typed_texts`.
         """
         # Text cannot be wrong. The n-th column of any other type is checked in one slot for all layouts.
         shared = defaultdict(list)
@@ -124,17 +134,19 @@ class CsvFiles:
                     seen[kind] += 1
                     shared[kind, seen[kind]].append(f"WHEN {literal(file_name)} THEN {index}")
         slots = [_Slot(f"CASE file_name {' '.join(cases)} END", kind) for (kind, _), cases in shared.items()]
-        return self._bind(slots).select("_record.*").where(F.col("file_name").isin(*layouts))
+        orders = (f"WHEN {literal(file_name)} THEN {layout.indexes()}" for file_name, layout in layouts.items())
+        bound = self._bind(slots, f"CASE file_name {' '.join(orders)} END AS wanted")
+        judged = bound.selectExpr("_record.*", f"transform(wanted, at -> {_field('at')}) AS texts")
+        return judged.where(F.col("file_name").isin(*layouts))
 
-    def _with_header(self, slots: Sequence[_Slot]) -> DataFrame:
+    def _with_header(self, slots: Sequence[_Slot], *more: str) -> DataFrame:
         indexes = (f"int({slot.index}) AS slot_{number}" for number, slot in enumerate(slots))
-        headers = self.headers.selectExpr("file", "size(names) AS header_width", *indexes)
+        headers = self.headers.selectExpr("file", "size(names) AS header_width", *indexes, *more)
         return lookup(self.records, headers, "file", "inner")
 
-    def _bind(self, slots: Sequence[_Slot]) -> DataFrame:
-        texts = [_field(f"slot_{number}") for number in range(len(slots))]
-        any_slot = " OR ".join(f"slot_{number} >= 0" for number in range(len(slots))) or "false"
-        split = _split(self._with_header(slots), self.width, only_if=any_slot)
+    def _bind(self, slots: Sequence[_Slot], *from_header: str) -> DataFrame:
+        texts = {f"text_{number}": _field(f"slot_{number}") for number in range(len(slots))}
+        split = _computed_once(_split(self._with_header(slots, *from_header)), texts)
         values = {f"value_{number}": _convert(text, slots[number].kind) for number, text in enumerate(texts)}
         unreadable = " OR ".join(
             f"(value_{number} IS NULL AND {text} IS NOT NULL)"
@@ -154,24 +166,40 @@ def good_rows(typed: DataFrame) -> DataFrame:
     return typed.where("_record.defect IS NULL")
 
 
+def typed_texts(layout: Layout) -> list[Column]:
+    """The layout's columns, from the `texts` of a good record of `CsvFiles.judged`."""
+    return [
+        F.expr(_convert(f"texts[{at}]", field.dataType)).alias(field.name) for at, field in enumerate(layout.schema)
+    ]
+
+
 def _convert(text: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
         return text
     if isinstance(kind, TimestampType):
         return safe_timestamp(text)
+    if isinstance(kind, DecimalType):
+        return exact_decimal(text, kind.precision, kind.scale)
     cast = f"try_cast({text} AS {kind.simpleString()})"
     if isinstance(kind, (IntegralType, FractionalType)):
         return f"CASE WHEN {matches(text, INTEGER if isinstance(kind, IntegralType) else NUMBER)} THEN {cast} END"
     return cast
 
 
-def _occurrences(text: str, character: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"
+def _raw_fields(text: str) -> str:
+    return f"regexp_extract_all(concat(',', {text}), r'{_FIELD}', 1)"
 
 
 def _field_count(text: str) -> str:
-    outside_quotes = f"""regexp_replace({text}, '"[^"]*"', '')"""
-    return f"""1 + if(contains({text}, '"'), {_occurrences(outside_quotes, ",")}, {_occurrences(text, ",")})"""
+    commas = f"octet_length({text}) - octet_length(replace({text}, ',', ''))"
+    return f"""if(contains({text}, '"'), size({_raw_fields(text)}), 1 + {commas})"""
+
+
+def _fields(text: str) -> str:
+    """A record's fields, unquoted. The expression keeps no state, so no record can affect another."""
+    is_quoted = """length(raw) > 1 AND startswith(raw, '"') AND endswith(raw, '"')"""
+    unquoted = f"""if({is_quoted}, replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    return f"""if(contains({text}, '"'), transform({_raw_fields(text)}, raw -> {unquoted}), split({text}, ','))"""
 
 
 def _field(index: str) -> str:
@@ -184,19 +212,15 @@ def _computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({named})))") if columns else rows
 
 
-def _split(records: DataFrame, width: int, only_if: str = "true") -> DataFrame:
-    """Add the array `fields`. A record without quotes is cut at its commas, in half the time that `from_csv` takes."""
-    names = [f"field_{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    parsed = f"""from_csv(concat(text, repeat(',', {width} - field_count)), '{schema}', map('escape', '"'))"""
-    quoted = records.selectExpr("*", f"""CASE WHEN ({only_if}) AND contains(text, '"') THEN {parsed} END AS quoted""")
-    unquoted = ", ".join(f"coalesce(quoted.{name}, '')" for name in names)
-    fields = f"CASE WHEN quoted IS NOT NULL THEN array({unquoted}) WHEN {only_if} THEN split(text, ',') END"
-    return _computed_once(quoted, {"fields": fields})
+def _split(records: DataFrame) -> DataFrame:
+    return _computed_once(records, {"fields": _fields("text")})
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
-    """A line with an odd number of quotes is a `toggle`: it opens or closes a record that spans lines."""
+    """What each line does to the state of being inside quotes.
+
+    It leaves the state as it is, or is a `toggle`, or ends in a `forced` state whatever it began in.
+    """
     texts = lines.selectExpr(
         "path",
         "if(contains(file_name, '%'), url_decode(replace(file_name, '+', '%2B')), file_name) AS file_name",
@@ -205,23 +229,50 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS position",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
     )
-    toggle = _occurrences("text", '"') + " % 2"
-    return texts.selectExpr(
-        "*", "text = '' AS is_empty", f"{toggle} AS toggle", f"{_field_count('text')} AS field_count"
+    has_quote, from_inside = """contains(text, '"')""", """concat('"', text)"""
+    ends = texts.selectExpr(
+        "*",
+        f"{has_quote} AND {matches('text', _ENDS_IN_QUOTES)} AS opens",
+        f"NOT {has_quote} OR {matches(from_inside, _ENDS_IN_QUOTES)} AS stays",
+    )
+    return ends.selectExpr(
+        "* EXCEPT (stays)",
+        "text = '' AS is_empty",
+        "int(opens AND NOT stays) AS toggle",
+        "CASE WHEN opens = stays THEN int(opens) END AS forced",
+        f"{_field_count('text')} AS field_count",
     )
 
 
+def _ends_inside(so_far: WindowSpec, at_start: Column) -> Column:
+    """1 or 0: the last `forced` state, or that at the start, flipped by each toggle since. `toggles` is their total."""
+    anchor = F.last(F.col("forced") - F.col("toggles"), ignorenulls=True).over(so_far)
+    return F.pmod(F.coalesce(anchor, at_start) + F.col("toggles"), F.lit(2))
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with all that it must know about the rest of its file."""
     blocks = lines.groupBy("path", "file_name", "block", "block_key").agg(
         F.count("*").alias("lines"),
-        F.sum("toggle").alias("toggles"),
+        F.bool_or("opens").alias("has_opening"),
         F.min("position").alias("first"),
         F.expr("min(position) FILTER (WHERE NOT is_empty)").alias("first_filled"),
+        F.expr("max(position * 2 + forced)").alias("last_forced"),
+        F.expr("collect_list(position) FILTER (WHERE toggle = 1)").alias("toggled_at"),
     )
     whole_file = Window.partitionBy("path")
-    so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = blocks.withColumn("shift", F.sum("lines").over(so_far) - F.expr("lines + first - 1"))
+    in_order = whole_file.orderBy("block")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # A whole block acts on the state as one line does.
+    flips = F.expr("size(filter(toggled_at, at -> at * 2 > coalesce(last_forced, -1)))")
+    blocks = blocks.withColumns(
+        {
+            "shift": F.sum("lines").over(so_far) - F.expr("lines + first - 1"),
+            "toggles": F.sum(flips).over(so_far),
+            "forced": (F.col("last_forced") + flips) % 2,
+        }
+    )
+    blocks = blocks.withColumn("ends_inside", _ends_inside(so_far, F.lit(0)))
     return blocks.select(
         F.min("first").over(whole_file).alias("file"),
         F.expr("split_part(path, '/', -2) AS folder"),
@@ -230,9 +281,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
         "first",
         "lines",
         "shift",
-        "toggles",
-        (F.sum("toggles").over(so_far) - F.col("toggles")).alias("toggles_before"),
-        F.sum("toggles").over(whole_file).alias("file_toggles"),
+        "has_opening",
+        F.lag("ends_inside", 1, 0).over(in_order).alias("starts_inside"),
+        F.max_by("ends_inside", "block").over(whole_file).alias("file_ends_inside"),
         F.min(F.expr("first_filled + shift")).over(whole_file).alias("header_line"),
     )
 
@@ -245,15 +296,28 @@ def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _regroup(lines: DataFrame) -> DataFrame:
-    """Numbered lines as records. The lines from an odd-numbered toggle through the next toggle are one record."""
-    so_far = Window.partitionBy("first").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.withColumn("seen", F.col("toggles_before") + F.sum("toggle").over(so_far))
+    """Numbered lines as records. A record runs from a line that begins outside quotes through one that ends so."""
+    in_order = Window.partitionBy("first").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.withColumn("toggles", F.sum("toggle").over(so_far))
+    counted = counted.withColumn("after", _ends_inside(so_far, F.col("starts_inside")))
+    counted = counted.withColumn("before", F.coalesce(F.lag("after").over(in_order), "starts_inside"))
+    counted = counted.withColumn("opened", F.max(F.expr("CASE WHEN before < after THEN line_no END")).over(so_far))
+
+    # A record that began in an earlier block began at the last opening before this one.
+    whole_file = Window.partitionBy("file")
+    earlier = whole_file.orderBy("begins").rowsBetween(Window.unboundedPreceding, -1)
+    openings = counted.groupBy("first", "file").agg(F.min("line_no").alias("begins"), F.max("opened").alias("opened"))
+    carried = openings.select(
+        "first", F.max("opened").over(earlier).alias("carried"), F.max("opened").over(whole_file).alias("last_opened")
+    )
+    marked = counted.join(carried, "first").withColumn("opened", F.coalesce("opened", "carried"))
     # After a quote that never closes, every line stays a bad record of its own instead of joining one huge record.
-    marked = counted.withColumn("is_unclosed", F.expr("seen % 2 = 1 AND seen = file_toggles"))
-    is_part = F.expr("(toggle = 1 OR seen % 2 = 1) AND NOT is_unclosed")
+    marked = marked.withColumn("is_unclosed", F.expr("after = 1 AND file_ends_inside = 1 AND opened = last_opened"))
+    is_part = F.expr("before + after > 0 AND NOT is_unclosed")
 
     shared = [*_PLACE, "header_line", "is_unclosed"]
-    parts = marked.where(is_part).groupBy(*shared, F.expr("(seen + 1) div 2"))
+    parts = marked.where(is_part).groupBy(*shared, "opened")
     joined = parts.agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"),

@@ -6,18 +6,21 @@ An export folder either holds numbered drops or is a single drop itself.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import small_table
-from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, Layout, good_rows, scan_lines
-from ordermart.sources.inference import column_types
+from ordermart.functions.cleaning import literal
+from ordermart.session import side_by_side, small_table
+from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, Layout, good_rows, scan_lines, typed_texts
+from ordermart.sources.inference import column_types, infer_schema
 from ordermart.sources.schemas import BRONZE
-from ordermart.storage import absolute, exists, matching
+from ordermart.storage import absolute, exists, matching, materialize
 
 MAX_BAD_RECORDS = 1
+DROP_NAME = r"-?[0-9]+"
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,29 @@ def list_drops(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def _number(path: str) -> int | None:
     name = path.rpartition("/")[2]
-    return int(name) if re.fullmatch(r"-?[0-9]+", name) else None
+    return int(name) if re.fullmatch(DROP_NAME, name) else None
 
 
 def read_files(spark: SparkSession, folder: str, names: str, within: str | None = None) -> CsvFiles:
     """The files of all drops whose names match a glob."""
-    return CsvFiles.of(scan_lines(spark.read, list(list_drops(spark, folder)) or folder, names), within)
+    return CsvFiles.of(_scan(spark, folder, names), within)
+
+
+def _scan(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    return scan_lines(spark.read, list(list_drops(spark, folder)) or folder, names)
+
+
+def with_detected_types(files: CsvFiles, manifest: Manifest) -> Manifest:
+    """The manifest with each table's columns and types as its files have them.
+
+    A table that binds by position, or that has no file, keeps its declared layout.
+    """
+
+    def detected(entry: Entry) -> Entry:
+        schema = None if entry.layout.by_position else infer_schema(files.named(entry.file_name))
+        return replace(entry, layout=Layout(schema)) if schema else entry
+
+    return side_by_side(files.records.sparkSession, detected, manifest)
 
 
 def table_rows(files: CsvFiles, entry: Entry, only_short: bool = False) -> DataFrame:
@@ -81,6 +101,17 @@ def verdicts(files: CsvFiles, manifest: Manifest) -> DataFrame:
     return judged.select(drop_id("folder"), "*").drop("folder")
 
 
+def bind_records(files: CsvFiles, manifest: Manifest, within: str) -> DataFrame:
+    """The `verdicts`, stored by file name. Vetting is then an aggregate, and each table reads only its own records."""
+    return materialize(verdicts(files, manifest).drop("line_no", "text"), within, partition_by="file_name")
+
+
+def bound_rows(records: DataFrame, entry: Entry) -> DataFrame:
+    """As `table_rows`, from the result of `bind_records`."""
+    good = records.where((F.col("file_name") == entry.file_name) & F.col("defect").isNull())
+    return good.select("drop_id", *typed_texts(entry.layout))
+
+
 def record_counts(judged: DataFrame) -> DataFrame:
     """Per drop and file that has records, how many there are of each kind."""
     defect = F.col("defect")
@@ -92,23 +123,19 @@ def record_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def vet(spark: SparkSession, folder: str, files: CsvFiles, manifest: Manifest) -> DataFrame:
+def vet(spark: SparkSession, folder: str, judged: DataFrame, manifest: Manifest) -> DataFrame:
     """A row per drop and manifest entry: its `position`, whether the file `is_present`, and its record counts.
 
-    Presence comes from the listing, because a file without a single record is still a file.
+    Presence comes from Spark's own listing, because a file without a single line is still a file.
     """
-    drops = list_drops(spark, folder)
-    present = {path for drop in drops for path in matching(spark, f"{drop}/*")}
-    expected = small_table(
-        spark,
-        (
-            (number, position, entry.table, entry.file_name, f"{drop}/{entry.file_name}" in present)
-            for drop, number in drops.items()
-            for position, entry in enumerate(manifest)
-        ),
-        "drop_id long, position int, table_name string, file_name string, is_present boolean",
-    )
-    return expected.join(record_counts(verdicts(files, manifest)), ["drop_id", "file_name"], "left").fillna(0)
+    listed = [unquote(path).split("/")[-2:] for path in _scan(spark, folder, file_names(manifest)).inputFiles()]
+    present = small_table(spark, listed, "folder string, file_name string").select(drop_id("folder"), "file_name")
+    entries = (f"({place}, {literal(entry.table)}, {literal(entry.file_name)})" for place, entry in enumerate(manifest))
+    drops = small_table(spark, zip(list_drops(spark, folder).values()), "drop_id long")
+    expected = drops.selectExpr("drop_id", f"inline(array({', '.join(entries)})) AS (position, table_name, file_name)")
+    place = ["drop_id", "file_name"]
+    flagged = expected.join(present.distinct().withColumn("is_present", F.lit(True)), place, "left").fillna(False)
+    return flagged.join(record_counts(judged), place, "left").fillna(0)
 
 
 def load_statuses(vetted: DataFrame, max_bad_records: int) -> DataFrame:
@@ -141,5 +168,8 @@ def read_export(spark: SparkSession, folder: str, table: str, only_short: bool =
 
 def detect_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type and null count of every column of every CSV file in every drop, judged from the values alone."""
+    root = absolute(spark, folder)
+    if hidden := matching(spark, f"{root}/{{[._]*.csv,[-0-9]*/[._]*.csv}}"):
+        raise ValueError(f"Spark cannot read files whose names begin with '_' or '.', such as {hidden[0]}")
     found = column_types(read_files(spark, folder, "*.csv"))
     return found.select(drop_id("folder"), "*").drop("folder")

@@ -16,17 +16,19 @@ from ordermart.sources.exports import (
     MAX_BAD_RECORDS,
     Entry,
     Manifest,
+    bind_records,
+    bound_rows,
     file_names,
     list_drops,
     load_statuses,
     read_files,
-    table_rows,
     verdicts,
     vet,
+    with_detected_types,
 )
 from ordermart.sources.inference import infer_schema
 from ordermart.sources.warehouse import BeforeWrite, Warehouse
-from ordermart.storage import matching, materialize, working_folder
+from ordermart.storage import exists, matching, materialize, working_folder
 
 
 class TooManyBadRecords(ValueError):
@@ -66,10 +68,12 @@ def vet_exports(
     """Count each file's short and bad records without loading it, and keep the bad ones in `quarantine.bad_records`."""
     warehouse = Warehouse.at(spark, target)
     files = read_files(spark, folder, file_names(manifest))
-    bad = verdicts(files, manifest).where("defect IS NOT NULL")
+    judged = verdicts(files, manifest).withColumn("text", F.expr("CASE WHEN defect IS NOT NULL THEN text END"))
+    judged = materialize(judged.drop("texts"))
+    bad = judged.where("defect IS NOT NULL")
     kept = bad.selectExpr("drop_id", "file_name", "line_no", "defect AS reason", "text AS record")
     warehouse.publish_table(kept, "bad_records", "quarantine")
-    present = vet(spark, folder, files, manifest).where("is_present")
+    present = vet(spark, folder, judged, manifest).where("is_present")
     return present.select(
         "drop_id",
         "file_name",
@@ -88,16 +92,20 @@ def ingest_bronze(
     manifest: Manifest = MANIFEST,
     max_bad_records: int = MAX_BAD_RECORDS,
     before_write: BeforeWrite | None = None,
+    detect_types: bool = False,
 ) -> DataFrame:
     """Add every drop to bronze, and return the report kept in `bronze.load_report`: a row per drop and table.
 
-    A loaded file replaces what the same drop loaded before. Skipped, failed and not-run files change nothing.
+    A loaded file replaces what the same drop loaded before. Skipped, failed and not-run files change nothing. With
+    `detect_types`, a table gets the columns of its files' headers and the types that fit all their values.
     """
     warehouse = Warehouse.at(spark, target, before_write)
     with working_folder(spark) as work:
         files = read_files(spark, folder, file_names(manifest), work)
-        report = materialize(load_statuses(vet(spark, folder, files, manifest), max_bad_records), work)
-        store_files(warehouse, files, manifest, report.where("status = 'loaded'"))
+        manifest = with_detected_types(files, manifest) if detect_types else manifest
+        records = bind_records(files, manifest, work)
+        report = materialize(load_statuses(vet(spark, folder, records, manifest), max_bad_records), work)
+        store_files(warehouse, records, manifest, report.where("status = 'loaded'"))
         return warehouse.publish_table(report, "load_report", "bronze")
 
 
@@ -106,16 +114,34 @@ def all_loaded(report: DataFrame) -> bool:
     return report.where("status = 'failed'").isEmpty()
 
 
-def store_files(warehouse: Warehouse, files: CsvFiles, manifest: Manifest, loaded: DataFrame) -> None:
-    """Write the files named by `loaded` (`drop_id`, `table_name`, `rows_loaded`), each over its own partition."""
-    without_rows = loaded.where("rows_loaded = 0").select("table_name", "drop_id").collect()
+def store_files(warehouse: Warehouse, records: DataFrame, manifest: Manifest, loaded: DataFrame) -> None:
+    """Write the files named by `loaded` (`drop_id`, `table_name`, `rows_loaded`), each over its own partition.
+
+    `records` comes from `bind_records`. New partitions take the place of old ones only once all are written.
+    """
+    spark = warehouse.spark
+    (with_empty_loads,) = loaded.where("rows_loaded = 0").agg(F.collect_set("table_name")).first()
 
     def store(entry: Entry) -> None:
-        drops = loaded.where(F.col("table_name") == entry.table).select("drop_id")
-        rows = table_rows(files, entry).join(drops, "drop_id", "left_semi")
-        _write(warehouse, entry, rows, "dynamic", [drop for table, drop in without_rows if table == entry.table])
+        warehouse.announce(entry.table)
+        location, schema = warehouse.location(entry.table, "bronze"), entry.layout.schema
+        own = loaded.where(F.col("table_name") == entry.table)
+        rows = bound_rows(records, entry).join(own.select("drop_id"), "drop_id", "left_semi")
+        # A partitioned write passes over a drop without rows. That matters only where an earlier load had some.
+        if entry.table in with_empty_loads and exists(spark, location):
+            held = spark.read.schema(rows.schema).parquet(location).select("drop_id").distinct()
+            for (drop,) in held.join(own.where("rows_loaded = 0"), "drop_id", "left_semi").collect():
+                small_table(spark, [], schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", "drop_id")
+        declare_loaded(warehouse, entry.table, schema, location)
+
+    side_by_side(spark, store, manifest)
+
 
-    side_by_side(warehouse.spark, store, manifest)
+def load_detected(spark: SparkSession, folder: str, table: str, target: str | None = None) -> DataFrame:
+    """Load one table's file from every drop with detected types, under the bad-record budget, and return the table."""
+    ingest_bronze(spark, folder, target, [entry for entry in MANIFEST if entry.table == table], detect_types=True)
+    return spark.table(f"bronze.{table}").drop("drop_id")
 
 
 def reload_bronze(
@@ -132,14 +158,17 @@ def reload_bronze(
     """
     warehouse = Warehouse.at(spark, target)
     with working_folder(spark) as work:
-        files = read_files(spark, folder, file_names(manifest), work)
-        loaded = load_statuses(vet(spark, folder, files, manifest), max_bad_records).where("status = 'loaded'")
-        last_loads = dict(loaded.groupBy("table_name").agg(F.max(F.struct("drop_id", "rows_loaded"))).collect())
+        records = bind_records(read_files(spark, folder, file_names(manifest), work), manifest, work)
+        loaded = load_statuses(vet(spark, folder, records, manifest), max_bad_records).where("status = 'loaded'")
+        last_loads = dict(loaded.groupBy("table_name").agg(F.max("drop_id")).collect())
 
         def replace_table(entry: Entry) -> None:
-            drop, rows_loaded = last_loads[entry.table]
-            rows = table_rows(files, entry).where(F.col("drop_id") == drop)
-            _write(warehouse, entry, rows, "static", [] if rows_loaded else [drop])
+            drop = last_loads[entry.table]
+            rows = bound_rows(records, entry).where(F.col("drop_id") == drop).drop("drop_id")
+            warehouse.announce(entry.table)
+            with warehouse.replacing(entry.table, "bronze") as draft:
+                rows.write.parquet(f"{draft}/drop_id={drop}")
+            declare_loaded(warehouse, entry.table, entry.layout.schema, warehouse.location(entry.table, "bronze"))
 
         side_by_side(spark, replace_table, [entry for entry in manifest if entry.table in last_loads])
 
@@ -147,16 +176,6 @@ def reload_bronze(
     return union_all(_holding(warehouse, entry, newest) for entry in manifest)
 
 
-def _write(warehouse: Warehouse, entry: Entry, rows: DataFrame, overwrite_mode: str, empty_drops: list[int]) -> None:
-    warehouse.announce(entry.table)
-    location = warehouse.location(entry.table, "bronze")
-    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(location, "overwrite", "drop_id")
-    # A partitioned write passes over a drop without rows, but such a load must replace its predecessor too.
-    for drop in empty_drops:
-        small_table(warehouse.spark, [], entry.layout.schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
-    declare_loaded(warehouse, entry.table, entry.layout.schema, location)
-
-
 def _holding(warehouse: Warehouse, entry: Entry, newest: int | None) -> DataFrame:
     spark, location = warehouse.spark, warehouse.location(entry.table, "bronze")
     held = max((int(path.rpartition("=")[2]) for path in matching(spark, f"{location}/drop_id=*")), default=None)

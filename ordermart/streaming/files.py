@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from ordermart.session import small_table, union_all
 from ordermart.sources.batches import BatchLog
 from ordermart.sources.csv import CsvFiles, scan_lines
-from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest, drop_id, file_names, record_counts, verdicts
+from ordermart.sources.exports import (
+    DROP_NAME,
+    MANIFEST,
+    MAX_BAD_RECORDS,
+    Manifest,
+    bind_records,
+    drop_id,
+    file_names,
+    record_counts,
+)
 from ordermart.sources.loader import store_files
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import absolute, materialize, working_folder
@@ -39,8 +48,9 @@ def stream_ingest_files(
             return
         with working_folder(spark) as work:
             files = CsvFiles.of(lines, work)
+            records = bind_records(files, manifest, work)
             landed = files.listing.select(drop_id("folder"), "file_name").join(tables, "file_name")
-            counted = landed.join(record_counts(verdicts(files, manifest)), ["drop_id", "file_name"], "left").fillna(0)
+            counted = landed.join(record_counts(records), ["drop_id", "file_name"], "left").fillna(0)
             fates = counted.selectExpr(
                 "drop_id",
                 "table_name",
@@ -49,13 +59,13 @@ def stream_ingest_files(
                 "bad_records",
             )
             fates = materialize(fates, work)
-            store_files(warehouse, files, manifest, fates.where("is_loaded"))
+            store_files(warehouse, records, manifest, fates.where("is_loaded"))
             log.append(batch_id, fates.withColumn("rows_loaded", F.expr("if(is_loaded, rows_loaded, 0)")))
 
-    lines = scan_lines(pace.reader(spark), f"{absolute(spark, exports_folder)}/[0-9]*", file_names(manifest))
-    run_batches(warehouse, "bronze_files", lines, load, pace)
+    lines = scan_lines(pace.reader(spark), f"{absolute(spark, exports_folder)}/[-0-9]*", file_names(manifest))
+    run_batches(warehouse, "bronze_files", lines.where(F.col("path").rlike(f"/{DROP_NAME}/[^/]*$")), load, pace)
 
-    if not log.batch_ids():
+    if not log.is_started():
         return tables.selectExpr("table_name", *(f"0L AS {name}" for name in _SUMMARY))
     fates = log.read().groupBy("table_name").agg(
         F.count_if("is_loaded").alias("files_loaded"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources.csv import CsvFiles, Layout, scan_lines
 from ordermart.sources.exports import detect_column_types
-from ordermart.sources.loader import TooManyBadRecords, load_csv, read_csv
+from ordermart.sources.loader import TooManyBadRecords, load_csv, load_detected, read_csv
 from ordermart.sources.warehouse import Warehouse
 from tests.support import at, ordered, rows_of, settings, write_files
 
@@ -60,7 +60,7 @@ def test_each_record_is_judged_on_the_line_where_it_starts(spark, tmp_path, sche
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_survive_any_block_boundary(spark, as_if_large, tmp_path, line_end):
     chance = random.Random(6)
-    pieces = ["a", "bc", " ", ",", '"', '""', "\n", "\n\n", "\\", "ã", "🙂", "#"]
+    pieces = ["a", "bc", " ", ",", '"', '""', "\n", "\n\n", "\\", "ã", "🙂", "#", "\x00", "\uffff", "\rx"]
     written = [
         [str(n), *("".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(2))] for n in range(400)
     ]
@@ -115,3 +115,40 @@ def test_a_load_over_budget_leaves_the_old_table(spark, tmp_path, schema):
     with pytest.raises(TooManyBadRecords, match="2 bad records"):
         load_csv(warehouse, f"{folder}/two.csv", "numbers", schema)
     assert rows_of(spark.table("bronze.numbers"), "id") == [(2,)]
+
+
+def test_no_character_of_one_record_reaches_another(spark, tmp_path):
+    text = 'a,b,c\n1,x\uffffy,"q"\n2,t,"second, one"\n3,"x\x00y",z\n'
+    found = read_csv(spark, write_files(tmp_path, {"a.csv": text}), StructType.fromDDL("a long, b string, c string"))
+    assert rows_of(found) == [(1, "x\uffffy", "q"), (2, "t", "second, one"), (3, "x\x00y", "z")]
+
+
+def test_a_quote_inside_a_field_is_ordinary_text_at_any_block_boundary(spark, as_if_large, tmp_path):
+    chance = random.Random(8)
+    fields = ['5" nail', 'a"b"c"', "plain", '"two\nlines"', '"a,\n\n""b"",\nc"', '"\n"', '""""', '"x,"']
+    text = "a,b,c\n" + "".join(f"{n},{chance.choice(fields)},{chance.choice(fields)}\n" for n in range(600))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = read_csv(
+            spark, write_files(tmp_path, {"a.csv": text}), StructType.fromDDL("a string, b string, c string")
+        )
+    assert rows_of(found) == ordered(list(csv.reader(io.StringIO(text)))[1:])
+
+
+def test_money_is_never_rounded_on_the_way_in(spark, tmp_path, schema):
+    prices = ["9.999", "0.004", "1e-3", "9.9900", ".5", "15e-1", "."]
+    folder = write_files(
+        tmp_path, {"a.csv": "id,price\n" + "".join(f"{n},{price}\n" for n, price in enumerate(prices))}
+    )
+    assert rows_of(read_csv(spark, folder, schema), "id", "price") == [(3, Decimal("9.99")), (4, 0.5), (5, 1.5)]
+
+
+def test_a_file_that_spark_would_hide_is_not_passed_over_in_silence(spark, tmp_path):
+    with pytest.raises(ValueError, match="_extra.csv"):
+        detect_column_types(spark, write_files(tmp_path, {"1/a.csv": "x\n1\n", "1/_extra.csv": "x\n1\n"}))
+
+
+def test_a_load_with_detected_types_keeps_to_the_budget(spark, tmp_path):
+    files = {"1/sellers.csv": "n,at\n1,2018-01-02\n2,x,y\n", "2/sellers.csv": "n,at\n3,x,y\n4,x,y\n5,\n"}
+    folder = write_files(tmp_path, files)
+    assert rows_of(load_detected(spark, folder, "raw_sellers")) == [(1, at("2018-01-02"))]
+    assert load_detected(spark, folder, "raw_customers").count() == 0

@@ -52,7 +52,9 @@ def test_decimals_are_exact_or_null(spark):
         " +.5 ": Decimal("0.5"),
         "-1.030254e+01": Decimal("-10.30254"),
         "999": Decimal(999),
-        **dict.fromkeys(["x", "NaN", "Infinity", "-9,5", "", "1e40", "1 2", "1d", "١٢", "1e-999999999", None]),
+        **dict.fromkeys(["x", "NaN", "Infinity", "-9,5", "", "1e40", "1 2", "1d", "١٢", "1e999999999999", None]),
+        **dict.fromkeys(["1e-999999999", "1e-10000", "0e50"], 0),
+        "1e00001": 10,
     }
     assert applied(spark, cleaning.safe_decimal("x"), list(expected)) == expected
 
