@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.models.gold import describe_people, first_addresses, orders_per_token, with_order_count
+from ordermart.models.gold import describe_people, first_addresses, with_order_count
 from ordermart.models.silver import stg_customers, stg_orders
 from ordermart.operators.joins import having_keys
-from ordermart.session import side_by_side, union_all
+from ordermart.session import union_all
 from ordermart.sources.batches import BatchId, BatchLog, KeyedTable
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import materialize, working_folder
@@ -15,38 +15,34 @@ from ordermart.storage import materialize, working_folder
 class CurrentCustomers:
     """The customer dimension over all batches so far.
 
-    Beside one row per person, two logs keep who holds each token and how many orders each token has; an order waits
-    there for its customer row. A batch counts only once its people are stored, which is the last step, so a batch
-    that fails half-way leaves no trace.
+    Beside one row per person, a compacted table counts each token's customer rows and orders; an order waits there for
+    its customer row. A batch is logged, counts once its people are stored, and only then joins the token counts. So a
+    batch that fails half-way leaves no trace.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.holders = BatchLog(self.spark, warehouse.location("token_holders", "silver"))
-        self.orders = BatchLog(self.spark, warehouse.location("token_orders", "silver"))
+        self.arrivals = BatchLog(self.spark, warehouse.location("token_arrivals", "silver"))
+        self.tokens = KeyedTable(self.spark, warehouse.location("token_counts", "silver"), ["customer_id"])
         self.people = KeyedTable(
             self.spark, warehouse.location("current_dim_customers", "gold"), ["customer_unique_id"]
         )
 
     def apply(self, batch_id: BatchId, raw_customers: DataFrame, raw_orders: DataFrame) -> None:
         """Merge a batch of bronze rows. Only people with a new row or a newly matched order are written."""
-        earlier = self.people.batch_ids()
-        if str(batch_id) in earlier:
+        if self.people.has(batch_id):
             return
+        if (previous := self.people.last_batch_id()) is not None and not self.tokens.has(previous):
+            self.tokens.replace(previous, _summed(self._with_known(self.arrivals.read([previous]))))
         customers = stg_customers(raw_customers)
-        logs = {
-            self.holders: customers.groupBy("customer_id", "customer_unique_id").agg(F.count("*").alias("copies")),
-            self.orders: orders_per_token(stg_orders(raw_orders)),
-        }
-        side_by_side(self.spark, lambda log: log.append(batch_id, logs[log]), logs)
+        # An order is counted under its token and no person.
+        orders = stg_orders(raw_orders).selectExpr("customer_id", "string(NULL) AS customer_unique_id")
+        self.arrivals.append(batch_id, customers.select(*orders.columns).union(orders).groupBy(*orders.columns).count())
 
-        # Every pair of a customer row and an order is counted in the batch that brings the later of the two.
-        gains = _matches(self.holders.read([batch_id]), self.orders.read([*earlier, batch_id]))
         addresses = customers.select("customer_unique_id", "customer_id", "customer_city", "customer_state")
         with working_folder(self.spark) as work:
-            if earlier:
-                gains = gains.unionByName(_matches(self.holders.read(earlier), self.orders.read([batch_id])))
-                gains = materialize(gains, work)
+            gains = materialize(_gains(materialize(self._with_known(self.arrivals.read([batch_id])), work)), work)
+            if previous is not None:
                 affected = union_all(rows.select("customer_unique_id") for rows in (gains, addresses))
                 known = having_keys(self.people.current(), affected, "customer_unique_id")
                 gains = gains.unionByName(known.select(*gains.columns))
@@ -54,11 +50,25 @@ class CurrentCustomers:
             counts = gains.groupBy("customer_unique_id").agg(F.sum("total_orders").alias("total_orders"))
             self.people.replace(batch_id, with_order_count(first_addresses(addresses), counts))
 
+    def _with_known(self, arrived: DataFrame) -> DataFrame:
+        """A batch's counts, which are `is_new`, and the stored counts of the same tokens."""
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if not self.tokens.is_started():
+            return rows
+        known = having_keys(self.tokens.current(), arrived, "customer_id")
+        return rows.unionByName(known.withColumn("is_new", F.lit(False)))
+
     def read(self) -> DataFrame:
         return describe_people(self.people.current())
 
 
-def _matches(holders: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per matched token, the orders that it brings to each of its holders."""
-    matched = holders.join(orders, "customer_id")
-    return matched.selectExpr("customer_unique_id", "copies * orders AS total_orders")
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("customer_id", "customer_unique_id").agg(F.sum("count").alias("count"))
+
+
+def _gains(counts: DataFrame) -> DataFrame:
+    """Every pair of a customer row and an order is counted in the batch that brings the later of the two."""
+    orders = counts.where("customer_unique_id IS NULL")
+    orders = orders.selectExpr("customer_id", "count AS orders", "is_new AS is_fresh")
+    matched = counts.where("customer_unique_id IS NOT NULL").join(orders, "customer_id").where("is_new OR is_fresh")
+    return matched.selectExpr("customer_unique_id", "count * orders AS total_orders")

@@ -1,8 +1,5 @@
 """Streams of order headers and of their updates."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from ordermart.models.silver import stg_order_updates, stg_orders
 from ordermart.session import side_by_side
 from ordermart.sources.batches import BatchLog, KeyedTable
 from ordermart.sources.warehouse import Warehouse
-from ordermart.streaming.running import Pace, arriving, keep_current, run_batches
+from ordermart.streaming.running import Pace, arriving, keep_adding, keep_current, run_batches
 
 
 def stream_order_state(
@@ -40,14 +37,15 @@ def stream_status_counts(
     updates = stg_order_updates(arriving(spark, updates_folder, "raw_order_updates", pace))
     narrow = updates.select("update_id", date_key("exported_at").alias("export_date"), "order_status")
 
-    # Streaming de-duplication shuffles every row, so a storm of copies is thinned out in the task that reads it.
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+    # An aggregate, unlike streaming de-duplication, combines a storm of copies before the shuffle. An update is new
+    # in the batch in which it was first seen.
+    sightings = narrow.withColumn("batch_time", F.current_timestamp()).groupBy("update_id", *keys)
+    seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def counted(changed: DataFrame) -> DataFrame:
+        return changed.where("is_new").groupBy(*keys).agg(F.count("*").alias("updates"))
 
-    first_deliveries = narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["update_id"])
-    counts = first_deliveries.groupBy(*keys).agg(F.count("*").alias("updates"))
-    return keep_current(Warehouse.at(spark, target), "status_counts", counts, keys, pace)
+    return keep_adding(Warehouse.at(spark, target), "status_counts", seen, counted, keys, pace)
 
 
 def daily_defects(raw_orders: DataFrame) -> DataFrame:

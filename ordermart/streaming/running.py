@@ -70,13 +70,36 @@ def keep_current(warehouse: Warehouse, name: str, totals: DataFrame, keys: Seque
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if not table.replace(batch_id, changed):
-            # The rows were stored before a stop, but Spark commits its state only when the batch is evaluated.
-            changed.write.format("noop").mode("overwrite").save()
+            _evaluate(changed)
 
     run_batches(warehouse, name, totals, store, pace)
     return table.current_or_empty(totals.schema)
 
 
+def keep_adding(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    summed: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    pace: Pace,
+) -> DataFrame:
+    """Keep totals under `gold/<name>`, to which each batch adds its own, as `summed` gives them per key."""
+    table = KeyedTable(warehouse.spark, warehouse.location(name, "gold"), keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.add(batch_id, summed(batch)):
+            _evaluate(batch)
+
+    run_batches(warehouse, name, stream, store, pace)
+    return table.current_or_empty(summed(stream).schema)
+
+
+def _evaluate(batch: DataFrame) -> None:
+    """A replayed batch may be stored already, but Spark commits its state only when the batch is evaluated."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only that long."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ordermart.incremental.customers import CurrentCustomers
 from ordermart.incremental.orders import CurrentFact, CurrentOrders
 from ordermart.models.mart import Mart
+from ordermart.reports.star import summarize
 from ordermart.sources.batches import KeyedTable
 from ordermart.sources.warehouse import Warehouse
 from tests.support import at, bronze, mart_of, records, rows_of
@@ -77,6 +78,8 @@ def test_fact_rows_appear_move_and_vanish_even_after_a_crash(spark, warehouse, m
         ("moves", "A", at("2018-03-03").date()),
         ("stays", None, None),
     ]
+    by_status = summarize(mart.using(fct_order=fact.read()), ["order_status"], {"lines": F.count("*")})
+    assert rows_of(by_status) == [("A", 1), ("B", 1), (None, 1)]
 
 
 def test_the_fact_ends_as_a_rebuild_over_the_newest_headers(spark, warehouse, awkward):

@@ -132,3 +132,11 @@ def test_each_file_is_loaded_or_rejected_once(spark, tmp_path):
     ]
     log = BatchLog(spark, str(target / "bronze/file_log")).read()
     assert rows_of(log.where("NOT is_loaded"), "drop_id", "table_name") == [(1, "raw_order_items")]
+
+
+def test_the_stream_takes_the_same_drops_as_a_batch_load(spark, tmp_path):
+    files = {f"{drop}/orders.csv": "order_id\no\n" for drop in ("-1", "2", "3rd", "notes")}
+    loaded = stream_ingest_files(
+        spark, write_files(tmp_path / "exports", files), str(tmp_path / "target"), manifest=MANIFEST[:1]
+    )
+    assert rows_of(loaded, "files_loaded", "rows_loaded") == [(2, 2)]
