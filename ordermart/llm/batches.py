@@ -1,6 +1,7 @@
 """Running numpy over Arrow batches inside Spark tasks."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = scratch_folder(spark, "code") + ".zip"
+    path = f"{scratch_folder(spark, 'code', expiring=True)}/{package.name}-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied.add(context)

@@ -39,7 +39,10 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), trained_role: str = "assistant", turns_per_record: int = TURNS_PER_RECORD
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_role: str = "assistant",
+    turns_per_record: int = TURNS_PER_RECORD,
 ) -> DataFrame:
     """Turns (`conv_id`, `turn`, `role`, `text`) as records: `conv_id`, `part`, `formatted` and `loss_spans`.
 
@@ -85,7 +88,8 @@ def parsed_turns(formatted: Column, template: Template = Template()) -> Column:
     """The original turns of a record, as an array of `role` and `text`."""
 
     def turns_of(message: Column) -> Column:
-        role = template.unescaped(F.substring_index(F.substring_index(message, template.separator, 1), template.start, -1))
+        header = F.substring_index(message, template.separator, 1)
+        role = template.unescaped(F.substring_index(header, template.start, -1))
         texts = F.split(F.substring_index(message, template.separator, -1), re.escape(template.next_turn))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), template.unescaped(text).alias("text")))
 

@@ -99,7 +99,7 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 def _bitmap(items: DataFrame) -> np.ndarray:
     bits = min(1 << (max(items.count(), 1) * BITS_PER_FINGERPRINT).bit_length(), LARGEST_BITMAP_BITS)
     places = items.select(F.col("fingerprint").bitwiseAND(bits - 1).alias("bit"))
-    cells = places.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) bits"))
+    cells = places.groupBy(F.expr("bit DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
     filled, bitmap = cells.toArrow(), np.zeros(bits // 64, "<i8")
     bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap.view(np.uint8)

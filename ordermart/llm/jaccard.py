@@ -12,7 +12,9 @@ No step lists the pairs of a group, and no link is lost. Shingles are compared a
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,8 @@ TILE_SHINGLES = 1 << 18
 # Besides its text or its shingles, a document takes up this much of a block or a tile.
 _ROW_WEIGHT = 512
 _COLUMNS_PER_PRODUCT = 4096
+# Beyond this many, a task works through several blocks or buckets, one at a time.
+_MOST_TASKS = 100_000
 _PROFILE = "doc_id long, n_shingles long, digest binary, typicality double, signatures array<long>, shared binary"
 
 
@@ -86,8 +90,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """One row of each class, with all its columns: that of the smallest id. Rows without an id all stay."""
     classes = near_duplicate_classes(documents, shingle_words, threshold)
     keepers = classes.where("doc_id = component_id").select("doc_id")
-    row = F.struct(*map(documents.__getitem__, documents.columns)).alias("row")
-    named = documents.select("doc_id", row).where(F.col("doc_id").isNotNull())
+    named = documents.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     kept = named.join(keepers, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
@@ -135,11 +138,12 @@ def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction, block_b
         return [doc_ids, np.diff(offsets), *([row[field] for row in described] for field in range(4))]
 
     # Both passes read the same shuffle of the texts.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition(blocks, "block")
+    tasks = min(blocks, _MOST_TASKS)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition(tasks, "block")
     counted = map_groups(dealt.groupBy("block"), count, "block long, bucket long, keys binary, counts binary")
-    by_bucket = counted.repartition(int(buckets), "bucket").groupBy("bucket")
+    by_bucket = counted.repartition(min(int(buckets), tasks), "bucket").groupBy("bucket")
     replies = map_groups(by_bucket, add_up, "block long, bucket long, keys binary, levels binary")
-    replies = replies.where(F.length("keys") > 0).repartition(blocks, "block")
+    replies = replies.where(F.length("keys") > 0).repartition(tasks, "block")
     return map_groups(dealt.groupBy("block"), describe, _PROFILE, beside=replies.groupBy("block"))
 
 
@@ -174,10 +178,10 @@ def _follow_leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
     leaders = _signed(sets, "typicality").groupBy("signature").agg(best, F.count("*").alias("members"))
     offered = lookup(_signed(sets), leaders.where("members > 1").drop("members"), "signature", "inner")
     chosen = offered.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("leader"))
-    led = sets.select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("size"), F.col("shared").alias("theirs"))
+    led = sets.selectExpr("doc_id AS leader", "n_shingles AS size", "shared AS theirs")
     pairs = lookup(chosen.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id"), led, "leader", "inner")
 
-    def verify(batches):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             (own, mine), (other, theirs) = (from_binaries(batch[name], np.uint64) for name in ("shared", "theirs"))
             both = zip(np.split(own, mine[1:-1]), np.split(other, theirs[1:-1]))
@@ -192,12 +196,14 @@ def _is_link(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 
-def _crossing_links(sets: DataFrame, groups: DataFrame, threshold: Fraction, tile_shingles: int, folder: str) -> DataFrame:
+def _crossing_links(
+    sets: DataFrame, groups: DataFrame, threshold: Fraction, tile_shingles: int, folder: str
+) -> DataFrame:
     """Enough links between groups to connect them as all links would."""
     # Those outside a signature's largest group are its strays. Only pairs with a stray remain to be verified.
     entries = _signed(sets.select("doc_id", "signatures").join(groups, "doc_id"), "leader", "group")
     sizes = entries.groupBy("signature", "group").count()
-    largest = sizes.groupBy("signature").agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("n"))
+    largest = sizes.groupBy("signature").agg(F.expr("max(struct(count, group)).group AS main"), F.count("*").alias("n"))
     open_entries = lookup(entries, largest.where("n > 1").drop("n"), "signature", "inner")
     entries = materialize(open_entries.withColumn("stray", F.col("group") != F.col("main")).drop("main"), folder)
     if entries.isEmpty():
@@ -205,25 +211,25 @@ def _crossing_links(sets: DataFrame, groups: DataFrame, threshold: Fraction, til
 
     # Similar documents are laid next to each other and cut into chunks. A tile is a pair of chunks.
     involved = entries.select("doc_id", "leader", "group").distinct().join(sets, "doc_id")
-    weighed = involved.select("doc_id", "leader", "group", (F.length("shared") / 8 + _ROW_WEIGHT).cast("long").alias("weight"))
+    weighed = involved.selectExpr("doc_id", "leader", "group", f"length(shared) DIV 8 + {_ROW_WEIGHT} AS weight")
     laid = Ordered.of(weighed, [], ["leader", "group", "doc_id"]).running_total("filled", F.col("weight")).rows
     chunks = laid.selectExpr("doc_id", "group", f"(filled - weight) DIV {tile_shingles} AS chunk")
     # A chunk's documents are numbered, so that any subset of them is a few words of bits.
     seat = F.row_number().over(Window.partitionBy("chunk").orderBy("doc_id")) - 1
-    numbered = chunks.withColumn("seat", seat).selectExpr("* EXCEPT (seat)", "seat DIV 64 word", "shiftleft(1L, seat % 64) bit")
-    chunks = materialize(numbered, folder)
+    as_bit = {"word": F.expr("seat DIV 64"), "bit": F.expr("shiftleft(1L, seat % 64)")}
+    chunks = materialize(chunks.withColumn("seat", seat).withColumns(as_bit).drop("seat"), folder)
     placed = entries.select("doc_id", "signature", "stray").join(chunks, "doc_id")
     holders = placed.groupBy("signature", "stray", "chunk", "word").agg(F.bit_or("bit").alias("bits"))
 
     # A stray must meet every chunk that has its signature, and the others every chunk where a stray has it.
     presence = holders.groupBy("signature", F.col("chunk").alias("facing")).agg(F.max("stray").alias("has_stray"))
-    callers = presence.selectExpr("signature", "facing", "explode(if(has_stray, array(true, false), array(true))) AS stray")
+    callers = presence.withColumn("stray", F.expr("explode(array_distinct(array(true, NOT has_stray)))"))
     meetings = lookup(holders, callers, ["signature", "stray"], "inner")
     called = meetings.groupBy("chunk", "word", "facing").agg(F.bit_or("bits").alias("bits"))
     seats = called.join(chunks, ["chunk", "word"]).where("bits & bit != 0").select("doc_id", "group", "chunk", "facing")
     tile = (F.least("chunk", "facing").alias("low"), F.greatest("chunk", "facing").alias("high"))
     seated = seats.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id").select("*", *tile)
-    return map_groups(seated.groupBy("low", "high"), lambda table: _verify_tile(table, threshold), "one long, other long")
+    return map_groups(seated.groupBy("low", "high"), partial(_verify_tile, threshold=threshold), "one long, other long")
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction) -> list:

@@ -51,6 +51,8 @@ NOTICES = (
 # Up to this many template shingles, of eight bytes each, are sent to every task. More are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 
+# ASCII letters and digits, and the Unicode blocks of alphabets and of East Asian scripts.
+_WORD = r"[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]++"
 _MATCHES = "array<struct<containment:double,license:string,first_word:int>>"
 
 
@@ -97,7 +99,8 @@ def find_licenses(documents: DataFrame, templates: DataFrame, matching: Matching
     found = lookup(windows, verified, ["stride", "present"], "inner")
     in_template = F.filter("places", lambda place: F.array_contains("wanted", place.shingle))
     first_word = F.array_min(F.transform(in_template, lambda place: place.position))
-    best = found.groupBy("key", "license").agg(F.max(F.struct("containment", (-first_word).alias("back"))).alias("best"))
+    standing = F.struct("containment", (-first_word).alias("back"))
+    best = found.groupBy("key", "license").agg(F.max(standing).alias("best"))
     match = F.struct("best.containment", "license", (-F.col("best.back")).alias("first_word"))
     per_document = best.groupBy("key").agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
     matches = F.coalesce("matches", F.array().cast(_MATCHES))
@@ -110,8 +113,8 @@ def find_licenses(documents: DataFrame, templates: DataFrame, matching: Matching
 
 
 def _shingles(rows: DataFrame, size: int, *carried: str) -> DataFrame:
-    """One row per shingle of `text`, with its `position`. All of it runs as generated code, with no copy of the words."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z0-9À-῿぀-퟿]++"), 0)
+    """One row per shingle of `text`, with its `position`. Generators keep the whole scan in generated code."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     split = rows.select(*carried, F.explode(F.array(words)).alias("words"))
     last = F.size("words") - size
     placed = split.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
@@ -122,7 +125,8 @@ def _shingles(rows: DataFrame, size: int, *carried: str) -> DataFrame:
 def _template_sets(templates: DataFrame, matching: Matching) -> DataFrame:
     """Each template's `wanted` shingles and its `stride`: a power of two, no less than its number of shingles."""
     named = templates.select("license", "text").where(F.col("license").isNotNull()).distinct()
-    shingles = _shingles(named.withColumn("template", F.xxhash64("license", "text")), matching.shingle_words, "template", "license")
+    keyed = named.withColumn("template", F.xxhash64("license", "text"))
+    shingles = _shingles(keyed, matching.shingle_words, "template", "license")
     return shingles.groupBy("template", "license").agg(
         F.collect_set("shingle").alias("wanted"),
         F.pow(2, F.ceil(F.log2(F.count("*")))).cast("int").alias("stride"),
@@ -133,7 +137,7 @@ def _windows(hits: DataFrame) -> DataFrame:
     """Windows are two strides long and start at every stride, so each shingle lies in two of them."""
     step = F.expr("position DIV stride")
     placed = hits.select("*", F.explode(F.array(step - 1, step)).alias("window"))
-    places = placed.groupBy("key", "stride", "window").agg(F.collect_set(F.struct("position", "shingle")).alias("places"))
+    places = placed.groupBy("key", "stride", "window").agg(F.expr("collect_set(struct(position, shingle)) AS places"))
     return places.select("key", "stride", "places", F.sort_array(F.array_distinct("places.shingle")).alias("present"))
 
 

@@ -65,7 +65,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
         usable = rows.where(finite & F.exists("vector", lambda value: value != 0))
         # Equal vectors are one node, with a weight.
-        nodes = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), folder)
+        nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
+        nodes = materialize(nodes, folder)
         graph, recall = _descend(nodes, settings, folder)
         described = _describe_nodes(nodes, graph, settings, folder).join(nodes.select("node", "vector"), "node")
         labelled = lookup(rows, described, "vector")
@@ -201,7 +202,8 @@ def _best(edges: DataFrame, settings: Descent) -> DataFrame:
 
 def _links(graph: DataFrame) -> DataFrame:
     """The edges that reach the threshold, once in each direction."""
-    return graph.where(F.col("rank") >= _LINK).selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
+    links = graph.where(F.col("rank") >= _LINK)
+    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
 
 
 def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folder: str) -> DataFrame:
@@ -209,7 +211,8 @@ def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folde
     links = materialize(_links(graph), folder)
     roots = connected_components(links, "node", "other")
     weights = nodes.selectExpr("node AS other", "weight")
-    degrees = lookup(links, weights, "other", "inner").groupBy("node").agg(F.count("*").alias("listed"), F.sum("weight").alias("reached"))
+    weighted = lookup(links, weights, "other", "inner")
+    degrees = weighted.groupBy("node").agg(F.count("*").alias("listed"), F.sum("weight").alias("reached"))
     known = nodes.select("node", "weight").join(roots, "node", "left").join(degrees, "node", "left")
     known = materialize(known.withColumn("component", F.coalesce("root", "node")).drop("root"), folder)
 
@@ -225,7 +228,7 @@ def _count_in_tiles(members: DataFrame, settings: Descent) -> DataFrame:
     """The total weight within the threshold of each member, its own included, over its whole component."""
 
     def count(tile: pa.Table) -> list:
-        (_, units), = _by_length(tile["vector"])
+        ((_, units),) = _by_length(tile["vector"])
         chunk, weights, counted = tile["chunk"].to_numpy(), tile["weight"].to_numpy(), np.zeros(tile.num_rows, np.int64)
         low, high = (chunk == tile[side][0].as_py() for side in ("low", "high"))
         linked = units[low] @ units[high].T >= settings.threshold

@@ -26,7 +26,9 @@ SEQUENCE_LENGTH = 2048
 Pattern = tuple[tuple[tuple[int, int], ...], int]
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Each document's ids, followed by `end_id`, in pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
 
     Only a document longer than `capacity` is cut, and only its first piece may be shorter than that. `ids` holds
@@ -54,9 +56,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`; other lengths raise a ValueError. Its other
     columns are carried along, but earlier placements are replaced. Every row gets a place of its own, repeated or not.
     """
-    carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    row = F.struct(*map(pieces.__getitem__, carried)).alias("row")
-    stored = materialize(pieces.select("length", "doc_id", "piece", F.monotonically_increasing_id().alias("tie"), row))
+    row, tie = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie")
+    stored = materialize(pieces.drop("sequence_id", "offset").select("length", "doc_id", "piece", tie, row))
     if not stored.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).isEmpty():
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     patterns = plan_sequences(dict(stored.groupBy("length").count().collect()), capacity)
@@ -103,7 +104,8 @@ class _Stock:
         self.counts[list(histogram)] = list(histogram.values())
         singles = (self.counts > 0).astype(np.int64)
         pairs = np.convolve(singles, singles)[: capacity + 1]
-        self.sums = [np.eye(1, capacity + 1, dtype=np.int64)[0], singles, pairs, np.convolve(pairs, singles)[: capacity + 1]]
+        triples = np.convolve(pairs, singles)[: capacity + 1]
+        self.sums = [(np.arange(capacity + 1) == 0).astype(np.int64), singles, pairs, triples]
 
     def complement(self, gap: int, size: int, taken: Counter, shortest: int = 1) -> list[int] | None:
         """`size` lengths that add up to `gap` and are in stock beside `taken`. Short pieces are spared for later."""

@@ -5,6 +5,7 @@ TF-IDF vectors are reduced by a truncated singular value decomposition. The labe
 multiplies its documents with all of them block by block, and the nearest vote with a weight that grows with the cosine.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,21 +15,22 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.batches import as_binaries, from_binaries, map_texts, texts_of
 from ordermart.llm.labelled import labelled_sample
-from ordermart.llm.words import BY_WHITESPACE_KEEPING_CASE, Words, mix
+from ordermart.llm.words import BY_WHITESPACE_KEEPING_CASE, Words
 
 WORD_BUCKETS = 256
 PHRASE_WORDS = (2, 6)
 _ROWS_PER_PRODUCT = 256
 
-# Classes of byte: lower case, upper case, digit, non-ASCII, sentence punctuation, and any other symbol.
-_CLASSES = 6
-_BYTE_CLASS = np.array(
-    [
-        3 if byte > 127 else next((n for n, test in enumerate((str.islower, str.isupper, str.isdigit)) if test(chr(byte))), 5)
-        for byte in range(256)
-    ]
+# Classes of byte. All other symbols make up one more.
+_NAMED_CLASSES = (
+    string.ascii_lowercase.encode(),
+    string.ascii_uppercase.encode(),
+    string.digits.encode(),
+    bytes(range(128, 256)),
+    b".,;:?'\"()-",
 )
-_BYTE_CLASS[list(b".,;:?'\"()-")] = 4
+_CLASSES = len(_NAMED_CLASSES) + 1
+_BYTE_CLASS = np.array([[*(byte in members for members in _NAMED_CLASSES), True].index(True) for byte in range(256)])
 _SHAPES = _CLASSES**3
 _TERMS = WORD_BUCKETS + _SHAPES + 1 + len(PHRASE_WORDS)
 
@@ -76,7 +78,12 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, frequencies: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15, sharpness: float = 8
+        cls,
+        frequencies: np.ndarray,
+        labels: np.ndarray,
+        dimensions: int = 32,
+        neighbours: int = 15,
+        sharpness: float = 8,
     ) -> "QualityModel":
         # Copies would outvote everything else near them.
         kept = np.sort(np.unique([hash(row.tobytes()) for row in frequencies], return_index=True)[1])
@@ -104,7 +111,9 @@ class QualityModel:
         return scores
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = 16_000) -> QualityModel:
+def train_quality(
+    documents: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = 16_000
+) -> QualityModel:
     """Learn from at most `max_labelled` labelled documents, which bounds both the driver's work and the broadcast."""
 
     def vectors(batch: pa.RecordBatch) -> list:

@@ -57,7 +57,9 @@ def signatures(shared: np.ndarray, levels: np.ndarray, size: int, threshold: Fra
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
-def _prefix(ordered: np.ndarray, levels: np.ndarray, needed: int, scale: int, threshold: Fraction) -> Iterator[np.ndarray]:
+def _prefix(
+    ordered: np.ndarray, levels: np.ndarray, needed: int, scale: int, threshold: Fraction
+) -> Iterator[np.ndarray]:
     # Classes grow in number with the set, which keeps combinations few, but the prefix must fit in the least overlap.
     lost_per_class = sum(range(1, len(COMBINED_FROM) + 1))
     wanted = math.ceil((1 - threshold) * scale / _SHINGLES_PER_CLASS)

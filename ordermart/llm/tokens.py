@@ -68,7 +68,8 @@ class Encoder:
     def _cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
         if self._cuttable:
-            kind, after, before = (np.frombuffer(data.translate(t), np.uint8) for t in (_KIND, _CUTS_NEXT, _CUTS_PREVIOUS))
+            tables = (_KIND, _CUTS_NEXT, _CUTS_PREVIOUS)
+            kind, after, before = (np.frombuffer(data.translate(table), np.uint8) for table in tables)
             cut[1:-2] = kind[1:-1] & (after[:-2] | before[2:]) != 0
             cut[bounds - 1] = False
             # The strings of added tokens are matched before any splitting, so a text that holds one stays whole.

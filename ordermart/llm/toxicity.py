@@ -134,7 +134,9 @@ class ToxicityModel:
         return self.machine.probabilities(*_features(self.vocabulary.counts(Words.of(texts, ALPHANUMERIC))))
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 30_000) -> ToxicityModel:
+def train_toxicity(
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = 30_000
+) -> ToxicityModel:
     """Learn from at most `max_labelled` labelled documents. Identical texts with the same label count once.
 
     The driver receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts.
@@ -147,16 +149,18 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
         firsts = materialize(firsts, folder)
         sample = keyed.join(F.broadcast(firsts), ["doc_id", "content", "label"], "left_semi")
         sample = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism, "doc_id")
+        sample = materialize(sample.dropDuplicates(["doc_id"]), folder)
         vocabulary = _choose_terms(sample, dict(firsts.groupBy("label").count().collect()))
 
         def sparse(batch: pa.RecordBatch) -> list:
             counts = vocabulary.counts(Words.of(batch["text"], ALPHANUMERIC))
             rows, columns = np.nonzero(counts)
             cells = np.column_stack([columns, counts[rows, columns]]).astype(np.int32)
-            return [batch["doc_id"], batch["label"], as_binaries(cells, 2 * np.searchsorted(rows, range(len(counts) + 1)))]
+            offsets = 2 * np.searchsorted(rows, range(len(counts) + 1))
+            return [batch["doc_id"], batch["label"], as_binaries(cells, offsets)]
 
         described = map_texts(sample, sparse, "doc_id long, label int, cells binary")
-        table = described.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+        table = described.toArrow().sort_by("doc_id")
     cells, offsets = from_binaries(table["cells"], np.int32)
     rows = SparseRows(cells.reshape(-1, 2), offsets // 2, len(vocabulary.terms) + 1)
     return ToxicityModel(vocabulary, FactorizationMachine.fit(rows, table["label"].to_numpy()))
@@ -167,7 +171,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text scores by the bias alone. A model that saw no labels gives every text a score below 0.5.
     """
-    return map_texts(texts_of(documents), lambda batch: [batch["doc_id"], model.scores(batch["text"])], "doc_id long, score double")
+
+    def score(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], model.scores(batch["text"])]
+
+    return map_texts(texts_of(documents), score, "doc_id long, score double")
 
 
 def _choose_terms(sample: DataFrame, sizes: dict[int, int]) -> Vocabulary:

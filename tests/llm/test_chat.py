@@ -25,7 +25,9 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        described.append((conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        described.append(
+            (conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     return ordered(described)
 
 
@@ -41,13 +43,29 @@ def test_adjacent_turns_merge_and_only_assistant_text_is_masked(spark):
 
 def test_hostile_odd_and_sample_turns_are_read_back(spark):
     chance = random.Random(8)
-    parts = ["<|im_end|>\n", "<|im_start|>", "<|im_next|>", "<|im_sep|>", "</s>", "[INST]", "␛", "<", "|", "\n", "$1\\", "\U0001f600"]
+    parts = [
+        "<|im_end|>\n",
+        "<|im_start|>",
+        "<|im_next|>",
+        "<|im_sep|>",
+        "</s>",
+        "[INST]",
+        "␛",
+        "<",
+        "|",
+        "\n",
+        "$1\\",
+        "\U0001f600",
+    ]
 
     def hostile() -> str:
         return "".join(chance.choices(parts, k=chance.randint(0, 5)))
 
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>\n"]
-    rows = [(-number, chance.choice([None, *range(-2, 9)]), chance.choice(roles), hostile()) for number in chance.choices(range(1, 200), k=1500)]
+    rows = [
+        (-number, chance.choice([None, *range(-2, 9)]), chance.choice(roles), hostile())
+        for number in chance.choices(range(1, 200), k=1500)
+    ]
     rows += [(None, 0, "user", None), (-500, 0, "assistant", "long " * 200_000), *rows[:50]]
     rows += sample_rows("conversations", "conv_id", "turn", "role", "text", scale="sf0.01")
     digests = conversation_digests(format_conversations(turns_of(spark, rows)))

@@ -19,14 +19,21 @@ CLASSIFIERS = [(train_quality, score_quality), (train_toxicity, score_toxicity)]
 
 
 def labels(spark, rows):
-    return small_table(spark, rows, "doc_id long, toxic int").selectExpr("*", "toxic AS quality", "7 AS label", "'' AS text")
+    return small_table(spark, rows, "doc_id long, toxic int").selectExpr(
+        "*", "toxic AS quality", "7 AS label", "'' AS text"
+    )
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.93)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.93)]
+)
 def test_held_out_accuracy(spark, query, label, least_f1):
     truth = dict(sample_rows("labels", "doc_id", label, scale="sf0.1"))
     scored = rows_of(query(spark, data_folder("sf0.1")))
-    assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1 for doc_id, held_out, score, _ in scored)
+    assert all(
+        held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1
+        for doc_id, held_out, score, _ in scored
+    )
     judged = [(predicted, truth[doc_id]) for doc_id, held_out, _, predicted in scored if held_out and doc_id in truth]
     assert len(scored) == 10_000 and 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= least_f1
 
@@ -51,7 +58,9 @@ def test_quality_is_the_weighted_vote_of_the_exact_neighbours():
         cosines = model.examples @ (vector / np.linalg.norm(vector))
         nearest = np.argsort(-cosines)[: model.neighbours + 1]
         if cosines[nearest[-2]] - cosines[nearest[-1]] > 1e-5:
-            assert score == pytest.approx(np.average(model.labels[nearest[:-1]], weights=cosines[nearest[:-1]] ** 8), abs=1e-4)
+            assert score == pytest.approx(
+                np.average(model.labels[nearest[:-1]], weights=cosines[nearest[:-1]] ** 8), abs=1e-4
+            )
 
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
@@ -76,3 +85,9 @@ def test_empty_tables(spark, train, score):
     assert score(documents(spark, []), model).count() == 0
     ((_, value),) = rows_of(score(documents(spark, [(1, "some text")]), model))
     assert value == 0.5 if train is train_quality else value < 0.5
+
+
+def test_a_repeated_row_counts_once_in_the_choice_of_terms(spark):
+    given = documents(spark, [(1, "calm words"), (1, "calm words"), (2, "rude")])
+    model = train_toxicity(given, labels(spark, [(1, 0), (2, 1)]))
+    assert len(rows_of(score_toxicity(given, model))) == 3

@@ -34,7 +34,9 @@ def benchmark(spark, items):
 
 
 def test_sample_report_matches_every_window(spark):
-    rows, items = (sample_rows(*table, "text", scale="sf0.01") for table in (("documents", "doc_id"), ("benchmark", "item_id")))
+    rows, items = (
+        sample_rows(*table, "text", scale="sf0.01") for table in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
     expected = [
         (doc_id, words, hit, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), contaminated)
         for doc_id, words, hit, ids, contaminated in by_every_window(rows, items)
@@ -47,15 +49,21 @@ def test_short_items_odd_rows_and_a_crowded_bitmap(spark, as_if_large, monkeypat
     monkeypatch.setattr(decontamination, "LARGEST_BITMAP_BITS", 64)
     chance = random.Random(3)
     texts = [prose(chance, length, 30) for length in (2, 3, 5, 9, 10, 11, 40, 80)] + [["w1"] * 25]
-    items = [*enumerate(map(" ".join, texts)), (7, " ".join(texts[7])), (20, None), (21, "..."), (None, "Without AN id")]
+    items = [
+        *enumerate(map(" ".join, texts)), (7, " ".join(texts[7])), (20, None), (21, "..."), (None, "Without AN id")
+    ]
     rows = list(ODD_ROWS)
     for doc_id in range(150):
         source = chance.choice(texts)
         start = chance.randrange(len(source))
         passage = source[start : start + chance.randint(8, 30)] if doc_id % 3 else source
-        rows.append((doc_id, ", ".join(prose(chance, doc_id % 4, 30) + passage + prose(chance, doc_id % 5, 30)).upper()))
+        rows.append(
+            (doc_id, ", ".join(prose(chance, doc_id % 4, 30) + passage + prose(chance, doc_id % 5, 30)).upper())
+        )
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == ordered(by_every_window(rows, items))
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == ordered(
+        by_every_window(rows, items)
+    )
 
 
 def test_spans_merge_and_windows_do_not_cross_documents(spark):
@@ -67,4 +75,6 @@ def test_spans_merge_and_windows_do_not_cross_documents(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
-    assert rows_of(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [], False)]
+    assert rows_of(
+        find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    ) == [(1, 2, 0, [], [], False)]

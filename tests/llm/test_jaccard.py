@@ -52,9 +52,13 @@ def test_sample_documents_match_all_pairs(spark):
 
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_borderline_and_odd_rows_match_all_pairs_over_many_blocks_and_tiles(spark, as_if_large, size, percent):
-    short = [(9100, "Two Words"), (9101, "two\twords"), (9102, "words two"), (9103, "É"), (9104, "é"), (9100, "A lesser")]
+    short = [
+        (9100, "Two Words"), (9101, "two\twords"), (9102, "words two"), (9103, "É"), (9104, "é"), (9100, "A lesser")
+    ]
     rows = borderline_corpus() + ODD_ROWS + short
-    found = near_duplicate_classes(documents(spark, rows), size, percent / 100, block_bytes=200_000, tile_shingles=20_000)
+    found = near_duplicate_classes(
+        documents(spark, rows), size, percent / 100, block_bytes=200_000, tile_shingles=20_000
+    )
     assert rows_of(found) == by_all_pairs(rows, size, percent)
 
 

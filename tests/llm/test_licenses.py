@@ -25,7 +25,10 @@ def by_every_window(text: str | None, templates) -> list[str]:
 
 def test_sample_documents_match_every_window_without_python(spark):
     report = license_report(spark, data_folder("sf0.01"))
-    expected = [(doc_id, by_every_window(text, NOTICES)) for doc_id, text in sample_rows("documents", "doc_id", "text", scale="sf0.01")]
+    expected = [
+        (doc_id, by_every_window(text, NOTICES))
+        for doc_id, text in sample_rows("documents", "doc_id", "text", scale="sf0.01")
+    ]
     assert rows_of(report, "doc_id", "licenses") == ordered(expected)
     assert {name for _, names in expected for name in names} >= {"MIT", "Apache-2.0", "GPL-3.0", "CC-BY-NC-4.0"}
     assert "Python" not in final_plan(report) and "Arrow" not in final_plan(report)
@@ -35,17 +38,27 @@ def test_edited_notices_at_any_offset_with_a_shuffled_vocabulary(spark, as_if_la
     monkeypatch.setattr(licenses, "BROADCAST_SHINGLES", 0)
     chance = random.Random(9)
     texts = [prose(chance, length, 40) for length in (3, 4, 7, 18, 19, 60, 200)]
-    templates = [(f"L{len(words)}", " ".join(words)) for words in texts] + [("short", "w1 w2"), (None, "a b c"), ("null", None)]
+    templates = [(f"L{len(words)}", " ".join(words)) for words in texts] + [
+        ("short", "w1 w2"), (None, "a b c"), ("null", None)
+    ]
     rows = list(ODD_ROWS)
     for doc_id in range(250):
         notice = [word if chance.random() > 0.06 else "edited" for word in chance.choice(texts)]
-        rows.append((doc_id, " ".join(prose(chance, chance.randrange(300), 40) + notice + prose(chance, doc_id % 9, 40))))
-    found = find_licenses(documents(spark, rows), small_table(spark, templates + templates[:2], "license string, text string"))
-    assert rows_of(found, "doc_id", "licenses") == ordered((doc_id, by_every_window(text, templates)) for doc_id, text in rows)
+        rows.append(
+            (doc_id, " ".join(prose(chance, chance.randrange(300), 40) + notice + prose(chance, doc_id % 9, 40)))
+        )
+    found = find_licenses(
+        documents(spark, rows), small_table(spark, templates + templates[:2], "license string, text string")
+    )
+    assert rows_of(found, "doc_id", "licenses") == ordered(
+        (doc_id, by_every_window(text, templates)) for doc_id, text in rows
+    )
 
 
 def test_versions_and_variants_are_told_apart(spark):
-    rows = [(1, "x y Licensed under CC BY-NC 4.0."), (2, "GNU GENERAL PUBLIC\nLICENSE version 2"), (3, "the MIT campus")]
+    rows = [
+        (1, "x y Licensed under CC BY-NC 4.0."), (2, "GNU GENERAL PUBLIC\nLICENSE version 2"), (3, "the MIT campus")
+    ]
     found = {row.doc_id: row for row in find_licenses(documents(spark, rows), common_notices(spark)).collect()}
     assert [tuple(match) for match in found[1].matches] == [(1.0, "CC-BY-NC-4.0", 4)]
     assert (found[2].licenses, found[3].licenses, found[3].license) == (["GPL-2.0"], [], None)
@@ -58,4 +71,6 @@ def test_bands_keep_a_miss_rare_at_the_least_similarity():
 
 def test_empty_tables(spark):
     assert find_licenses(documents(spark, []), common_notices(spark)).count() == 0
-    assert rows_of(find_licenses(documents(spark, [(1, "a b c")]), common_notices(spark).limit(0))) == [(1, [], None, [])]
+    assert rows_of(
+        find_licenses(documents(spark, [(1, "a b c")]), common_notices(spark).limit(0))
+    ) == [(1, [], None, [])]

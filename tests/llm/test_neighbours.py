@@ -27,7 +27,10 @@ def planted() -> np.ndarray:
     chance = np.random.default_rng(10)
     base = chance.normal(size=(1500, 32))
     pairs = base[:300] + chance.normal(size=(300, 32)) * 0.32
-    groups = [base[-number] + chance.normal(size=(size, 32)) * noise for number, (size, noise) in enumerate([(400, 0.05), (150, 0.2), (12, 0.1), (30, 0)], 1)]
+    groups = [
+        base[-number] + chance.normal(size=(size, 32)) * noise
+        for number, (size, noise) in enumerate([(400, 0.05), (150, 0.2), (12, 0.1), (30, 0)], 1)
+    ]
     arc = np.outer(np.cos(np.arange(12) * 0.25), np.eye(32)[0]) + np.outer(np.sin(np.arange(12) * 0.25), np.eye(32)[1])
     return chance.permutation(np.concatenate([base, pairs * 3, *groups, arc])).astype(np.float32)
 
@@ -47,7 +50,17 @@ def test_a_poor_search_invents_no_link_and_says_so(spark):
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
+    odd = [
+        None,
+        [],
+        [0.0, 0.0],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, math.nan],
+        [1.0, math.nan],
+        [math.inf, 1.0],
+        [1.0, 1.0, 0.0],
+    ]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [3e38, 3e38]), (22, [1e-40, 1e-40]), (None, [1.0, 1.0])]
     expected = [(number, 0, number, True) for number in range(len(odd))] + [(n, 2, 20, n == 20) for n in (20, 21, 22)]
     assert rows_of(embedding_duplicates(embeddings(spark, [*enumerate(odd), *linked])), *COLUMNS) == ordered(expected)

@@ -48,7 +48,9 @@ def test_cached_words_give_the_ids_of_whole_texts_even_when_forgotten(name, monk
     encoder, texts = tokens.Encoder(tokenizer(name).to_str()), tricky_texts(20_000)
     for part in (texts[:10_000], texts[10_000:], [], [""]):
         ids, offsets = encoder.encode(pa.array(part, pa.string()), 7)
-        assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == [ids_of(name, t, 7) for t in part]
+        assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == [
+            ids_of(name, t, 7) for t in part
+        ]
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
@@ -88,7 +90,12 @@ def test_sample_documents_are_packed_whole_into_nearly_the_fewest_sequences(spar
 
 def test_odd_rows_and_a_hot_length_are_packed_and_joined(spark, as_if_large):
     rows = ODD_ROWS + [(doc_id, "same length") for doc_id in range(300)] + [(500, " a" * 63), (501, " a" * 64)]
-    packed = pack(cut_into_pieces(documents(spark, rows), tokenizer_file(BYTES), 0, 64).selectExpr("*", "1 AS offset", "2 AS first"), 64)
+    packed = pack(
+        cut_into_pieces(documents(spark, rows), tokenizer_file(BYTES), 0, 64).selectExpr(
+            "*", "1 AS offset", "2 AS first"
+        ),
+        64,
+    )
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids") == ordered(expected_pieces(rows, 64))
     assert max(sequence_sizes(packed)) == 64
     sequences = dict(rows_of(join_sequences(packed), "sequence_id", "ids"))
@@ -106,7 +113,9 @@ def test_every_plan_uses_each_piece_once():
     chance = random.Random(5)
     for _ in range(300):
         capacity = chance.choice([1, 2, 7, 32, 100])
-        histogram = {chance.randint(1, capacity): chance.choice([1, 1, 2, 3, 1000]) for _ in range(chance.randint(0, 20))}
+        histogram = {
+            chance.randint(1, capacity): chance.choice([1, 1, 2, 3, 1000]) for _ in range(chance.randint(0, 20))
+        }
         used = Counter()
         for content, sequences in plan_sequences(histogram, capacity):
             assert sequences > 0 and sum(length * each for length, each in content) <= capacity
@@ -132,12 +141,16 @@ def expected_documents(rows: list[tuple]) -> list[tuple]:
 
 def test_sample_documents_come_back_from_the_files(spark):
     expected = expected_documents(sample_rows("documents", "doc_id", "text"))
-    assert rows_of(token_file_round_trip(spark, data_folder("sf0.001"))) == [(*row[:3], zlib.crc32(row[3])) for row in expected]
+    assert rows_of(token_file_round_trip(spark, data_folder("sf0.001"))) == [
+        (*row[:3], zlib.crc32(row[3])) for row in expected
+    ]
 
 
 def test_files_give_random_access_and_ignore_leftovers(spark, as_if_large, tmp_path):
     # '#' encodes to id 2, which is also the end id, so documents cannot be told apart by their ids alone.
-    rows = ODD_ROWS + [(doc_id, f"#{'a ' * (doc_id % 40)}##") for doc_id in range(200)] + [(9500, "long " * 500_000), (9501, "")]
+    rows = ODD_ROWS + [(doc_id, f"#{'a ' * (doc_id % 40)}##") for doc_id in range(200)] + [
+        (9500, "long " * 500_000), (9501, "")
+    ]
     manifest = write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(WORDS), 2, sequence_length=16)
     (tmp_path / "tokens-000000-lost.arrows").write_bytes(b"what a lost task might leave")
     expected = expected_documents(rows)
