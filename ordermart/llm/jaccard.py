@@ -4,7 +4,7 @@
    whole corpus, and each block is told which of its shingles occur elsewhere, and how often.
 2. A document with enough shared shingles gets its prefix signatures (see `shingles`). Of equal sets, one goes on.
 3. Each document is verified against one leader among those that share a signature with it. That settles a group of
-   near copies, however large, with one comparison per member.
+   near copies, however large, with one comparison per member. A crowd that its leader turns away chooses anew.
 4. Signatures that still span several groups are resolved exactly, in tiles of bounded size that are verified by matrix
    products. A tile returns only as many links as connect its documents.
 
@@ -34,12 +34,13 @@ from ordermart.llm.batches import (
 )
 from ordermart.llm.shingles import may_lack, shingle_sets, signatures
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import having_keys, lookup
 from ordermart.operators.ordering import Ordered
 from ordermart.storage import materialize, working_folder
 
 BLOCK_BYTES = 6 << 20
 TILE_SHINGLES = 1 << 18
+LEADER_PASSES = 3
 
 # Besides its text or its shingles, a document takes up this much of a block or a tile.
 _ROW_WEIGHT = 512
@@ -78,7 +79,7 @@ def near_duplicate_classes(
         distinct_sets = firsts.select(F.col("first").alias("doc_id"))
         sets = materialize(signed.drop("digest").join(distinct_sets, "doc_id", "left_semi"), folder)
 
-        groups = materialize(_follow_leaders(sets, least), folder)
+        groups = _gather(sets, least, tile_shingles // _ROW_WEIGHT, folder)
         crossings = _crossing_links(sets, groups, least, tile_shingles, folder)
         links = copies.union(groups.select("doc_id", "group")).union(crossings).toDF("one", "other")
         roots = connected_components(links, "one", "other").withColumnRenamed("node", "doc_id")
@@ -169,6 +170,20 @@ def _signed(sets: DataFrame, *more: str) -> DataFrame:
     return sets.select("doc_id", *more, F.explode("signatures").alias("signature"))
 
 
+def _gather(sets: DataFrame, threshold: Fraction, crowd: int, folder: str) -> DataFrame:
+    """As `_follow_leaders`. A poor leader would leave a whole group to the tiles, so its followers try another."""
+    groups = materialize(_follow_leaders(sets, threshold), folder)
+    for _ in range(LEADER_PASSES - 1):
+        turned_away = groups.where("group != leader")
+        crowded = turned_away.groupBy("leader").count().where(F.col("count") > crowd)
+        if crowded.isEmpty():
+            break
+        again = sets.join(having_keys(turned_away, crowded, "leader").select("doc_id"), "doc_id", "left_semi")
+        regrouped = materialize(_follow_leaders(materialize(again, folder), threshold), folder)
+        groups = materialize(groups.join(regrouped, "doc_id", "left_anti").unionByName(regrouped), folder)
+    return groups
+
+
 def _follow_leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each document's `leader`, and its `group`: the leader if the two are linked, else the document itself.
 

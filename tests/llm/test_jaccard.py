@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ordermart.llm import jaccard
 from ordermart.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from ordermart.llm.queries import similar_documents
 from ordermart.llm.shingles import may_lack, signatures
@@ -62,6 +63,20 @@ def test_borderline_and_odd_rows_match_all_pairs_over_many_blocks_and_tiles(spar
     assert rows_of(found) == by_all_pairs(rows, size, percent)
 
 
+def test_a_large_group_is_settled_without_tiles_even_if_an_outsider_leads_at_first(spark, monkeypatch):
+    words, grouped = prose(random.Random(13), 100), []
+    rows = [(doc_id, " ".join([*words, f"own{doc_id}"])) for doc_id in range(200)] + [(999, " ".join(words[:80]))]
+    crossing_links = jaccard._crossing_links
+
+    def spy(sets, groups, *more):
+        grouped.extend(rows_of(groups.select("group").distinct()))
+        return crossing_links(sets, groups, *more)
+
+    monkeypatch.setattr(jaccard, "_crossing_links", spy)
+    found = near_duplicate_classes(documents(spark, rows), 4, 0.85, tile_shingles=20_000)
+    assert rows_of(found) == by_all_pairs(rows, 4, 85) and len(grouped) == 2
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(103)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:88])), (3, " ".join(words[16:]))]
