@@ -114,7 +114,7 @@ class QualityModel:
 def train_quality(
     documents: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = 16_000
 ) -> QualityModel:
-    """Learn from at most `max_labelled` labelled documents, which bounds both the driver's work and the broadcast."""
+    """Learn from at most `max_labelled` labelled documents, which bounds both the fit and the broadcast."""
 
     def vectors(batch: pa.RecordBatch) -> list:
         frequencies = term_frequencies(batch["text"])

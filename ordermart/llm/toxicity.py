@@ -4,7 +4,7 @@ Each term has a weight and a small vector, and every pair of terms in a text add
 model can so learn that a harsh word beside the name of a group is toxic, though either alone is harmless.
 
 Terms are hashes of words and of their beginnings. Spark counts them over the labelled sample and keeps those that go
-with the label, plus the commonest, which may matter only in pairs. The driver then fits these few parameters.
+with the label, plus the commonest, which may matter only in pairs. These few parameters are fitted in one place.
 """
 
 from collections.abc import Iterator
@@ -139,7 +139,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_labelled` labelled documents. Identical texts with the same label count once.
 
-    The driver receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts.
+    The fit receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts.
     """
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(labelled_sample(documents, labels, label, max_labelled), folder)
