@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction").
 
 Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes, and each
-round improves them by comparing a vector's neighbours with one another. A list whose entries all reach the threshold is
-saturated and may grow. After each round a sample is compared with all vectors, and rounds go on, with new seeds, until
+pass improves them by comparing a vector's neighbours with one another. A list whose entries all reach the threshold is
+saturated and may grow. After each pass a sample is compared with all vectors, and passes go on, with new seeds, until
 enough of its links have been found.
 
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
-component, whose links are counted exactly, tile by tile, without being listed.
+component, whose links are counted exactly without being listed. Vectors near the component's centre are all linked by
+the triangle inequality, so a tight group costs one pass. Only the others are compared with everything, tile by tile.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql.types import FloatType
 from ordermart.llm.batches import map_groups, map_partitions, ranks_within
 from ordermart.llm.words import mix
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import having_keys, lookup
 from ordermart.storage import materialize, working_folder
 
 # Links rank above all cosines, and among themselves in a fixed random order, so that large groups stay well connected.
@@ -44,14 +45,14 @@ class Descent:
     tile_size: int = 1024
     audited: int = 2048
     least_recall: float = 0.99
-    max_rounds: int = 12
+    max_passes: int = 12
 
 
 def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
     """Per vector (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and the audited `recall`.
 
     Every link has a cosine of at least the threshold in double precision. `component_id` is the smallest id that links
-    lead to, and `kept` marks that vector. A recall still too low after the last round is warned of.
+    lead to, and `kept` marks that vector. A recall still too low after the last pass is warned of.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, the greatest, and give one row. Rows without an
@@ -85,7 +86,7 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
 def _descend(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame, float]:
     count, truth = nodes.count(), materialize(_audit(nodes, settings), folder)
     graph = nodes.sparkSession.range(0).selectExpr("id AS node", "id AS other", "double(id) AS rank")
-    for number in range(settings.max_rounds):
+    for number in range(settings.max_passes):
         graph = materialize(_best(graph.union(_seed(nodes, count, number, settings, folder)), settings), folder)
         graph = materialize(_best(graph.union(_refine(nodes, graph, settings)), settings), folder)
         found = _links(graph).join(F.broadcast(truth), "node").groupBy("node").agg(F.count("*").alias("found"))
@@ -93,7 +94,7 @@ def _descend(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFram
         recall = truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
         if recall >= settings.least_recall:
             return graph, recall
-    warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_rounds} rounds", stacklevel=3)
+    warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_passes} passes", stacklevel=3)
     return graph, recall
 
 
@@ -216,15 +217,33 @@ def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folde
     known = nodes.select("node", "weight").join(roots, "node", "left").join(degrees, "node", "left")
     known = materialize(known.withColumn("component", F.coalesce("root", "node")).drop("root"), folder)
 
-    crowded = known.groupBy("component").agg(F.count("*").alias("size"), F.max("listed").alias("fullest"))
-    crowded = crowded.where(F.col("fullest") >= settings.enlarged)
-    members = lookup(known.select("node", "component"), crowded, "component", "inner").join(nodes, "node")
-    counted = _count_in_tiles(members, settings)
+    crowded = known.where(F.col("listed") >= settings.enlarged)
+    members = having_keys(known.select("node", "component"), crowded, "component").join(nodes, "node")
+    counted = _count_links(materialize(_with_core(materialize(members, folder), settings), folder), settings)
     n_links = F.coalesce("counted", F.col("weight") + F.coalesce("reached", F.lit(0))) - 1
     return known.join(counted, "node", "left").select("node", "component", n_links.alias("n_links"))
 
 
-def _count_in_tiles(members: DataFrame, settings: Descent) -> DataFrame:
+def _with_core(members: DataFrame, settings: Descent) -> DataFrame:
+    """Add `is_core`: whether a member is within half the threshold's angle of its component's mean."""
+    values = members.select("component", F.posexplode("vector").alias("axis", "value"))
+    means = values.groupBy("component", "axis").agg(F.avg("value").alias("value"))
+    centres = means.groupBy("component").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+    least = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            is_core = np.zeros(batch.num_rows, bool)
+            with np.errstate(invalid="ignore"):
+                for (rows, units), (_, middles) in zip(_by_length(batch["vector"]), _by_length(batch["centre"])):
+                    is_core[rows] = (units * middles).sum(axis=1) >= least
+            yield [*batch.columns[:-1], is_core]
+
+    schema = members.withColumn("is_core", F.lit(False)).schema.toNullable()
+    return map_partitions(lookup(members, centres, "component", "inner"), mark, schema)
+
+
+def _count_links(members: DataFrame, settings: Descent) -> DataFrame:
     """The total weight within the threshold of each member, its own included, over its whole component."""
 
     def count(tile: pa.Table) -> list:
@@ -235,9 +254,17 @@ def _count_in_tiles(members: DataFrame, settings: Descent) -> DataFrame:
         counted[low], counted[high] = linked @ weights[high], weights[low] @ linked
         return [tile["node"], counted]
 
-    chunks = F.ceil(F.col("size") / settings.tile_size)
-    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-    seats = dealt.select("*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("facing"))
+    # The core's chunks are numbered after the others, and never face each other.
+    sizes = members.groupBy("component").agg(
+        F.ceil(F.count_if(~F.col("is_core")) / settings.tile_size).alias("fringe"),
+        F.ceil(F.count_if("is_core") / settings.tile_size).alias("core"),
+        F.expr("sum(weight) FILTER (WHERE is_core) AS core_weight"),
+    )
+    sized = lookup(members, sizes, "component", "inner")
+    chunk = F.expr("if(is_core, fringe + pmod(xxhash64(node), core), pmod(xxhash64(node), fringe))")
+    facing = F.expr("explode(sequence(0, if(is_core, fringe, fringe + core) - 1))")
+    seats = sized.where("fringe > 0").withColumn("chunk", chunk).withColumn("facing", facing)
     tiles = seats.withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
     counts = map_groups(tiles.groupBy("component", "low", "high"), count, "node long, counted long")
-    return counts.groupBy("node").agg(F.sum("counted").alias("counted"))
+    within_core = sized.where("is_core").select("node", "core_weight")
+    return counts.union(within_core).groupBy("node").agg(F.sum("counted").alias("counted"))

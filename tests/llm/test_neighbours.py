@@ -43,7 +43,7 @@ def test_planted_links_match_all_pairs(spark):
 
 
 def test_a_poor_search_invents_no_link_and_says_so(spark):
-    vectors, settings = planted(), Descent(seedings=1, cell_size=8, neighbours=2, max_rounds=1)
+    vectors, settings = planted(), Descent(seedings=1, cell_size=8, neighbours=2, max_passes=1)
     with pytest.warns(UserWarning, match="audited recall"):
         found = rows_of(embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), settings))
     assert all(row[1] <= true[1] and row[4] < 0.99 for row, true in zip(found, by_all_pairs(vectors), strict=True))
