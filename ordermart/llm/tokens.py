@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 from ordermart.llm.batches import as_binaries, from_binaries, raw_bytes
 
-REMEMBERED_WORDS = 1_200_000
+# A remembered word takes about 150 bytes, and stays in its worker while other jobs run there.
+REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 128
 
