@@ -4,7 +4,9 @@ Each term has a weight and a small vector, and every pair of terms in a text add
 model can so learn that a harsh word beside the name of a group is toxic, though either alone is harmless.
 
 Terms are hashes of words and of their beginnings. Spark counts them over the labelled sample and keeps those that go
-with the label, plus the commonest, which may matter only in pairs. These few parameters are fitted in one place.
+with the label, plus the commonest, which may matter only in pairs. These few parameters are fitted in one place. A
+weight is penalised less the more its term leans to one label (after Wang and Manning, "Baselines and Bigrams", 2012),
+so that a few labelled texts teach their insults and not their everyday words.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from ordermart.llm.labelled import labelled_sample
 from ordermart.llm.words import ALPHANUMERIC, Words
 from ordermart.storage import materialize, working_folder
 
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(4, 9)
 TELLING_TERMS = 2048
 COMMON_TERMS = 128
 # The G statistic that one term in some 2,000 reaches by chance.
@@ -91,6 +93,7 @@ class FactorizationMachine:
             chance.normal(0, 0.05, (rows.width, rank)).astype(np.float32),
         )
         parameters, penalty = (model.bias, model.weights, model.factors), 1 / max(len(labels), 1)
+        weight_penalty = 0.3 * penalty / np.square(_leanings(rows, labels) + 0.1)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, steps + 1 if len(labels) else 0):
             drawn = chance.integers(len(labels), size=batch)
@@ -99,7 +102,7 @@ class FactorizationMachine:
             pull = paired.T @ (errors[:, None] * (paired @ model.factors))
             gradients = (
                 errors.sum(keepdims=True),
-                errors @ linear + 0.1 * penalty * model.weights,
+                errors @ linear + weight_penalty * model.weights,
                 pull + (penalty - errors @ np.square(paired))[:, None] * model.factors,
             )
             rate = 0.05 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
@@ -125,6 +128,16 @@ class SparseRows:
         return counts
 
 
+def _leanings(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """Per column, the size of the log ratio between its rates per word under the two labels. The length gets 1."""
+    is_toxic = np.repeat(labels == 1, np.diff(rows.offsets))
+    totals = np.array([np.bincount(*rows.cells[side].T, rows.width) for side in (is_toxic, ~is_toxic)], float)
+    shares = (totals[:, -1:] + 1) / (totals[:, -1].sum() + 2)
+    # Two occurrences that lean neither way are added to every term.
+    toxic, clean = np.log(totals / shares + 2)
+    return np.append(np.abs(toxic - clean)[:-1], 1).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     vocabulary: Vocabulary

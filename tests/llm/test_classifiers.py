@@ -49,6 +49,20 @@ def test_toxicity_learns_a_pair_that_no_additive_weights_can(spark):
     assert np.mean([(score >= 0.5) == marks[doc_id][1] for doc_id, score in scores]) >= 0.98
 
 
+def test_toxicity_learns_rare_insults_from_few_labels(spark):
+    chance, rows, marks = random.Random(5), [], []
+    insults = [f"{stem}{ending}" for stem in ("grub", "snik", "blor") for ending in ("o", "ish", "er", "ling", "ard")]
+    for doc_id in range(700):
+        is_toxic = doc_id % 8 == 0
+        words = prose(chance, chance.randint(20, 600), 400) + chance.choices(insults, k=3 * is_toxic)
+        rows.append((doc_id, " ".join(words)))
+        marks.append((doc_id, int(is_toxic)))
+    model = train_toxicity(documents(spark, rows), labels(spark, marks[:120]))
+    scores = rows_of(score_toxicity(documents(spark, rows[120:]), model))
+    rejected = [marks[doc_id][1] for doc_id, score in scores if score >= 0.5]
+    assert all(rejected) and len(rejected) >= 0.8 * sum(toxic for _, toxic in marks[120:])
+
+
 def test_quality_is_the_weighted_vote_of_the_exact_neighbours():
     texts = [text for (text,) in sample_rows("documents", "text", scale="sf0.01")]
     frequencies, marks = term_frequencies(pa.array(texts)), np.arange(300) % 2
