@@ -102,6 +102,20 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """`rows` stored in sorted buckets for the length of the block, so that joins on `key` never shuffle them again."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with working_folder(spark) as folder:
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=folder)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(rows: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them from there.
 

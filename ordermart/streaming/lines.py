@@ -1,19 +1,22 @@
 """Streams of order lines and payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import total
 from ordermart.functions.times import date_key
 from ordermart.models import gold
-from ordermart.models.mart import Source, open_mart
+from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.models.orders import PAYMENT_TOLERANCE, order_balances
 from ordermart.models.silver import stg_order_items, stg_order_payments
 from ordermart.operators.joins import lookup
-from ordermart.sources.batches import KeyedTable
 from ordermart.sources.warehouse import Warehouse
-from ordermart.storage import materialize, working_folder
-from ordermart.streaming.running import Pace, arriving, keep_current, run, run_batches
+from ordermart.storage import bucketed, materialize, working_folder
+from ordermart.streaming.running import Pace, arriving, keep_adding, keep_current, run
+
+_DAILY_KEYS = ("order_purchase_date", "customer_region")
 
 
 def stream_fct_order(
@@ -34,36 +37,41 @@ def stream_fct_order(
     return spark.read.schema(facts.schema).parquet(location)
 
 
+def revenue_headers(mart: Mart) -> DataFrame:
+    """Per order, purchase date and customer region, the `copies` of the header and how many of them are `late`."""
+    regions = mart["dim_customers"].select("customer_unique_id", "customer_region")
+    orders = lookup(gold.with_person(mart["stg_orders"], mart["stg_customers"]), regions, "customer_unique_id")
+    dated = orders.withColumn("order_purchase_date", date_key("order_purchase_at"))
+    return dated.groupBy("order_id", *_DAILY_KEYS).agg(
+        F.count("*").alias("copies"), F.sum(gold.is_delayed()).alias("late")
+    )
+
+
+def daily_revenue(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Totals of some lines by `revenue_headers`. Lines are summed per order first, so a hot order joins as one row."""
+    per_order = stg_order_items(raw_lines).groupBy("order_id").agg(
+        F.count("*").alias("lines"), total("price").alias("price"), total("freight_value").alias("freight")
+    )
+    return per_order.join(headers, "order_id").groupBy(*_DAILY_KEYS).agg(
+        F.sum(F.col("lines") * F.col("copies")).alias("items"),
+        total(F.col("price") * F.col("copies")).alias("revenue"),
+        total(F.col("freight") * F.col("copies")).alias("freight"),
+        F.sum(F.col("lines") * F.col("late")).alias("late_items"),
+    )
+
+
 def stream_daily_revenue(
     spark: SparkSession, lines_folder: str, at_rest: Source, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep lines, revenue, freight and late lines per purchase date and customer region current as lines arrive.
 
-    Each batch is joined and summed as an ordinary job, where a hot order can be split, and added to the stored totals
-    of the days that it touches.
+    The headers are stored in buckets once per start, so a batch of any size shuffles only its own totals. They are then
+    added to the stored totals of the days that they touch.
     """
-    mart, warehouse = open_mart(spark, at_rest), Warehouse.at(spark, target)
-    name, keys = "daily_revenue", ["order_purchase_date", "customer_region"]
-    table = KeyedTable(spark, warehouse.location(name, "gold"), keys)
-    regions = mart["dim_customers"].select("customer_unique_id", "customer_region")
-    orders = lookup(gold.with_person(mart["stg_orders"], mart["stg_customers"]), regions, "customer_unique_id")
-    orders = orders.select(
-        "order_id", date_key("order_purchase_at").alias(keys[0]), "customer_region", gold.is_delayed().alias("is_late")
-    )
-
-    def daily(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
-        return gold.with_order(stg_order_items(raw_lines), headers).groupBy(*keys).agg(
-            F.count("*").alias("items"),
-            total("price").alias("revenue"),
-            total("freight_value").alias("freight"),
-            F.sum("is_late").alias("late_items"),
-        )
-
-    with working_folder(spark) as work:
-        headers = materialize(orders, work)
-        lines = arriving(spark, lines_folder, "raw_order_items", pace)
-        run_batches(warehouse, name, lines, lambda batch, number: table.add(number, daily(batch, headers)), pace)
-    return table.current_or_empty(daily(lines, orders).schema)
+    warehouse, lines = Warehouse.at(spark, target), arriving(spark, lines_folder, "raw_order_items", pace)
+    with bucketed(revenue_headers(open_mart(spark, at_rest)), "order_id") as headers:
+        summed = partial(daily_revenue, headers=headers)
+        return keep_adding(warehouse, "daily_revenue", lines, summed, _DAILY_KEYS, pace)
 
 
 def stream_order_settlement(
