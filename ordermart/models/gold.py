@@ -17,7 +17,7 @@ from ordermart.functions.money import total_cost
 from ordermart.functions.times import date_key, days_between, late_flag
 from ordermart.models import domain
 from ordermart.operators import calendar
-from ordermart.operators.joins import lookup, salted_lookup
+from ordermart.operators.joins import has_hot_key, lookup, plain_join, salted_lookup
 from ordermart.operators.rows import fill, keep_first
 
 DayCount = Literal["elapsed", "calendar"]
@@ -218,8 +218,14 @@ def fct_order(
     """One row per order line, with money and delivery metrics.
 
     The order's payment total repeats on each of its lines, so reduce to orders before summing it.
+
+    A sketch of the keys chooses between two plans with the same result. Usually headers, payments and lines meet in one
+    partitioning by order. A hot order, or a token repeated so often that it makes one, takes joins that can be split.
     """
-    return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=salted_lookup)
+    if has_hot_key(items.select("order_id"), orders.select("order_id"), customers.select("customer_id")):
+        return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=salted_lookup)
+    context = with_payments(with_person(orders, customers), payment_totals(payments), plain_join)
+    return line_facts(items, context, day_count=day_count, join=plain_join)
 
 
 def with_seller_key(fact: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import union_all
+
 _LARGEST_SKETCH = 1_000_000
 
 
@@ -41,12 +43,27 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)), how).drop(*renamed.values())
 
 
+def plain_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A join that shares its shuffle with the steps around it that use the same key. No key may be hot."""
+    return rows.join(table, key, how)
+
+
+def has_hot_key(*columns: DataFrame) -> bool:
+    """Whether any of these one-column frames has a value with more than a shuffle partition's share of its rows."""
+    partitions = int(columns[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = (_frequent(column.toDF("key"), "key", partitions).select("count") for column in columns)
+    return bool(union_all(frequent).collect())
+
+
 def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
     """The keys estimated to hold more than one of `parts` equal shares of the rows. A sketch finds them in one scan."""
+    return [row.item for row in _frequent(rows, key, parts).collect()]
+
+
+def _frequent(rows: DataFrame, key: str, parts: int) -> DataFrame:
     sketch = f"approx_top_k({key}, {parts}, {min(20 * parts, _LARGEST_SKETCH)})"
     counted = rows.selectExpr(f"{sketch} AS top", "count(*) AS total").selectExpr("total", "inline(top)")
-    frequent = counted.where(f"item IS NOT NULL AND count > greatest(total / {parts}, 1)")
-    return [row.item for row in frequent.collect()]
+    return counted.where(f"item IS NOT NULL AND count > greatest(total / {parts}, 1)")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

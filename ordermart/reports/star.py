@@ -23,8 +23,11 @@ def products(mart: Mart) -> DataFrame:
 
 
 def with_dates(rows: DataFrame, mart: Mart, day: str, attributes: Sequence[str]) -> DataFrame:
-    """Attach calendar attributes of the date in column `day`. They are null for a date outside the calendar."""
-    return lookup(rows, mart["dim_date"].select(F.col("date_day").alias(day), *attributes), day)
+    """Attach calendar attributes of the date in column `day`. They are null for a date outside the calendar.
+
+    The calendar has one row a day, some 4,000, however large the other tables are, so it is always broadcast.
+    """
+    return lookup(rows, F.broadcast(mart["dim_date"].select(F.col("date_day").alias(day), *attributes)), day)
 
 
 def star(mart: Mart, *attributes: str) -> DataFrame:

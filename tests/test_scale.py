@@ -11,7 +11,9 @@ from ordermart.plans.steps import lines_with_payments
 from ordermart.reports.sales import top_products_per_category
 from ordermart.sources.exports import MANIFEST, read_files, table_rows, verdicts
 from ordermart.sources.schemas import BRONZE
-from tests.support import final_plan, settings, write_files
+from ordermart.storage import bucketed
+from ordermart.streaming.lines import daily_revenue, revenue_headers
+from tests.support import data_folder, final_plan, settings, write_files
 
 # The JVM only interprets a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -76,6 +78,21 @@ def test_a_hot_order_of_identical_lines_is_spread_under_default_skew_settings(sp
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 6
 
 
+@pytest.mark.parametrize(
+    ("built", "most"), [(lambda mart: mart["fct_order"], 5), (lambda mart: JOBS["star_query"](mart.spark, mart), 14)]
+)
+def test_without_a_hot_order_the_joins_by_order_share_one_partitioning(spark, as_if_large, built, most):
+    assert plan_of(built(Mart.over(spark, data_folder("sf0.001")))).count("Exchange hashpartitioning") <= most
+
+
+def test_a_batch_of_lines_does_not_shuffle_the_headers(spark, as_if_large, awkward):
+    mart, known = Mart.over(spark, awkward), spark.catalog.listTables()
+    with bucketed(revenue_headers(mart), "order_id") as headers:
+        plan = plan_of(daily_revenue(mart["raw_order_items"], headers))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(order_id") == 1
+    assert spark.catalog.listTables() == known
+
+
 def test_a_hot_person_is_reduced_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(Mart.over(spark, awkward)["dim_customers"]))
 
