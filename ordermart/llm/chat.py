@@ -6,11 +6,20 @@ broken up by an escape character, so nothing that a user writes can pose as a tu
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.batches import map_partitions
+from ordermart.storage import materialize
+
 TURNS_PER_RECORD = 256
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -104,28 +113,48 @@ def text_under_loss(formatted: Column, spans: Column, template: Template = Templ
 
 
 def conversation_digests(records: DataFrame, template: Template = Template()) -> DataFrame:
-    """Read each conversation back from its records, and describe its turns and its masked text by size and SHA-256."""
-    turns = parsed_turns(F.col("formatted"), template)
+    """Read each conversation back from its records, and describe its turns and its masked text by size and SHA-256.
+
+    A conversation of one record is described where it lies. Only the others are shuffled, and since a digest cannot be
+    put together from parts, their records stream through it in order, a batch at a time. Rows without a `conv_id` form
+    one conversation.
+    """
+    cut = materialize(records.groupBy("conv_id").count().where("count > 1").select(F.col("conv_id").alias("cut_id")))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    loss = text_under_loss(F.col("formatted"), F.col("loss_spans"), template)
-    read = F.struct("part", F.array_join(lines, "").alias("turns"), loss.alias("loss"))
-    whole = (
-        records.withColumn("turns", turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(read)).alias("parts"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
+
+    def read_back(how: str) -> DataFrame:
+        chosen = records.join(cut, F.expr("conv_id <=> cut_id"), how)
+        return chosen.withColumn("turns", parsed_turns(F.col("formatted"), template)).select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.array_join(lines, "").alias("lines"),
+            text_under_loss(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
         )
-    )
-    return whole.select(
+
+    single = read_back("left_anti").select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+    in_order = read_back("left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return single.union(map_partitions(in_order, _digest_parts, single.schema.toNullable()))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+    for conv_id, own in groupby(parts, itemgetter("conv_id")):
+        turns, loss, sizes = sha256(), sha256(), Counter()
+        for part in own:
+            turns.update(part["lines"].encode())
+            loss.update(part["loss"].encode())
+            sizes.update(turns=part["n_turns"], loss=len(part["loss"]), formatted=part["formatted_chars"])
+        described = conv_id, sizes["turns"], turns.hexdigest(), sizes["loss"], loss.hexdigest(), sizes["formatted"]
+        yield [[value] for value in described]
 
 
 def _message(role: Column, texts: Column) -> Column:

@@ -79,5 +79,19 @@ def test_a_very_long_conversation_is_cut_into_bounded_records(spark):
     assert rows_of(conversation_digests(records).drop("formatted_chars")) == plain_digests(rows)
 
 
+def test_digests_do_not_depend_on_where_conversations_are_cut(spark):
+    roles = ("user", "assistant")
+    rows = [(conv_id, turn, roles[turn % 2], f"é{turn}") for conv_id in (None, 1, 2) for turn in range(9)]
+    turns = turns_of(spark, [*rows, (3, 0, "assistant", None)])
+    whole, cut = (conversation_digests(format_conversations(turns, turns_per_record=size)) for size in (100, 2))
+    assert rows_of(whole) == rows_of(cut) and cut.count() == 4
+
+
+def test_formatting_needs_one_shuffle_and_no_python(spark):
+    turns = small_table(spark, [(1, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
+    plan = format_conversations(turns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
 def test_no_turns(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).count() == 0
