@@ -5,11 +5,13 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +20,10 @@ from pyspark.sql.types import StructType
 from ordermart.storage import scratch_folder, write_bytes
 
 # Work arrays are some tens of times the text that they describe, so batches are cut down to about this much of it.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+# A batch on its way to Python is held several times outside the executor's heap, and Spark's default allows 64 MB.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied = weakref.WeakSet()
 
@@ -67,13 +72,42 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
 
+def stage_cache() -> dict:
+    """What this worker keeps between the tasks of one stage. The first task of another stage empties it."""
+    return _cache_of(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=1)
+def _cache_of(stage: int) -> dict:
+    return {}
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise carry one job's cache and peak of memory through all later ones."""
+    stage_cache()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """`function` takes a partition's batches and yields lists of result columns."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     wanted = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, wanted) for columns in function(batches)), schema)
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from (as_batch(columns, wanted) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(as_batches, schema)
 
 
 def map_groups(
@@ -83,10 +117,13 @@ def map_groups(
 
     A group is held in memory, so callers must bound its size.
     """
-    ship_library(groups.session)
+    _prepare(groups.session)
     wanted = arrow_schema(schema)
 
     def as_table(*tables: pa.Table) -> pa.Table:
+        if not stage_cache().get("is_released"):
+            _release_memory()
+            stage_cache()["is_released"] = True
         return pa.Table.from_batches([as_batch(function(*tables), wanted)])
 
     if beside is None:

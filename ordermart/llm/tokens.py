@@ -9,7 +9,6 @@ import os
 import string
 import uuid
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ordermart.llm.batches import as_binaries, from_binaries, raw_bytes
+from ordermart.llm.batches import as_binaries, from_binaries, raw_bytes, stage_cache
 
-# A remembered word takes about 150 bytes, and stays in its worker while other jobs run there.
+# A remembered word takes about 150 bytes, and stays in its worker until another stage runs there.
 REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 128
@@ -111,9 +110,11 @@ def _as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    cache = stage_cache()
+    if definition not in cache:
+        cache[definition] = Encoder(definition)
+    return cache[definition]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
