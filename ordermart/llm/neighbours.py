@@ -8,12 +8,15 @@ enough of its links have been found.
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
 component, whose links are counted exactly without being listed. Vectors near the component's centre are all linked by
 the triangle inequality, so a tight group costs one pass. Only the others are compared with everything, tile by tile.
+A full list may also have lost a link that leaves the component. So the members are compared with every outside vector
+that the component's centre and radius cannot rule out, and components are merged on any link found.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,16 @@ from ordermart.llm.batches import map_groups, map_partitions, ranks_within
 from ordermart.llm.words import mix
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import having_keys, lookup
+from ordermart.session import union_all
 from ordermart.storage import materialize, working_folder
 
 # Links rank above all cosines, and among themselves in a fixed random order, so that large groups stay well connected.
 _LINK = 2.0
 _EDGE = "node long, other long, rank double"
+# More than rounding can change an angle, in radians.
+_SLACK = 1e-6
+# Centres are sent to the executors in blocks of about this many numbers.
+_BLOCK_VALUES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -68,9 +76,13 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         # Equal vectors are one node, with a weight.
         nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         nodes = materialize(nodes, folder)
-        graph, recall = _descend(nodes, settings, folder)
-        described = _describe_nodes(nodes, graph, settings, folder).join(nodes.select("node", "vector"), "node")
-        labelled = lookup(rows, described, "vector")
+        truth = materialize(_audit(nodes, settings), folder)
+        graph = _descend(nodes, truth, settings, folder)
+        described = materialize(_describe_nodes(nodes, graph, settings, folder), folder)
+        recall = _recall(described, truth)
+        if recall < settings.least_recall:
+            warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_passes} passes", stacklevel=2)
+        labelled = lookup(rows, described.drop("weight").join(nodes.select("node", "vector"), "node"), "vector")
         component = F.coalesce("component", "vec_id")
         return materialize(
             labelled.select(
@@ -83,8 +95,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         )
 
 
-def _descend(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame, float]:
-    count, truth = nodes.count(), materialize(_audit(nodes, settings), folder)
+def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent, folder: str) -> DataFrame:
+    count = nodes.count()
     graph = nodes.sparkSession.range(0).selectExpr("id AS node", "id AS other", "double(id) AS rank")
     for number in range(settings.max_passes):
         graph = materialize(_best(graph.union(_seed(nodes, count, number, settings, folder)), settings), folder)
@@ -93,9 +105,14 @@ def _descend(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFram
         share = F.least(F.coalesce("found", F.lit(0)) / F.least("links", F.lit(settings.enlarged)), F.lit(1.0))
         recall = truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
         if recall >= settings.least_recall:
-            return graph, recall
-    warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_passes} passes", stacklevel=3)
-    return graph, recall
+            break
+    return graph
+
+
+def _recall(described: DataFrame, truth: DataFrame) -> float:
+    """The mean share of their true links that the sampled nodes have in the result. Equal vectors do not count."""
+    share = F.least((F.col("n_links") + 1 - F.col("weight")) / F.col("reached"), F.lit(1.0))
+    return described.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,8 +125,12 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _tiles(count: int, settings: Descent) -> list[slice]:
+    return [slice(first, first + settings.tile_size) for first in range(0, count, settings.tile_size)]
+
+
 def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
-    """The true number of `links` of those sampled nodes that have any."""
+    """The true number of `links` of those sampled nodes that have any, and the weight `reached` by them."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(settings.audited).toArrow()
     probes = {units.shape[1]: (sample["node"].to_numpy()[rows], units) for rows, units in _by_length(sample["vector"])}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
@@ -118,12 +139,16 @@ def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
         for batch in batches:
             for rows, units in _by_length(batch["vector"]):
                 ids, sampled = shared.value.get(units.shape[1], (rows[:0], units[:0]))
-                links = -np.isin(ids, batch["node"].to_numpy()[rows]).astype(np.int64)
-                for first in range(0, len(rows), settings.tile_size):
-                    links += (sampled @ units[first : first + settings.tile_size].T >= settings.threshold).sum(axis=1)
-                yield [ids[links > 0], links[links > 0]]
+                others, weights = (batch[name].to_numpy()[rows] for name in ("node", "weight"))
+                links, reached = np.zeros((2, len(ids)), np.int64)
+                for tile in _tiles(len(rows), settings):
+                    linked = (sampled @ units[tile].T >= settings.threshold) & (ids[:, None] != others[tile])
+                    links += linked.sum(axis=1)
+                    reached += linked @ weights[tile]
+                yield [ids[links > 0], links[links > 0], reached[links > 0]]
 
-    return map_partitions(nodes, count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    counts = map_partitions(nodes, count, "node long, links long, reached long")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"), F.sum("reached").alias("reached"))
 
 
 def _seed(nodes: DataFrame, count: int, number: int, settings: Descent, folder: str) -> DataFrame:
@@ -208,7 +233,7 @@ def _links(graph: DataFrame) -> DataFrame:
 
 
 def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folder: str) -> DataFrame:
-    """Each node's `component` and `n_links`, which counts equal vectors too."""
+    """Each node's `weight`, `component` and `n_links`, which counts equal vectors too."""
     links = materialize(_links(graph), folder)
     roots = connected_components(links, "node", "other")
     weights = nodes.selectExpr("node AS other", "weight")
@@ -218,29 +243,113 @@ def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folde
     known = materialize(known.withColumn("component", F.coalesce("root", "node")).drop("root"), folder)
 
     crowded = known.where(F.col("listed") >= settings.enlarged)
+    by_lists = F.col("weight") + F.coalesce("reached", F.lit(0))
+    if crowded.isEmpty():
+        return known.select("node", "weight", "component", (by_lists - 1).alias("n_links"))
     members = having_keys(known.select("node", "component"), crowded, "component").join(nodes, "node")
-    counted = _count_links(materialize(_with_core(materialize(members, folder), settings), folder), settings)
-    n_links = F.coalesce("counted", F.col("weight") + F.coalesce("reached", F.lit(0))) - 1
-    return known.join(counted, "node", "left").select("node", "component", n_links.alias("n_links"))
+    members = materialize(members, folder)
+    centres = materialize(_centres(members), folder)
+    members = materialize(_with_angle(members, centres), folder)
+    is_core = F.col("angle") <= math.acos(settings.threshold) / 2 - _SLACK
+    counted = _count_links(members.withColumn("is_core", is_core), settings)
+    described = known.join(counted, "node", "left").withColumn("n_links", F.coalesce("counted", by_lists) - 1)
+
+    guests = _guests(nodes, known, members, centres, settings, folder)
+    if not guests.isEmpty():
+        crossing = materialize(_count_crossing(members, guests.join(nodes, "node"), settings), folder)
+        merged = connected_components(crossing, "home", "component").withColumnRenamed("node", "component")
+        crossed = crossing.groupBy("node").agg(F.sum("counted").alias("crossed"))
+        described = lookup(described.join(crossed, "node", "left"), merged, "component").withColumns(
+            {"component": F.coalesce("root", "component"), "n_links": F.expr("n_links + coalesce(crossed, 0)")}
+        )
+    return described.select("node", "weight", "component", "n_links")
 
 
-def _with_core(members: DataFrame, settings: Descent) -> DataFrame:
-    """Add `is_core`: whether a member is within half the threshold's angle of its component's mean."""
+def _centres(members: DataFrame) -> DataFrame:
     values = members.select("component", F.posexplode("vector").alias("axis", "value"))
     means = values.groupBy("component", "axis").agg(F.avg("value").alias("value"))
-    centres = means.groupBy("component").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
-    least = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+    return means.groupBy("component").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _with_angle(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each member's `angle` to its component's centre. It is the widest if the centre has no direction."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            is_core = np.zeros(batch.num_rows, bool)
+            cosines = np.zeros(batch.num_rows)
             with np.errstate(invalid="ignore"):
                 for (rows, units), (_, middles) in zip(_by_length(batch["vector"]), _by_length(batch["centre"])):
-                    is_core[rows] = (units * middles).sum(axis=1) >= least
-            yield [*batch.columns[:-1], is_core]
+                    cosines[rows] = (units * middles).sum(axis=1)
+            yield [*batch.columns[:-1], np.arccos(np.clip(np.nan_to_num(cosines, nan=-1), -1, 1))]
+
+    schema = members.withColumn("angle", F.lit(0.0)).schema.toNullable()
+    return map_partitions(lookup(members, centres, "component", "inner"), measure, schema)
 
-    schema = members.withColumn("is_core", F.lit(False)).schema.toNullable()
-    return map_partitions(lookup(members, centres, "component", "inner"), mark, schema)
+
+def _guests(
+    nodes: DataFrame, known: DataFrame, members: DataFrame, centres: DataFrame, settings: Descent, folder: str
+) -> DataFrame:
+    """Each `node`, of the component `home`, with every other crowded `component` whose members it could link with.
+
+    Such a node is within the component's radius plus the threshold's angle of its centre. Of two crowded components,
+    only the later one visits the earlier, so that no pair is met twice.
+    """
+    widest = F.least(F.max("angle") + math.acos(settings.threshold) + _SLACK, F.lit(math.pi))
+    balls = members.groupBy("component").agg((F.cos(widest) - _SLACK).alias("least")).join(centres, "component")
+    homes = known.selectExpr("node", "component AS home").join(members.select("node", "angle"), "node", "left")
+    visitors = nodes.join(homes, "node").selectExpr("vector", "node", "home", "isnotnull(angle) AS is_crowded")
+    blocks = math.ceil(centres.agg(F.sum(F.size("centre"))).first()[0] / _BLOCK_VALUES)
+
+    def near(block: pa.Table) -> DataFrame:
+        with np.errstate(invalid="ignore"):
+            by_length = {
+                units.shape[1]: (block["component"].to_numpy()[rows], block["least"].to_numpy()[rows], units)
+                for rows, units in _by_length(block["centre"])
+            }
+        shared = nodes.sparkSession.sparkContext.broadcast(by_length)
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches:
+                for rows, units in _by_length(batch["vector"]):
+                    hosts, least, middles = shared.value.get(units.shape[1], (rows[:0], rows[:0], units[:0]))
+                    ids, own, is_crowded = (column.to_numpy(False)[rows] for column in batch.columns[1:])
+                    for some, those in product(_tiles(len(rows), settings), _tiles(len(hosts), settings)):
+                        is_far = units[some] @ middles[those].T < least[those]
+                        row, host = np.nonzero(~(is_far | is_crowded[some, None] & (own[some, None] <= hosts[those])))
+                        yield [ids[some][row], own[some][row], hosts[those][host]]
+
+        found = materialize(map_partitions(visitors, visit, "node long, home long, component long"), folder)
+        shared.destroy()
+        return found
+
+    block_of = F.pmod(F.xxhash64("component"), F.lit(blocks))
+    return union_all(near(balls.where(block_of == number).toArrow()) for number in range(blocks))
+
+
+def _count_crossing(members: DataFrame, guests: DataFrame, settings: Descent) -> DataFrame:
+    """Per tile, the weight `counted` on the other side by each member or guest of a `component` that links across."""
+
+    def count(tile: pa.Table) -> list:
+        ((_, units),) = _by_length(tile["vector"])
+        weights, counted = tile["weight"].to_numpy(), np.zeros(tile.num_rows, np.int64)
+        inside = tile["home"].to_numpy() == tile["component"].to_numpy()
+        linked = units[inside] @ units[~inside].T >= settings.threshold
+        counted[inside], counted[~inside] = linked @ weights[~inside], weights[inside] @ linked
+        return [values[counted > 0] for values in (*(tile[name].to_numpy() for name in names), counted)]
+
+    names = ("node", "home", "component")
+    both = members.drop("angle").withColumn("home", F.col("component")).unionByName(guests)
+    is_member = F.col("home") == F.col("component")
+    sizes = both.groupBy("component").agg(
+        F.ceil(F.count_if(is_member) / settings.tile_size).alias("hosting"),
+        F.ceil(F.count_if(~is_member) / settings.tile_size).alias("visiting"),
+    )
+    sized = lookup(both, sizes.where("visiting > 0"), "component", "inner")
+    seats = sized.withColumn("chunk", F.expr("pmod(xxhash64(node), if(home = component, hosting, visiting))"))
+    seats = seats.withColumn("facing", F.expr("explode(sequence(0, if(home = component, visiting, hosting) - 1))"))
+    place = F.expr("if(home = component, chunk * visiting + facing, facing * visiting + chunk)")
+    tiles = seats.select(*names, "weight", "vector", place.alias("tile")).groupBy("component", "tile")
+    return map_groups(tiles, count, "node long, home long, component long, counted long")
 
 
 def _count_links(members: DataFrame, settings: Descent) -> DataFrame:

@@ -42,6 +42,25 @@ def test_planted_links_match_all_pairs(spark):
     assert rows_of(found, *COLUMNS) == by_all_pairs(vectors)
 
 
+def bridged() -> np.ndarray:
+    """Three pairs of large groups, each joined by one link, and strays that link with one member of a group."""
+    chance, vectors = np.random.default_rng(3), []
+    for along, across, aside in np.eye(32)[:9].reshape(3, 3, 32):
+        first, near, far, second = (math.cos(turn) * along + math.sin(turn) * across for turn in (0, 0.12, 0.43, 0.55))
+        edge, stray = (math.cos(turn) * along + math.sin(turn) * aside for turn in (0.12, 0.43))
+        vectors += [centre + chance.normal(size=(300, 32)) * 0.005 for centre in (first, second)]
+        vectors.append([near, far, far, edge, stray, stray])
+    return chance.permutation(np.concatenate(vectors)).astype(np.float32)
+
+
+def test_single_links_out_of_large_groups_are_kept(spark):
+    vectors = bridged()
+    expected = by_all_pairs(vectors)
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), Descent(tile_size=128))
+    assert sum(row[3] for row in rows_of(found, *COLUMNS)) == sum(row[3] for row in expected) == 3
+    assert rows_of(found, *COLUMNS, "recall") == [(*row, 1.0) for row in expected]
+
+
 def test_a_poor_search_invents_no_link_and_says_so(spark):
     vectors, settings = planted(), Descent(seedings=1, cell_size=8, neighbours=2, max_passes=1)
     with pytest.warns(UserWarning, match="audited recall"):
