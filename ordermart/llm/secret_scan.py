@@ -3,10 +3,14 @@
 Patterns find assignments to well-known names, access key ids and long hexadecimal strings. Other credentials have no
 fixed shape, but they are random. Each long string near a sensitive word is therefore compressed by zstandard, primed
 with the text around it and a dictionary of identifier words. A name or a placeholder is mostly made of what the
-compressor has seen and adds few bytes. A credential adds about a byte per character.
+compressor has seen and adds few bytes. A credential adds about as many as a random string of its length and alphabet,
+which is a byte per character if it is short, and as little as half of that if it is long.
 """
 
+import random
 import re
+import statistics
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -49,7 +53,24 @@ IDENTIFIER_WORDS = """
 """.split()
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No word has 64 letters.
+_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]{0,62}|[A-Z]{1,63}")
+_PART = re.compile(r"[A-Za-z0-9]+|[+/_-]+")
+# The alphabets in which credentials are written, smallest first.
+_ALPHABETS = (
+    "+/_-",
+    string.digits,
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.hexdigits,
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
+)
+# Random strings differ in cost by chance, so a candidate is held against the median of several.
+_CONTROLS = 5
 _SHAPES = [(kind, re.compile(pattern, re.ASCII), shortest) for kind, pattern, shortest in SHAPES]
 _SENSITIVE = re.compile(SENSITIVE, re.ASCII)
 _ANY_SIGN = "|".join(f"(?:{pattern})" for pattern in (SENSITIVE, *(pattern for _, pattern, _ in SHAPES)))
@@ -65,7 +86,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Scanner:
-    """`least_novelty` is in compressed bytes per character. `reach` and `surroundings` are in characters."""
+    """`least_novelty` is a share of what a random string costs. `reach` and `surroundings` are in characters."""
 
     least_novelty: float = 0.85
     reach: int = 48
@@ -91,7 +112,7 @@ class Scanner:
         return sorted(shaped + novel, key=lambda span: span.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that `text[start:end]` adds, per character."""
+        """The compressed bytes that `text[start:end]` adds, over those that a random string of its form adds."""
         candidate = text[start:end]
         around = text[max(start - self.surroundings, 0) : start] + text[end : end + self.surroundings]
         words = "_".join(self.identifier_words)
@@ -101,7 +122,12 @@ class Scanner:
         compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_COMPRESSION).compress
         # A known lead-in makes both frames compressed ones, so their fixed costs cancel.
         lead_in = primer[:64]
-        return (len(compress(lead_in + candidate.encode())) - len(compress(lead_in))) / len(candidate)
+        fixed = len(compress(lead_in))
+        samples = (candidate.encode(), random.Random(0).randbytes(len(candidate)), *_controls(candidate))
+        added, incompressible, *controls = (len(compress(lead_in + sample)) - fixed for sample in samples)
+        # The bytes per character of a random string: 1 until it is long enough for entropy coding to pay.
+        usual = min(statistics.median(controls) / incompressible, 1)
+        return added / (usual * len(candidate))
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for match in _CANDIDATE.finditer(text):
@@ -115,6 +141,21 @@ class Scanner:
         return {row: spans for row in suspects.tolist() if (spans := self.spans(texts[row].as_py()))}
 
 
+def _controls(candidate: str) -> list[bytes]:
+    """Random strings of the candidate's form: each part, between or of separators, keeps its length and alphabet."""
+    chance = random.Random(0)
+
+    def redraw(part: re.Match) -> str:
+        return "".join(chance.choices(_alphabet_of(part[0]), k=len(part[0])))
+
+    return [_PART.sub(redraw, candidate).encode() for _ in range(_CONTROLS)]
+
+
+def _alphabet_of(part: str) -> str:
+    """The smallest alphabet that has nine in ten of the characters, so that a short prefix does not widen it."""
+    return next(letters for letters in _ALPHABETS if 10 * sum(map(part.count, letters)) >= 9 * len(part))
+
+
 def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """Per document: `doc_id`, and `spans` of `kind`, `start`, `end` (code points, end excluded) and `novelty`.
 
