@@ -3,7 +3,8 @@
 Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes, and each
 pass improves them by comparing a vector's neighbours with one another. A list whose entries all reach the threshold is
 saturated and may grow. After each pass a sample is compared with all vectors, and passes go on, with new seeds, until
-enough of its links have been found.
+enough of its links have been found. Vectors with few links are audited apart from those with many. If the sample has
+too few of them to tell, passes go on until a pair at the threshold is likely enough to have shared a cell.
 
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
 component, whose links are counted exactly without being listed. Vectors near the component's centre are all linked by
@@ -21,7 +22,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -60,7 +61,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
     """Per vector (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and the audited `recall`.
 
     Every link has a cosine of at least the threshold in double precision. `component_id` is the smallest id that links
-    lead to, and `kept` marks that vector. A recall still too low after the last pass is warned of.
+    lead to, and `kept` marks that vector. Where the sample holds too few links, `recall` is at most the calculated
+    chance of finding a pair at the threshold. A recall still too low after the last pass is warned of.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, the greatest, and give one row. Rows without an
@@ -77,9 +79,10 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         nodes = materialize(nodes, folder)
         truth = materialize(_audit(nodes, settings), folder)
-        graph = _descend(nodes, truth, settings, folder)
+        graph, assured = _descend(nodes, truth, settings, folder)
         described = materialize(_describe_nodes(nodes, graph, settings, folder), folder)
-        recall = _recall(described, truth)
+        share = (F.col("n_links") + 1 - F.col("weight")) / F.col("reached")
+        recall = min(_recall(described.join(F.broadcast(truth), "node"), share, settings), assured)
         if recall < settings.least_recall:
             warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_passes} passes", stacklevel=2)
         labelled = lookup(rows, described.drop("weight").join(nodes.select("node", "vector"), "node"), "vector")
@@ -95,24 +98,41 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         )
 
 
-def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent, folder: str) -> DataFrame:
-    count = nodes.count()
+def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame, float]:
+    """The graph, and the chance that it has a lone pair at the threshold, or 1 where the audit can tell by itself."""
+    count, witnesses = nodes.count(), truth.where(F.col("links") < settings.enlarged).count()
+    # A sample of n without a miss shows only that fewer than 3 in n are missed.
+    is_thin = count > settings.audited and witnesses * (1 - settings.least_recall) < 3
+    bits = min(math.ceil(math.log2(max(2 * count / settings.cell_size, 1))), 40)
     graph = nodes.sparkSession.range(0).selectExpr("id AS node", "id AS other", "double(id) AS rank")
+    placings, assured = [], 1.0
     for number in range(settings.max_passes):
-        graph = materialize(_best(graph.union(_seed(nodes, count, number, settings, folder)), settings), folder)
+        placings.append(_place(nodes, bits, number, settings, folder))
+        graph = materialize(_best(graph.union(_seed(nodes, placings[-1], number, settings)), settings), folder)
         graph = materialize(_best(graph.union(_refine(nodes, graph, settings)), settings), folder)
-        found = _links(graph).join(F.broadcast(truth), "node").groupBy("node").agg(F.count("*").alias("found"))
-        share = F.least(F.coalesce("found", F.lit(0)) / F.least("links", F.lit(settings.enlarged)), F.lit(1.0))
-        recall = truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-        if recall >= settings.least_recall:
-            break
-    return graph
+        if is_thin:
+            assured = _collision_chance(union_all(placings), graph, bits, settings)
+        if assured >= settings.least_recall:
+            found = _links(graph).join(F.broadcast(truth), "node").groupBy("node").agg(F.count("*").alias("found"))
+            share = F.coalesce("found", F.lit(0)) / F.least("links", F.lit(settings.enlarged))
+            if _recall(truth.join(found, "node", "left"), share, settings) >= settings.least_recall:
+                break
+    return graph, assured
+
+
+def _recall(audited: DataFrame, share: Column, settings: Descent) -> float:
+    """The mean `share` found, among the nodes whose `links` fill a list or among the others, whichever is lower."""
+    means = audited.groupBy(F.col("links") < settings.enlarged).agg(F.avg(F.least(share, F.lit(1.0))).alias("mean"))
+    return min((row.mean for row in means.collect()), default=1.0)
 
 
-def _recall(described: DataFrame, truth: DataFrame) -> float:
-    """The mean share of their true links that the sampled nodes have in the result. Equal vectors do not count."""
-    share = F.least((F.col("n_links") + 1 - F.col("weight")) / F.col("reached"), F.lit(1.0))
-    return described.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+def _collision_chance(placed: DataFrame, graph: DataFrame, bits: int, settings: Descent) -> float:
+    """The mean chance that an unsaturated node has shared a cell with a partner right at the threshold."""
+    same_region = (1 - math.acos(settings.threshold) / math.pi) ** bits
+    apart = F.greatest(1 - same_region / F.col("cells"), F.lit(1e-300))
+    missed = placed.groupBy("node").agg(F.exp(F.sum(F.log(apart))).alias("missed"))
+    saturated = graph.groupBy("node").count().where(F.col("count") >= settings.enlarged)
+    return 1 - (missed.join(saturated, "node", "left_anti").agg(F.avg("missed")).first()[0] or 0.0)
 
 
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -151,9 +171,8 @@ def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("links").alias("links"), F.sum("reached").alias("reached"))
 
 
-def _seed(nodes: DataFrame, count: int, number: int, settings: Descent, folder: str) -> DataFrame:
-    """Neighbours within the cells of several sets of random hyperplanes. Crowded cells are divided at random."""
-    bits = min(math.ceil(math.log2(max(2 * count / settings.cell_size, 1))), 40)
+def _place(nodes: DataFrame, bits: int, number: int, settings: Descent, folder: str) -> DataFrame:
+    """Each node's `region` under several sets of random hyperplanes, and the number of `cells` that it needs."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -165,8 +184,13 @@ def _seed(nodes: DataFrame, count: int, number: int, settings: Descent, folder:
 
     placed = materialize(map_partitions(nodes, place, "node long, region long"), folder)
     sized = lookup(placed, placed.groupBy("region").count(), "region", "inner")
-    share = F.pmod(F.xxhash64("node", "region", F.lit(number)), F.ceil(F.col("count") / settings.cell_size))
-    members = sized.select("node", F.xxhash64("region", share).alias("cell"))
+    return sized.select("node", "region", F.ceil(F.col("count") / settings.cell_size).alias("cells"))
+
+
+def _seed(nodes: DataFrame, placed: DataFrame, number: int, settings: Descent) -> DataFrame:
+    """Neighbours within the cells of each region. Crowded regions are divided at random."""
+    share = F.pmod(F.xxhash64("node", "region", F.lit(number)), F.col("cells"))
+    members = placed.select("node", F.xxhash64("region", share).alias("cell"))
     return _compare_within(members, nodes.select("node", "vector", F.lit(-math.inf).alias("bar")), settings)
 
 

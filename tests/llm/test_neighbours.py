@@ -61,6 +61,17 @@ def test_single_links_out_of_large_groups_are_kept(spark):
     assert rows_of(found, *COLUMNS, "recall") == [(*row, 1.0) for row in expected]
 
 
+@pytest.mark.parametrize(("copies", "pairs", "audited"), [(1900, 20, 2048), (0, 300, 0)], ids=["crowd", "unseen"])
+def test_the_search_goes_on_for_lone_pairs(spark, copies, pairs, audited):
+    chance = np.random.default_rng(4)
+    planes = np.linalg.qr(chance.normal(size=(pairs, 32, 2)))[0]
+    group = chance.normal(size=32) + chance.normal(size=(copies, 32)) * 0.001
+    vectors = np.concatenate([planes[:, :, 0], planes @ [math.cos(0.31), math.sin(0.31)], group])
+    settings = Descent(seedings=2, cell_size=48, neighbours=1, audited=audited)
+    found = rows_of(embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), settings), *COLUMNS)
+    assert sum(row[1] for row in found[: 2 * pairs]) >= 0.98 * 2 * pairs
+
+
 def test_a_poor_search_invents_no_link_and_says_so(spark):
     vectors, settings = planted(), Descent(seedings=1, cell_size=8, neighbours=2, max_passes=1)
     with pytest.warns(UserWarning, match="audited recall"):
