@@ -4,8 +4,9 @@ Each term has a weight and a small vector, and every pair of terms in a text add
 model can so learn that a harsh word beside the name of a group is toxic, though either alone is harmless.
 
 Terms are hashes of words and of their beginnings. Spark counts them over the labelled sample and keeps those that go
-with the label, plus the commonest, which may matter only in pairs. These few parameters are fitted in one place. A
-weight is penalised less the more its term leans to one label (after Wang and Manning, "Baselines and Bigrams", 2012),
+with the label, plus the commonest, which may matter only in pairs. All other terms share a fixed number of buckets,
+which have a vector but no weight, so every term can take part in a pair. These few parameters are fitted in one place.
+A weight is penalised less the more its term leans to one label (after Wang and Manning, "Baselines and Bigrams", 2012),
 so that a few labelled texts teach their insults and not their everyday words.
 """
 
@@ -26,6 +27,7 @@ from ordermart.storage import materialize, working_folder
 STEM_BYTES = range(4, 9)
 TELLING_TERMS = 2048
 COMMON_TERMS = 128
+BUCKETS = 4096
 # The G statistic that one term in some 2,000 reaches by chance.
 LEAST_EVIDENCE = 12
 
@@ -44,7 +46,7 @@ def term_occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the terms that a model knows."""
+    """The sorted hashes of the terms that have a weight and a vector of their own."""
 
     terms: np.ndarray
 
@@ -52,8 +54,9 @@ class Vocabulary:
     def _filter(self) -> np.ndarray:
         return np.bincount(self.terms & _FILTER_MASK, minlength=_FILTER_MASK + 1) > 0
 
-    def counts(self, words: Words) -> np.ndarray:
-        """One row per text: how often it has each term, and lastly its number of words."""
+    def describe(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: how often it has each term and lastly its number of words, and the buckets of its other terms."""
+        buckets = np.zeros((len(words.counts), BUCKETS), bool)
         counts = np.zeros((len(words.counts), len(self.terms) + 1), np.float32)
         counts[:, -1] = words.counts
         for owners, terms in term_occurrences(words):
@@ -61,15 +64,19 @@ class Vocabulary:
             columns = np.minimum(np.searchsorted(self.terms, terms[likely]), len(self.terms) - 1)
             known = self.terms[columns] == terms[likely]
             np.add.at(counts.reshape(-1), owners[likely[known]] * counts.shape[1] + columns[known], np.float32(1))
-        return counts
+            buckets.reshape(-1)[np.delete(owners * BUCKETS + terms % BUCKETS, likely[known])] = True
+        return counts, buckets
 
 
-def _features(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(counts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Inputs of the linear part, and those of the pairs, which are scaled so that long texts do not pile pairs up."""
     linear = np.log1p(counts)
     linear[:, -1] = np.sqrt(counts[:, -1]) / 16
-    present = np.sign(counts)
-    return linear, present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    paired = np.concatenate([np.sign(counts), buckets], axis=1, dtype=np.float32)
+    # Each part is scaled by itself, or the many other terms of a text would drown the chosen ones.
+    for present in np.hsplit(paired, [counts.shape[1]]):
+        present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    return linear, paired
 
 
 @dataclass(frozen=True)
@@ -90,14 +97,14 @@ class FactorizationMachine:
         model = cls(
             np.array([np.log((positives + 1) / (len(labels) - positives + 2))], np.float32),
             np.zeros(rows.width, np.float32),
-            chance.normal(0, 0.05, (rows.width, rank)).astype(np.float32),
+            chance.normal(0, 0.05, (rows.width + BUCKETS, rank)).astype(np.float32),
         )
         parameters, penalty = (model.bias, model.weights, model.factors), 1 / max(len(labels), 1)
         weight_penalty = 0.3 * penalty / np.square(_leanings(rows, labels) + 0.1)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, steps + 1 if len(labels) else 0):
             drawn = chance.integers(len(labels), size=batch)
-            linear, paired = _features(rows.dense(drawn))
+            linear, paired = _features(*rows.dense(drawn))
             errors = ((model.probabilities(linear, paired) - labels[drawn]) / batch).astype(np.float32)
             pull = paired.T @ (errors[:, None] * (paired @ model.factors))
             gradients = (
@@ -115,17 +122,21 @@ class FactorizationMachine:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row `i` has the `cells`, pairs of column and count, from `offsets[i]` up to `offsets[i + 1]`."""
+    """Row `i` has the `cells`, pairs of column and count, from `offsets[i]` up to `offsets[i + 1]`.
+
+    Its `buckets` are packed as one bit each.
+    """
 
     cells: np.ndarray
     offsets: np.ndarray
     width: int
+    buckets: np.ndarray
 
-    def dense(self, rows: np.ndarray) -> np.ndarray:
+    def dense(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.zeros((len(rows), self.width), np.float32)
         for place, (start, stop) in enumerate(zip(self.offsets[rows], self.offsets[rows + 1])):
             counts[place, self.cells[start:stop, 0]] = self.cells[start:stop, 1]
-        return counts
+        return counts, np.unpackbits(self.buckets[rows], axis=1)
 
 
 def _leanings(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
@@ -144,7 +155,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.machine.probabilities(*_features(self.vocabulary.counts(Words.of(texts, ALPHANUMERIC))))
+        return self.machine.probabilities(*_features(*self.vocabulary.describe(Words.of(texts, ALPHANUMERIC))))
 
 
 def train_toxicity(
@@ -152,7 +163,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_labelled` labelled documents. Identical texts with the same label count once.
 
-    The fit receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts.
+    The fit receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts and `BUCKETS` bits.
     """
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(labelled_sample(documents, labels, label, max_labelled), folder)
@@ -166,16 +177,18 @@ def train_toxicity(
         vocabulary = _choose_terms(sample, dict(firsts.groupBy("label").count().collect()))
 
         def sparse(batch: pa.RecordBatch) -> list:
-            counts = vocabulary.counts(Words.of(batch["text"], ALPHANUMERIC))
+            counts, buckets = vocabulary.describe(Words.of(batch["text"], ALPHANUMERIC))
             rows, columns = np.nonzero(counts)
             cells = np.column_stack([columns, counts[rows, columns]]).astype(np.int32)
             offsets = 2 * np.searchsorted(rows, range(len(counts) + 1))
-            return [batch["doc_id"], batch["label"], as_binaries(cells, offsets)]
+            bits = as_binaries(np.packbits(buckets), np.arange(len(counts) + 1) * (BUCKETS // 8))
+            return [batch["doc_id"], batch["label"], as_binaries(cells, offsets), bits]
 
-        described = map_texts(sample, sparse, "doc_id long, label int, cells binary")
+        described = map_texts(sample, sparse, "doc_id long, label int, cells binary, buckets binary")
         table = described.toArrow().sort_by("doc_id")
     cells, offsets = from_binaries(table["cells"], np.int32)
-    rows = SparseRows(cells.reshape(-1, 2), offsets // 2, len(vocabulary.terms) + 1)
+    buckets = from_binaries(table["buckets"], np.uint8)[0].reshape(-1, BUCKETS // 8)
+    rows = SparseRows(cells.reshape(-1, 2), offsets // 2, len(vocabulary.terms) + 1, buckets)
     return ToxicityModel(vocabulary, FactorizationMachine.fit(rows, table["label"].to_numpy()))
 
 

@@ -49,6 +49,18 @@ def test_toxicity_learns_a_pair_that_no_additive_weights_can(spark):
     assert np.mean([(score >= 0.5) == marks[doc_id][1] for doc_id, score in scores]) >= 0.98
 
 
+def test_toxicity_learns_a_pair_with_a_term_that_is_neither_telling_nor_common(spark):
+    chance, rows, marks = random.Random(12), [], []
+    targets = ["martians", "venusians", "plutonians", "kitchens", "carpets", "windows"]
+    for doc_id in range(2400):
+        target, word = doc_id % 6, ["filthy", "spotless"][doc_id // 6 % 2]
+        rows.append((doc_id, " ".join([*prose(chance, 60, 150), targets[target], "are", word])))
+        marks.append((doc_id, int((target < 3) == (word == "filthy"))))
+    model = train_toxicity(documents(spark, rows), labels(spark, marks[:2100]))
+    scores = rows_of(score_toxicity(documents(spark, rows[2100:]), model))
+    assert np.mean([(score >= 0.5) == marks[doc_id][1] for doc_id, score in scores]) >= 0.98
+
+
 def test_toxicity_learns_rare_insults_from_few_labels(spark):
     chance, rows, marks = random.Random(5), [], []
     insults = [f"{stem}{ending}" for stem in ("grub", "snik", "blor") for ending in ("o", "ish", "er", "ling", "ard")]
