@@ -16,10 +16,12 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 INTEGER = r"[+-]?\d+"
 _MANTISSA, _EXPONENT = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)", r"[eE][+-]?\d+"
 NUMBER = f"{_MANTISSA}(?:{_EXPONENT})?"
+_ZERO = rf"[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT}"
 
 
 def literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """Any text as SQL. Spark would take a plain `${...}` for one of its variables."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
     return f"'{escaped}'"
 
 
@@ -85,7 +87,15 @@ def safe_decimal(text: str, precision: int = 38, scale: int = 9) -> str:
 
 
 def exact_decimal(text: str, precision: int, scale: int) -> str:
-    """A decimal number that fits the type without rounding, as far as 38 digits show. Anything else is null."""
-    cast = f"try_cast({text} AS DECIMAL({precision}, {scale}))"
-    widest = f"try_cast({text} AS DECIMAL(38, {38 - precision + scale}))"
-    return f"CASE WHEN {matches(text, NUMBER)} AND {cast} = {widest} THEN {cast} END"
+    """A decimal number that fits the type without rounding, as far as 38 digits show. Anything else is null.
+
+    A text with an exponent is sized up before any cast, because a bare cast gives up on '0e50' and raises on
+    '1e-999999999'.
+    """
+    kind = f"DECIMAL({precision}, {scale})"
+    cast, widest = f"try_cast({text} AS {kind})", f"try_cast({text} AS DECIMAL(38, {38 - precision + scale}))"
+    in_range = f"abs(try_cast({text} AS DOUBLE)) BETWEEN 1e-{scale + 1} AND 1e{precision - scale + 1}"
+    return (
+        f"CASE WHEN {matches(text, _MANTISSA)} OR ({matches(text, NUMBER)} AND {in_range}) "
+        f"THEN if({cast} = {widest}, {cast}, NULL) WHEN {matches(text, _ZERO)} THEN CAST(0 AS {kind}) END"
+    )

@@ -1,5 +1,7 @@
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,13 +61,24 @@ def test_decimals_are_exact_or_null(spark):
     assert applied(spark, cleaning.safe_decimal("x"), list(expected)) == expected
 
 
+def test_money_with_any_exponent_is_exact_or_null_and_never_raises(spark):
+    mantissas = ["0", "-0.00", ".0", "1", "-12.5", "+.125", "9" * 18, "1" + "0" * 45, "0." + "0" * 45 + "7"]
+    exponents = [sign * size for sign in (1, -1) for size in (0, 1, 2, 3, 15, 16, 44, 50, 400, 10**9 - 1, 2**31, 10**30)]
+    expected = {}
+    for mantissa, exponent in product(mantissas, exponents):
+        cents = Fraction(mantissa) * Fraction(10) ** max(min(exponent, 999), -999) * 100
+        fits = cents.denominator == 1 and abs(cents) < 10**18
+        expected[f"{mantissa}e{exponent}"] = Decimal(cents.numerator) / 100 if fits else None
+    assert applied(spark, cleaning.exact_decimal("x", 18, 2), list(expected)) == expected
+
+
 def test_strip_removes_only_outer_padding(spark):
     expected = {" \t a b\r\n\xa0": "a b", "  ": "", "\fa": "\fa", "trn0": "trn0", None: None}
     assert applied(spark, cleaning.strip("x"), list(expected)) == expected
 
 
 def test_literals_survive_quotes_and_backslashes(spark):
-    text = "it's a \\ 'test' \\n"
+    text = "it's a \\ 'test' \\n of ${spark.master}"
     assert applied(spark, cleaning.or_default("x", text), [None, ""]) == {None: text, "": ""}
 
 
