@@ -16,7 +16,7 @@ from ordermart.functions.times import MICROS_PER_HOUR, date_key, days_between, m
 from ordermart.models.domain import CALENDAR_END, CALENDAR_START, TRAINING_CUTOFF
 from ordermart.models.geography import seller_places, with_position, zip_positions
 from ordermart.models.mart import Mart, Source, open_mart
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import hot_keys, lookup, salted_lookup
 from ordermart.reports.star import with_dates
 from ordermart.storage import materialize
 
@@ -102,7 +102,8 @@ def _with_route(orders: DataFrame, mart: Mart) -> DataFrame:
     grams = _not_below_zero(F.col("product_weight_g")).cast("double")
     weights = mart["stg_products"].groupBy("product_id").agg(F.max(grams).alias("grams"))
     lines = lookup(lookup(mart["stg_order_items"], sellers, "seller_id"), weights, "product_id")
-    lines = lookup(lines, located.select("order_id", "to_lat", "to_lng"), "order_id", "inner")
+    destinations, hot = located.select("order_id", "to_lat", "to_lng"), hot_keys(mart["stg_order_items"], "order_id")
+    lines = salted_lookup(lines, destinations, "order_id", "inner", hot)
     km = great_circle_km(*map(F.col, ("from_lat", "from_lng", "to_lat", "to_lng")))
     baskets = lines.groupBy("order_id").agg(
         F.count("*").alias("lines"),

@@ -6,7 +6,7 @@ person. Uniqueness is tested, not enforced, so a repeated key multiplies the row
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from ordermart.functions.money import total_cost
 from ordermart.functions.times import date_key, days_between, late_flag
 from ordermart.models import domain
 from ordermart.operators import calendar
-from ordermart.operators.joins import has_hot_key, lookup, plain_join, salted_lookup
+from ordermart.operators.joins import hot_values, lookup, plain_join, salted_lookup
 from ordermart.operators.rows import fill, keep_first
 
 DayCount = Literal["elapsed", "calendar"]
@@ -121,8 +121,8 @@ def first_addresses(customers: DataFrame) -> DataFrame:
     return keep_first(rows, ["customer_unique_id"], order)
 
 
-def describe_people(people: DataFrame) -> DataFrame:
-    """The customer dimension's columns, from one address and `total_orders` per person."""
+def describe_people(people: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The customer dimension's columns, from one address and `total_orders` per person, and any to `carry` along."""
     return people.select(
         surrogate_key("customer_unique_id").alias("customer_pk"),
         "customer_unique_id",
@@ -131,6 +131,7 @@ def describe_people(people: DataFrame) -> DataFrame:
         region_of("customer_state").alias("customer_region"),
         segment_of("total_orders").alias("customer_segment"),
         "total_orders",
+        *carry,
     )
 
 
@@ -222,8 +223,10 @@ def fct_order(
     A sketch of the keys chooses between two plans with the same result. Usually headers, payments and lines meet in one
     partitioning by order. A hot order, or a token repeated so often that it makes one, takes joins that can be split.
     """
-    if has_hot_key(items.select("order_id"), orders.select("order_id"), customers.select("customer_id")):
-        return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=salted_lookup)
+    hot = hot_values(items.select("order_id"), orders.select("order_id"), customers.select("customer_id"))
+    if any(hot):
+        join = partial(salted_lookup, hot=hot[0])
+        return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=join)
     context = with_payments(with_person(orders, customers), payment_totals(payments), plain_join)
     return line_facts(items, context, day_count=day_count, join=plain_join)
 

@@ -48,16 +48,26 @@ def plain_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -
     return rows.join(table, key, how)
 
 
-def has_hot_key(*columns: DataFrame) -> bool:
-    """Whether any of these one-column frames has a value with more than a shuffle partition's share of its rows."""
+def hot_values(*columns: DataFrame) -> list[list]:
+    """For each one-column frame, the values estimated to hold more than a shuffle partition's share of its rows.
+
+    One job sketches them all, in one scan of each.
+    """
     partitions = int(columns[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = (_frequent(column.toDF("key"), "key", partitions).select("count") for column in columns)
-    return bool(union_all(frequent).collect())
+    places = range(len(columns))
+    # Each frame fills a column of its own, since their types may differ.
+    found = union_all(
+        _frequent(column.toDF("key"), "key", partitions).selectExpr(
+            *(f"{'item' if place == own else 'NULL'} AS item_{place}" for place in places)
+        )
+        for own, column in enumerate(columns)
+    ).collect()
+    return [[row[place] for row in found if row[place] is not None] for place in places]
 
 
-def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
-    """The keys estimated to hold more than one of `parts` equal shares of the rows. A sketch finds them in one scan."""
-    return [row.item for row in _frequent(rows, key, parts).collect()]
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The `hot_values` of one column."""
+    return hot_values(rows.select(key))[0]
 
 
 def _frequent(rows: DataFrame, key: str, parts: int) -> DataFrame:
@@ -66,14 +76,14 @@ def _frequent(rows: DataFrame, key: str, parts: int) -> DataFrame:
     return counted.where(f"item IS NOT NULL AND count > greatest(total / {parts}, 1)")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """An inner or left `lookup` that first looks for hot keys among `rows`, at the price of one scan of the key.
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: list | None = None) -> DataFrame:
+    """An inner or left `lookup` that spreads the `hot` keys of `rows`. Unless they are given, one scan finds them.
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are narrow and alike.
     Here the rows of such a key are divided by the partition that they come from, and its partners are repeated.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not (hot := hot_keys(rows, key, partitions)):
+    if not (hot := hot_keys(rows, key) if hot is None else hot):
         return lookup(rows, table, key, how)
     salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)

@@ -132,7 +132,7 @@ def payments_per_order(spark: SparkSession, source: Source) -> DataFrame:
 def lines_with_header(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines with their order header, before customers are resolved."""
     mart = open_mart(spark, source)
-    return gold.with_order(mart["stg_order_items"], mart["stg_orders"])
+    return gold.with_order(mart["stg_order_items"], mart["stg_orders"], salted_lookup)
 
 
 def lines_with_payments(spark: SparkSession, source: Source) -> DataFrame:
