@@ -9,6 +9,7 @@ from ordermart.models.silver import SILVER, stg_order_updates
 from ordermart.session import small_table
 from ordermart.sources.bronze import read_bronze
 from ordermart.sources.schemas import SOURCES
+from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import exists
 
 GOLD: dict[str, Callable[["Mart"], DataFrame]] = {
@@ -54,6 +55,11 @@ class Mart:
 
         return cls(spark, stored)
 
+    @classmethod
+    def at(cls, warehouse: Warehouse) -> "Mart":
+        """A target's own tables, by path. The catalog's names follow whichever target was built last."""
+        return cls.over(warehouse.spark, f"{warehouse.root}/bronze", f"{warehouse.root}/gold")
+
     @classmethod
     def published(cls, spark: SparkSession, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> "Mart":
         """The catalog's tables and views in the given layers. The other layers are derived."""

@@ -26,10 +26,15 @@ def publish_gold(warehouse: Warehouse, mart: Mart, name: str) -> DataFrame:
     return warehouse.publish_table(mart[name], name, "gold", cluster_by=CLUSTERING.get(name, ()))
 
 
+def publish_views(warehouse: Warehouse) -> None:
+    """Publish the nine silver views over the catalog's bronze tables."""
+    side_by_side(warehouse.spark, lambda model: publish_silver(warehouse, model), SILVER.values())
+
+
 def build_models(warehouse: Warehouse) -> None:
     """Publish the nine silver views over the catalog's bronze tables, then the star over the views."""
     spark = warehouse.spark
-    side_by_side(spark, lambda model: publish_silver(warehouse, model), SILVER.values())
+    publish_views(warehouse)
     views = Mart.published(spark, layers=("bronze", "silver"))
     side_by_side(spark, lambda name: publish_gold(warehouse, views, name), GOLD)
 

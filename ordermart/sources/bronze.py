@@ -1,8 +1,13 @@
 """Bronze tables at rest: one Parquet file or folder per table, side by side."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ordermart.session import side_by_side, small_table
+from ordermart.sources.exports import Entry, Manifest, loaded_rows
 from ordermart.sources.schemas import SOURCES
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import absolute, exists, matching
@@ -34,5 +39,41 @@ def declare_source(warehouse: Warehouse, folder: str, table: str) -> None:
 
 def declare_loaded(warehouse: Warehouse, table: str, schema: StructType, location: str) -> None:
     """Name a table that the loader wrote, with its `drop_id` partitions."""
-    with_drop = StructType([*schema.fields, StructField("drop_id", LongType())])
-    warehouse.declare_table(table, "bronze", with_drop, location, partition_by=["drop_id"])
+    warehouse.declare_table(table, "bronze", with_drop_id(schema), location, partition_by=["drop_id"])
+
+
+def with_drop_id(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("drop_id", LongType())])
+
+
+def write_files(
+    warehouse: Warehouse,
+    records: DataFrame,
+    manifest: Manifest,
+    loaded: DataFrame,
+    layer: str,
+    then: Callable[[Entry], None] | None = None,
+) -> None:
+    """Write the files named by `loaded` (`drop_id`, `table_name`, `rows_loaded`), each over its own partition.
+
+    `records` comes from `bind_records`. A table's new partitions take the place of old ones only once all are written,
+    and `then` is called for it after that.
+    """
+    spark = warehouse.spark
+    (with_empty_loads,) = loaded.where("rows_loaded = 0").agg(F.collect_set("table_name")).first()
+
+    def write(entry: Entry) -> None:
+        warehouse.announce(entry.table)
+        location, rows = warehouse.location(entry.table, layer), loaded_rows(records, entry, loaded)
+        # A partitioned write passes over a drop without rows. That matters only where an earlier load had some.
+        if entry.table in with_empty_loads and exists(spark, location):
+            held = spark.read.schema(rows.schema).parquet(location).select("drop_id").distinct()
+            emptied = loaded.where((F.col("table_name") == entry.table) & (F.col("rows_loaded") == 0))
+            for (drop,) in held.join(emptied, "drop_id", "left_semi").collect():
+                small_table(spark, [], entry.layout.schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
+        writer = warehouse.watched(entry.table, rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, "overwrite", "drop_id")
+        if then:
+            then(entry)
+
+    side_by_side(spark, write, manifest)

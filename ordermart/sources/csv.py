@@ -147,7 +147,7 @@ class CsvFiles:
     def _bind(self, slots: Sequence[_Slot], *from_header: str) -> DataFrame:
         texts = {f"text_{number}": _field(f"slot_{number}") for number in range(len(slots))}
         split = _computed_once(_split(self._with_header(slots, *from_header)), texts)
-        values = {f"value_{number}": _convert(text, slots[number].kind) for number, text in enumerate(texts)}
+        values = {f"value_{number}": converted(text, slots[number].kind) for number, text in enumerate(texts)}
         unreadable = " OR ".join(
             f"(value_{number} IS NULL AND {text} IS NOT NULL)"
             for number, text in enumerate(texts)
@@ -169,11 +169,12 @@ def good_rows(typed: DataFrame) -> DataFrame:
 def typed_texts(layout: Layout) -> list[Column]:
     """The layout's columns, from the `texts` of a good record of `CsvFiles.judged`."""
     return [
-        F.expr(_convert(f"texts[{at}]", field.dataType)).alias(field.name) for at, field in enumerate(layout.schema)
+        F.expr(converted(f"texts[{at}]", field.dataType)).alias(field.name) for at, field in enumerate(layout.schema)
     ]
 
 
-def _convert(text: str, kind: DataType) -> str:
+def converted(text: str, kind: DataType) -> str:
+    """SQL for a field's text as a value of its column's type, null if it is none."""
     if isinstance(kind, StringType):
         return text
     if isinstance(kind, TimestampType):

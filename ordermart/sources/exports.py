@@ -6,16 +6,16 @@ An export folder either holds numbered drops or is a single drop itself.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import literal
-from ordermart.session import side_by_side, small_table
+from ordermart.session import small_table
 from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, Layout, good_rows, scan_lines, typed_texts
-from ordermart.sources.inference import column_types, infer_schema
+from ordermart.sources.inference import column_types
 from ordermart.sources.schemas import BRONZE
 from ordermart.storage import absolute, exists, matching, materialize
 
@@ -74,19 +74,6 @@ def _scan(spark: SparkSession, folder: str, names: str) -> DataFrame:
     return scan_lines(spark.read, list(list_drops(spark, folder)) or folder, names)
 
 
-def with_detected_types(files: CsvFiles, manifest: Manifest) -> Manifest:
-    """The manifest with each table's columns and types as its files have them.
-
-    A table that binds by position, or that has no file, keeps its declared layout.
-    """
-
-    def detected(entry: Entry) -> Entry:
-        schema = None if entry.layout.by_position else infer_schema(files.named(entry.file_name))
-        return replace(entry, layout=Layout(schema)) if schema else entry
-
-    return side_by_side(files.records.sparkSession, detected, manifest)
-
-
 def table_rows(files: CsvFiles, entry: Entry, only_short: bool = False) -> DataFrame:
     """The good records of an entry's files: `drop_id` and the table's columns."""
     good = good_rows(files.named(entry.file_name).typed(entry.layout))
@@ -112,6 +99,12 @@ def bound_rows(records: DataFrame, entry: Entry) -> DataFrame:
     return good.select("drop_id", *typed_texts(entry.layout))
 
 
+def loaded_rows(records: DataFrame, entry: Entry, loaded: DataFrame) -> DataFrame:
+    """The `bound_rows` of those files that `loaded` names by `drop_id` and `table_name`."""
+    drops = loaded.where(F.col("table_name") == entry.table).select("drop_id")
+    return bound_rows(records, entry).join(drops, "drop_id", "left_semi")
+
+
 def record_counts(judged: DataFrame) -> DataFrame:
     """Per drop and file that has records, how many there are of each kind."""
     defect = F.col("defect")
@@ -157,6 +150,15 @@ def load_statuses(vetted: DataFrame, max_bad_records: int) -> DataFrame:
     )
 
 
+def judge(
+    folder: str, files: CsvFiles, manifest: Manifest, max_bad_records: int, within: str
+) -> tuple[DataFrame, DataFrame]:
+    """The bound records of an export folder's files, and their `load_statuses`, both stored `within` a working folder."""
+    records = bind_records(files, manifest, within)
+    vetted = vet(records.sparkSession, folder, records, manifest)
+    return records, materialize(load_statuses(vetted, max_bad_records), within)
+
+
 def read_export(spark: SparkSession, folder: str, table: str, only_short: bool = False) -> DataFrame:
     """The good records of one bronze table's file in every drop, with no budget applied and nothing published.
 

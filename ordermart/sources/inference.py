@@ -7,18 +7,18 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ordermart.functions.cleaning import matches, safe_timestamp
 from ordermart.sources.csv import CsvFiles
 
-_TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampType(), "string": StringType()}
+TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampType(), "string": StringType()}
 
 # A value's kind is a bit, so that the kinds seen in a column combine by OR in any order.
 _INTEGER, _FRACTION, _TIME, _TEXT = 1, 2, 4, 8
 _WHOLE, _DECIMAL = r"-?\d+", r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_KIND = (
+KIND_OF_VALUE = (
     "CASE WHEN value IS NULL THEN 0 "
     f"WHEN {matches('value', _WHOLE)} AND try_cast(value AS BIGINT) IS NOT NULL THEN {_INTEGER} "
     f"WHEN {matches('value', _DECIMAL)} THEN {_FRACTION} "
     f"WHEN {safe_timestamp('value')} IS NOT NULL THEN {_TIME} ELSE {_TEXT} END"
 )
-_TYPE = (
+TYPE_OF_KINDS = (
     f"CASE WHEN kinds = {_INTEGER} THEN 'bigint' WHEN kinds IN ({_FRACTION}, {_INTEGER | _FRACTION}) THEN 'double' "
     f"WHEN kinds = {_TIME} THEN 'timestamp' ELSE 'string' END"
 )
@@ -35,7 +35,7 @@ def column_types(files: CsvFiles) -> DataFrame:
         "file_name",
         "bigint(position + 1) AS column_position",
         "column_name",
-        f"{_TYPE} AS inferred_type",
+        f"{TYPE_OF_KINDS} AS inferred_type",
         "coalesce(null_count, 0) AS null_count",
     )
 
@@ -44,15 +44,15 @@ def infer_schema(files: CsvFiles) -> StructType:
     """One schema that fits all the files, with their columns matched by name."""
     by_name = _profile(files).groupBy("column_name")
     columns = by_name.agg(F.min("position").alias("position"), F.bit_or("kinds").alias("kinds"))
-    found = sorted(columns.selectExpr("position", "column_name", _TYPE).collect())
-    return StructType([StructField(name, _TYPES[kind]) for _, name, kind in found])
+    found = sorted(columns.selectExpr("position", "column_name", TYPE_OF_KINDS).collect())
+    return StructType([StructField(name, TYPES[kind]) for _, name, kind in found])
 
 
 def _profile(files: CsvFiles) -> DataFrame:
     records = files.fields().where("field_count <= header_width AND NOT is_unclosed")
     values = records.selectExpr("file", "posexplode(fields) AS (position, value)")
     seen = values.groupBy("file", "position").agg(
-        F.bit_or(F.expr(_KIND)).alias("kinds"), F.count_if(F.col("value").isNull()).alias("null_count")
+        F.bit_or(F.expr(KIND_OF_VALUE)).alias("kinds"), F.count_if(F.col("value").isNull()).alias("null_count")
     )
     columns = files.headers.selectExpr("file", "folder", "file_name", "posexplode(names) AS (position, column_name)")
     return columns.join(seen, ["file", "position"], "left")

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.session import side_by_side, small_table, union_all
-from ordermart.sources.bronze import declare_loaded
+from ordermart.sources.bronze import declare_loaded, write_files
 from ordermart.sources.csv import CsvFiles, Layout, good_rows, scan_lines
+from ordermart.sources.evolution import TEXT_LAYER, load_as_text
 from ordermart.sources.exports import (
     MANIFEST,
     MAX_BAD_RECORDS,
     Entry,
     Manifest,
-    bind_records,
     bound_rows,
     file_names,
+    judge,
     list_drops,
-    load_statuses,
     read_files,
     verdicts,
     vet,
-    with_detected_types,
 )
 from ordermart.sources.inference import infer_schema
 from ordermart.sources.warehouse import BeforeWrite, Warehouse
@@ -97,14 +96,19 @@ def ingest_bronze(
     """Add every drop to bronze, and return the report kept in `bronze.load_report`: a row per drop and table.
 
     A loaded file replaces what the same drop loaded before. Skipped, failed and not-run files change nothing. With
-    `detect_types`, a table gets the columns of its files' headers and the types that fit all their values.
+    `detect_types`, a table has the columns of all its files' headers so far, and the types that fit all their values.
     """
-    warehouse = Warehouse.at(spark, target, before_write)
-    with working_folder(spark) as work:
-        files = read_files(spark, folder, file_names(manifest), work)
-        manifest = with_detected_types(files, manifest) if detect_types else manifest
-        records = bind_records(files, manifest, work)
-        report = materialize(load_statuses(vet(spark, folder, records, manifest), max_bad_records), work)
+    load = load_as_text if detect_types else load_declared
+    return load(Warehouse.at(spark, target, before_write), folder, manifest, max_bad_records)
+
+
+def load_declared(warehouse: Warehouse, folder: str, manifest: Manifest, max_bad_records: int) -> DataFrame:
+    """`ingest_bronze` in the manifest's columns and types."""
+    if exists(warehouse.spark, warehouse.location("column_history", "bronze")):
+        raise ValueError(f"{warehouse.root} holds tables of detected types under {TEXT_LAYER}; keep detecting them")
+    with working_folder(warehouse.spark) as work:
+        files = read_files(warehouse.spark, folder, file_names(manifest), work)
+        records, report = judge(folder, files, manifest, max_bad_records, work)
         store_files(warehouse, records, manifest, report.where("status = 'loaded'"))
         return warehouse.publish_table(report, "load_report", "bronze")
 
@@ -115,27 +119,12 @@ def all_loaded(report: DataFrame) -> bool:
 
 
 def store_files(warehouse: Warehouse, records: DataFrame, manifest: Manifest, loaded: DataFrame) -> None:
-    """Write the files named by `loaded` (`drop_id`, `table_name`, `rows_loaded`), each over its own partition.
-
-    `records` comes from `bind_records`. New partitions take the place of old ones only once all are written.
-    """
-    spark = warehouse.spark
-    (with_empty_loads,) = loaded.where("rows_loaded = 0").agg(F.collect_set("table_name")).first()
+    """`write_files` into bronze, naming each table in the catalog as soon as it is written."""
 
-    def store(entry: Entry) -> None:
-        warehouse.announce(entry.table)
-        location, schema = warehouse.location(entry.table, "bronze"), entry.layout.schema
-        own = loaded.where(F.col("table_name") == entry.table)
-        rows = bound_rows(records, entry).join(own.select("drop_id"), "drop_id", "left_semi")
-        # A partitioned write passes over a drop without rows. That matters only where an earlier load had some.
-        if entry.table in with_empty_loads and exists(spark, location):
-            held = spark.read.schema(rows.schema).parquet(location).select("drop_id").distinct()
-            for (drop,) in held.join(own.where("rows_loaded = 0"), "drop_id", "left_semi").collect():
-                small_table(spark, [], schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", "drop_id")
-        declare_loaded(warehouse, entry.table, schema, location)
+    def declare(entry: Entry) -> None:
+        declare_loaded(warehouse, entry.table, entry.layout.schema, warehouse.location(entry.table, "bronze"))
 
-    side_by_side(spark, store, manifest)
+    write_files(warehouse, records, manifest, loaded, "bronze", declare)
 
 
 def load_detected(spark: SparkSession, folder: str, table: str, target: str | None = None) -> DataFrame:
@@ -158,15 +147,15 @@ def reload_bronze(
     """
     warehouse = Warehouse.at(spark, target)
     with working_folder(spark) as work:
-        records = bind_records(read_files(spark, folder, file_names(manifest), work), manifest, work)
-        loaded = load_statuses(vet(spark, folder, records, manifest), max_bad_records).where("status = 'loaded'")
-        last_loads = dict(loaded.groupBy("table_name").agg(F.max("drop_id")).collect())
+        files = read_files(spark, folder, file_names(manifest), work)
+        records, report = judge(folder, files, manifest, max_bad_records, work)
+        last_loads = dict(report.where("status = 'loaded'").groupBy("table_name").agg(F.max("drop_id")).collect())
 
         def replace_table(entry: Entry) -> None:
             drop = last_loads[entry.table]
             rows = bound_rows(records, entry).where(F.col("drop_id") == drop).drop("drop_id")
             warehouse.announce(entry.table)
-            with warehouse.replacing(entry.table, "bronze") as draft:
+            with warehouse.replacing_all([(entry.table, "bronze")]) as (draft,):
                 rows.write.parquet(f"{draft}/drop_id={drop}")
             declare_loaded(warehouse, entry.table, entry.layout.schema, warehouse.location(entry.table, "bronze"))
 

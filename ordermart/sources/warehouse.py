@@ -4,18 +4,44 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.functions.cleaning import literal
+from ordermart.session import side_by_side
 from ordermart.storage import absolute, replacing, scratch_folder
 
 BeforeWrite = Callable[[str], None]
+WhileWriting = Callable[[str, DataFrame], DataFrame]
 
 log = logging.getLogger(__name__)
 
 
+class Table(NamedTuple):
+    """A table's next rows, its name, and its layout as `laid_out` takes it."""
+
+    rows: DataFrame
+    name: str
+    layer: str | None = None
+    partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+
+
+def laid_out(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """`rows` arranged for writing.
+
+    `partition_by` gives a folder per value; rebalancing makes that one file for a small value and many for a hot
+    one. `cluster_by` sorts rows across and within files, so that Parquet statistics can skip most of them. End it
+    with a column of many values if the leading ones are skewed.
+    """
+    if cluster_by:
+        order = [*partition_by, *cluster_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A target folder. Table `gold.fct_order` is an external Parquet table at `<root>/gold/fct_order`."""
@@ -23,15 +49,23 @@ class Warehouse:
     spark: SparkSession
     root: str
     before_write: BeforeWrite | None = None
+    while_writing: WhileWriting | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, target: str | None, before_write: BeforeWrite | None = None) -> "Warehouse":
+    def at(
+        cls,
+        spark: SparkSession,
+        target: str | None,
+        before_write: BeforeWrite | None = None,
+        while_writing: WhileWriting | None = None,
+    ) -> "Warehouse":
         """The warehouse at `target`, or a new one in shared scratch space that goes when the application ends.
 
         `before_write` is told each table's name before it is stored, and can cancel the run by raising.
+        `while_writing` gets the name and the rows as the last step before the files, and may add metrics or conditions.
         """
         root = absolute(spark, target) if target else scratch_folder(spark, "warehouse", expiring=True)
-        return cls(spark, root, before_write)
+        return cls(spark, root, before_write, while_writing)
 
     def location(self, name: str, layer: str | None = None) -> str:
         return f"{self.root}/{_namespace(layer)}/{name}"
@@ -42,6 +76,10 @@ class Warehouse:
             self.before_write(name)
         log.info("Writing %s under %s", name, self.root)
 
+    def watched(self, name: str, rows: DataFrame) -> DataFrame:
+        """Call this on a table's rows just before they are written, to let `while_writing` see them."""
+        return self.while_writing(name, rows) if self.while_writing else rows
+
     def publish_table(
         self,
         rows: DataFrame,
@@ -53,35 +91,44 @@ class Warehouse:
         """Replace a table as a whole and return it as read back, in the column order of `rows`.
 
         If the write fails, the earlier table stays as it was. Otherwise it is kept under `<root>/replaced`.
-
-        `partition_by` gives a folder per value; rebalancing makes that one file for a small value and many for a hot
-        one. `cluster_by` sorts rows across and within files, so that Parquet statistics can skip most of them. End it
-        with a column of many values if the leading ones are skewed.
         """
-        self.announce(name)
-        laid_out = rows
-        if cluster_by:
-            order = [*partition_by, *cluster_by]
-            laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition_by:
-            laid_out = rows.hint("rebalance", *partition_by)
-        self._release(name, layer)
-        with self.replacing(name, layer) as draft:
-            laid_out.write.parquet(draft, partitionBy=list(partition_by) or None)
-        stored = self.declare_table(name, layer, rows.schema.toNullable(), self.location(name, layer), partition_by)
-        return stored.select(*(f"`{column}`" for column in rows.columns))
-
-    def replacing(self, name: str, layer: str | None) -> AbstractContextManager[str]:
-        """A folder for a table's next version. The current one stays until that is complete, and is then archived."""
-        return replacing(self.spark, self.location(name, layer), f"{self.root}/replaced/{_namespace(layer)}/{name}")
+        return self.publish_tables([Table(rows, name, layer, partition_by, cluster_by)])[0]
+
+    def publish_tables(self, tables: Sequence[Table]) -> list[DataFrame]:
+        """As `publish_table` for several, written side by side. None is replaced unless all writes succeed."""
+        for table in tables:
+            self.announce(table.name)
+            self._kind(self._qualify(table.name, table.layer))
+
+        def write(drafted: tuple[Table, str]) -> None:
+            table, draft = drafted
+            rows = self.watched(table.name, laid_out(table.rows, table.partition_by, table.cluster_by))
+            rows.write.parquet(draft, partitionBy=list(table.partition_by) or None)
+
+        def declare(table: Table) -> DataFrame:
+            schema, location = table.rows.schema.toNullable(), self.location(table.name, table.layer)
+            stored = self.declare_table(table.name, table.layer, schema, location, table.partition_by)
+            return stored.select(*(f"`{column}`" for column in schema.names))
+
+        with self.replacing_all([(table.name, table.layer) for table in tables]) as drafts:
+            side_by_side(self.spark, write, zip(tables, drafts))
+        return side_by_side(self.spark, declare, tables)
+
+    def replacing_all(self, tables: Sequence[tuple[str, str | None]]) -> AbstractContextManager[list[str]]:
+        """Folders for the next versions of tables, by name and layer. The current ones stay until all are complete."""
+        archives = {
+            self.location(name, layer): f"{self.root}/replaced/{_namespace(layer)}/{name}" for name, layer in tables
+        }
+        return replacing(self.spark, archives)
 
     def declare_table(
         self, name: str, layer: str | None, schema: StructType, location: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Give a catalog name to Parquet files that already exist, without touching them."""
-        table = self._release(name, layer)
+        table = self._qualify(name, layer)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if kind := self._kind(table):
+            self.spark.sql(f"DROP {kind} {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION {literal(location)}"
         )
@@ -92,6 +139,8 @@ class Warehouse:
     def publish_view(self, query: str, name: str, layer: str | None = None) -> DataFrame:
         """Create or replace a permanent view. It stores no rows, so it always shows the tables as they are."""
         view = self._qualify(name, layer)
+        if self._kind(view) == "TABLE":
+            self.spark.sql(f"DROP TABLE {view}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
@@ -101,13 +150,14 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(f'{self.root}/{namespace}')}")
         return f"{namespace}.{name}"
 
-    def _release(self, name: str, layer: str | None) -> str:
-        """The table's full name, once it is clear that re-pointing the name would delete nobody's files."""
-        table = self._qualify(name, layer)
+    def _kind(self, table: str) -> str | None:
+        """Whether a name is taken by a TABLE or a VIEW, once it is clear that re-pointing it would delete no files."""
         catalog = self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+        if not catalog.tableExists(table):
+            return None
+        if (kind := catalog.getTable(table).tableType) == "MANAGED":
             raise ValueError(f"{table} is a managed table, and replacing it would delete its data")
-        return table
+        return "VIEW" if kind == "VIEW" else "TABLE"
 
 
 def _namespace(layer: str | None) -> str:

@@ -1,8 +1,8 @@
 """Paths on any Hadoop-compatible file system, and scratch space that outlives an executor."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,34 +40,56 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {path}")
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing may be there yet."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, destination)
+    if system.exists(target) or not system.mkdirs(target.getParent()) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
+def new_version() -> str:
+    """A unique folder name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
-def replacing(spark: SparkSession, path: str, archive: str) -> Iterator[str]:
-    """A new folder to write into, which takes the place of `path` only if the block succeeds.
+def replacing(spark: SparkSession, archives: Mapping[str, str]) -> Iterator[list[str]]:
+    """For each path, a new folder to write into. They take the paths' places only if the block succeeds: all, or none.
 
-    What was at `path` is kept, in a folder of its own under `archive`, on the same file system.
+    What was at a path is kept, in a folder of its own under that path's archive, on the same file system.
     """
-    parent, _, name = path.rpartition("/")
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = f"{parent}/_{name}-{version}"
-    (system, live), (_, new), (_, old) = (_locate(spark, place) for place in (path, draft, f"{archive}/{version}"))
+    version = new_version()
+    # Readers pass over a name that begins with an underscore, unless it looks like a partition.
+    drafts = {path: f"{path.rpartition('/')[0]}/_draft-{version}-{number}" for number, path in enumerate(archives)}
     try:
-        yield draft
-        if had_table := system.exists(live):
-            make_folder(spark, archive)
-            if not system.rename(live, old):
-                raise OSError(f"cannot set {path} aside")
-        if not system.rename(new, live):
-            if had_table:
-                system.rename(old, live)
-            raise OSError(f"cannot put the new {path} in place")
+        yield list(drafts.values())
+        with ExitStack() as undo:
+            for path, draft in drafts.items():
+                steps = [(path, f"{archives[path]}/{version}")] if exists(spark, path) else []
+                for source, destination in (*steps, (draft, path)):
+                    move(spark, source, destination)
+                    undo.callback(move, spark, destination, source)
+            undo.pop_all()
     finally:
-        system.delete(new, True)
+        for draft in drafts.values():
+            system, location = _locate(spark, draft)
+            system.delete(location, True)
 
 
 def scratch_folder(spark: SparkSession, label: str, expiring: bool = False) -> str:
