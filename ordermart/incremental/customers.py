@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermart.models.gold import describe_people, first_addresses, with_order_count
 from ordermart.models.silver import stg_customers, stg_orders
-from ordermart.operators.joins import having_keys
-from ordermart.session import union_all
 from ordermart.sources.batches import BatchId, BatchLog, KeyedTable
+from ordermart.sources.clustered import Keys
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import materialize, working_folder
 
@@ -33,7 +32,8 @@ class CurrentCustomers:
         if self.people.has(batch_id):
             return
         if (previous := self.people.last_batch_id()) is not None and not self.tokens.has(previous):
-            self.tokens.replace(previous, _summed(self._with_known(self.arrivals.read([previous]))))
+            with working_folder(self.spark) as work:
+                self.tokens.replace(previous, _summed(self._with_known(previous, work)))
         customers = stg_customers(raw_customers)
         # An order is counted under its token and no person.
         orders = stg_orders(raw_orders).selectExpr("customer_id", "string(NULL) AS customer_unique_id")
@@ -41,21 +41,21 @@ class CurrentCustomers:
 
         addresses = customers.select("customer_unique_id", "customer_id", "customer_city", "customer_state")
         with working_folder(self.spark) as work:
-            gains = materialize(_gains(materialize(self._with_known(self.arrivals.read([batch_id])), work)), work)
+            gains = materialize(_gains(materialize(self._with_known(batch_id, work), work)), work)
             if previous is not None:
-                affected = union_all(rows.select("customer_unique_id") for rows in (gains, addresses))
-                known = having_keys(self.people.current(), affected, "customer_unique_id")
+                known = self.people.fetch(Keys.of("customer_unique_id", [gains, addresses], work))
                 gains = gains.unionByName(known.select(*gains.columns))
                 addresses = addresses.unionByName(known.select(*addresses.columns))
             counts = gains.groupBy("customer_unique_id").agg(F.sum("total_orders").alias("total_orders"))
-            self.people.replace(batch_id, with_order_count(first_addresses(addresses), counts))
+            people = with_order_count(first_addresses(addresses), counts)
+            self.people.replace(batch_id, describe_people(people, carry=["customer_id"]))
 
-    def _with_known(self, arrived: DataFrame) -> DataFrame:
+    def _with_known(self, batch_id: BatchId, work: str) -> DataFrame:
         """A batch's counts, which are `is_new`, and the stored counts of the same tokens."""
-        rows = arrived.withColumn("is_new", F.lit(True))
+        rows = self.arrivals.read([batch_id]).withColumn("is_new", F.lit(True))
         if not self.tokens.is_started():
             return rows
-        known = having_keys(self.tokens.current(), arrived, "customer_id")
+        known = self.tokens.fetch(Keys.of("customer_id", [rows], work))
         return rows.unionByName(known.withColumn("is_new", F.lit(False)))
 
     def read(self) -> DataFrame:

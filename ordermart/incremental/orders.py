@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.models.gold import line_facts, payment_totals, with_payments, with_person
+from ordermart.incremental.corrections import facts_of
 from ordermart.models.mart import Mart
 from ordermart.models.silver import stg_order_updates
-from ordermart.operators.joins import having_keys
 from ordermart.operators.rows import keep_first
-from ordermart.sources.batches import BatchId, KeyedTable
+from ordermart.session import side_by_side
+from ordermart.sources.batches import BatchId, KeyedLog, KeyedTable
+from ordermart.sources.clustered import Keys
 from ordermart.sources.warehouse import Warehouse
-from ordermart.storage import materialize, working_folder
+from ordermart.storage import working_folder
+
+# The models that a changed header is joined to, and the key by which each is looked up.
+_AT_REST = {"stg_order_items": "order_id", "stg_order_payments": "order_id", "stg_customers": "customer_id"}
+
+
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's cleaned update with the latest `exported_at`, then the greatest `update_id`."""
+    return keep_first(updates, ["order_id"], [F.desc("exported_at"), F.desc("update_id")])
 
 
 class CurrentOrders:
@@ -28,11 +37,15 @@ class CurrentOrders:
 
     def apply(self, batch_id: BatchId, raw_updates: DataFrame) -> None:
         """Merge a batch of raw updates. Only the orders for which it has news are written."""
-        newest = keep_first(stg_order_updates(raw_updates), ["order_id"], [F.desc("exported_at"), F.desc("update_id")])
-        held = self.table.current().dropna(subset="update_id")
-        held = held.selectExpr("order_id", "struct(exported_at, update_id) AS held_version")
-        is_news = "held_version IS NULL OR held_version < struct(exported_at, update_id)"
-        self.table.replace(batch_id, newest.join(held, "order_id", "left").where(is_news).drop("held_version"))
+        if self.table.has(batch_id):
+            return
+        updates = stg_order_updates(raw_updates)
+        with working_folder(self.table.spark) as work:
+            held = self.table.fetch(Keys.of("order_id", [updates], work)).dropna(subset="update_id")
+            held = held.selectExpr("order_id", "struct(exported_at, update_id) AS held_version")
+            is_news = "held_version IS NULL OR held_version < struct(exported_at, update_id)"
+            news = newest_updates(updates).join(held, "order_id", "left").where(is_news)
+            self.table.replace(batch_id, news.drop("held_version"))
 
     def read(self) -> DataFrame:
         """The silver columns and `update_id`, which is null for a starting row."""
@@ -40,17 +53,24 @@ class CurrentOrders:
 
 
 class CurrentFact:
-    """The order-line fact over `CurrentOrders`. A batch recomputes and rewrites only the orders that it changed."""
+    """The order-line fact over `CurrentOrders`. A batch reads, recomputes and writes only the orders that it changed.
+
+    Lines, payments and customers are those that the mart had at the start. `LiveStar` takes changes to all of them.
+    """
 
     def __init__(self, warehouse: Warehouse, mart: Mart):
         self.mart = mart
         self.orders = CurrentOrders(warehouse)
         self.table = KeyedTable(warehouse.spark, warehouse.location("current_fct_order", "gold"), ["order_id"])
+        self.at_rest = {
+            model: KeyedLog(warehouse.spark, warehouse.location(f"{model}_by_{key}", "silver"), [key])
+            for model, key in _AT_REST.items()
+        }
 
     def start(self) -> None:
-        """Store the mart's headers and fact as the starting point, unless that has been done."""
-        self.orders.start(self.mart["stg_orders"])
-        self.table.start(self.mart["fct_order"])
+        """Store the mart's fact, and by their keys the models that it rests on, unless that has been done."""
+        stores = {"stg_orders": self.orders, "fct_order": self.table, **self.at_rest}
+        side_by_side(self.mart.spark, lambda model: stores[model].start(self.mart[model]), stores)
 
     def apply(self, batch_id: BatchId, raw_updates: DataFrame) -> None:
         """Merge a batch of raw updates into the headers, then bring the changed orders' fact rows in line."""
@@ -58,14 +78,11 @@ class CurrentFact:
             return
         self.orders.apply(batch_id, raw_updates)
         # The current headers, not the batch's own: on a late retry, newer ones may have arrived in between.
-        updated = self.orders.read().dropna(subset="update_id").drop("update_id")
-        changed = having_keys(updated, self.orders.table.keys_of(batch_id), "order_id")
-        # Both steps are stored so that their size is known. A small batch is then broadcast, and no table is shuffled.
+        inputs = {"stg_orders": self.orders.table, **self.at_rest}
         with working_folder(self.mart.spark) as work:
-            headers = materialize(changed, work)
-            totals = payment_totals(having_keys(self.mart["stg_order_payments"], headers, "order_id"))
-            context = materialize(with_payments(with_person(headers, self.mart["stg_customers"]), totals), work)
-            self.table.replace(batch_id, line_facts(self.mart["stg_order_items"], context), cleared=headers)
+            changed = Keys.of("order_id", [self.orders.table.keys_of(batch_id)], work)
+            facts = facts_of(changed, lambda model, keys: inputs[model].fetch(keys), work)
+            self.table.replace(batch_id, facts, cleared=changed.values)
 
     def read(self) -> DataFrame:
         return self.table.current()

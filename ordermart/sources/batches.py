@@ -8,7 +8,7 @@ must be only one writer at a time.
 
 import re
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.joins import lookup
-from ordermart.session import small_table
+from ordermart.session import small_table, union_all
+from ordermart.sources.clustered import ROWS_PER_BUCKET, Keys, sorted_writer, write_clustered
 from ordermart.storage import make_folder, matching
 
 BatchId = int | str
@@ -102,54 +103,41 @@ class BatchLog:
         sequence = _count_commits(self.spark, self.root)
         if name != _SNAPSHOT:
             make_folder(self.spark, f"{self.root}/_attempts/{name}/{sequence}")
-        writer = rows.withColumn("_sequence", F.lit(sequence).cast("long")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{sequence:010d}/{name}", mode="overwrite")
+        numbered = rows.withColumn("_sequence", F.lit(sequence).cast("long"))
+        self._write(numbered, _Commit(sequence, name, f"{self.root}/{sequence:010d}/{name}"))
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.path, "overwrite")
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no batch has been stored at {self.root}")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        return self.spark.read.parquet(*(commit.path for commit in commits), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
-class KeyedTable(BatchLog):
-    """A table in which each batch replaces all rows of the keys that it names. A key may have many rows, or be null.
+class KeyedLog(BatchLog):
+    """An append-only table from which the rows of some values of the first key can be fetched without a scan.
 
-    A batch costs only as much as it changes. Reading lays the newest batch of each key over the last full snapshot,
-    and after `compact_after` batches a new snapshot is taken, so reading stays cheap as well.
+    It consists of the last full snapshot, which is clustered by that key, and the batches since. After `compact_after`
+    batches a new snapshot is taken, so what a fetch has to open stays bounded.
     """
 
     keys: Sequence[str]
     compact_after: int = 32
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if not self.is_started():
             self._commit(_SNAPSHOT, rows)
 
-    def replace(self, batch_id: BatchId, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
-        """Make `rows` the only rows of their keys. Keys in `cleared` lose their stored rows even without new ones."""
-        changes = rows.withColumn("_is_row", F.lit(True))
-        if cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(False).alias("_is_row"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        stored = self.append(batch_id, changes)
+    def append(self, batch_id: BatchId, rows: DataFrame) -> bool:
+        stored = super().append(batch_id, rows)
         if stored and len(self._since_snapshot()[1]) > self.compact_after:
             self.compact()
         return stored
 
-    def add(self, batch_id: BatchId, totals: DataFrame) -> bool:
-        """Add a batch's totals, one row per key, to the stored ones. Every column but the keys is summed."""
-        if self.has(batch_id):
-            return False
-        if not self.is_started():
-            return self.replace(batch_id, totals)
-        both = totals.withColumn("_is_new", F.lit(True)).unionByName(self.current(), allowMissingColumns=True)
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in self.keys)
-        summed = both.groupBy(*self.keys).agg(F.max("_is_new").alias("_is_new"), *sums)
-        return self.replace(batch_id, summed.where("_is_new").select(*totals.columns))
-
     def keys_of(self, batch_id: BatchId) -> DataFrame:
         """The keys that a stored batch changed."""
         return super().read([batch_id]).select(*self.keys).distinct()
@@ -160,18 +148,11 @@ class KeyedTable(BatchLog):
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        snapshot, batches = self._since_snapshot()
-        if not batches:
-            return self._read(snapshot).drop("_sequence")
-        changes = self._read(batches)
-        newest = changes.groupBy(*self.keys).agg(F.max("_sequence").alias("_sequence"))
-        if len(batches) > 1:
-            changes = lookup(changes, newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
-        rows = changes.where("_is_row").drop("_is_row")
-        if snapshot:
-            changed = newest.select(*self.keys)
-            rows = lookup(self._read(snapshot), changed, self.keys, "left_anti", match_nulls=True).unionByName(rows)
-        return rows.drop("_sequence")
+        return self._merged(self._read)
+
+    def fetch(self, wanted: Keys) -> DataFrame:
+        """The current rows of some keys."""
+        return self._merged(lambda commits: wanted.read(*(commit.path for commit in commits)))
 
     def current_or_empty(self, schema: StructType) -> DataFrame:
         """As `current`, but without rows if no batch has come yet."""
@@ -181,6 +162,15 @@ class KeyedTable(BatchLog):
         """Take a snapshot. The files of earlier folders are not read again, except by `keys_of` on a retry."""
         self._commit(_SNAPSHOT, self.current())
 
+    def _merged(self, read: Callable[[Sequence[_Commit]], DataFrame]) -> DataFrame:
+        return union_all(read(commits) for commits in self._since_snapshot() if commits).drop("_sequence")
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        if commit.name == _SNAPSHOT:
+            write_clustered(rows, commit.path, self.keys[0], self.rows_per_bucket)
+        else:
+            sorted_writer(rows, self.keys[0]).parquet(commit.path, "overwrite")
+
     def _since_snapshot(self) -> tuple[list[_Commit], list[_Commit]]:
         batches = []
         for sequence in reversed(range(_count_commits(self.spark, self.root))):
@@ -188,4 +178,64 @@ class KeyedTable(BatchLog):
             if commit.name == _SNAPSHOT:
                 return [commit], batches
             batches.append(commit)
+        if not batches:
+            raise FileNotFoundError(f"no batch has been stored at {self.root}")
         return [], batches
+
+
+@dataclass(frozen=True)
+class KeyedTable(KeyedLog):
+    """A table in which each batch replaces all rows of the keys that it names. A key may have many rows, or be null.
+
+    A batch costs only as much as it changes. Reading lays the newest batch of each key over the last snapshot.
+    """
+
+    def replace(self, batch_id: BatchId, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
+        """Make `rows` the only rows of their keys. Keys in `cleared` lose their stored rows even without new ones."""
+        changes = rows.withColumn("_is_row", F.lit(True))
+        if cleared is not None:
+            markers = cleared.select(*self.keys, F.lit(False).alias("_is_row"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        return self.append(batch_id, changes)
+
+    def add(self, batch_id: BatchId, totals: DataFrame) -> bool:
+        """Add a batch's totals, one row per key, to the stored ones. Every column but the keys is summed."""
+        if self.has(batch_id):
+            return False
+        if not self.is_started():
+            return self.replace(batch_id, totals)
+        both = totals.withColumn("_is_new", F.lit(True)).unionByName(self.current(), allowMissingColumns=True)
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in self.keys)
+        summed = both.groupBy(*self.keys).agg(F.max("_is_new").alias("_is_new"), *sums)
+        return self.replace(batch_id, summed.where("_is_new").select(*totals.columns))
+
+    def view_query(self, without: Collection[str] = ()) -> str:
+        """The table as it stands, as SQL for a permanent view. Later batches do not change what that shows."""
+        snapshot, batches = self._since_snapshot()
+        columns = ", ".join(self._read((batches + snapshot)[:1]).drop("_sequence", "_is_row", *without).columns)
+        held = [f"SELECT {columns}, _sequence FROM parquet.`{commit.path}`" for commit in snapshot]
+        if not batches:
+            return f"SELECT {columns} FROM ({held[0]})"
+        held.append(f"SELECT {columns}, _sequence FROM changes WHERE _is_row")
+        folders = ",".join(f"{commit.sequence:010d}/{commit.name}" for commit in batches)
+        same_key = " AND ".join(f"held.{key} <=> newest.{key}" for key in self.keys)
+        return (
+            f"WITH changes AS (SELECT * FROM parquet.`{self.root}/{{{folders}}}`),\n"
+            f"newest AS (SELECT {', '.join(self.keys)}, max(_sequence) AS _sequence FROM changes GROUP BY ALL),\n"
+            f"held AS ({' UNION ALL '.join(held)})\n"
+            f"SELECT {columns} FROM held LEFT ANTI JOIN newest ON {same_key} AND held._sequence < newest._sequence"
+        )
+
+    def _merged(self, read: Callable[[Sequence[_Commit]], DataFrame]) -> DataFrame:
+        snapshot, batches = self._since_snapshot()
+        if not batches:
+            return read(snapshot).drop("_sequence")
+        changes = read(batches)
+        newest = changes.groupBy(*self.keys).agg(F.max("_sequence").alias("_sequence"))
+        if len(batches) > 1:
+            changes = lookup(changes, newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
+        rows = changes.where("_is_row").drop("_is_row")
+        if snapshot:
+            changed = newest.select(*self.keys)
+            rows = lookup(read(snapshot), changed, self.keys, "left_anti", match_nulls=True).unionByName(rows)
+        return rows.drop("_sequence")

@@ -11,10 +11,11 @@ from ordermart.models import gold
 from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.models.orders import PAYMENT_TOLERANCE, order_balances
 from ordermart.models.silver import stg_order_items, stg_order_payments
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, salted_lookup
+from ordermart.sources.clustered import Keys, write_clustered
 from ordermart.sources.warehouse import Warehouse
-from ordermart.storage import bucketed, materialize, working_folder
-from ordermart.streaming.running import Pace, arriving, keep_adding, keep_current, run
+from ordermart.storage import bucketed, exists, make_folder, working_folder
+from ordermart.streaming.running import Pace, arriving, keep_adding, keep_current, run_batches
 
 _DAILY_KEYS = ("order_purchase_date", "customer_region")
 
@@ -24,17 +25,29 @@ def stream_fct_order(
 ) -> DataFrame:
     """Append the fact rows of arriving order lines to `gold/streamed_fct_order`, and return that table.
 
-    Orders, customers and payments are joined to each other once per start, so that a batch needs a single join.
-    Spark's file sink logs the files of each batch, which is what makes the append exactly-once.
+    Orders, customers and payments are joined to each other once per start and stored by order, so that a batch needs a
+    single join and reads only its own orders. Each batch becomes the partition `batch_id` in one rename, and a replay
+    that finds its partition does nothing, which is what makes the append exactly-once.
     """
     mart, warehouse = open_mart(spark, at_rest), Warehouse.at(spark, target)
-    location = warehouse.location("streamed_fct_order", "gold")
     lines = stg_order_items(arriving(spark, lines_folder, "raw_order_items", pace))
-    with working_folder(spark) as work:
-        context = gold.order_context(mart["stg_orders"], mart["stg_customers"], mart["stg_order_payments"])
-        facts = gold.line_facts(lines, materialize(context, work))
-        run(warehouse, "streamed_fct_order", facts.writeStream.format("parquet").option("path", location), pace)
-    return spark.read.schema(facts.schema).parquet(location)
+    context = gold.order_context(mart["stg_orders"], mart["stg_customers"], mart["stg_order_payments"])
+    location = warehouse.location("streamed_fct_order", "gold")
+    make_folder(spark, location)
+    with working_folder(spark) as stored:
+        write_clustered(context, stored, "order_id")
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            partition = (f"streamed_fct_order/batch_id={batch_id}", "gold")
+            if exists(spark, warehouse.location(*partition)):
+                return
+            with working_folder(spark) as work, warehouse.replacing_all([partition]) as (draft,):
+                own_context = Keys.of("order_id", [batch], work).read(stored)
+                gold.line_facts(batch, own_context, join=salted_lookup).write.parquet(draft)
+
+        run_batches(warehouse, "streamed_fct_order", lines, append, pace)
+    schema = gold.line_facts(lines, context).schema
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
 def revenue_headers(mart: Mart) -> DataFrame:

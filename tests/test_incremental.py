@@ -69,7 +69,7 @@ def test_fact_rows_appear_move_and_vanish_even_after_a_crash(spark, warehouse, m
     fact = CurrentFact(warehouse, mart)
     fact.start()
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("ordermart.incremental.orders.line_facts", crash)
+        patch.setattr("ordermart.incremental.orders.facts_of", crash)
         fact.apply("first", first)
     fact.apply("second", second)
     CurrentFact(warehouse, mart).apply("first", first)
