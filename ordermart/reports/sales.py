@@ -15,6 +15,8 @@ from ordermart.operators.rows import top_per_key
 from ordermart.reports.star import dated_star, products, star, summarize
 from ordermart.storage import materialize
 
+_SALES_BY = ("month_start_date", "customer_region", "category")
+
 
 def star_query(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders, customers, revenue, freight and late rate by month, customer region and product category."""
@@ -26,7 +28,34 @@ def star_query(spark: SparkSession, source: Source) -> DataFrame:
         "freight": total("item_freight_value"),
         "late_rate": F.avg("is_delivery_delayed"),
     }
-    return summarize(open_mart(spark, source), ["month_start_date", "customer_region", "category"], measures)
+    return summarize(open_mart(spark, source), _SALES_BY, measures)
+
+
+def sales_and_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """`star_query` with the money `paid`. An order's total counts once in each group that has any of its lines."""
+    sets = [[*_SALES_BY, "order_id"], [*_SALES_BY, "customer_pk"]]
+    members = star(open_mart(spark, source), *_SALES_BY).groupingSets(sets, *_SALES_BY, "order_id", "customer_pk")
+    # One pass reduces each group to a row for each of its orders and a row for each of its customers.
+    reduced = members.agg(
+        (F.grouping("order_id") == 0).alias("is_order"),
+        F.count("*").alias("lines"),
+        F.sum("item_price").alias("price"),
+        F.sum("item_freight_value").alias("freight"),
+        F.sum("is_delivery_delayed").alias("late"),
+        F.max("total_order_payment_value").alias("paid"),
+    )
+    lines, price, freight, late, paid = (
+        F.sum(F.when(F.col("is_order"), F.col(name))) for name in ("lines", "price", "freight", "late", "paid")
+    )
+    return reduced.groupBy(*_SALES_BY).agg(
+        lines.alias("items"),
+        F.count_if("is_order").alias("orders"),
+        F.count_if(~F.col("is_order")).alias("customers"),
+        as_total(price).alias("revenue"),
+        as_total(freight).alias("freight"),
+        ratio(late, lines).alias("late_rate"),
+        as_total(paid).alias("paid"),
+    )
 
 
 def sales_geography_rollup(spark: SparkSession, source: Source) -> DataFrame:

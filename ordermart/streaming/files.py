@@ -1,5 +1,7 @@
 """Loading CSV exports into bronze as they land."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ordermart.sources.exports import (
     bind_records,
     drop_id,
     file_names,
+    loaded_rows,
     record_counts,
 )
 from ordermart.sources.loader import store_files
@@ -38,7 +41,39 @@ def stream_ingest_files(
     fate. A file fills exactly one partition of its table, so a replayed batch overwrites its own rows.
     """
     warehouse = Warehouse.at(spark, target)
-    log = BatchLog(spark, warehouse.location("file_log", "bronze"))
+    log = follow_exports(warehouse, "bronze_files", "file_log", exports_folder, pace, manifest, max_bad_records)
+    if not log.is_started():
+        tables = small_table(spark, [(entry.table,) for entry in manifest], "table_name string")
+        return tables.selectExpr("table_name", *(f"0L AS {name}" for name in _SUMMARY))
+    fates = log.read().groupBy("table_name").agg(
+        F.count_if("is_loaded").alias("files_loaded"),
+        F.count_if(~F.col("is_loaded")).alias("files_rejected"),
+        F.sum("bad_records").alias("bad_records"),
+    )
+    stored = union_all(
+        spark.read.schema(entry.layout.schema)
+        .parquet(warehouse.location(entry.table, "bronze"))
+        .selectExpr(f"'{entry.table}' AS table_name", "count(*) AS rows_loaded")
+        for entry in manifest
+    )
+    return stored.join(fates, "table_name", "left").fillna(0).select("table_name", *_SUMMARY)
+
+
+def follow_exports(
+    warehouse: Warehouse,
+    name: str,
+    log_name: str,
+    exports_folder: str,
+    pace: Pace,
+    manifest: Manifest,
+    max_bad_records: int,
+    then: Callable[[int, Mapping[str, DataFrame]], None] | None = None,
+) -> BatchLog:
+    """Run the stream `name`, which loads landing files into bronze, and return the log of their fates.
+
+    `then` is given each batch's id and new rows, by table, before the batch counts as done. It must be safe to repeat.
+    """
+    spark, log = warehouse.spark, BatchLog(warehouse.spark, warehouse.location(log_name, "bronze"))
     tables = small_table(
         spark, [(entry.file_name, entry.table) for entry in manifest], "file_name string, table_name string"
     )
@@ -60,22 +95,13 @@ def stream_ingest_files(
             )
             fates = materialize(fates, work)
             store_files(warehouse, records, manifest, fates.where("is_loaded"))
+            if then:
+                filled = fates.where("is_loaded AND rows_loaded > 0")
+                (names,) = filled.agg(F.collect_set("table_name")).first()
+                entries = (entry for entry in manifest if entry.table in names)
+                then(batch_id, {entry.table: loaded_rows(records, entry, filled) for entry in entries})
             log.append(batch_id, fates.withColumn("rows_loaded", F.expr("if(is_loaded, rows_loaded, 0)")))
 
     lines = scan_lines(pace.reader(spark), f"{absolute(spark, exports_folder)}/[-0-9]*", file_names(manifest))
-    run_batches(warehouse, "bronze_files", lines.where(F.col("path").rlike(f"/{DROP_NAME}/[^/]*$")), load, pace)
-
-    if not log.is_started():
-        return tables.selectExpr("table_name", *(f"0L AS {name}" for name in _SUMMARY))
-    fates = log.read().groupBy("table_name").agg(
-        F.count_if("is_loaded").alias("files_loaded"),
-        F.count_if(~F.col("is_loaded")).alias("files_rejected"),
-        F.sum("bad_records").alias("bad_records"),
-    )
-    stored = union_all(
-        spark.read.schema(entry.layout.schema)
-        .parquet(warehouse.location(entry.table, "bronze"))
-        .selectExpr(f"'{entry.table}' AS table_name", "count(*) AS rows_loaded")
-        for entry in manifest
-    )
-    return stored.join(fates, "table_name", "left").fillna(0).select("table_name", *_SUMMARY)
+    run_batches(warehouse, name, lines.where(F.col("path").rlike(f"/{DROP_NAME}/[^/]*$")), load, pace)
+    return log

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -94,6 +94,32 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def database_of(tables: Mapping[str, pa.Table]) -> duckdb.DuckDBPyConnection:
+    """DuckDB over some bronze tables in memory. The others are empty."""
+    database = duckdb.connect()
+    for name in SOURCES:
+        database.register(name, tables[name] if name in tables else arrow_table(name, []))
+    return database
+
+
+def forget_last_commit(target: Path) -> None:
+    """Leave the checkpoint as a crash after the last batch's output would: Spark has to run that batch again."""
+    (commits,) = target.glob("checkpoints/*/commits")
+    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def failing_before(*tables: str) -> Callable[[str], None]:
+    """A `before_write` hook that stops a run at some tables."""
+
+    def stop(table: str) -> None:
+        if table in tables:
+            raise OSError(f"made-up failure before {table}")
+
+    return stop
+
+
 def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return tuple((value is None, round(value, 6) if isinstance(value, float) else value) for value in row)

@@ -15,19 +15,11 @@ from ordermart.streaming.files import stream_ingest_files
 from ordermart.streaming.headers import daily_defects, stream_order_state, stream_quality_monitor, stream_status_counts
 from ordermart.streaming.lines import stream_daily_revenue, stream_fct_order, stream_order_settlement
 from ordermart.streaming.running import Pace
-from tests.support import arrow_table, assert_matches_sql, at, land, records, rows_of, write_files
+from tests.support import arrow_table, assert_matches_sql, at, forget_last_commit, land, records, rows_of, write_files
 
 PACE = Pace(max_files_per_batch=1, state_partitions=2)
 
 
-def forget_last_commit(target):
-    """Leave the checkpoint as a crash after the last batch's output would: Spark has to run that batch again."""
-    (commits,) = target.glob("checkpoints/*/commits")
-    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.fixture
 def replay(spark, awkward, tmp_path):
     def run(job, tables, *at_rest):
