@@ -1,25 +1,28 @@
 """From CSV exports to a tested star in one run."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.mart import Mart
 from ordermart.plans.build import build_models
-from ordermart.quality.checks import all_passed
-from ordermart.quality.suite import quality_report
+from ordermart.quality.checks import all_passed, evaluate
+from ordermart.quality.observed import WriteMetrics
+from ordermart.quality.suite import STANDARD_CHECKS
 from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest
-from ordermart.sources.loader import ingest_bronze
+from ordermart.sources.loader import load_declared
 from ordermart.sources.warehouse import BeforeWrite, Warehouse
 
 
 @dataclass(frozen=True)
 class EltRun:
-    """What a run published, and its two stored reports."""
+    """What a run published, its two stored reports, and how many rows it wrote to each table."""
 
     mart: Mart
     load_report: DataFrame
     quality_report: DataFrame
+    rows_written: Mapping[str, int]
 
     @property
     def passed(self) -> bool:
@@ -38,10 +41,13 @@ def run_elt(
 
     Failed files and failing assertions are reported and block nothing. Any other error reaches the caller. Every step
     replaces its own earlier output, so the way to recover from a stopped run is to start it again on the same target.
+
+    Rows are counted, and the fact's row checks evaluated, by the writes themselves.
     """
-    warehouse = Warehouse.at(spark, target, before_write)
-    load_report = ingest_bronze(spark, exports, warehouse.root, manifest, max_bad_records, before_write)
+    metrics = WriteMetrics(STANDARD_CHECKS)
+    warehouse = Warehouse.at(spark, target, before_write, metrics)
+    load_report = load_declared(warehouse, exports, manifest, max_bad_records)
     build_models(warehouse)
-    # By path, because the catalog's names follow whichever target was built last.
-    mart = Mart.over(spark, f"{warehouse.root}/bronze", f"{warehouse.root}/gold")
-    return EltRun(mart, load_report, warehouse.publish_table(quality_report(spark, mart), "quality_report", "quality"))
+    mart = Mart.at(warehouse)
+    report = warehouse.publish_table(evaluate(mart, STANDARD_CHECKS, metrics.failures()), "quality_report", "quality")
+    return EltRun(mart, load_report, report, metrics.rows_written())

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import literal
 from ordermart.models.mart import Mart
-from ordermart.operators.joins import common_type
+from ordermart.operators.joins import common_type, hot_keys, salted_lookup
 from ordermart.operators.rows import label_rows
 from ordermart.session import small_table, union_all
+from ordermart.storage import materialize
 
 Tables = Mart | Mapping[str, DataFrame]
 
+BROKEN = "broken_assertions"
+
 
 class Probe(NamedTuple):
     """Which rows of a model a check wants counted, and by which key, both as SQL text."""
@@ -47,6 +50,12 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """The offending rows or values, for inspection. There are none if the check passes."""
 
+    def blame(self, rows: DataFrame, tables: Tables, flag: str, within: str | None = None) -> DataFrame:
+        """The model's `rows` with a `flag` that is true for those that have an offending value."""
+        # Stored, so that the values are broadcast while they are few. Otherwise the rows of a hot one are spread.
+        offending = materialize(self.violations(tables).select(self.column, F.lit(True).alias(flag)), within)
+        return salted_lookup(rows, offending, self.column, hot=hot_keys(tables[self.model], self.column))
+
 
 class RowCheck(Check):
     """A check that each row passes or fails by itself."""
@@ -63,6 +72,9 @@ class RowCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.model].where(self.violated())
 
+    def blame(self, rows: DataFrame, tables: Tables, flag: str, within: str | None = None) -> DataFrame:
+        return rows.withColumn(flag, F.expr(self.violated()))
+
 
 class NotNull(RowCheck):
     name = "not_null"
@@ -172,15 +184,35 @@ def describe(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return small_table(spark, rows, "check int, model string, column_name string, check_name string")
 
 
-def evaluate(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its `failures` and whether it `passed`. A failing check is a row, not an error."""
-    by_rule = defaultdict(list)
-    for index, check in enumerate(checks):
-        by_rule[check.failures].append(str(index))
-    cases = " ".join(f"WHEN check IN ({', '.join(indexes)}) THEN {rule}" for rule, indexes in by_rule.items())
-    found = tally(tables, checks).groupBy("check").agg(F.expr(f"sum(CASE {cases} END) AS failures"))
-    report = describe(found.sparkSession, checks).join(found, "check", "left").fillna({"failures": 0})
-    return report.drop("check").withColumn("passed", F.col("failures") == 0)
+def evaluate(tables: Tables, checks: Sequence[Check], known: Mapping[Check, int] | None = None) -> DataFrame:
+    """One row per check, with its `failures` and whether it `passed`. A failing check is a row, not an error.
+
+    Checks whose failures are `known`, as from the write of their model, are reported without reading anything for them.
+    """
+    known, reports = known or {}, []
+    if pending := [check for check in checks if check not in known]:
+        by_rule = defaultdict(list)
+        for index, check in enumerate(pending):
+            by_rule[check.failures].append(str(index))
+        cases = " ".join(f"WHEN check IN ({', '.join(indexes)}) THEN {rule}" for rule, indexes in by_rule.items())
+        found = tally(tables, pending).groupBy("check").agg(F.expr(f"sum(CASE {cases} END) AS failures"))
+        reports.append(describe(found.sparkSession, pending).join(found, "check", "left").drop("check"))
+    if settled := [(check.model, check.column, check.name, known[check]) for check in checks if check in known]:
+        schema = "model string, column_name string, check_name string, failures long"
+        reports.append(small_table(tables[checks[0].model].sparkSession, settled, schema))
+    return union_all(reports).fillna({"failures": 0}).withColumn("passed", F.col("failures") == 0)
+
+
+def with_broken_assertions(tables: Tables, model: str, checks: Sequence[Check], within: str | None = None) -> DataFrame:
+    """A model's rows, each once, with its `broken_assertions` among `checks`, such as 'unique(order_id)'.
+
+    The rows for which that list is empty pass all the checks. So every row that shares a unique value is blamed.
+    """
+    rows, flags = tables[model], {f"_breaks_{index}": check for index, check in enumerate(checks)}
+    for flag, check in flags.items():
+        rows = check.blame(rows, tables, flag, within)
+    labels = F.array(*(F.when(F.col(flag), f"{check.name}({check.column})") for flag, check in flags.items()))
+    return rows.withColumn(BROKEN, F.array_compact(labels.cast("array<string>"))).drop(*flags)
 
 
 def all_passed(report: DataFrame) -> bool:
