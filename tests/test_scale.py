@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs import JOBS
 from ordermart.models.mart import Mart
-from ordermart.plans.steps import lines_with_payments
+from ordermart.models.payments import allocate_payments
+from ordermart.plans.steps import lines_with_header, lines_with_payments
 from ordermart.reports.sales import top_products_per_category
 from ordermart.sources.exports import MANIFEST, read_files, table_rows, verdicts
 from ordermart.sources.schemas import BRONZE
@@ -67,7 +68,18 @@ def test_a_hot_order_is_split_even_if_lines_are_then_grouped_by_order(spark, as_
     assert re.search(r"Join\S* .*order_id.*_salt.* Inner", plan)
 
 
-@pytest.mark.parametrize("joined", [lambda mart: mart["fct_order"], lambda mart: lines_with_payments(mart.spark, mart)])
+@pytest.mark.parametrize(
+    "joined",
+    [
+        lambda mart: mart["fct_order"],
+        lambda mart: lines_with_payments(mart.spark, mart),
+        lambda mart: lines_with_header(mart.spark, mart),
+        lambda mart: allocate_payments(mart["stg_order_items"], mart["stg_order_payments"]).where(
+            "items > 0 AND allocated_paid >= 0"
+        ),
+    ],
+    ids=["fact", "payments", "header", "allocation"],
+)
 def test_a_hot_order_of_identical_lines_is_spread_under_default_skew_settings(spark, as_if_large, joined):
     mart = with_hot_key(spark, "raw_order_items", "order_id")
     with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
