@@ -1,6 +1,7 @@
 """Load, build, test and query an order warehouse.
 
-`run`, `ingest`, `vet` and `test` exit with status 1 if a file is over its bad-record budget or an assertion fails.
+`run`, `ingest`, `vet` and `test` exit with status 1 if a file is over its bad-record budget or an assertion fails, and
+`diff` if the tables differ.
 """
 
 import argparse
@@ -11,18 +12,33 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.incremental.star import LiveStar
 from ordermart.jobs import JOBS, STREAMS
 from ordermart.models.mart import Mart
 from ordermart.plans.build import build_warehouse
+from ordermart.plans.certify import Release
 from ordermart.plans.elt import run_elt
+from ordermart.plans.replace import replace_warehouse
+from ordermart.plans.withdraw import withdraw_drops
 from ordermart.quality.checks import all_passed
+from ordermart.quality.comparisons import compare_tables
 from ordermart.quality.suite import extended_quality_report, quality_report
-from ordermart.session import build_session
+from ordermart.reports.tracing import store_for_tracing, trace_orders
+from ordermart.session import build_session, small_table
+from ordermart.sources.evolution import as_declared
 from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest
 from ordermart.sources.loader import all_loaded, ingest_bronze, reload_bronze, vet_exports
+from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import materialize
 from ordermart.streaming.running import Pace
 
+# What a target can hold besides a built warehouse, and how each is opened.
+_OTHER_TABLES = {
+    "certified": lambda spark, target: Release.certified(spark, target).mart(),
+    "live": lambda spark, target: LiveStar(Warehouse.at(spark, target)).mart(),
+    "detected": as_declared,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
@@ -78,6 +94,33 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return all_loaded(run.load_report) and run.passed
 
 
+def _replace(spark: SparkSession, options: argparse.Namespace) -> bool:
+    manifest, budget = _manifest(options), options.max_bad_records
+    _show(replace_warehouse(spark, options.exports, options.target, manifest, budget), options)
+    return True
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> bool:
+    _show(withdraw_drops(spark, options.target, options.drops), options)
+    return True
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> bool:
+    differences = materialize(compare_tables(spark, options.old, options.new, options.key))
+    _show(differences, options)
+    return differences.isEmpty()
+
+
+def _trace(spark: SparkSession, options: argparse.Namespace) -> bool:
+    if options.store:
+        store_for_tracing(spark, _mart(spark, options), options.target)
+    trace = trace_orders(spark, options.target, small_table(spark, zip(options.orders), "order_id string"))
+    for name, rows in {**trace.rows, "summary": trace.summary()}.items():
+        print(name)
+        _show(rows, options)
+    return True
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
     job = JOBS[options.name]
     stores = {"target": options.target} if "target" in inspect.signature(job).parameters else {}
@@ -103,6 +146,8 @@ def _followed_folders(stream: str) -> list[str]:
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace, use_gold: bool = True) -> Mart:
+    if options.tables in _OTHER_TABLES:
+        return _OTHER_TABLES[options.tables](spark, options.target)
     return Mart.over(spark, _bronze_folder(options), f"{options.target}/gold" if use_gold else None)
 
 
@@ -128,10 +173,12 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
+    session.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--target", required=True, help="the warehouse folder")
-    common.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
-    common.add_argument("--rows", type=int, default=50, help="how many result rows to print")
 
     loading = argparse.ArgumentParser(add_help=False, parents=[common])
     loading.add_argument("exports", help="a folder of CSV files, or of numbered folders of them")
@@ -140,8 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         "--file", type=_table_and_file, action="append", default=[], metavar="TABLE=FILE", help="an export's file name"
     )
 
-    reading = argparse.ArgumentParser(add_help=False, parents=[common])
-    reading.add_argument("--bronze", help="a folder of bronze tables, if they are not the target's own")
+    building = argparse.ArgumentParser(add_help=False, parents=[common])
+    building.add_argument("--bronze", help="a folder of bronze tables, if they are not the target's own")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[building])
+    reading.add_argument("--tables", choices=["built", *_OTHER_TABLES], default="built", help="which tables to read")
 
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -151,7 +201,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(run=_ingest)
     commands.add_parser("reload", parents=[loading], help="replace whole bronze tables").set_defaults(run=_reload)
     commands.add_parser("vet", parents=[loading], help="count and set aside bad records").set_defaults(run=_vet)
-    commands.add_parser("build", parents=[reading], help="publish silver and gold").set_defaults(run=_build)
+    commands.add_parser("build", parents=[building], help="publish silver and gold").set_defaults(run=_build)
+    swap = commands.add_parser("replace", parents=[loading], help="replace all of bronze and gold, or nothing")
+    swap.set_defaults(run=_replace)
+    withdraw = commands.add_parser("withdraw", parents=[common], help="take drops back out, and correct the star")
+    withdraw.add_argument("drops", nargs="+", type=int, metavar="DROP", help="a drop's number")
+    withdraw.set_defaults(run=_withdraw)
+    diff = commands.add_parser("diff", parents=[session], help="compare two stored tables row by row")
+    diff.add_argument("old", help="a Parquet path or a table name")
+    diff.add_argument("new", help="a Parquet path or a table name")
+    diff.add_argument("--key", action="append", required=True, help="a key column")
+    diff.set_defaults(run=_diff)
+    trace = commands.add_parser("trace", parents=[reading], help="show all stored rows of some orders")
+    trace.add_argument("orders", nargs="*", metavar="ORDER_ID")
+    trace.add_argument("--store", action="store_true", help="first lay the tables out for tracing, as they are now")
+    trace.set_defaults(run=_trace)
     test = commands.add_parser("test", parents=[reading], help="evaluate the assertions")
     test.add_argument("--extended", action="store_true", help="add three stricter assertions")
     test.set_defaults(run=_test)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from ordermart.learning import delivery as delivery_models
 from ordermart.learning import demand, recommendations, reviews, zones
 from ordermart.models import geography, orders, people
-from ordermart.plans import build
-from ordermart.quality import audits, profiles, refinements, suite
+from ordermart.models import payments as allocation
+from ordermart.plans import build, certify
+from ordermart.quality import audits, comparisons, profiles, refinements, suite
 from ordermart.reports import customers, delivery, distances, payments, sales
-from ordermart.streaming import files, headers, lines
+from ordermart.streaming import files, headers, lines, star
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -20,6 +21,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         build.publish_dim_sellers,
         build.publish_fct_order,
         build.publish_partitioned_fact,
+        certify.certified_star,
+        allocation.payment_allocation,
         geography.zip_centroids,
         orders.latest_review_per_order,
         orders.order_status_history,
@@ -38,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.fact_loss_audit,
         audits.star_integrity_audit,
         audits.payment_reconciliation,
+        comparisons.fact_diff,
         refinements.validate_coordinates,
         refinements.validate_review_score,
         refinements.validate_seller_state,
@@ -81,6 +85,7 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     stream.__name__: stream
     for stream in (
         files.stream_ingest_files,
+        star.stream_star,
         headers.stream_quality_monitor,
         headers.stream_order_state,
         headers.stream_status_counts,

@@ -90,6 +90,12 @@ def test_an_empty_export_folder_loads_nothing_and_a_missing_one_is_an_error(spar
         ingest_bronze(spark, str(tmp_path / "typo"), target)
 
 
+def test_no_exponent_in_a_price_stops_a_load(spark, tmp_path, target):
+    folder = write_files(tmp_path / "data", {"order_items.csv": "price\n1e-999999999\n0e50\n125e-2\n"})
+    assert rows_of(ingest_bronze(spark, folder, target, [ITEMS])) == [(0, "raw_order_items", "loaded", 2, 1)]
+    assert rows_of(spark.table("bronze.raw_order_items"), "price") == [(0,), (1.25,)]
+
+
 def test_full_exports_replace_whole_tables(spark, tmp_path, exports, target):
     manifest = [*THREE_TABLES, MANIFEST[3]]
     assert rows_of(reload_bronze(spark, exports, target, manifest)) == [
@@ -141,6 +147,7 @@ def test_a_run_that_was_stopped_twice_ends_like_any_other(spark, exports, target
     assert [run.mart[name].count() for name in BRONZE] == [3, 2, 0, 0, 2, 0, 0, 0, 1]
     assert [run.mart[name].count() for name in GOLD] == [1, 0, 4017, 2]
     assert run.passed and spark.table("quality.quality_report").count() == 39
+    assert [run.rows_written[name] for name in (*BRONZE, *GOLD)] == [3, 2, 0, 0, 2, 0, 0, 0, 1, 1, 0, 4017, 2]
 
     stored = Mart.over(spark, f"{target}/bronze", f"{target}/gold")
     assert all("/gold/fct_order/" in path for path in stored["fct_order"].inputFiles())
@@ -170,7 +177,7 @@ def test_the_command_line_follows_a_folder(spark, tmp_path, awkward, target, cap
     land(tmp_path / "lines", pq.read_table(f"{awkward}/raw_order_items.parquet"))
     arguments = [str(tmp_path / "lines"), "--target", target, "--bronze", awkward]
     assert main(["stream", "stream_fct_order", *arguments]) == 0
-    stored = spark.read.parquet(f"{target}/gold/streamed_fct_order")
+    stored = spark.read.parquet(f"{target}/gold/streamed_fct_order").drop("batch_id")
     assert rows_of(stored) == rows_of(Mart.over(spark, awkward)["fct_order"])
     with pytest.raises(SystemExit):
         main(["stream", "stream_order_settlement", *arguments])
