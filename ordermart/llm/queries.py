@@ -1,10 +1,11 @@
 """Each operator applied, with production settings, to a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and
-`embeddings` (vec_id, embedding). Bulky outputs are reported as counts and digests.
+`embeddings` (vec_id, embedding, label). Bulky outputs are reported as counts and digests.
 """
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from ordermart.llm.labelled import is_held_out
 from ordermart.llm.licenses import common_notices, find_licenses
 from ordermart.llm.neighbours import embedding_duplicates
 from ordermart.llm.packing import cut_into_pieces, pack
+from ordermart.llm.pivot_search import build_pivot_table, top_inner_products
 from ordermart.llm.quality import score_quality, train_quality
 from ordermart.llm.secret_scan import SHAPED_KINDS, find_secrets
 from ordermart.llm.token_files import read_token_files, write_token_files
 from ordermart.llm.toxicity import score_toxicity, train_toxicity
-from ordermart.storage import scratch_folder
+from ordermart.llm.vector_codes import encode_vectors, train_codebooks
+from ordermart.operators.joins import salted_lookup
+from ordermart.storage import materialize, scratch_folder
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
+QUERY_EVERY = 50
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,6 +105,26 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicates(table(spark, folder, "embeddings"))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code and its error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = table(spark, folder, "embeddings")
+    codebooks = train_codebooks(embeddings)
+    coded = materialize(encode_vectors(embeddings, codebooks, carry=["label"]))
+    # As JSON, a null label is a key like any other.
+    coded = coded.withColumn("label", F.to_json(F.struct("label")))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return salted_lookup(coded, by_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products, among all other vectors, of every vector whose id is divisible by 50."""
+    embeddings = table(spark, folder, "embeddings")
+    return top_inner_products(build_pivot_table(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The common license notices in each document."""
     return find_licenses(table(spark, folder, "documents"), common_notices(spark))

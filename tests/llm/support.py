@@ -1,5 +1,6 @@
 """Small corpora, and plain-Python definitions to hold the operators against."""
 
+import math
 import random
 import re
 import string
@@ -29,12 +30,29 @@ ODD_ROWS = [
     (9007, "x" * 20_000),
 ]
 
+UNUSABLE_VECTORS = [(-4, None), (-3, [1.0, None]), (-2, [math.nan, 1.0]), (-1, [1.0, -math.inf])]
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     table = small_table(spark, rows, "doc_id long, text string")
     return table.selectExpr("*", *(f"'clash' AS `{name}`" for name in CLASHING)).repartition(partitions)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    table = small_table(spark, rows, "vec_id long, embedding array<double>")
+    clashing = ("components", "distances", "position", "part", "code", "error", "rank", "score", "query_block", "x")
+    return table.selectExpr("*", *(f"'clash' AS `{name}`" for name in clashing)).repartition(3)
+
+
+def scaled(rows: Iterable[tuple], scale: int, length: int) -> list[tuple]:
+    """The usable vectors as integers, filled up with zeros."""
+    return [
+        (vec_id, [math.floor(x * scale) for x in vector] + [0] * (length - len(vector)))
+        for vec_id, vector in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
 def sample_rows(name: str, *columns: str, scale: str = "sf0.001") -> list[tuple]:
     table = pq.read_table(f"{data_folder(scale)}/{name}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in table.columns)))
