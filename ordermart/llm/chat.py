@@ -10,17 +10,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import map_partitions
-from ordermart.storage import materialize
-
-TURNS_PER_RECORD = 256
+from ordermart.llm.conversations import TURNS_PER_PART, fold_parts, gather_turns
 
 _SPANS = "array<struct<start:int,end:int>>"
 
@@ -51,29 +45,37 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_role: str = "assistant",
-    turns_per_record: int = TURNS_PER_RECORD,
+    turns_per_record: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Turns (`conv_id`, `turn`, `role`, `text`) as records: `conv_id`, `part`, `formatted` and `loss_spans`.
 
     `loss_spans` holds the `start` and `end`, in code points with the end excluded, of each text of `trained_role`.
-    A conversation is cut into parts every `turns_per_record` turn numbers, so that no task gathers a very long one.
-    Its parts in order make up the whole.
+    A conversation of more than `turns_per_record` rows is cut into parts of that many, so that no task gathers a very
+    long one; only others have `is_whole`. Joined in order, the parts are exactly the uncut text. So a part may begin
+    inside a message, whose role is then its `open_role`.
 
-    Null roles and texts are empty. Turns without a number come last, in a part of their own. Turns with the same number
-    are ordered by role and text, and repeated rows are all kept. Rows without a `conv_id` form one conversation.
+    Null roles and texts are empty, and no text is cut. Turns without a number come last. Turns with the same number are
+    ordered by role and text, and repeated rows are all kept. Rows without a `conv_id` form one conversation. Other
+    columns are ignored, and an empty table gives no records.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(2**63 - 1)).alias("part")
-    rows = turns.select("conv_id", part, F.struct("turn", role, text).alias("turn"))
-    records = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = turns.select("conv_id", F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    whole, cut = gather_turns(rows, turns_per_record)
+    records = whole.withColumn("is_whole", F.lit(True))
+    if cut is not None:
+        records = records.unionByName(cut.withColumn("is_whole", F.lit(False)))
+    begins_inside = F.expr("before.role <=> turns[0].role")
+    ends_inside = F.expr("after.role <=> element_at(turns, -1).role")
     escaped = F.transform("turns", lambda turn: _message(turn.role, F.array(template.escaped(turn.text))))
     records = records.withColumn("messages", _merge_adjacent(escaped))
 
     def header(message: Column) -> Column:
         return F.concat(F.lit(template.start), template.escaped(message.role), F.lit(template.separator))
 
-    def rendered(message: Column) -> Column:
-        return F.concat(header(message), F.array_join(message.texts, template.next_turn), F.lit(template.end))
+    def rendered(message: Column, place: Column) -> Column:
+        opening = F.when((place == 0) & begins_inside, template.next_turn).otherwise(header(message))
+        closing = F.when((place == F.size("messages") - 1) & ends_inside, "").otherwise(template.end)
+        return F.concat(opening, F.array_join(message.texts, template.next_turn), closing)
 
     def past_message(so_far: Column, message: Column) -> Column:
         def past_text(state: Column, text: Column) -> Column:
@@ -88,18 +90,30 @@ def format_conversations(
         opened = _cursor(so_far.position + F.length(header(message)), so_far.spans)
         return F.aggregate(message.texts, opened, past_text, closed)
 
-    spans = F.aggregate("messages", _cursor(F.lit(0), F.array().cast(_SPANS)), past_message, lambda state: state.spans)
-    formatted = F.array_join(F.transform("messages", rendered), "")
-    return records.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
+    # The cursor allows every message a header, so it starts that much earlier where the first one has none.
+    start = F.when(begins_inside, len(template.next_turn) - F.length(header(F.col("turns")[0]))).otherwise(0)
+    spans = F.aggregate("messages", _cursor(start, F.array().cast(_SPANS)), past_message, lambda state: state.spans)
+    return records.select(
+        "conv_id",
+        "part",
+        F.array_join(F.transform("messages", rendered), "").alias("formatted"),
+        spans.alias("loss_spans"),
+        F.when(begins_inside, F.col("before.role")).alias("open_role"),
+        "is_whole",
+    )
 
 
-def parsed_turns(formatted: Column, template: Template = Template()) -> Column:
-    """The original turns of a record, as an array of `role` and `text`."""
+def parsed_turns(formatted: Column, template: Template = Template(), open_role: Column | None = None) -> Column:
+    """The original turns of a record, as an array of `role` and `text`. Any before a header have the `open_role`."""
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, template.separator, 1)
-        role = template.unescaped(F.substring_index(header, template.start, -1))
-        texts = F.split(F.substring_index(message, template.separator, -1), re.escape(template.next_turn))
+        has_header = message.startswith(template.start)
+        named = template.unescaped(F.substring_index(header, template.start, -1))
+        role = F.when(has_header, named).otherwise(open_role)
+        body = F.when(has_header, F.substring_index(message, template.separator, -1))
+        body = body.otherwise(F.substr(message, F.lit(len(template.next_turn) + 1)))
+        texts = F.split(body, re.escape(template.next_turn))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), template.unescaped(text).alias("text")))
 
     messages = F.filter(F.split(formatted, re.escape(template.end)), lambda message: message != "")
@@ -119,21 +133,17 @@ def conversation_digests(records: DataFrame, template: Template = Template()) ->
     put together from parts, their records stream through it in order, a batch at a time. Rows without a `conv_id` form
     one conversation.
     """
-    cut = materialize(records.groupBy("conv_id").count().where("count > 1").select(F.col("conv_id").alias("cut_id")))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-
-    def read_back(how: str) -> DataFrame:
-        chosen = records.join(cut, F.expr("conv_id <=> cut_id"), how)
-        return chosen.withColumn("turns", parsed_turns(F.col("formatted"), template)).select(
-            "conv_id",
-            "part",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.array_join(lines, "").alias("lines"),
-            text_under_loss(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
-            F.length("formatted").cast("long").alias("formatted_chars"),
-        )
-
-    single = read_back("left_anti").select(
+    read_back = records.withColumn("turns", parsed_turns(F.col("formatted"), template, F.col("open_role"))).select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        text_under_loss(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    single = read_back.where("is_whole").select(
         "conv_id",
         "n_turns",
         F.sha2("lines", 256).alias("turns_sha256"),
@@ -141,20 +151,16 @@ def conversation_digests(records: DataFrame, template: Template = Template()) ->
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
-    in_order = read_back("left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return single.union(map_partitions(in_order, _digest_parts, single.schema.toNullable()))
-
-
-def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
-    for conv_id, own in groupby(parts, itemgetter("conv_id")):
-        turns, loss, sizes = sha256(), sha256(), Counter()
-        for part in own:
-            turns.update(part["lines"].encode())
-            loss.update(part["loss"].encode())
-            sizes.update(turns=part["n_turns"], loss=len(part["loss"]), formatted=part["formatted_chars"])
-        described = conv_id, sizes["turns"], turns.hexdigest(), sizes["loss"], loss.hexdigest(), sizes["formatted"]
-        yield [[value] for value in described]
+    return single.union(fold_parts(read_back.where("NOT is_whole"), _digest_parts, single.schema.toNullable()))
+
+
+def _digest_parts(parts: Iterator[dict]) -> Iterator[tuple]:
+    turns, loss, sizes = sha256(), sha256(), Counter()
+    for part in parts:
+        turns.update(part["lines"].encode())
+        loss.update(part["loss"].encode())
+        sizes.update(turns=part["n_turns"], loss=len(part["loss"]), formatted=part["formatted_chars"])
+    yield sizes["turns"], turns.hexdigest(), sizes["loss"], loss.hexdigest(), sizes["formatted"]
 
 
 def _message(role: Column, texts: Column) -> Column:

@@ -87,6 +87,24 @@ def test_digests_do_not_depend_on_where_conversations_are_cut(spark):
     assert rows_of(whole) == rows_of(cut) and cut.count() == 4
 
 
+def test_the_text_and_its_mask_are_the_same_for_any_numbering_and_record_size(spark):
+    roles = ["user", "assistant", "assistant", "assistant", "assistant", "user", "user", "assistant"]
+    numberings = [range(8), range(253, 261), range(1000, 9000, 1000)]
+    rows = [
+        (conv_id, turn, role, "é" * place)
+        for conv_id, numbers in enumerate(numberings)
+        for place, (turn, role) in enumerate(zip(numbers, roles))
+    ]
+    texts, masked = defaultdict(str), defaultdict(tuple)
+    for size in (8, 2):
+        for record in sorted(format_conversations(turns_of(spark, rows), turns_per_record=size).collect()):
+            texts[size, record.conv_id] += record.formatted
+            masked[size, record.conv_id] += tuple(record.formatted[start:end] for start, end in record.loss_spans)
+            assert record.is_whole == (size == 8)
+    assert len(texts) == 6 and len(set(texts.values())) == 1 and texts[2, 2].count("<|im_start|>") == 4
+    assert set(masked.values()) == {tuple("é" * place for place in (1, 2, 3, 4, 7))}
+
+
 def test_formatting_needs_one_shuffle_and_no_python(spark):
     turns = small_table(spark, [(1, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
     plan = format_conversations(turns)._jdf.queryExecution().executedPlan().toString()
