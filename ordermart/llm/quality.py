@@ -32,7 +32,7 @@ _NAMED_CLASSES = (
 _CLASSES = len(_NAMED_CLASSES) + 1
 _BYTE_CLASS = np.array([[*(byte in members for members in _NAMED_CLASSES), True].index(True) for byte in range(256)])
 _SHAPES = _CLASSES**3
-_TERMS = WORD_BUCKETS + _SHAPES + 1 + len(PHRASE_WORDS)
+_TERMS = WORD_BUCKETS + _SHAPES + 2 + len(PHRASE_WORDS)
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
@@ -51,6 +51,7 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
             counted((first * _CLASSES + middle) * _CLASSES + final, _SHAPES),
             np.bincount(doubled, minlength=len(texts)),
             *(_repeated_phrases(words, size) for size in PHRASE_WORDS),
+            words.counts == 0,
         ]
     )
     return np.sqrt(counts / np.maximum(words.counts, 1)[:, None], dtype=np.float32)
@@ -85,15 +86,17 @@ class QualityModel:
         neighbours: int = 15,
         sharpness: float = 8,
     ) -> "QualityModel":
-        # Copies would outvote everything else near them.
-        kept = np.sort(np.unique([hash(row.tobytes()) for row in frequencies], return_index=True)[1])
-        frequencies, labels = frequencies[kept], labels[kept]
+        # Copies would outvote everything else near them, so they cast one vote: the mean of their labels.
+        keys = [hash(row.tobytes()) for row in frequencies]
+        _, firsts, copy_of, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        frequencies, labels = frequencies[np.sort(firsts)], (np.bincount(copy_of, labels) / copies)[np.argsort(firsts)]
         weights = 1 + np.log((len(labels) + 1) / (np.count_nonzero(frequencies, axis=0) + 1), dtype=np.float32)
         # Words mostly tell language and topic, and they are many, so each counts for less than a shape or a repeat.
         weights[:WORD_BUCKETS] *= 0.25
         weighted = _unit(frequencies * weights)
         directions = np.linalg.eigh((weighted.T @ weighted).astype(float))[1][:, -dimensions:]
-        projection = (weights[:, None] * directions).astype(np.float32)
+        # Having no words is too rare to be a leading direction, so that last term gets a dimension of its own.
+        projection = np.column_stack([weights[:, None] * directions, np.eye(_TERMS)[-1]]).astype(np.float32)
         return cls(projection, _unit(frequencies @ projection), labels.astype(np.float32), neighbours, sharpness)
 
     def scores(self, frequencies: np.ndarray) -> np.ndarray:
@@ -129,8 +132,9 @@ def train_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id` and `score`, from 0 to 1, for every input row, whether its id is null or repeated.
 
-    All labelled documents that tie with the last neighbour vote too. A null or empty text has no neighbours and gets
-    the share of good documents among the labelled ones, which is 0.5 if there were none.
+    All labelled documents that tie with the last neighbour vote too. Null, empty and blank texts have only their like
+    as neighbours. A text without any gets the share of good documents among the labelled ones, 0.5 if there were none.
+    Very long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

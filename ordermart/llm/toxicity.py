@@ -3,9 +3,9 @@
 Each term has a weight and a small vector, and every pair of terms in a text adds the product of their vectors. The
 model can so learn that a harsh word beside the name of a group is toxic, though either alone is harmless.
 
-Terms are hashes of words and of their beginnings. Spark counts them over the labelled sample and keeps those that go
-with the label, plus the commonest, which may matter only in pairs. All other terms share a fixed number of buckets,
-which have a vector but no weight, so every term can take part in a pair. These few parameters are fitted in one place.
+Terms are hashes of words and of their beginnings. Spark counts them over the labelled sample and keeps all that go
+with the label, however many, plus the commonest, which may matter only in pairs. The others, which tell nothing alone,
+share a fixed number of buckets that count only in pairs, so every term can take part in a pair.
 A weight is penalised less the more its term leans to one label (after Wang and Manning, "Baselines and Bigrams", 2012),
 so that a few labelled texts teach their insults and not their everyday words.
 """
@@ -13,19 +13,19 @@ so that a few labelled texts teach their insults and not their everyday words.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import as_binaries, distinct, from_binaries, map_texts, texts_of
+from ordermart.llm.batches import as_binaries, distinct, from_binaries, map_texts, offsets_of, owners_of, texts_of
 from ordermart.llm.labelled import labelled_sample
 from ordermart.llm.words import ALPHANUMERIC, Words
 from ordermart.storage import materialize, working_folder
 
 STEM_BYTES = range(4, 9)
-TELLING_TERMS = 2048
 COMMON_TERMS = 128
 BUCKETS = 4096
 # The G statistic that one term in some 2,000 reaches by chance.
@@ -44,6 +44,46 @@ def term_occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.owners[longer], words.stems(size)[longer].view(np.int64) & _TERM_MASK
 
 
+class Inputs(NamedTuple):
+    """Some texts as the machine sees them. Cell `i` gives text `rows[i]` two values in column `columns[i]`.
+
+    `buckets` has a row of ones and zeros for each text, and `scales` the paired value of that text's ones.
+    """
+
+    rows: np.ndarray
+    columns: np.ndarray
+    linear: np.ndarray
+    paired: np.ndarray
+    buckets: np.ndarray
+    scales: np.ndarray
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """Row `i` has the `cells`, pairs of column and count, from `offsets[i]` up to `offsets[i + 1]`.
+
+    The last column counts the words. A row's `buckets` are packed as one bit each.
+    """
+
+    cells: np.ndarray
+    offsets: np.ndarray
+    width: int
+    buckets: np.ndarray
+
+    def inputs(self, chosen: np.ndarray) -> Inputs:
+        """The chosen rows. Paired values are scaled so that long texts do not pile pairs up."""
+        sizes = self.offsets[chosen + 1] - self.offsets[chosen]
+        offsets = offsets_of(sizes)
+        rows = owners_of(offsets)
+        columns, counts = self.cells[np.arange(len(rows)) + (self.offsets[chosen] - offsets[:-1])[rows]].T
+        linear = np.where(columns == self.width - 1, np.sqrt(counts) / 16, np.log1p(counts))
+        bits = self.buckets[chosen]
+        # Terms and buckets are scaled apart, or the many other terms of a text would drown the chosen ones.
+        scales = np.maximum(np.bitwise_count(bits).sum(axis=1), 1) ** -0.5
+        buckets = np.unpackbits(bits, axis=1).astype(np.float32)
+        return Inputs(rows, columns, linear, 1 / np.sqrt(sizes[rows]), buckets, scales)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The sorted hashes of the terms that have a weight and a vector of their own."""
@@ -54,44 +94,65 @@ class Vocabulary:
     def _filter(self) -> np.ndarray:
         return np.bincount(self.terms & _FILTER_MASK, minlength=_FILTER_MASK + 1) > 0
 
-    def describe(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: how often it has each term and lastly its number of words, and the buckets of its other terms."""
-        buckets = np.zeros((len(words.counts), BUCKETS), bool)
-        counts = np.zeros((len(words.counts), len(self.terms) + 1), np.float32)
-        counts[:, -1] = words.counts
+    def describe(self, words: Words) -> SparseRows:
+        """Per text: how often it has each term, its number of words, and the buckets of its other terms."""
+        width, buckets = len(self.terms) + 1, np.zeros((len(words.counts), BUCKETS), bool)
+        places = [words.owners * width + width - 1]
         for owners, terms in term_occurrences(words):
             likely = np.flatnonzero(self._filter[terms & _FILTER_MASK])
             columns = np.minimum(np.searchsorted(self.terms, terms[likely]), len(self.terms) - 1)
             known = self.terms[columns] == terms[likely]
-            np.add.at(counts.reshape(-1), owners[likely[known]] * counts.shape[1] + columns[known], np.float32(1))
+            places.append(owners[likely[known]] * width + columns[known])
             buckets.reshape(-1)[np.delete(owners * BUCKETS + terms % BUCKETS, likely[known])] = True
-        return counts, buckets
-
-
-def _features(counts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs of the linear part, and those of the pairs, which are scaled so that long texts do not pile pairs up."""
-    linear = np.log1p(counts)
-    linear[:, -1] = np.sqrt(counts[:, -1]) / 16
-    paired = np.concatenate([np.sign(counts), buckets], axis=1, dtype=np.float32)
-    # Each part is scaled by itself, or the many other terms of a text would drown the chosen ones.
-    for present in np.hsplit(paired, [counts.shape[1]]):
-        present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-    return linear, paired
+        filled, counts = distinct(np.concatenate(places))
+        cells = np.column_stack([filled % width, counts]).astype(np.int32)
+        offsets = np.searchsorted(filled, np.arange(len(buckets) + 1) * width)
+        return SparseRows(cells, offsets, width, np.packbits(buckets, axis=1))
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
+    """`factors` has a vector for each column that has a weight, and then one for each bucket."""
+
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, linear: np.ndarray, paired: np.ndarray) -> np.ndarray:
-        # All pairs at once: half the square of the sum, less the squares.
-        pairs = np.square(paired @ self.factors).sum(axis=1) - np.square(paired) @ np.square(self.factors).sum(axis=1)
-        return 0.5 + 0.5 * np.tanh((self.bias + linear @ self.weights + pairs / 2).astype(float) / 2)
+    def probabilities(self, inputs: Inputs) -> np.ndarray:
+        return self._evaluate(inputs)[0]
+
+    def gradients(self, inputs: Inputs, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the mean log loss, by the bias, the weights and the factors."""
+        rows, columns, linear, paired, buckets, scales = inputs
+        probabilities, sums = self._evaluate(inputs)
+        errors, width, kind = (probabilities - labels) / len(labels), len(self.weights), self.factors.dtype
+
+        def by_column(of_texts: np.ndarray, power: int) -> np.ndarray:
+            of_buckets = np.einsum("t,tb->b", (of_texts * scales**power).astype(kind), buckets)
+            return np.concatenate([np.bincount(columns, of_texts[rows] * paired**power, width), of_buckets], dtype=kind)
+
+        together = np.column_stack([by_column(errors * component, 1) for component in sums])
+        by_weight = np.bincount(columns, errors[rows] * linear, width)
+        return errors.sum(keepdims=True), by_weight, together - by_column(errors, 2)[:, None] * self.factors
+
+    def _evaluate(self, inputs: Inputs) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probability and, component by component, the sum of its scaled vectors."""
+        rows, columns, linear, paired, buckets, scales = inputs
+
+        def by_text(of_columns: np.ndarray, power: int) -> np.ndarray:
+            # These products are too small to pay for the threads that a matrix library would wake.
+            of_buckets = np.einsum("tb,b->t", buckets, of_columns[len(self.weights) :])
+            return np.bincount(rows, of_columns[columns] * paired**power, len(scales)) + of_buckets * scales**power
+
+        components = np.ascontiguousarray(self.factors.T)
+        sums = np.array([by_text(component, 1) for component in components])
+        # All pairs at once: half the square of the sum, less half the squares.
+        pairs = (np.square(sums).sum(axis=0) - by_text(np.square(components).sum(axis=0), 2)) / 2
+        singles = np.bincount(rows, self.weights[columns] * linear, len(scales))
+        return 0.5 + 0.5 * np.tanh((self.bias + singles + pairs) / 2), sums
 
     @classmethod
-    def fit(cls, rows: "SparseRows", labels: np.ndarray, rank: int = 8, steps: int = 1200, batch: int = 128):
+    def fit(cls, rows: SparseRows, labels: np.ndarray, rank: int = 8, steps: int = 1200, batch: int = 128):
         """Minimise the penalised log loss with Adam, over mini-batches drawn with a fixed seed."""
         chance, positives = np.random.default_rng(0), labels.sum()
         model = cls(
@@ -104,14 +165,8 @@ class FactorizationMachine:
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for step in range(1, steps + 1 if len(labels) else 0):
             drawn = chance.integers(len(labels), size=batch)
-            linear, paired = _features(*rows.dense(drawn))
-            errors = ((model.probabilities(linear, paired) - labels[drawn]) / batch).astype(np.float32)
-            pull = paired.T @ (errors[:, None] * (paired @ model.factors))
-            gradients = (
-                errors.sum(keepdims=True),
-                errors @ linear + weight_penalty * model.weights,
-                pull + (penalty - errors @ np.square(paired))[:, None] * model.factors,
-            )
+            by_bias, by_weight, by_factor = model.gradients(rows.inputs(drawn), labels[drawn])
+            gradients = by_bias, by_weight + weight_penalty * model.weights, by_factor + penalty * model.factors
             rate = 0.05 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for values, gradient, mean, square in zip(parameters, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
@@ -120,25 +175,6 @@ class FactorizationMachine:
         return model
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """Row `i` has the `cells`, pairs of column and count, from `offsets[i]` up to `offsets[i + 1]`.
-
-    Its `buckets` are packed as one bit each.
-    """
-
-    cells: np.ndarray
-    offsets: np.ndarray
-    width: int
-    buckets: np.ndarray
-
-    def dense(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.zeros((len(rows), self.width), np.float32)
-        for place, (start, stop) in enumerate(zip(self.offsets[rows], self.offsets[rows + 1])):
-            counts[place, self.cells[start:stop, 0]] = self.cells[start:stop, 1]
-        return counts, np.unpackbits(self.buckets[rows], axis=1)
-
-
 def _leanings(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
     """Per column, the size of the log ratio between its rates per word under the two labels. The length gets 1."""
     is_toxic = np.repeat(labels == 1, np.diff(rows.offsets))
@@ -155,7 +191,8 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.machine.probabilities(*_features(*self.vocabulary.describe(Words.of(texts, ALPHANUMERIC))))
+        described = self.vocabulary.describe(Words.of(texts, ALPHANUMERIC))
+        return self.machine.probabilities(described.inputs(np.arange(len(texts))))
 
 
 def train_toxicity(
@@ -163,7 +200,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_labelled` labelled documents. Identical texts with the same label count once.
 
-    The fit receives one sparse row per document, of at most `TELLING_TERMS + COMMON_TERMS` counts and `BUCKETS` bits.
+    The fit receives one sparse row per document, which has the counts of its chosen terms and `BUCKETS` bits.
     """
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(labelled_sample(documents, labels, label, max_labelled), folder)
@@ -177,12 +214,9 @@ def train_toxicity(
         vocabulary = _choose_terms(sample, dict(firsts.groupBy("label").count().collect()))
 
         def sparse(batch: pa.RecordBatch) -> list:
-            counts, buckets = vocabulary.describe(Words.of(batch["text"], ALPHANUMERIC))
-            rows, columns = np.nonzero(counts)
-            cells = np.column_stack([columns, counts[rows, columns]]).astype(np.int32)
-            offsets = 2 * np.searchsorted(rows, range(len(counts) + 1))
-            bits = as_binaries(np.packbits(buckets), np.arange(len(counts) + 1) * (BUCKETS // 8))
-            return [batch["doc_id"], batch["label"], as_binaries(cells, offsets), bits]
+            own = vocabulary.describe(Words.of(batch["text"], ALPHANUMERIC))
+            bits = as_binaries(own.buckets, np.arange(batch.num_rows + 1) * (BUCKETS // 8))
+            return [batch["doc_id"], batch["label"], as_binaries(own.cells, 2 * own.offsets), bits]
 
         described = map_texts(sample, sparse, "doc_id long, label int, cells binary, buckets binary")
         table = described.toArrow().sort_by("doc_id")
@@ -196,6 +230,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and `score`, from 0 to 1, for every input row, whether its id is null or repeated.
 
     A null or empty text scores by the bias alone. A model that saw no labels gives every text a score below 0.5.
+    Very long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def score(batch: pa.RecordBatch) -> list:
@@ -223,7 +258,6 @@ def _choose_terms(sample: DataFrame, sizes: dict[int, int]) -> Vocabulary:
     evidence = 2 * (apart - likelihood(F.lit(all_toxic), F.lit(everything)))
     with working_folder(sample.sparkSession) as folder:
         ranked = materialize(counted.where("texts > 1").withColumn("evidence", evidence), folder)
-        telling = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
-        common = ranked.orderBy(F.desc("texts"), "term")
-        chosen = telling.limit(TELLING_TERMS).collect() + common.limit(COMMON_TERMS).collect()
-    return Vocabulary(np.unique(np.array([row.term for row in chosen], np.int64)))
+        telling, common = ranked.where(F.col("evidence") >= LEAST_EVIDENCE), ranked.orderBy(F.desc("texts"), "term")
+        chosen = telling.union(common.limit(COMMON_TERMS)).select("term").toArrow()
+    return Vocabulary(np.unique(chosen["term"].to_numpy()))

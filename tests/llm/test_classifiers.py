@@ -1,7 +1,9 @@
 """The texts built in this file, abusive ones included, are made up for the test."""
 
 import random
+import string
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from ordermart.llm.labelled import labelled_sample
 from ordermart.llm.quality import QualityModel, score_quality, term_frequencies, train_quality
 from ordermart.llm.queries import quality_scores, toxicity_scores
-from ordermart.llm.toxicity import score_toxicity, train_toxicity
+from ordermart.llm.toxicity import FactorizationMachine, SparseRows, score_toxicity, train_toxicity
 from ordermart.session import small_table
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
 from tests.support import data_folder, rows_of
@@ -75,6 +77,50 @@ def test_toxicity_learns_rare_insults_from_few_labels(spark):
     assert all(rejected) and len(rejected) >= 0.8 * sum(toxic for _, toxic in marks[120:])
 
 
+def test_toxicity_learns_a_thousand_insults(spark):
+    chance = random.Random(6)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(1000)]
+    marks = [(doc_id, doc_id % 2) for doc_id in range(24_000)]
+    rows = [(row, " ".join(prose(chance, 12, 300) + [insults[row // 2 % 1000]] * toxic)) for row, toxic in marks]
+    model = train_toxicity(documents(spark, rows), labels(spark, marks[:22_000]))
+    rejected = model.scores(pa.array([text for _, text in rows[22_000:]])) >= 0.5
+    assert rejected[1::2].mean() >= 0.95 and rejected[::2].mean() <= 0.01
+
+
+def test_the_machine_sums_all_pairs_and_its_gradients_are_those_of_its_loss():
+    chance = np.random.default_rng(7)
+    cells, bits = np.array([[0, 2], [2, 1], [3, 40], [1, 5], [3, 9]]), np.array([[0b10110000], [0], [0b101]], np.uint8)
+    inputs = SparseRows(cells, np.array([0, 3, 3, 5]), 4, bits).inputs(np.array([2, 0, 1, 0]))
+    marks = np.array([1, 0, 0, 1])
+    parameters = chance.normal(size=1), chance.normal(size=4) / 4, chance.normal(size=(12, 3)) / 2
+    machine = FactorizationMachine(*parameters)
+    for row, probability in enumerate(machine.probabilities(inputs)):
+        own, buckets = inputs.rows == row, inputs.buckets[row] * inputs.scales[row]
+        values = [*zip(inputs.columns[own], inputs.paired[own]), *enumerate(buckets, 4)]
+        pairs = sum(x * y * machine.factors[i] @ machine.factors[j] for (i, x), (j, y) in combinations(values, 2))
+        logit = machine.bias[0] + inputs.linear[own] @ machine.weights[inputs.columns[own]] + pairs
+        assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
+
+    def loss() -> float:
+        return -np.log(np.abs(1 - marks - machine.probabilities(inputs))).mean()
+
+    for values, gradient in zip(parameters, machine.gradients(inputs, marks)):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+            values[place] -= 1e-7
+
+
+@pytest.mark.parametrize("empty_label", [0, 1])
+def test_empty_texts_follow_their_labels_and_copies_vote_by_their_mean(empty_label):
+    good = [text for (text,) in sample_rows("documents", "text") if text.strip()]
+    texts, marks = [*good, "", " ", *["$$ $$ $$"] * 100], [1] * len(good) + [empty_label] * 2 + [1] + [0] * 99
+    model = QualityModel.fit(term_frequencies(pa.array(texts)), np.array(marks), neighbours=1)
+    scores = model.scores(term_frequencies(pa.array(["", None, "\n", "$$ $$ $$"])))
+    assert scores == pytest.approx([empty_label] * 3 + [0.01])
+
+
 def test_quality_is_the_weighted_vote_of_the_exact_neighbours():
     texts = [text for (text,) in sample_rows("documents", "text", scale="sf0.01")]
     frequencies, marks = term_frequencies(pa.array(texts)), np.arange(300) % 2
