@@ -1,10 +1,10 @@
 """Finding credentials in text: by their shape, and by how badly they compress.
 
 Patterns find assignments to well-known names, access key ids and long hexadecimal strings. Other credentials have no
-fixed shape, but they are random. Each long string near a sensitive word is therefore compressed by zstandard, primed
-with the text around it and a dictionary of identifier words. A name or a placeholder is mostly made of what the
-compressor has seen and adds few bytes. A credential adds about as many as a random string of its length and alphabet,
-which is a byte per character if it is short, and as little as half of that if it is long.
+fixed shape, but they are random. Each long string in a statement or block that a sensitive word opens is therefore
+compressed by zstandard, primed with the text around it and a dictionary of identifier words. A name or a placeholder is
+mostly made of what the compressor has seen and adds few bytes. A credential adds about as many as a random string of
+its length and alphabet, which is a byte per character if it is short, and as little as half of that if it is long.
 """
 
 import random
@@ -34,8 +34,9 @@ SHAPES = (
 SHAPED_KINDS = tuple(kind for kind, _, _ in SHAPES)
 NOVEL = "novel"
 
-# Words after which a random string is probably a credential.
-SENSITIVE = r"(?i)pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature|auth\b|key\b"
+# Words after which a random string is probably a credential. The short ones must end a word, also within an identifier.
+SENSITIVE = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature)"
+SHORT_SENSITIVE = r"(?:[Aa]uth|[Kk]eys?)(?:\b|[A-Z0-9_])|(?:AUTH|KEYS?)(?:\b|[0-9_])"
 
 # Words of which identifiers and placeholders are commonly made.
 IDENTIFIER_WORDS = """
@@ -52,7 +53,15 @@ IDENTIFIER_WORDS = """
     0123456789 abcdefghijklmnopqrstuvwxyz sha256 base64 utf8 oauth2
 """.split()
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_RUN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+_BREAK, _AT_END = r"(?:\r?\n[ \t]*+|\\n)", r"""(?=["'\r\n]|\\n|\Z)"""
+_LAST_LINE = rf"{_BREAK}[A-Za-z0-9+/]{{1,15}}(?:={{1,2}}{_AT_END}|(?={_BREAK}-----END))"
+_CANDIDATE = re.compile(_RUN)
+# Runs joined by dots, as in a signed token, or wrapped over lines, as in a key file, stand or fall together.
+_CHAIN = re.compile(rf"{_RUN}(?:\.{_RUN}|{_BREAK}{_RUN}{_AT_END})*+(?:{_LAST_LINE})?")
+_ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]{0,32}PRIVATE KEY[A-Z ]{0,16}-----(.*?)(?:-----END|\Z)", re.DOTALL)
+# A line that ends in one of these goes on in the next.
+_GOES_ON = tuple(":=\\|>+")
 # No word has 64 letters.
 _PLAIN_WORD = re.compile(r"[A-Za-z][a-z]{0,62}|[A-Z]{1,63}")
 _PART = re.compile(r"[A-Za-z0-9]+|[+/_-]+")
@@ -72,8 +81,13 @@ _ALPHABETS = (
 # Random strings differ in cost by chance, so a candidate is held against the median of several.
 _CONTROLS = 5
 _SHAPES = [(kind, re.compile(pattern, re.ASCII), shortest) for kind, pattern, shortest in SHAPES]
-_SENSITIVE = re.compile(SENSITIVE, re.ASCII)
-_ANY_SIGN = "|".join(f"(?:{pattern})" for pattern in (SENSITIVE, *(pattern for _, pattern, _ in SHAPES)))
+_SENSITIVE = re.compile(f"{SENSITIVE}|{SHORT_SENSITIVE}", re.ASCII)
+_SYNTAX = re.compile(
+    rf"(?P<word>{_SENSITIVE.pattern})|(?P<opening>[(\[{{])|(?P<closing>[)\]}}])|(?P<stop>[.;!?]\x20)"
+    r"|(?P<blank>\n[ \t\r]*+\n)|(?P<line>\n[ \t]*+)",
+    re.ASCII,
+)
+_ANY_SIGN = "|".join(f"(?:{pattern})" for pattern in (_SENSITIVE.pattern, *(pattern for _, pattern, _ in SHAPES)))
 _COMPRESSION = zstandard.ZstdCompressionParameters.from_level(19, source_size=1 << 13, min_match=3)
 
 
@@ -105,9 +119,9 @@ class Scanner:
         for span in shaped:
             covered[span.start : span.end] = True
         novel = [
-            Span(NOVEL, start, end, novelty)
-            for start, end in self._candidates(text)
-            if not covered[start:end].all() and (novelty := self.novelty(text, start, end)) >= self.least_novelty
+            Span(NOVEL, *chain.span(), novelty)
+            for chain in self._chains(text)
+            if (novelty := self._first_novelty(chain, covered)) is not None
         ]
         return sorted(shaped + novel, key=lambda span: span.start)
 
@@ -129,11 +143,47 @@ class Scanner:
         usual = min(statistics.median(controls) / incompressible, 1)
         return added / (usual * len(candidate))
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        for match in _CANDIDATE.finditer(text):
-            before = text[max(match.start() - self.reach, 0) : match.start()].rpartition("\n")[2]
-            if _SENSITIVE.search(before) and not all(map(_PLAIN_WORD.fullmatch, re.findall(r"[^-_/]+", match[0]))):
-                yield match.span()
+    def _first_novelty(self, chain: re.Match, covered: np.ndarray) -> float | None:
+        """The novelty of the chain's first random run, if it has one that is neither plain words nor known by shape."""
+        for run in _CANDIDATE.finditer(chain.string, *chain.span()):
+            is_plain = all(map(_PLAIN_WORD.fullmatch, re.findall(r"[^-_/]+", run[0])))
+            if is_plain or covered[run.start() : run.end()].all():
+                continue
+            if (novelty := self.novelty(chain.string, *run.span())) >= self.least_novelty:
+                return novelty
+        return None
+
+    def _chains(self, text: str) -> Iterator[re.Match]:
+        """The chains of long runs that begin within a private key block, or in a statement after a sensitive word."""
+        is_sensitive, done = np.zeros(len(text), bool), 0
+        for block in _ARMOUR.finditer(text):
+            is_sensitive[block.start() : block.end(1)] = True
+        while word := _SENSITIVE.search(text, done):
+            done = self._statement_end(text, word.end())
+            is_sensitive[word.end() : done] = True
+        return (chain for chain in _CHAIN.finditer(text) if is_sensitive[chain.start()])
+
+    def _statement_end(self, text: str, start: int) -> int:
+        """Where a statement ends: at a blank line, or outside its brackets at the end of a line or sentence.
+
+        A line that is left open goes on in the next, and through all lines indented as far. A sentence does not end
+        within `reach` of a sensitive word.
+        """
+        depth, last_word, line_start, block_indent = 0, start, start, 0
+        for token in _SYNTAX.finditer(text, start):
+            kind = token.lastgroup
+            if kind == "word":
+                last_word = token.end()
+            elif kind in ("opening", "closing"):
+                depth = max(depth + (1 if kind == "opening" else -1), 0)
+            elif kind == "line":
+                is_open, indent = text[line_start : token.start()].rstrip().endswith(_GOES_ON), len(token[0]) - 1
+                if not (depth or is_open or 0 < block_indent <= indent):
+                    return token.start()
+                line_start, block_indent = token.end(), block_indent or indent * is_open
+            elif kind == "blank" or not (depth or token.start() < last_word + self.reach):
+                return token.start()
+        return len(text)
 
     def scan(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The spans of those texts that have any, by position. One automaton pass rules out most of the texts."""
@@ -160,7 +210,8 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFram
     """Per document: `doc_id`, and `spans` of `kind`, `start`, `end` (code points, end excluded) and `novelty`.
 
     Spans of one kind never overlap; spans of different kinds may. Null and empty texts have none. Every input row
-    gives one row, whether its id is null or repeated.
+    gives one row, whether its id is null or repeated, so an empty table gives none. Very long texts are scanned whole,
+    and other columns are ignored.
     """
 
     def find(batch: pa.RecordBatch) -> list:
