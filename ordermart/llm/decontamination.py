@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.batches import map_texts, texts_of
 from ordermart.llm.words import ALPHANUMERIC, Words
+from ordermart.operators.joins import salted_lookup
 from ordermart.storage import materialize
 
 BITS_PER_FINGERPRINT = 512
@@ -36,7 +37,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     64-bit hashes.
 
     Null and empty texts have no words and match nothing. Every input row gives one row, whether its id is null or
-    repeated. Repeated items count once, and an item without an id hits words but is not listed.
+    repeated. Repeated items count once, and an item without an id hits words but is not listed. A very long text takes
+    time in proportion to its hits. Other columns are ignored, and no documents give no rows.
     """
     items = materialize(_item_windows(benchmark, window, gram).distinct())
     lengths = [row.length for row in items.select("length").distinct().collect()]
@@ -49,12 +51,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     suspect = "struct<start:long,length:long,fingerprint:long,content:long>"
     screened = map_texts(texts_of(documents), screen, f"doc_id long, n_words long, suspects array<{suspect}>")
     screened = materialize(screened.withColumn("row", F.monotonically_increasing_id()))
-    hits = screened.select("row", F.inline("suspects")).join(items, ["fingerprint", "content", "length"])
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-    found = hits.groupBy("row").agg(
-        _merged(F.sort_array(F.collect_set(span))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    known = items.withColumnsRenamed({"fingerprint": "item_fingerprint", "length": "item_length"})
+    hits = salted_lookup(screened.select("row", F.inline("suspects")), known, "content", "inner")
+    windows = F.collect_set(F.struct("start", "length"))
+    words = F.flatten(F.transform(windows, lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1)))
+    found = hits.where("fingerprint = item_fingerprint AND length = item_length").groupBy("row").agg(
+        F.sort_array(F.array_distinct(words)).alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
+    found = found.select("row", _runs(F.col("words")).alias("spans"), "item_ids")
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return screened.join(found, "row", "left").select(
         "doc_id",
@@ -121,11 +125,10 @@ def _suspects(words: Words, lengths: list[int], gram: int, bitmap: np.ndarray) -
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, words.offsets), pa.int32()), suspects)
 
 
-def _merged(ordered_spans: Column) -> Column:
-    def extend(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last.start.alias("start"), F.greatest(last.stop, span.stop).alias("stop"))
-        replaced = F.array_append(F.slice(done, 1, F.size(done) - 1), joined)
-        return F.when(span.start <= last.stop, replaced).otherwise(F.array_append(done, span))
+def _runs(numbers: Column) -> Column:
+    """The `start` and `stop` of each unbroken run in an array of distinct, ascending numbers."""
 
-    return F.aggregate(ordered_spans, F.array().cast(_SPANS), extend)
+    def ends(step: int) -> Column:
+        return F.filter(numbers, lambda number, place: ~F.get(numbers, place + step).eqNullSafe(number + step))
+
+    return F.zip_with(ends(-1), ends(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("stop")))

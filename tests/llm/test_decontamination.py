@@ -73,6 +73,11 @@ def test_spans_merge_and_windows_do_not_cross_documents(spark):
     assert spans == {1: [(1, 5), (7, 9)], 2: [], 3: []}
 
 
+def test_half_a_million_separate_hits_in_one_text(spark):
+    found = find_contamination(documents(spark, [(1, "a b x " * 500_000)], 1), benchmark(spark, [(1, "a b")]))
+    assert rows_of(found.selectExpr("n_words", "n_hit", "size(spans)")) == [(1_500_000, 1_000_000, 500_000)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
     assert rows_of(
