@@ -14,46 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.notices import NO_GRANT, NOTICES
 from ordermart.operators.joins import lookup
 from ordermart.session import small_table
 from ordermart.storage import materialize
 
-# The usual wordings by which a work names its license, under SPDX identifiers.
-NOTICES = (
-    ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("LGPL", "GNU Lesser General Public License"),
-    ("AGPL", "GNU Affero General Public License"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("LicenseRef-Proprietary", "All rights reserved"),
-)
-
 # Up to this many template shingles, of eight bytes each, are sent to every task. More are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 
 # ASCII letters and digits, and the Unicode blocks of alphabets and of East Asian scripts.
 _WORD = r"[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]++"
-_MATCHES = "array<struct<containment:double,license:string,first_word:int>>"
 
 
 @dataclass(frozen=True)
@@ -74,14 +44,19 @@ def common_notices(spark: SparkSession) -> DataFrame:
 
 
 def find_licenses(documents: DataFrame, templates: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per document: `doc_id`, the sorted `licenses` found, the best one as `license`, and their `matches`.
+    """Per document: `doc_id`, its sorted `licenses`, the best one as `license`, their `matches`, and all `candidates`.
 
     `templates` has `license` and `text`. Words are runs of ASCII letters and digits and of non-ASCII letters, in any
-    case. A license's match gives its best `containment` and the number, from 0, of the first word that it rests on.
-    Of equally good licenses, the last by name is the best.
+    case. A license is a candidate if the text contains enough of one of its templates. Its match gives the
+    `containment` and the number, from 0, of the first word that it rests on. Matches rank by their shingles found less
+    those missing, then by the later name.
+
+    Related notices are nearly the same text, so a candidate counts only if it rests on words of its own: not if
+    other matches explain them all. A bare reservation of rights counts only where no license is granted.
 
-    A null or empty text has no licenses. Every input row gives one row, whether its id is null or repeated. Templates
-    without a name, or with fewer words than a shingle, are ignored.
+    A null or empty text has no licenses, and a very long one is searched whole. Every input row gives one row, whether
+    its id is null or repeated, so an empty table gives none. Other columns are ignored, as are templates without a name
+    or with fewer words than a shingle.
     """
     known = materialize(_template_sets(templates, matching))
     scales = known.groupBy("stride").agg(F.min(F.size("wanted")).alias("fewest"), F.sum(F.size("wanted")).alias("all"))
@@ -93,23 +68,45 @@ def find_licenses(documents: DataFrame, templates: DataFrame, matching: Matching
 
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     hits = _shingles(keyed, matching.shingle_words, "key").join(vocabulary, "shingle")
-    windows = materialize(_windows(hits))
+    # Most windows share just a stray phrase with some template, and are too poor to contain any.
+    fewest = F.create_map(*(F.lit(value) for scale in scales or [(1, 1)] for value in scale[:2]))[F.col("stride")]
+    windows = materialize(_windows(hits).where(F.size("present") / fewest >= matching.containment))
     contents = windows.select("stride", "present").distinct()
     verified = _verified(contents, known, bands, matching)
     found = lookup(windows, verified, ["stride", "present"], "inner")
     in_template = F.filter("places", lambda place: F.array_contains("wanted", place.shingle))
-    first_word = F.array_min(F.transform(in_template, lambda place: place.position))
-    standing = F.struct("containment", (-first_word).alias("back"))
-    best = found.groupBy("key", "license").agg(F.max(standing).alias("best"))
-    match = F.struct("best.containment", "license", (-F.col("best.back")).alias("first_word"))
-    per_document = best.groupBy("key").agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
-    matches = F.coalesce("matches", F.array().cast(_MATCHES))
-    return lookup(keyed.drop("text"), per_document, "key").select(
-        "doc_id",
-        F.sort_array(matches["license"]).alias("licenses"),
-        F.get(matches, 0)["license"].alias("license"),
-        matches.alias("matches"),
+    positions = F.transform(in_template, lambda place: place.position)
+    match = F.struct(
+        F.round((2 * F.col("containment") - 1) * F.size("wanted")).alias("merit"),
+        "license",
+        "containment",
+        (-F.array_min(positions)).alias("back"),
+        positions.alias("positions"),
     )
+    best = found.groupBy("key", "license").agg(F.max(match).alias("match"))
+    per_document = best.groupBy("key").agg(F.sort_array(F.collect_list("match"), asc=False).alias("ranked"))
+    ranked = F.coalesce("ranked", F.array().cast(per_document.schema["ranked"].dataType))
+    judged = lookup(keyed.drop("text"), per_document, "key").select(
+        "doc_id", _distinct_matches(ranked).alias("matches"), F.sort_array(ranked["license"]).alias("candidates")
+    )
+    named = ("sort_array(matches.license) AS licenses", "get(matches.license, 0) AS license")
+    return judged.selectExpr("doc_id", *named, "matches", "candidates")
+
+
+def _distinct_matches(ranked: Column) -> Column:
+    """From the worst match to the best, drop each one that adds nothing to those that are left."""
+
+    def reconsider(left: Column, match: Column) -> Column:
+        others = F.filter(left, lambda other: other.license != match.license)
+        own = F.array_except(match.positions, F.flatten(others["positions"]))
+        is_needed = (F.size(own) > 0) & ((match.license != NO_GRANT) | (F.size(others) == 0))
+        return F.when(is_needed, left).otherwise(others)
+
+    def described(match: Column) -> Column:
+        fields = {"containment": match.containment, "license": match.license, "first_word": -match.back}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.transform(F.aggregate(F.reverse(ranked), ranked, reconsider), described)
 
 
 def _shingles(rows: DataFrame, size: int, *carried: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import random
 
 from ordermart.llm import licenses
-from ordermart.llm.licenses import NOTICES, Matching, common_notices, find_licenses
+from ordermart.llm.licenses import Matching, common_notices, find_licenses
+from ordermart.llm.notices import HEADERS, NO_GRANT, NOTICES
 from ordermart.llm.queries import license_report
 from ordermart.session import small_table
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, words_of
@@ -29,7 +30,7 @@ def test_sample_documents_match_every_window_without_python(spark):
         (doc_id, by_every_window(text, NOTICES))
         for doc_id, text in sample_rows("documents", "doc_id", "text", scale="sf0.01")
     ]
-    assert rows_of(report, "doc_id", "licenses") == ordered(expected)
+    assert rows_of(report, "doc_id", "candidates") == ordered(expected)
     assert {name for _, names in expected for name in names} >= {"MIT", "Apache-2.0", "GPL-3.0", "CC-BY-NC-4.0"}
     assert "Python" not in final_plan(report) and "Arrow" not in final_plan(report)
 
@@ -50,7 +51,7 @@ def test_edited_notices_at_any_offset_with_a_shuffled_vocabulary(spark, as_if_la
     found = find_licenses(
         documents(spark, rows), small_table(spark, templates + templates[:2], "license string, text string")
     )
-    assert rows_of(found, "doc_id", "licenses") == ordered(
+    assert rows_of(found, "doc_id", "candidates") == ordered(
         (doc_id, by_every_window(text, templates)) for doc_id, text in rows
     )
 
@@ -64,6 +65,24 @@ def test_versions_and_variants_are_told_apart(spark):
     assert (found[2].licenses, found[3].licenses, found[3].license) == (["GPL-2.0"], [], None)
 
 
+def test_each_standard_notice_gives_exactly_its_own_license(spark):
+    def commented(notice: str) -> str:
+        lines = ["Copyright (c) 2019 A Made-Up Holder. All Rights Reserved.", *notice.splitlines()]
+        return "".join(f" * {line.strip()}\n" for line in lines) + "int main() {}"
+
+    cases = [(commented(text), [name]) for name, text in HEADERS.items()]
+    cases += [(f"# SPDX-License-Identifier: {name}", [name]) for name in HEADERS]
+    cases += [
+        (commented(""), [NO_GRANT]),
+        ("Photo: CC BY-NC-ND 4.0", ["CC-BY-NC-ND-4.0"]),
+        (commented(HEADERS["LGPL-2.1"].replace("program", "library")), ["LGPL-2.1"]),
+        (commented(HEADERS["BSD-3-Clause"].replace("the copyright holder", "Made-Up Inc.")), ["BSD-3-Clause"]),
+        (HEADERS["GPL-2.0"] + HEADERS["LGPL-3.0"] + HEADERS["MIT"], ["GPL-2.0", "LGPL-3.0", "MIT"]),
+    ]
+    found = find_licenses(documents(spark, enumerate(text for text, _ in cases)), common_notices(spark))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(names for _, names in cases))
+
+
 def test_bands_keep_a_miss_rare_at_the_least_similarity():
     matching, least_similarity = Matching(), 0.8 * 8 / (32 + 0.2 * 8)
     assert (1 - least_similarity**matching.rows_per_band) ** matching.bands(8 / 32) <= matching.miss_rate
@@ -73,4 +92,4 @@ def test_empty_tables(spark):
     assert find_licenses(documents(spark, []), common_notices(spark)).count() == 0
     assert rows_of(
         find_licenses(documents(spark, [(1, "a b c")]), common_notices(spark).limit(0))
-    ) == [(1, [], None, [])]
+    ) == [(1, [], None, [], [])]
