@@ -104,8 +104,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), turns_per_par
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Per conversation of `repair_conversations`: its counts, `audit`, and the SHA-256 of its `role:text` lines.
 
-    A `conv_id` of `expected` that has no rows is reported with zeros, an empty audit and the digest of nothing. A digest
-    cannot be put together from parts, so those of a long conversation stream through it in order.
+    A `conv_id` of `expected` that has no rows is reported with zeros, an empty audit and the digest of nothing. A
+    digest cannot be put together from parts, so those of a long conversation stream through it in order.
     """
     lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws(":", turn.role, turn.text)), "\n")
     parts = repaired.withColumn("lines", lines).drop("turns")

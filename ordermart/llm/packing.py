@@ -33,7 +33,7 @@ def cut_into_pieces(
 
     Only a document longer than `capacity` is cut, and only its first piece may be shorter than that. `ids` holds
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Repeated rows and rows without an
-    id are cut like any other.
+    id are cut like any other. Other columns are ignored, and no documents give no pieces.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_file)
 
@@ -55,6 +55,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`; other lengths raise a ValueError. Its other
     columns are carried along, but earlier placements are replaced. Every row gets a place of its own, repeated or not.
+    No pieces give no rows.
     """
     row, tie = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie")
     stored = materialize(pieces.drop("sequence_id", "offset").select("length", "doc_id", "piece", tie, row))
@@ -77,11 +78,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence from packed pieces that carry `ids`: `sequence_id`, `ids`, and the pieces' `lengths`."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
+    """One row per sequence from packed pieces that carry `ids`: `sequence_id`, `ids`, `lengths` and `doc_ids`."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     grouped = packed.groupBy("sequence_id").agg(parts)
-    return grouped.select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
+    lengths, doc_ids = F.col("parts.length").alias("lengths"), F.col("parts.doc_id").alias("doc_ids")
+    return grouped.select("sequence_id", ids.alias("ids"), lengths, doc_ids)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:

@@ -28,6 +28,7 @@ from ordermart.storage import materialize, scratch_folder
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 QUERY_EVERY = 50
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,7 +63,7 @@ def _decided(scores: DataFrame, threshold: float) -> DataFrame:
 
 def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_folder), end_id=0)
+    pieces = cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

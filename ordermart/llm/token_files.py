@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import as_binaries, map_partitions, offsets_of, owners_of, slices, texts_of
-from ordermart.llm.packing import SEQUENCE_LENGTH
+from ordermart.llm.batches import as_binaries, from_binaries, map_partitions, offsets_of, owners_of, slices, texts_of
+from ordermart.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, join_sequences, pack
 from ordermart.llm.tokens import shared_encoder
-from ordermart.storage import absolute
+from ordermart.storage import absolute, materialize, working_folder
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 
@@ -46,12 +46,9 @@ def write_token_files(
         parts = slices(batches)
         if (first := next(parts, None)) is None:
             return
-        shard = TaskContext.get().partitionId()
-        name = f"tokens-{shard:06}-{uuid.uuid4().hex}.arrows"
-        dtype = np.uint16 if max(encoder().vocabulary_size - 1, end_id) < 1 << 16 else np.uint32
+        dtype = _id_type(max(encoder().vocabulary_size - 1, end_id))
         encoded = ((part["doc_id"], *encoder().encode(part["text"], end_id)) for part in chain([first], parts))
-        totals = _write_stream(f"{folder}/{name}", _sequence_batches(encoded, sequence_length, dtype))
-        yield [[value] for value in (shard, name, *totals)]
+        yield _write_shard(folder, _sequence_batches(encoded, sequence_length, dtype))
 
     keyed = texts_of(documents).withColumn("tie", F.xxhash64("text"))
     ordered = keyed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
@@ -59,6 +56,32 @@ def write_token_files(
     return read_manifest(spark, folder)
 
 
+def write_packed_files(
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """As `write_token_files`, but packed by best fit, so that only documents longer than a sequence are ever cut.
+
+    Any sequence may then end in masked padding, and `doc_ids` and `doc_ends` describe each of its pieces. Sequences are
+    in no particular order. Read the files with `TokenFile`.
+    """
+    spark = documents.sparkSession
+    folder, encoder = absolute(spark, folder), shared_encoder(spark, tokenizer_file)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        if (first := next(batches, None)) is None:
+            return
+        dtype = _id_type(max(encoder().vocabulary_size - 1, end_id))
+        yield _write_shard(folder, (_padded(batch, sequence_length, dtype) for batch in chain([first], batches)))
+
+    with working_folder(spark) as work:
+        pieces = cut_into_pieces(documents, tokenizer_file, end_id, sequence_length)
+        pieces = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()), work)
+        # The plan is made without the ids, which then move only to their sequences.
+        placed = pack(pieces.drop("ids"), sequence_length).join(pieces.select("piece_key", "ids"), "piece_key")
+        map_partitions(join_sequences(placed), write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    return read_manifest(spark, folder)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with `start`, the number of ids in all files before it."""
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,6 +131,17 @@ def _open_stream(path: str) -> pa.RecordBatchStreamReader:
     return pa.ipc.open_stream(system.open_input_file(place))
 
 
+def _id_type(largest: int) -> type:
+    return np.uint16 if largest < 1 << 16 else np.uint32
+
+
+def _write_shard(folder: str, batches: Iterator[pa.RecordBatch]) -> list[list]:
+    """Write this task's file, and return the columns of its row in the manifest."""
+    shard = TaskContext.get().partitionId()
+    name = f"tokens-{shard:06}-{uuid.uuid4().hex}.arrows"
+    return [[value] for value in (shard, name, *_write_stream(f"{folder}/{name}", batches))]
+
+
 def _write_stream(path: str, batches: Iterator[pa.RecordBatch]) -> list[int]:
     system, place = _locate(path)
     system.create_dir(place.rpartition("/")[0])
@@ -146,6 +180,25 @@ def _as_sequences(ids: np.ndarray, doc_ids: pa.Array, ends: np.ndarray, length:
     )
 
 
+def _padded(sequences: pa.RecordBatch, length: int, dtype) -> pa.RecordBatch:
+    """Rows of `join_sequences` as rows of a file."""
+    ids, bounds = from_binaries(sequences["ids"], "<u4")
+    mask = np.arange(length) < np.diff(bounds)[:, None]
+    filled = np.zeros(mask.shape, dtype)
+    filled[mask] = ids
+    pieces = offsets_of(sequences["lengths"].value_lengths().to_numpy())
+    ends = np.cumsum(sequences["lengths"].flatten().to_numpy()) - bounds[owners_of(pieces)]
+    per_sequence = pa.array(pieces, pa.int32())
+    return pa.record_batch(
+        {
+            "input_ids": pa.FixedSizeListArray.from_arrays(filled.ravel(), length),
+            "mask": pa.FixedSizeListArray.from_arrays(mask.ravel(), length),
+            "doc_ids": pa.ListArray.from_arrays(per_sequence, sequences["doc_ids"].flatten()),
+            "doc_ends": pa.ListArray.from_arrays(per_sequence, pa.array(ends, pa.int32())),
+        }
+    )
+
+
 def _documents(batches: Iterable[pa.RecordBatch], start: int) -> Iterator[list]:
     unfinished = np.empty(0, "<u4")
     for batch in batches:

@@ -61,7 +61,8 @@ def test_ties_copies_and_odd_rows_match_brute_force(spark, as_if_large, tile):
     chance = np.random.default_rng(4)
     rows = [(number, (chance.integers(-2, 3, 6) * chance.choice([0.01, 1, 50])).tolist()) for number in range(400)]
     rows += [(number, [100.0] * 6) for number in range(400, 600)]
-    odd = [*UNUSABLE_VECTORS, rows[1], (2, [-900.0] * 6), (None, [999.0] * 6), (700, []), (701, [0.0] * 6), (702, [7.0])]
+    odd = [*UNUSABLE_VECTORS, rows[1], (2, [-900.0] * 6), (None, [999.0] * 6)]
+    odd += [(700, []), (701, [0.0] * 6), (702, [7.0])]
     queries = [*rows[::12], *odd, (800, [1.0] * 9)]
     table = build_pivot_table(embeddings(spark, rows + odd), sample=100)
     assert rows_of(top_inner_products(table, embeddings(spark, queries), **tile)) == plain_search(rows + odd, queries)
