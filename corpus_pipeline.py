@@ -1,7 +1,10 @@
-"""From raw documents to a packing plan for training.
+"""From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. Toxic documents go
 first, so that none becomes the one copy kept of a group, and secrets are masked before anything is tokenized.
+
+Every stage reads whole texts, takes a null text for an empty one, and gives no rows for no documents. All but the last
+carry extra columns along unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +12,40 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.decontamination import find_contamination
 from ordermart.llm.jaccard import drop_near_duplicates
-from ordermart.llm.queries import TOXIC_FROM, packing_plan, table, training_labels
+from ordermart.llm.queries import PACKING_TOKENIZER, TOXIC_FROM, packing_plan, table, tokenizer_file, training_labels
 from ordermart.llm.secret_scan import redact_secrets
+from ordermart.llm.token_files import write_packed_files
 from ordermart.llm.toxicity import score_toxicity, train_toxicity
 from ordermart.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, learned from the folder's labelled documents, does not reject."""
+    """Keep the documents that a model, learned from the folder's labelled documents, does not reject.
+
+    An empty text is judged by the model's bias alone. Rows that share an id, or lack one, go if any is rejected.
+    """
     model = train_toxicity(table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies, by five-word shingles and a similarity of 0.8."""
+    """Keep the first document of each group of exact and near copies, by five-word shingles and a similarity of 0.8.
+
+    Texts without words are no copies of anything. Of rows that share an id, one is left.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat nothing of the folder's benchmark."""
+    """Keep the documents that repeat nothing of the folder's benchmark.
+
+    Empty texts stay. Rows that share an id, or lack one, go if any of them is contaminated.
+    """
     return _without(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and its `n_chars` brought up to date."""
+    """Keep every document, with its secrets masked and its `n_chars` brought up to date. Null stays null."""
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -40,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences. An empty text is an end id alone, and repeats all count."""
     return packing_plan(docs)
 
 
@@ -60,12 +73,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in shared scratch space.
+    """Apply the stages to the folder's documents. Each result is stored as Parquet in shared scratch space."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_training_files(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As `run`, but write the packed sequences themselves, with masks, into the new folder `output` for `TokenFile`.
 
-    Null and empty texts pass every filter and are packed as an end id alone. Of rows that share an id, one is left
-    after the second stage. Extra columns are carried up to the last stage, and no documents give no rows.
+    Returns the manifest of the files.
     """
+    return write_packed_files(_through(STAGES[:-1], spark, sf_dir), output, tokenizer_file(PACKING_TOKENIZER), end_id=0)
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
