@@ -2,8 +2,8 @@
 
 Fields are stored as they were written, as text, under `bronze_text`. `bronze.<table>` is a view that gives them their
 current names and types. A change of schema therefore rewrites no stored row and loses nothing: when a column of numbers
-has to become text, `01037` still reads `01037`. What each drop showed of each column is kept in `bronze.column_history`,
-from which the current schemas and the log `bronze.schema_changes` follow, so a run never reads an earlier drop.
+has to become text, `01037` still reads `01037`. What each drop showed of each column is in `bronze.column_history`,
+from which the current schemas and the log `bronze.schema_changes` follow, so a load never reads an earlier drop.
 """
 
 from collections import defaultdict
@@ -146,7 +146,7 @@ def _stored_rows(warehouse: Warehouse, table: str, names: Sequence[str]) -> Data
 
 
 def _header_columns(files: CsvFiles, manifest: Manifest) -> DataFrame:
-    """Per drop and table, each `column_name` of its file and its `position`. A repeated name counts where it is first."""
+    """Per drop and table, each `column_name` of its file and its `position`. A repeated name counts once."""
     entries = [(entry.file_name, entry.table, entry.layout.by_position) for entry in manifest]
     tables = small_table(files.headers.sparkSession, entries, "file_name string, table_name string, is_bare boolean")
     fields = files.headers.join(tables, "file_name").select("*", F.posexplode("names").alias("position", "name"))
@@ -161,7 +161,8 @@ def _kinds_seen(columns: DataFrame, records: DataFrame, manifest: Manifest) -> D
         for entry in manifest
         for slot, name in enumerate(entry.layout.schema.names)
     ]
-    slots = small_table(columns.sparkSession, places, "file_name string, slot int, table_name string, column_name string")
+    schema = "file_name string, slot int, table_name string, column_name string"
+    slots = small_table(columns.sparkSession, places, schema)
     values = records.where("defect IS NULL").selectExpr("drop_id", "file_name", "posexplode(texts) AS (slot, value)")
     seen = values.groupBy("drop_id", "file_name", "slot").agg(F.bit_or(F.expr(KIND_OF_VALUE)).alias("kinds"))
     named = seen.join(slots, ["file_name", "slot"]).drop("file_name", "slot")

@@ -153,7 +153,7 @@ def load_statuses(vetted: DataFrame, max_bad_records: int) -> DataFrame:
 def judge(
     folder: str, files: CsvFiles, manifest: Manifest, max_bad_records: int, within: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The bound records of an export folder's files, and their `load_statuses`, both stored `within` a working folder."""
+    """The bound records of an export folder's files and their `load_statuses`, stored `within` a working folder."""
     records = bind_records(files, manifest, within)
     vetted = vet(records.sparkSession, folder, records, manifest)
     return records, materialize(load_statuses(vetted, max_bad_records), within)

@@ -28,7 +28,7 @@ def stream_star(
     star = LiveStar(warehouse)
     if star.is_started():
         star.publish()
-    follow_exports(warehouse, "star_files", "star_file_log", exports_folder, pace, manifest, max_bad_records, star.apply)
+    follow_exports(warehouse, "star", "star_file_log", exports_folder, pace, manifest, max_bad_records, star.apply)
     if not star.is_started():
         star.apply("empty", {})
     return sales_and_payments(spark, star.mart())

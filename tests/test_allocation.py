@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.models.mart import Mart
 from ordermart.models.payments import allocate_payments, payment_allocation
-from ordermart.operators.apportion import apportion, divided_product
+from ordermart.operators.apportion import UNITS, apportion, divided_product
 from ordermart.session import small_table
 from tests.support import mart_of, ordered, records, rows_of, settings
 
@@ -40,7 +40,7 @@ def test_products_of_up_to_56_digits_are_divided_exactly(spark):
     for _ in range(500):
         amount, whole = (chance.randrange(1, 10 ** chance.randint(1, 28)) for _ in range(2))
         cases.append((amount, chance.randint(0, whole), whole))
-    table = small_table(spark, [map(Decimal, case) for case in cases], "a decimal(28,0), w decimal(28,0), t decimal(28,0)")
+    table = small_table(spark, [map(Decimal, case) for case in cases], f"a {UNITS}, w {UNITS}, t {UNITS}")
     divided = table.select("*", F.inline(F.array(divided_product("a", "w", "t"))))
     assert rows_of(divided) == ordered((a, w, t, *divmod(a * w, t)) for a, w, t in cases)
 
@@ -67,7 +67,8 @@ def test_ties_nulls_zero_costs_and_huge_amounts_match_exact_fractions(spark, par
 def test_the_stored_allocation_of_awkward_tables(spark, as_if_large, awkward, tmp_path):
     payment_allocation(spark, awkward, str(tmp_path))
     stored = spark.table("gold.payment_allocation")
-    assert stored.dtypes[3:] == [("items", "bigint"), ("item_cost", "decimal(28,2)"), ("allocated_paid", "decimal(28,2)")]
+    money = "decimal(28,2)"
+    assert stored.dtypes[3:] == [("items", "bigint"), ("item_cost", money), ("allocated_paid", money)]
     assert rows_of(stored) == plain_allocation(Mart.over(spark, awkward))
 
 

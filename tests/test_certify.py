@@ -73,8 +73,8 @@ def test_row_checks_taken_from_the_write_give_the_same_report(spark, tables, tmp
 def test_a_release_is_published_whole_and_a_failing_one_not_at_all(spark, tmp_path):
     def source(*more_orders):
         orders = [("o1", "c1", "shipped"), (" o1", "c1", "Shipped"), ("o2", "c1", "created"), ("o2", "c1", "shipped")]
-        lines = [("o1", 1, "p", "1"), ("o1", 2, "p", "1"), ("o1", 2, "p", "2"), ("o1", 3, None, "1"), ("o2", 1, "p", "1")]
-        items = records("order_id order_item_id product_id price", *lines)
+        lines = [("o1", 1, "p", "1"), ("o1", 2, "p", "1"), ("o1", 2, "p", "2"), ("o1", 3, None, "1")]
+        items = records("order_id order_item_id product_id price", *lines, ("o2", 1, "p", "1"))
         return mart_of(
             spark,
             raw_orders=records("order_id customer_id order_status", *orders, *more_orders),

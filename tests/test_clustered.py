@@ -78,8 +78,8 @@ def test_a_trace_of_all_updated_orders_matches_its_definition(spark, awkward, aw
 
 
 def test_a_trace_finds_padded_blank_and_rejected_rows_unchanged(spark, tmp_path, capsys):
-    lines = records("order_id price freight_value", ("o1\t", "-2", None), ("o1", "5", "1"), (" ", "1", "1"), (None,) * 3)
-    store_for_tracing(spark, mart_of(spark, raw_order_items=lines), str(tmp_path))
+    lines = records("order_id price freight_value", ("o1\t", "-2", None), ("o1", "5", "1"), (" ", "1", "1"))
+    store_for_tracing(spark, mart_of(spark, raw_order_items=[*lines, {}]), str(tmp_path))
     asked = small_table(spark, zip([" o1", "o1", "", None, "unknown"]), "order_id string")
     trace = trace_orders(spark, str(tmp_path), asked.withColumn("source", F.lit("clash")))
     assert rows_of(trace.rows["raw_order_items"], "order_id", "price") == [(" ", 1), ("o1", 5), ("o1\t", -2)]

@@ -32,13 +32,15 @@ def test_repeats_nulls_and_a_hot_key_match_counters(spark, as_if_large):
 
     def row() -> tuple:
         key = (7, "x") if chance.random() < 0.33 else (chance.choice([None, *range(150)]), chance.choice([None, "x"]))
-        return *key, chance.choice([None, "", "null", "a", "A", "a "]), chance.choice([None, 0, 1]), chance.random() < 0.9
+        text = chance.choice([None, "", "null", "a", "A", "a "])
+        return *key, text, chance.choice([None, 0, 1]), chance.random() < 0.9
 
     old = [row() for _ in range(600)] + [(-1, "x", "a", 0, True), (-1, "x", "A", 1, True), (-2, "x", "a", 0, True)]
     new = [kept for kept in old[:600] if chance.random() < 0.9] + [row() for _ in range(60)]
     new += [(-1, "x", "a", 1, True), (-1, "x", "A", 0, True), *[(-2, "x", "a", 0, True)] * 2]
     names = ["side", "a.b", "place", "column_0", "surplus"]
-    tables = [small_table(spark, rows, "a long, b string, c string, d long, e boolean").toDF(*names) for rows in (old, new)]
+    schema = "a long, b string, c string, d long, e boolean"
+    tables = [small_table(spark, rows, schema).toDF(*names) for rows in (old, new)]
     expected = plain_differences(old, new, names, 2)
     assert rows_of(differences_by_key(*tables, names[:2])) == expected
     assert {row[2] for row in expected} == {"added", "removed", "changed"} and expected[0][-1] == expected[1][-1] == ""

@@ -63,7 +63,8 @@ def test_decimals_are_exact_or_null(spark):
 
 def test_money_with_any_exponent_is_exact_or_null_and_never_raises(spark):
     mantissas = ["0", "-0.00", ".0", "1", "-12.5", "+.125", "9" * 18, "1" + "0" * 45, "0." + "0" * 45 + "7"]
-    exponents = [sign * size for sign in (1, -1) for size in (0, 1, 2, 3, 15, 16, 44, 50, 400, 10**9 - 1, 2**31, 10**30)]
+    sizes = (0, 1, 2, 3, 15, 16, 44, 50, 400, 10**9 - 1, 2**31, 10**30)
+    exponents = [sign * size for sign in (1, -1) for size in sizes]
     expected = {}
     for mantissa, exponent in product(mantissas, exponents):
         cents = Fraction(mantissa) * Fraction(10) ** max(min(exponent, 999), -999) * 100

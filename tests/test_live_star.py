@@ -74,9 +74,7 @@ def test_rows_wait_for_their_partners_and_only_affected_keys_are_written(spark,
     written = {name: rows_of(table.keys_of(1)) for name, table in tables.items()}
     assert written == {"dim_customers": [("ana",)], "dim_products": [("p1",)], "fct_order": [("o1",)]}
     joined = "gold.fct_order JOIN gold.dim_customers USING (customer_pk)"
-    assert rows_of(spark.sql(f"SELECT count(*) FROM {joined} JOIN gold.dim_date ON date_day = order_purchase_date")) == [
-        (3,)
-    ]
+    assert spark.sql(f"SELECT * FROM {joined} JOIN gold.dim_date ON date_day = order_purchase_date").count() == 3
 
 
 def test_a_stream_without_files_publishes_an_empty_star(spark, tmp_path):
