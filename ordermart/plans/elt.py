@@ -50,4 +50,4 @@ def run_elt(
     build_models(warehouse)
     mart = Mart.at(warehouse)
     report = warehouse.publish_table(evaluate(mart, STANDARD_CHECKS, metrics.failures()), "quality_report", "quality")
-    return EltRun(mart, load_report, report, metrics.rows_written())
+    return EltRun(mart, load_report, report, {entry.table: 0 for entry in manifest} | metrics.rows_written())

@@ -60,20 +60,25 @@ def write_files(
     and `then` is called for it after that.
     """
     spark = warehouse.spark
-    (with_empty_loads,) = loaded.where("rows_loaded = 0").agg(F.collect_set("table_name")).first()
+    fewest_rows = dict(loaded.groupBy("table_name").min("rows_loaded").collect())
 
-    def write(entry: Entry) -> None:
-        warehouse.announce(entry.table)
-        location, rows = warehouse.location(entry.table, layer), loaded_rows(records, entry, loaded)
+    def write(entry: Entry, location: str) -> None:
+        rows = loaded_rows(records, entry, loaded)
         # A partitioned write passes over a drop without rows. That matters only where an earlier load had some.
-        if entry.table in with_empty_loads and exists(spark, location):
+        if fewest_rows.get(entry.table) == 0 and exists(spark, location):
             held = spark.read.schema(rows.schema).parquet(location).select("drop_id").distinct()
             emptied = loaded.where((F.col("table_name") == entry.table) & (F.col("rows_loaded") == 0))
             for (drop,) in held.join(emptied, "drop_id", "left_semi").collect():
                 small_table(spark, [], entry.layout.schema).write.parquet(f"{location}/drop_id={drop}", "overwrite")
         writer = warehouse.watched(entry.table, rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, "overwrite", "drop_id")
+
+    def store(entry: Entry) -> None:
+        warehouse.announce(entry.table)
+        location = warehouse.location(entry.table, layer)
+        if entry.table in fewest_rows or not exists(spark, location):
+            write(entry, location)
         if then:
             then(entry)
 
-    side_by_side(spark, write, manifest)
+    side_by_side(spark, store, manifest)
