@@ -138,21 +138,22 @@ def _windows(hits: DataFrame) -> DataFrame:
     return places.select("key", "stride", "places", F.sort_array(F.array_distinct("places.shingle")).alias("present"))
 
 
-def _band_keys(shingles: str, bands: int, rows_per_band: int) -> Column:
-    def key(band: Column) -> Column:
-        def least(row: int) -> Column:
-            return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, band, F.lit(row))))
-
-        return F.xxhash64("stride", band, *map(least, range(rows_per_band)))
-
-    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(bands)), key)).alias("band")
+def _band_keys(sets: DataFrame, key: str, shingles: str, bands: int, rows_per_band: int) -> DataFrame:
+    """Each set's `key` with the hash of each of its bands. The minima are taken before anything is shuffled."""
+    members = sets.select(key, "stride", F.explode(shingles).alias("shingle"))
+    numbered = members.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = (F.min(F.xxhash64("shingle", "number", F.lit(row))) for row in range(rows_per_band))
+    band = F.xxhash64("stride", "number", *minima).alias("band")
+    return numbered.groupBy(key, "stride", "number").agg(band).select(key, "band")
 
 
 def _verified(contents: DataFrame, known: DataFrame, bands: int, matching: Matching) -> DataFrame:
     """For each distinct window content, the templates that its bands retrieve and that it really contains."""
-    asked = contents.select("stride", "present", _band_keys("present", bands, matching.rows_per_band))
-    indexed = known.select("template", _band_keys("wanted", bands, matching.rows_per_band))
-    candidates = lookup(asked, indexed, "band", "inner").select("present", "template").distinct()
+    contents = contents.withColumn("content", F.xxhash64("stride", "present"))
+    asked = _band_keys(contents, "content", "present", bands, matching.rows_per_band)
+    indexed = _band_keys(known, "template", "wanted", bands, matching.rows_per_band)
+    retrieved = lookup(asked, indexed, "band", "inner").select("content", "template").distinct()
+    candidates = retrieved.join(contents.drop("stride"), "content")
     containment = F.size(F.array_intersect("present", "wanted")) / F.size("wanted")
     compared = lookup(candidates, known, "template", "inner").withColumn("containment", containment)
     return compared.where(F.col("containment") >= matching.containment)
