@@ -66,7 +66,7 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, the greatest, and give one row. Rows without an
-    id are left out.
+    id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     single = embeddings.schema["embedding"].dataType.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")

@@ -37,7 +37,7 @@ def write_token_files(
 
     `folder` must be new, and on a file system that pyarrow can reach from every executor. A null or empty text is the
     end id alone. Rows without an id come first, and rows that share an id are all written, in an order fixed by their
-    texts. No documents give an empty manifest.
+    texts. A long text runs on through many sequences. Other columns are ignored. No documents give an empty manifest.
     """
     spark = documents.sparkSession
     folder, encoder = absolute(spark, folder), shared_encoder(spark, tokenizer_file)
