@@ -64,7 +64,8 @@ def near_duplicate_classes(
     intersection is at least `threshold` of their union. The last two arguments size tasks, and change no result.
 
     A null or empty text has an empty set and no links. Rows that share an id are one document with the greatest of
-    their texts, and give one row. Rows without an id are left out.
+    their texts, and give one row. Rows without an id are left out. Very long texts are compared whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
