@@ -9,8 +9,8 @@ from ordermart.incremental.customers import CurrentCustomers
 from ordermart.models.gold import dim_date
 from ordermart.models.mart import Mart
 from ordermart.models.silver import SILVER
-from ordermart.session import side_by_side
-from ordermart.sources.batches import BatchId, KeyedLog, KeyedTable
+from ordermart.session import side_by_side, small_table
+from ordermart.sources.batches import BatchId, BatchLog, KeyedLog, KeyedTable
 from ordermart.sources.clustered import Keys
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import exists, working_folder
@@ -56,16 +56,45 @@ class LiveStar:
             "dim_products": KeyedTable(self.spark, warehouse.location("live_dim_products", "gold"), ["product_id"]),
             "fct_order": KeyedTable(self.spark, warehouse.location("live_fct_order", "gold"), ["order_id"]),
         }
+        # A batch's last step logs the query that shows each table. Readers go by those, so never see half a batch.
+        self.finished = BatchLog(self.spark, warehouse.location("live_batches", "gold"))
 
     def is_started(self) -> bool:
-        return all(table.is_started() for table in self.tables.values())
+        return self.finished.is_started()
 
     def apply(self, batch_id: BatchId, bronze: Mapping[str, DataFrame]) -> None:
         """Take a batch of new rows, by bronze table, and publish the corrected star.
 
-        Every step skips a batch that it has stored, so after a failure, apply the same batch again. Until then the
-        published names show the star as it was before the batch.
+        Every step skips a batch that it has stored, so after a failure, apply the same batch again. Until then readers
+        see the star as it was before the batch.
         """
+        if not self.finished.has(batch_id):
+            self._store(batch_id, bronze)
+            # A person's smallest token is stored only to decide between addresses.
+            queries = [(name, table.view_query(without=["customer_id"])) for name, table in self.tables.items()]
+            self.finished.append(batch_id, small_table(self.spark, queries, "model string, query string").coalesce(1))
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the catalog's gold names at the stored batches: the fact last, so that none of its keys dangles."""
+        calendar = self.warehouse.location("dim_date", "gold")
+        if exists(self.spark, calendar):
+            self.warehouse.declare_table("dim_date", "gold", self.spark.read.parquet(calendar).schema, calendar)
+        else:
+            self.warehouse.publish_table(dim_date(self.spark), "dim_date", "gold")
+        queries = self._queries()
+        for name in self.tables:
+            self.warehouse.publish_view(queries[name], name, "gold")
+
+    def mart(self) -> Mart:
+        """The target's bronze tables and this star, for any report or assertion to read."""
+        current = {name: self.spark.sql(query) for name, query in self._queries().items()}
+        return Mart.at(self.warehouse).using(**current)
+
+    def _queries(self) -> dict[str, str]:
+        return dict(self.finished.read([self.finished.last_batch_id()]).collect())
+
+    def _store(self, batch_id: BatchId, bronze: Mapping[str, DataFrame]) -> None:
         changed = Mart.of(self.spark, bronze)
 
         def keep(path: tuple[str, str]) -> None:
@@ -83,23 +112,6 @@ class LiveStar:
         side_by_side(self.spark, keep, [path for path in ACCESS_PATHS if SILVER[path[0]].source in bronze])
         due = [name for name, table in self.tables.items() if INPUTS[name] & set(bronze) or not table.is_started()]
         side_by_side(self.spark, correct, due)
-        self.publish()
-
-    def publish(self) -> None:
-        """Point the catalog's gold names at the stored batches: the fact last, so that none of its keys dangles."""
-        calendar = self.warehouse.location("dim_date", "gold")
-        if exists(self.spark, calendar):
-            self.warehouse.declare_table("dim_date", "gold", self.spark.read.parquet(calendar).schema, calendar)
-        else:
-            self.warehouse.publish_table(dim_date(self.spark), "dim_date", "gold")
-        for name, table in self.tables.items():
-            # A person's smallest token is stored only to decide between addresses.
-            self.warehouse.publish_view(table.view_query(without=["customer_id"]), name, "gold")
-
-    def mart(self) -> Mart:
-        """The target's bronze tables and this star, for any report or assertion to read."""
-        current = {name: table.current().drop("customer_id") for name, table in self.tables.items()}
-        return Mart.at(self.warehouse).using(**current)
 
     def _fetch(self, model: str, keys: Keys) -> DataFrame:
         log = self.arrived[model, keys.name]

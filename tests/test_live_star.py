@@ -35,6 +35,8 @@ def test_the_star_equals_a_rebuild_after_each_batch_and_survives_a_crash(spark,
     apply(2)
     with pytest.raises(OSError, match="made-up"):
         apply(0, "fct_order")
+    # A restart publishes before it replays, when the dimensions are stored and the fact is not.
+    LiveStar(Warehouse.at(spark, str(tmp_path))).publish()
     assert_published(2)
     apply(0)
     apply(2)
