@@ -1,23 +1,23 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction").
 
-Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes, and each
-pass improves them by comparing a vector's neighbours with one another. A list whose entries all reach the threshold is
-saturated and may grow. After each pass a sample is compared with all vectors, and passes go on, with new seeds, until
-enough of its links have been found. Vectors with few links are audited apart from those with many. If the sample has
-too few of them to tell, passes go on until a pair at the threshold is likely enough to have shared a cell.
+Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes. Each step of
+the descent then compares a vector's new neighbours with its other ones, until a step adds next to no links. A list whose
+entries all reach the threshold is saturated and may grow.
+
+Recall is measured, on a sample that is compared with all vectors. Those with few links are audited apart from those with
+many. If the sample has too few links to tell, probes are planted: made-up partners right at the threshold, which are
+searched like any vector and left out of the result. A descent that settles with too low a recall gets further seeds.
 
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
 component, whose links are counted exactly without being listed. Vectors near the component's centre are all linked by
 the triangle inequality, so a tight group costs one pass. Only the others are compared with everything, tile by tile.
-A full list may also have lost a link that leaves the component. So the members are compared with every outside vector
-that the component's centre and radius cannot rule out, and components are merged on any link found.
+A full list may also have lost a link that leaves the component. So an outside vector that shares a region with a member,
+or lists one, is compared with all members unless the component's centre and radius rule it out. Any link found merges.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ from pyspark.sql.types import FloatType
 from ordermart.llm.batches import map_groups, map_partitions, ranks_within
 from ordermart.llm.words import mix
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import having_keys, lookup
-from ordermart.session import union_all
+from ordermart.operators.joins import having_keys, lookup, salted_lookup
+from ordermart.session import small_table, union_all
 from ordermart.storage import materialize, working_folder
 
 # Links rank above all cosines, and among themselves in a fixed random order, so that large groups stay well connected.
@@ -38,13 +38,19 @@ _LINK = 2.0
 _EDGE = "node long, other long, rank double"
 # More than rounding can change an angle, in radians.
 _SLACK = 1e-6
-# Centres are sent to the executors in blocks of about this many numbers.
-_BLOCK_VALUES = 1 << 21
+
+
+class RecallError(RuntimeError):
+    """The search has used all its passes and still misses too many links."""
 
 
 @dataclass(frozen=True)
 class Descent:
-    """`cell_size`, `tile_size` and `audited` bound the vectors in a seed cell, in half a tile and in the audit."""
+    """`cell_size`, `tile_size` and `audited` bound the vectors in a seed cell, in half a tile and in the audit.
+
+    At most `probes` are planted. A pass is `seedings` sets of hyperplanes and one descent, which has `settled` when no
+    more than that share of the links is new.
+    """
 
     threshold: float = 0.95
     neighbours: int = 6
@@ -53,6 +59,8 @@ class Descent:
     cell_size: int = 256
     tile_size: int = 1024
     audited: int = 2048
+    probes: int = 1024
+    settled: float = 0.02
     least_recall: float = 0.99
     max_passes: int = 12
 
@@ -61,8 +69,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
     """Per vector (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and the audited `recall`.
 
     Every link has a cosine of at least the threshold in double precision. `component_id` is the smallest id that links
-    lead to, and `kept` marks that vector. Where the sample holds too few links, `recall` is at most the calculated
-    chance of finding a pair at the threshold. A recall still too low after the last pass is warned of.
+    lead to, and `kept` marks that vector. `recall` is the lowest of the measured ones. If it is still under `least_recall`
+    after the last pass, RecallError is raised.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, the greatest, and give one row. Rows without an
@@ -78,13 +86,7 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         # Equal vectors are one node, with a weight.
         nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         nodes = materialize(nodes, folder)
-        truth = materialize(_audit(nodes, settings), folder)
-        graph, assured = _descend(nodes, truth, settings, folder)
-        described = materialize(_describe_nodes(nodes, graph, settings, folder), folder)
-        share = (F.col("n_links") + 1 - F.col("weight")) / F.col("reached")
-        recall = min(_recall(described.join(F.broadcast(truth), "node"), share, settings), assured)
-        if recall < settings.least_recall:
-            warnings.warn(f"the audited recall is only {recall:.3f} after {settings.max_passes} passes", stacklevel=2)
+        described, recall = _search(nodes, settings, folder)
         labelled = lookup(rows, described.drop("weight").join(nodes.select("node", "vector"), "node"), "vector")
         component = F.coalesce("component", "vec_id")
         return materialize(
@@ -98,26 +100,62 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
         )
 
 
-def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame, float]:
-    """The graph, and the chance that it has a lone pair at the threshold, or 1 where the audit can tell by itself."""
-    count, witnesses = nodes.count(), truth.where(F.col("links") < settings.enlarged).count()
+def _search(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame, float]:
+    """The described nodes and their recall, from the first pass after which that is high enough."""
+    count, truth = nodes.count(), materialize(_audit(nodes, settings), folder)
+    witnesses = truth.where(F.col("links") < settings.enlarged).count()
     # A sample of n without a miss shows only that fewer than 3 in n are missed.
     is_thin = count > settings.audited and witnesses * (1 - settings.least_recall) < 3
+    probes = materialize(_probes(nodes, settings.probes if is_thin else 0, settings), folder)
+    points = nodes.select("node", "vector").union(probes.select("node", "vector"))
     bits = min(math.ceil(math.log2(max(2 * count / settings.cell_size, 1))), 40)
-    graph = nodes.sparkSession.range(0).selectExpr("id AS node", "id AS other", "double(id) AS rank")
-    placings, assured = [], 1.0
+    graph, placings, recall = small_table(nodes.sparkSession, [], f"{_EDGE}, is_new boolean"), [], 0.0
     for number in range(settings.max_passes):
-        placings.append(_place(nodes, bits, number, settings, folder))
-        graph = materialize(_best(graph.union(_seed(nodes, placings[-1], number, settings)), settings), folder)
-        graph = materialize(_best(graph.union(_refine(nodes, graph, settings)), settings), folder)
-        if is_thin:
-            assured = _collision_chance(union_all(placings), graph, bits, settings)
-        if assured >= settings.least_recall:
-            found = _links(graph).join(F.broadcast(truth), "node").groupBy("node").agg(F.count("*").alias("found"))
-            share = F.coalesce("found", F.lit(0)) / F.least("links", F.lit(settings.enlarged))
-            if _recall(truth.join(found, "node", "left"), share, settings) >= settings.least_recall:
-                break
-    return graph, assured
+        placings.append(materialize(_place(points, bits, number, settings), folder))
+        seeded = materialize(_best(graph.union(_seed(points, placings[-1], number, settings)), settings), folder)
+        graph = _descend(points, seeded, settings, folder)
+        links = materialize(_links(graph, probes), folder)
+        probed = _probe_recall(links, probes, settings) if is_thin else 1.0
+        recall = min(_list_recall(links, truth, settings), probed)
+        if recall < settings.least_recall:
+            continue
+        described = materialize(_describe_nodes(nodes, graph, links, union_all(placings), settings, folder), folder)
+        share = (F.col("n_links") + 1 - F.col("weight")) / F.col("reached")
+        recall = min(_recall(described.join(F.broadcast(truth), "node"), share, settings), probed)
+        if recall >= settings.least_recall:
+            return described, recall
+    raise RecallError(f"the audited recall is only {recall:.3f}: allow more passes, seedings or neighbours")
+
+
+def _descend(points: DataFrame, graph: DataFrame, settings: Descent, folder: str) -> DataFrame:
+    """Refine the graph until it settles. That must come, since a list takes no more links once it is full."""
+    while True:
+        found = _refine(points, graph, settings)
+        graph = materialize(_best(graph.withColumn("is_new", F.lit(False)).union(found), settings), folder)
+        lists = graph.where(F.col("rank") >= _LINK).groupBy("node")
+        counted = lists.agg(F.count_if("is_new").alias("new"), F.count("*").alias("held"))
+        # Full lists are left out, or one large group would hide the progress of all other vectors.
+        new, held = counted.where(F.col("held") < settings.enlarged).agg(F.sum("new"), F.sum("held")).first()
+        if not new or new <= settings.settled * held:
+            return graph
+
+
+def _list_recall(links: DataFrame, truth: DataFrame, settings: Descent) -> float:
+    """How much the sampled nodes' lists hold of the links that they have room for."""
+    lists = links.join(F.broadcast(truth), "node").groupBy("node")
+    found = lists.agg(F.count("*").alias("listed"), F.count_if(~F.col("is_probe")).alias("found"))
+    partly = F.coalesce("found", F.lit(0)) / F.least("links", F.lit(settings.enlarged))
+    share = F.when(F.col("listed") >= settings.enlarged, 1.0).otherwise(partly)
+    return _recall(truth.join(found, "node", "left"), share, settings)
+
+
+def _probe_recall(links: DataFrame, probes: DataFrame, settings: Descent) -> float:
+    """The share of probes that their origins have found. An origin with a full list may have had no room for it."""
+    pairs = probes.selectExpr("origin AS node", "node AS probe")
+    lists = links.join(F.broadcast(pairs), "node").groupBy("node")
+    found = lists.agg(F.count("*").alias("listed"), F.count_if(F.col("other") == F.col("probe")).alias("found"))
+    telling = pairs.join(found, "node", "left").fillna(0).where(F.col("listed") < settings.enlarged)
+    return telling.agg(F.coalesce(F.avg("found"), F.lit(1.0))).first()[0]
 
 
 def _recall(audited: DataFrame, share: Column, settings: Descent) -> float:
@@ -126,15 +164,6 @@ def _recall(audited: DataFrame, share: Column, settings: Descent) -> float:
     return min((row.mean for row in means.collect()), default=1.0)
 
 
-def _collision_chance(placed: DataFrame, graph: DataFrame, bits: int, settings: Descent) -> float:
-    """The mean chance that an unsaturated node has shared a cell with a partner right at the threshold."""
-    same_region = (1 - math.acos(settings.threshold) / math.pi) ** bits
-    apart = F.greatest(1 - same_region / F.col("cells"), F.lit(1e-300))
-    missed = placed.groupBy("node").agg(F.exp(F.sum(F.log(apart))).alias("missed"))
-    saturated = graph.groupBy("node").count().where(F.col("count") >= settings.enlarged)
-    return 1 - (missed.join(saturated, "node", "left_anti").agg(F.avg("missed")).first()[0] or 0.0)
-
-
 def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each vector length, the rows that have it and their unit vectors in double precision."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -171,54 +200,75 @@ def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("links").alias("links"), F.sum("reached").alias("reached"))
 
 
-def _place(nodes: DataFrame, bits: int, number: int, settings: Descent, folder: str) -> DataFrame:
-    """Each node's `region` under several sets of random hyperplanes, and the number of `cells` that it needs."""
+def _probes(nodes: DataFrame, count: int, settings: Descent) -> DataFrame:
+    """For `count` sampled nodes as `origin`, a new `node` whose `vector` is turned away as far as a link allows."""
+    angle = max(math.acos(settings.threshold) - 10 * _SLACK, 0.0)
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        chance = np.random.default_rng(count)
+        for batch in batches:
+            for rows, units in _by_length(batch["vector"]):
+                aside = chance.normal(size=units.shape)
+                aside -= units * (aside * units).sum(axis=1, keepdims=True)
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _SLACK)
+                yield [batch["node"].take(rows), (math.cos(angle) * units + math.sin(angle) * aside).tolist()]
+
+    sample = nodes.orderBy(F.xxhash64("node")).limit(count)
+    turned = map_partitions(sample, turn, f"origin long, vector {dict(nodes.dtypes)['vector']}")
+    return turned.withColumn("node", F.xxhash64("origin")).join(nodes, "node", "left_anti")
+
+
+def _place(points: DataFrame, bits: int, number: int, settings: Descent) -> DataFrame:
+    """Each node's `region` under each of a pass's sets of random hyperplanes. No two sets share a region."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows, units in _by_length(batch["vector"]):
                 for seeding in range(settings.seedings):
                     planes = np.random.default_rng([number, seeding]).normal(size=(units.shape[1], bits))
-                    cells = (units @ planes > 0) @ (1 << np.arange(bits)) | seeding << bits
-                    yield [batch["node"].take(rows), cells]
+                    sides = (units @ planes > 0) @ (1 << np.arange(bits))
+                    yield [batch["node"].take(rows), sides | (number * settings.seedings + seeding) << bits]
 
-    placed = materialize(map_partitions(nodes, place, "node long, region long"), folder)
-    sized = lookup(placed, placed.groupBy("region").count(), "region", "inner")
-    return sized.select("node", "region", F.ceil(F.col("count") / settings.cell_size).alias("cells"))
+    return map_partitions(points, place, "node long, region long")
 
 
-def _seed(nodes: DataFrame, placed: DataFrame, number: int, settings: Descent) -> DataFrame:
+def _seed(points: DataFrame, placed: DataFrame, number: int, settings: Descent) -> DataFrame:
     """Neighbours within the cells of each region. Crowded regions are divided at random."""
-    share = F.pmod(F.xxhash64("node", "region", F.lit(number)), F.col("cells"))
-    members = placed.select("node", F.xxhash64("region", share).alias("cell"))
-    return _compare_within(members, nodes.select("node", "vector", F.lit(-math.inf).alias("bar")), settings)
+    sized = lookup(placed, placed.groupBy("region").count(), "region", "inner")
+    share = F.pmod(F.xxhash64("node", "region", F.lit(number)), F.ceil(F.col("count") / settings.cell_size))
+    members = sized.select("node", F.xxhash64("region", share).alias("cell"), F.lit(True).alias("is_new"))
+    return _compare_within(members, points.withColumn("bar", F.lit(-math.inf)), settings)
 
 
-def _refine(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
-    """Compare the neighbours of each node with each other: those that it lists, and the best of those that list it."""
+def _refine(points: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
+    """Compare each node's new neighbours with all its neighbours: those it lists, and the best of those that list it."""
     worst, size = F.min("rank"), F.count("*")
     bar = F.when(size >= settings.enlarged, math.inf).when(size >= settings.neighbours, F.least(worst, F.lit(1.0)))
     bars = graph.groupBy("node").agg(F.coalesce(bar, F.lit(-math.inf)).alias("bar"))
-    reverse = _best(graph.selectExpr("other AS node", "node AS other", "rank"), settings)
+    reverse = _best(graph.selectExpr("other AS node", "node AS other", "rank", "is_new"), settings)
     # A node whose enlarged list is full has its whole component searched later.
     around = graph.union(reverse).join(bars.where(F.col("bar") == math.inf), "node", "left_anti")
-    members = around.selectExpr("node AS cell", "other AS node").distinct()
-    return _compare_within(members, nodes.select("node", "vector").join(bars, "node"), settings)
+    cells = around.selectExpr("node AS cell", "other AS node", "is_new").repartition("cell")
+    members = cells.groupBy("cell", "node").agg(F.max("is_new").alias("is_new"))
+    changed = members.withColumn("is_due", F.max("is_new").over(Window.partitionBy("cell"))).where("is_due")
+    return _compare_within(changed.drop("is_due"), points.join(bars, "node"), settings)
 
 
 def _compare_within(members: DataFrame, vectors: DataFrame, settings: Descent) -> DataFrame:
-    """For each member of each small cell, its best partners there that rank above its `bar`."""
+    """For each member of each small cell, its best partners there above its `bar`. One of the two must be new."""
 
     def compare(table: pa.Table) -> Iterator[list]:
         for rows, units in _by_length(table["vector"]):
             cells, ids, bars = (table[name].to_numpy()[rows] for name in ("cell", "node", "bar"))
+            is_old = ~table["is_new"].to_numpy()[rows]
             starts = np.flatnonzero(ranks_within(cells) == 0)
             sizes = np.diff(starts, append=len(cells))
             for size in np.unique(sizes):
                 # Cells of one size are multiplied as one stack.
                 stack = starts[sizes == size, None] + np.arange(size)
                 cosines = units[stack] @ units[stack].transpose(0, 2, 1)
-                ranks = np.where(np.eye(size, dtype=bool), -np.inf, cosines)
+                have_met = is_old[stack][:, :, None] & is_old[stack][:, None, :]
+                ranks = np.where(np.eye(size, dtype=bool) | have_met, -np.inf, cosines)
                 cell, row, column = np.nonzero(ranks >= settings.threshold)
                 pair = mix(ids[stack[cell, row]].view(np.uint64)) + mix(ids[stack[cell, column]].view(np.uint64))
                 ranks[cell, row, column] = _LINK + mix(pair) / 2.0**64
@@ -239,29 +289,32 @@ def _compare_within(members: DataFrame, vectors: DataFrame, settings: Descent) -
             yield from compare(pa.Table.from_batches(held))
 
     cells = lookup(members, vectors, "node", "inner").repartition("cell").sortWithinPartitions("cell")
-    return map_partitions(cells, whole_cells, _EDGE)
+    return map_partitions(cells, whole_cells, _EDGE).withColumn("is_new", F.lit(True))
 
 
 def _best(edges: DataFrame, settings: Descent) -> DataFrame:
-    """Each node's list: its best few neighbours, or more if they are all links."""
-    merged = edges.groupBy("node", "other").agg(F.max("rank").alias("rank"))
+    """Each node's list: its best few neighbours, or more if they are all links. An edge found again is not new."""
+    merged = edges.groupBy("node", "other").agg(F.max("rank").alias("rank"), F.min("is_new").alias("is_new"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rank"), "other"))
     listed = merged.withColumn("place", place).where(F.col("place") <= settings.enlarged)
     return listed.where((F.col("place") <= settings.neighbours) | (F.col("rank") >= _LINK)).drop("place")
 
 
-def _links(graph: DataFrame) -> DataFrame:
-    """The edges that reach the threshold, once in each direction."""
-    links = graph.where(F.col("rank") >= _LINK)
-    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
+def _links(graph: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each real `node` with each `other` that an edge links it with, and whether that `is_probe`."""
+    links = graph.where(F.col("rank") >= _LINK).selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    planted = F.broadcast(probes.selectExpr("node AS other", "true AS is_probe"))
+    real = links.join(F.broadcast(probes.select("node")), "node", "left_anti").distinct()
+    return real.join(planted, "other", "left").fillna(False)
 
 
-def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folder: str) -> DataFrame:
+def _describe_nodes(
+    nodes: DataFrame, graph: DataFrame, links: DataFrame, placed: DataFrame, settings: Descent, folder: str
+) -> DataFrame:
     """Each node's `weight`, `component` and `n_links`, which counts equal vectors too."""
-    links = materialize(_links(graph), folder)
-    roots = connected_components(links, "node", "other")
-    weights = nodes.selectExpr("node AS other", "weight")
-    weighted = lookup(links, weights, "other", "inner")
+    roots = connected_components(links.where("NOT is_probe"), "node", "other")
+    # A probe takes up a place in a list, but has no weight.
+    weighted = lookup(links, nodes.selectExpr("node AS other", "weight"), "other")
     degrees = weighted.groupBy("node").agg(F.count("*").alias("listed"), F.sum("weight").alias("reached"))
     known = nodes.select("node", "weight").join(roots, "node", "left").join(degrees, "node", "left")
     known = materialize(known.withColumn("component", F.coalesce("root", "node")).drop("root"), folder)
@@ -278,7 +331,8 @@ def _describe_nodes(nodes: DataFrame, graph: DataFrame, settings: Descent, folde
     counted = _count_links(members.withColumn("is_core", is_core), settings)
     described = known.join(counted, "node", "left").withColumn("n_links", F.coalesce("counted", by_lists) - 1)
 
-    guests = _guests(nodes, known, members, centres, settings, folder)
+    met = _encounters(members.select("node", "component"), graph, placed)
+    guests = materialize(_guests(met.join(nodes, "node"), known, members, centres, settings), folder)
     if not guests.isEmpty():
         crossing = materialize(_count_crossing(members, guests.join(nodes, "node"), settings), folder)
         merged = connected_components(crossing, "home", "component").withColumnRenamed("node", "component")
@@ -310,44 +364,30 @@ def _with_angle(members: DataFrame, centres: DataFrame) -> DataFrame:
     return map_partitions(lookup(members, centres, "component", "inner"), measure, schema)
 
 
-def _guests(
-    nodes: DataFrame, known: DataFrame, members: DataFrame, centres: DataFrame, settings: Descent, folder: str
-) -> DataFrame:
-    """Each `node`, of the component `home`, with every other crowded `component` whose members it could link with.
+def _encounters(hosts: DataFrame, graph: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each `node` with each `component` of `hosts` that has a member in its list or in one of its regions.
+
+    A component counts once in a region however many members it has there, so a large group multiplies nothing.
+    """
+    present = placed.join(hosts, "node").select("region", "component").distinct()
+    by_region = salted_lookup(placed, present, "region", "inner")
+    by_list = lookup(graph, hosts.withColumnRenamed("node", "other"), "other", "inner")
+    return union_all(pairs.select("node", "component") for pairs in (by_region, by_list)).distinct()
+
+
+def _guests(met: DataFrame, known: DataFrame, members: DataFrame, centres: DataFrame, settings: Descent) -> DataFrame:
+    """Each `node`, of the component `home`, with every other crowded `component` that it met and could link with.
 
     Such a node is within the component's radius plus the threshold's angle of its centre. Of two crowded components,
     only the later one visits the earlier, so that no pair is met twice.
     """
-    widest = F.least(F.max("angle") + math.acos(settings.threshold) + _SLACK, F.lit(math.pi))
-    balls = members.groupBy("component").agg((F.cos(widest) - _SLACK).alias("least")).join(centres, "component")
-    homes = known.selectExpr("node", "component AS home").join(members.select("node", "angle"), "node", "left")
-    visitors = nodes.join(homes, "node").selectExpr("vector", "node", "home", "isnotnull(angle) AS is_crowded")
-    blocks = math.ceil(centres.agg(F.sum(F.size("centre"))).first()[0] / _BLOCK_VALUES)
-
-    def near(block: pa.Table) -> DataFrame:
-        with np.errstate(invalid="ignore"):
-            by_length = {
-                units.shape[1]: (block["component"].to_numpy()[rows], block["least"].to_numpy()[rows], units)
-                for rows, units in _by_length(block["centre"])
-            }
-        shared = nodes.sparkSession.sparkContext.broadcast(by_length)
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches:
-                for rows, units in _by_length(batch["vector"]):
-                    hosts, least, middles = shared.value.get(units.shape[1], (rows[:0], rows[:0], units[:0]))
-                    ids, own, is_crowded = (column.to_numpy(False)[rows] for column in batch.columns[1:])
-                    for some, those in product(_tiles(len(rows), settings), _tiles(len(hosts), settings)):
-                        is_far = units[some] @ middles[those].T < least[those]
-                        row, host = np.nonzero(~(is_far | is_crowded[some, None] & (own[some, None] <= hosts[those])))
-                        yield [ids[some][row], own[some][row], hosts[those][host]]
-
-        found = materialize(map_partitions(visitors, visit, "node long, home long, component long"), folder)
-        shared.destroy()
-        return found
-
-    block_of = F.pmod(F.xxhash64("component"), F.lit(blocks))
-    return union_all(near(balls.where(block_of == number).toArrow()) for number in range(blocks))
+    reach = F.max("angle") + math.acos(settings.threshold) + _SLACK
+    balls = members.groupBy("component").agg(reach.alias("reach"), F.max(F.size("vector")).alias("length"))
+    crowded = members.selectExpr("node", "true AS is_crowded")
+    homes = known.selectExpr("node", "component AS home").join(crowded, "node", "left")
+    visits = met.join(homes, "node").where("is_crowded IS NULL OR home > component")
+    comparable = lookup(visits, balls, "component", "inner").where("size(vector) = length")
+    return _with_angle(comparable, centres).where("angle <= reach").select("node", "home", "component")
 
 
 def _count_crossing(members: DataFrame, guests: DataFrame, settings: Descent) -> DataFrame:

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from ordermart.llm.neighbours import Descent, embedding_duplicates
+from ordermart.llm import neighbours
+from ordermart.llm.neighbours import Descent, RecallError, embedding_duplicates
 from ordermart.session import small_table
 from tests.llm.support import smallest_reachable
 from tests.support import ordered, rows_of
@@ -72,11 +73,39 @@ def test_the_search_goes_on_for_lone_pairs(spark, copies, pairs, audited):
     assert sum(row[1] for row in found[: 2 * pairs]) >= 0.98 * 2 * pairs
 
 
-def test_a_poor_search_invents_no_link_and_says_so(spark):
-    vectors, settings = planted(), Descent(seedings=1, cell_size=8, neighbours=2, max_passes=1)
-    with pytest.warns(UserWarning, match="audited recall"):
-        found = rows_of(embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), settings))
-    assert all(row[1] <= true[1] and row[4] < 0.99 for row, true in zip(found, by_all_pairs(vectors), strict=True))
+def test_the_descent_finds_the_links_that_the_seeds_miss(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(1500, 6)).astype(np.float32)
+    table, expected = embeddings(spark, enumerate(vectors.tolist())), by_all_pairs(vectors)
+    settings = Descent(seedings=3, cell_size=8, neighbours=10, max_passes=1)
+    found = rows_of(embedding_duplicates(table, settings), *COLUMNS)
+    assert all(row[1] <= true[1] for row, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected) > 1000
+
+    monkeypatch.setattr(neighbours, "_refine", lambda points, graph, settings: graph.limit(0))
+    with pytest.raises(RecallError, match=r"only 0\.[0-8]"):
+        embedding_duplicates(table, settings)
+
+
+def test_probes_measure_a_search_without_links_and_leave_no_trace(spark):
+    vectors = np.random.default_rng(6).normal(size=(800, 32)).astype(np.float32)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    assert rows_of(embedding_duplicates(table, Descent(audited=100)), *COLUMNS) == by_all_pairs(vectors)
+    with pytest.raises(RecallError, match="audited recall"):
+        embedding_duplicates(table, Descent(audited=100, seedings=1, cell_size=8, neighbours=2, max_passes=1))
+
+
+def test_a_poor_search_returns_no_short_graph(spark):
+    settings = Descent(seedings=1, cell_size=8, neighbours=2, max_passes=1)
+    with pytest.raises(RecallError, match="audited recall"):
+        embedding_duplicates(embeddings(spark, enumerate(planted().tolist())), settings)
+
+
+def test_a_vector_meets_only_the_groups_in_its_regions_and_its_list(spark):
+    hosts = spark.range(1000).selectExpr("id AS node", "id % 50 AS component")
+    strangers = small_table(spark, [(-1, 7), (-2, 50)], "node long, region long")
+    graph = small_table(spark, [(-2, 9), (-2, -1)], "node long, other long")
+    met = neighbours._encounters(hosts, graph, strangers.union(hosts))
+    assert rows_of(met) == ordered([(-1, 7), (-2, 9), *rows_of(hosts)])
 
 
 def test_odd_vectors_link_with_nothing(spark):
