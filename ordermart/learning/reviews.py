@@ -3,8 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from ordermart.models import domain
 from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.operators.joins import lookup
 from ordermart.operators.rows import top_per_key
+from ordermart.operators.set_clusters import cluster_sets
 from ordermart.session import small_table
 from ordermart.storage import materialize
 
@@ -70,8 +70,9 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     """What unhappy customers complain about: per theme, its typical words and its monthly share of unhappy comments.
 
     Comments are cut into clauses, because one comment often raises several things. Each clause is reduced to the
-    words that mark unhappy reviews, and these are grouped by cosine k-means. Themes are numbered from the most
-    frequent. A review counts once for each theme that it raises, so a month's shares may add up to more than 1.
+    words that mark unhappy reviews, and these are grouped by cosine k-means. Clauses that share no word with any of
+    the `topics` form one further theme. Themes are numbered from the most frequent. A review counts once for each theme
+    that it raises, so a month's shares may add up to more than 1.
     """
     reviews = commented_reviews(open_mart(spark, source)).dropna(subset="is_negative")
     clauses = reviews.select(
@@ -90,11 +91,7 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical
     wordings = materialize(complaints.groupBy("words").agg(F.count("*").alias("uses")))
     if wordings.isEmpty():
         return small_table(spark, [], _TOPICS)
-    # Every complaint word has a dimension of its own. The list is as long as one cluster centre.
-    vocabulary = sorted(row.word for row in wordings.selectExpr("explode(words) AS word").distinct().collect())
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(wordings)
-    k_means = KMeans(k=topics, weightCol="uses", distanceMeasure="cosine", predictionCol="cluster", seed=1)
-    assigned = materialize(k_means.fit(vectors).transform(vectors).drop("features"))
+    assigned = cluster_sets(wordings, "words", "uses", topics)
 
     raised = lookup(complaints, assigned, "words", "inner").groupBy("cluster", "month_start_date")
     monthly = raised.agg(F.count_distinct("review").alias("reviews"))
