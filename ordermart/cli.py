@@ -31,6 +31,7 @@ from ordermart.sources.loader import all_loaded, ingest_bronze, reload_bronze, v
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import materialize
 from ordermart.streaming.running import Pace
+from ordermart.streaming.star import withdraw_streamed_drops
 
 # What a target can hold besides a built warehouse, and how each is opened.
 _OTHER_TABLES = {
@@ -101,7 +102,8 @@ def _replace(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> bool:
-    _show(withdraw_drops(spark, options.target, options.drops), options)
+    withdraw = withdraw_streamed_drops if options.live else withdraw_drops
+    _show(withdraw(spark, options.target, options.drops), options)
     return True
 
 
@@ -206,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     swap.set_defaults(run=_replace)
     withdraw = commands.add_parser("withdraw", parents=[common], help="take drops back out, and correct the star")
     withdraw.add_argument("drops", nargs="+", type=int, metavar="DROP", help="a drop's number")
+    withdraw.add_argument("--live", action="store_true", help="from the star that stream_star keeps")
     withdraw.set_defaults(run=_withdraw)
     diff = commands.add_parser("diff", parents=[session], help="compare two stored tables row by row")
     diff.add_argument("old", help="a Parquet path or a table name")

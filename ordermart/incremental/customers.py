@@ -1,5 +1,7 @@
 """Keeping the customer dimension current as customer and order rows arrive, in either order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +33,41 @@ class CurrentCustomers:
         """Merge a batch of bronze rows. Only people with a new row or a newly matched order are written."""
         if self.people.has(batch_id):
             return
-        if (previous := self.people.last_batch_id()) is not None and not self.tokens.has(previous):
-            with working_folder(self.spark) as work:
-                self.tokens.replace(previous, _summed(self._with_known(previous, work)))
         customers = stg_customers(raw_customers)
-        # An order is counted under its token and no person.
-        orders = stg_orders(raw_orders).selectExpr("customer_id", "string(NULL) AS customer_unique_id")
-        self.arrivals.append(batch_id, customers.select(*orders.columns).union(orders).groupBy(*orders.columns).count())
-
         addresses = customers.select("customer_unique_id", "customer_id", "customer_city", "customer_state")
         with working_folder(self.spark) as work:
-            gains = materialize(_gains(materialize(self._with_known(batch_id, work), work)), work)
-            if previous is not None:
+            gains = self._count(batch_id, customers, stg_orders(raw_orders), 1, work)
+            if self.people.is_started():
                 known = self.people.fetch(Keys.of("customer_unique_id", [gains, addresses], work))
                 gains = gains.unionByName(known.select(*gains.columns))
                 addresses = addresses.unionByName(known.select(*addresses.columns))
-            counts = gains.groupBy("customer_unique_id").agg(F.sum("total_orders").alias("total_orders"))
-            people = with_order_count(first_addresses(addresses), counts)
-            self.people.replace(batch_id, describe_people(people, carry=["customer_id"]))
+            self.people.replace(batch_id, _people(addresses, gains))
+
+    def retract(
+        self, batch_id: BatchId, raw_customers: DataFrame, raw_orders: DataFrame, remaining: Callable[[Keys], DataFrame]
+    ) -> None:
+        """Take back bronze rows that were applied. `remaining` gives the silver customer rows that some people keep.
+
+        A person falls back to the address of their next token, and leaves the dimension with their last row.
+        """
+        if self.people.has(batch_id):
+            return
+        customers = stg_customers(raw_customers)
+        with working_folder(self.spark) as work:
+            losses = self._count(batch_id, customers, stg_orders(raw_orders), -1, work)
+            affected = Keys.of("customer_unique_id", [losses, customers], work)
+            counts = losses.unionByName(self.people.fetch(affected).select(*losses.columns))
+            self.people.replace(batch_id, _people(remaining(affected), counts), cleared=affected.values)
+
+    def _count(self, batch_id: BatchId, customers: DataFrame, orders: DataFrame, sign: int, work: str) -> DataFrame:
+        """Log a batch's signed counts per token, and give the changes that they make to people's `total_orders`."""
+        if (previous := self.people.last_batch_id()) is not None and not self.tokens.has(previous):
+            self.tokens.replace(previous, _summed(self._with_known(previous, work)))
+        # An order is counted under its token and no person.
+        orders = orders.selectExpr("customer_id", "string(NULL) AS customer_unique_id")
+        tokens = customers.select(*orders.columns).union(orders).groupBy(*orders.columns)
+        self.arrivals.append(batch_id, tokens.agg((sign * F.count("*")).alias("count")))
+        return materialize(_gains(materialize(self._with_known(batch_id, work), work)), work)
 
     def _with_known(self, batch_id: BatchId, work: str) -> DataFrame:
         """A batch's counts, which are `is_new`, and the stored counts of the same tokens."""
@@ -62,6 +81,11 @@ class CurrentCustomers:
         return describe_people(self.people.current())
 
 
+def _people(addresses: DataFrame, counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("customer_unique_id").agg(F.sum("total_orders").alias("total_orders"))
+    return describe_people(with_order_count(first_addresses(addresses), totals), carry=["customer_id"])
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("customer_id", "customer_unique_id").agg(F.sum("count").alias("count"))
 

@@ -1,6 +1,7 @@
-"""Keeping the whole star current as bronze rows arrive, from any tables and in any order."""
+"""Keeping the whole star current as bronze rows arrive or are taken back, from any tables and in any order."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,7 @@ ACCESS_PATHS = {
     ("stg_orders", "order_id"): ["*"],
     ("stg_orders", "customer_id"): ["customer_id", "order_id"],
     ("stg_customers", "customer_id"): ["customer_id", "customer_unique_id"],
+    ("stg_customers", "customer_unique_id"): ["customer_unique_id", "customer_id", "customer_city", "customer_state"],
     ("stg_products", "product_id"): ["*"],
     ("stg_products", "product_category_name"): ["product_category_name", "product_id"],
     ("stg_product_category", "product_category_name"): ["*"],
@@ -41,15 +43,12 @@ class LiveStar:
     Arrived rows are kept, cleaned and stored by the keys on which they join, and wait there for their partners however
     late those come. A batch reads only what its own keys lead to, and writes only the orders, products and people that
     it affects. People's order counts are added to, not recounted, so a buyer of millions of orders costs no more than
-    any other.
+    any other. Rows that are taken back are logged in the same way, and each cancels one equal row that arrived.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse, self.spark = warehouse, warehouse.spark
-        self.arrived = {
-            (model, key): KeyedLog(self.spark, warehouse.location(f"arrived_{model}_by_{key}", "silver"), [key])
-            for model, key in ACCESS_PATHS
-        }
+        self.arrived, self.departed = self._logs("arrived"), self._logs("departed")
         self.customers = CurrentCustomers(warehouse)
         self.tables = {
             "dim_customers": self.customers.people,
@@ -68,22 +67,36 @@ class LiveStar:
         Every step skips a batch that it has stored, so after a failure, apply the same batch again. Until then readers
         see the star as it was before the batch.
         """
-        if not self.finished.has(batch_id):
-            self._store(batch_id, bronze)
-            # A person's smallest token is stored only to decide between addresses.
-            queries = [(name, table.view_query(without=["customer_id"])) for name, table in self.tables.items()]
-            self.finished.append(batch_id, small_table(self.spark, queries, "model string, query string").coalesce(1))
+        self._take(batch_id, bronze, is_leaving=False)
         self.publish()
 
-    def publish(self) -> None:
-        """Point the catalog's gold names at the stored batches: the fact last, so that none of its keys dangles."""
+    def retract(self, batch_id: BatchId, bronze: Mapping[str, DataFrame]) -> None:
+        """Take back rows of earlier batches, by bronze table, and publish the star as if they had never come.
+
+        Every row must have been applied, and as often as it is given: one that came twice and goes once stays once.
+        The batch needs an id of its own, and is repeated after a failure like any other.
+        """
+        self._take(batch_id, bronze, is_leaving=True)
+        self.publish(fact_first=True)
+
+    def unfinished(self) -> set[str]:
+        """The batches that a failure has left half stored."""
+        logs = [*self.arrived.values(), *self.departed.values(), *self.tables.values()]
+        newest = {log.last_batch_id() for log in logs} - {None}
+        return {batch_id for batch_id in newest if not self.finished.has(batch_id)}
+
+    def publish(self, fact_first: bool = False) -> None:
+        """Point the catalog's gold names at the stored batches.
+
+        So that none of its keys dangles meanwhile, the fact goes last when rows have come, and first when they have gone.
+        """
         calendar = self.warehouse.location("dim_date", "gold")
         if exists(self.spark, calendar):
             self.warehouse.declare_table("dim_date", "gold", self.spark.read.parquet(calendar).schema, calendar)
         else:
             self.warehouse.publish_table(dim_date(self.spark), "dim_date", "gold")
         queries = self._queries()
-        for name in self.tables:
+        for name in reversed(self.tables) if fact_first else self.tables:
             self.warehouse.publish_view(queries[name], name, "gold")
 
     def mart(self) -> Mart:
@@ -94,15 +107,31 @@ class LiveStar:
     def _queries(self) -> dict[str, str]:
         return dict(self.finished.read([self.finished.last_batch_id()]).collect())
 
-    def _store(self, batch_id: BatchId, bronze: Mapping[str, DataFrame]) -> None:
-        changed = Mart.of(self.spark, bronze)
+    def _logs(self, kind: str) -> dict[tuple[str, str], KeyedLog]:
+        return {
+            (model, key): KeyedLog(self.spark, self.warehouse.location(f"{kind}_{model}_by_{key}", "silver"), [key])
+            for model, key in ACCESS_PATHS
+        }
+
+    def _take(self, batch_id: BatchId, bronze: Mapping[str, DataFrame], is_leaving: bool) -> None:
+        if not self.finished.has(batch_id):
+            self._store(batch_id, bronze, is_leaving)
+            # A person's smallest token is stored only to decide between addresses.
+            queries = [(name, table.view_query(without=["customer_id"])) for name, table in self.tables.items()]
+            self.finished.append(batch_id, small_table(self.spark, queries, "model string, query string").coalesce(1))
+
+    def _store(self, batch_id: BatchId, bronze: Mapping[str, DataFrame], is_leaving: bool) -> None:
+        changed, logs = Mart.of(self.spark, bronze), self.departed if is_leaving else self.arrived
 
         def keep(path: tuple[str, str]) -> None:
-            self.arrived[path].append(batch_id, changed[path[0]].select(*ACCESS_PATHS[path]))
+            logs[path].append(batch_id, changed[path[0]].select(*ACCESS_PATHS[path]))
 
         def correct(name: str) -> None:
             self.warehouse.announce(name)
-            if name == "dim_customers":
+            if name == "dim_customers" and is_leaving:
+                remaining = partial(self._fetch, "stg_customers")
+                self.customers.retract(batch_id, changed["raw_customers"], changed["raw_orders"], remaining)
+            elif name == "dim_customers":
                 self.customers.apply(batch_id, changed["raw_customers"], changed["raw_orders"])
             elif not self.tables[name].has(batch_id):
                 with working_folder(self.spark) as work:
@@ -114,5 +143,7 @@ class LiveStar:
         side_by_side(self.spark, correct, due)
 
     def _fetch(self, model: str, keys: Keys) -> DataFrame:
-        log = self.arrived[model, keys.name]
-        return log.fetch(keys) if log.is_started() else Mart.of(self.spark, {})[model]
+        arrived, departed = self.arrived[model, keys.name], self.departed[model, keys.name]
+        if not arrived.is_started():
+            return Mart.of(self.spark, {})[model]
+        return arrived.fetch(keys).exceptAll(departed.fetch(keys)) if departed.is_started() else arrived.fetch(keys)

@@ -1,6 +1,6 @@
 """Taking faulty drops back out of a built warehouse, without the exports and without a rebuild."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def withdraw_drops(
         raise FileNotFoundError(f"{warehouse.root} has not been built: it lacks {', '.join(unbuilt)}")
     before = _row_counts(warehouse)
     unpaired = _correct_gold(warehouse, drop_ids)
-    _set_aside(warehouse, drop_ids)
+    set_aside(warehouse, dict.fromkeys(BRONZE, drop_ids))
 
     mart = Mart.at(warehouse)
     publish_views(warehouse)
@@ -96,15 +96,16 @@ def _record(warehouse: Warehouse, drop_ids: Collection[int]) -> Table:
     return Table(known.distinct(), "withdrawn_drops", "bronze")
 
 
-def _set_aside(warehouse: Warehouse, drop_ids: Collection[int]) -> None:
-    spark, partitions = warehouse.spark, {f"drop_id={drop}" for drop in drop_ids}
-    archive = f"{warehouse.root}/withdrawn/{new_version()}"
+def set_aside(warehouse: Warehouse, drop_ids: Mapping[str, Collection[int]]) -> None:
+    """Move the partitions of some drops, by bronze table, to the target's folder `withdrawn`, where they are kept."""
+    spark, archive = warehouse.spark, f"{warehouse.root}/withdrawn/{new_version()}"
 
     def release(table: str) -> None:
         warehouse.announce(table)
+        partitions = {f"drop_id={drop}" for drop in drop_ids[table]}
         for folder in matching(spark, f"{warehouse.location(table, 'bronze')}/drop_id=*"):
             if (partition := folder.rpartition("/")[2]) in partitions:
                 move(spark, folder, f"{archive}/{table}/{partition}")
         declare_source(warehouse, f"{warehouse.root}/bronze", table)
 
-    side_by_side(spark, release, BRONZE)
+    side_by_side(spark, release, drop_ids)

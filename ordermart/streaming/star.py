@@ -1,13 +1,23 @@
 """From landing CSV exports to a star that is always current."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.incremental.star import LiveStar
+from ordermart.plans.withdraw import set_aside
 from ordermart.reports.sales import sales_and_payments
+from ordermart.session import small_table
+from ordermart.sources.batches import BatchLog
 from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest
-from ordermart.sources.warehouse import Warehouse
+from ordermart.sources.schemas import BRONZE
+from ordermart.sources.warehouse import BeforeWrite, Warehouse
 from ordermart.streaming.files import follow_exports
 from ordermart.streaming.running import Pace
+from ordermart.storage import new_version
+
+_FILE_LOG = "star_file_log"
 
 
 def stream_star(
@@ -27,8 +37,56 @@ def stream_star(
     warehouse = Warehouse.at(spark, target)
     star = LiveStar(warehouse)
     if star.is_started():
+        _finish_withdrawal(star)
         star.publish()
-    follow_exports(warehouse, "star", "star_file_log", exports_folder, pace, manifest, max_bad_records, star.apply)
+    follow_exports(warehouse, "star", _FILE_LOG, exports_folder, pace, manifest, max_bad_records, star.apply)
     if not star.is_started():
         star.apply("empty", {})
     return sales_and_payments(spark, star.mart())
+
+
+def withdraw_streamed_drops(
+    spark: SparkSession, target: str, drop_ids: Collection[int], before_write: BeforeWrite | None = None
+) -> DataFrame:
+    """Take drops back out of the star that `stream_star` keeps, and report sales and payments from what remains.
+
+    The stream must not be running. It needs no reset, and does not load the withdrawn files again; a file of theirs
+    that lands later is loaded like any other. Only the affected orders, people and products are read and written. The
+    bronze partitions are kept under `withdrawn`. An unknown drop, or one withdrawn before, changes nothing.
+
+    The files are first logged in `bronze/star_withdrawals`, so the next withdrawal or start of the stream completes a
+    withdrawal that was stopped.
+    """
+    star = LiveStar(Warehouse.at(spark, target, before_write))
+    loads, withdrawals = BatchLog(spark, star.warehouse.location(_FILE_LOG, "bronze")), _withdrawals(star)
+    if not loads.is_started():
+        raise FileNotFoundError(f"no stream has loaded a star at {star.warehouse.root}")
+    _finish_withdrawal(star)
+    if star.unfinished():
+        raise RuntimeError("the stream was stopped within a batch: let it catch up before withdrawing")
+    filled = loads.read().where(F.col("drop_id").isin(list(drop_ids)) & (F.col("rows_loaded") > 0))
+    files = filled.select("table_name", "drop_id")
+    # At most one row for each bronze table and given drop.
+    if due := (files.subtract(withdrawals.read()) if withdrawals.is_started() else files).collect():
+        withdrawals.append(f"withdrawal-{new_version()}", small_table(spark, due, files.schema).coalesce(1))
+        _finish_withdrawal(star)
+    return sales_and_payments(spark, star.mart())
+
+
+def _withdrawals(star: LiveStar) -> BatchLog:
+    return BatchLog(star.spark, star.warehouse.location("star_withdrawals", "bronze"))
+
+
+def _finish_withdrawal(star: LiveStar) -> None:
+    """Do what is left of the last logged withdrawal. The star is corrected before bronze lets the rows go."""
+    log = _withdrawals(star)
+    if (batch_id := log.last_batch_id()) is None:
+        return
+    drop_ids = dict(log.read([batch_id]).groupBy("table_name").agg(F.collect_set("drop_id")).collect())
+
+    def rows_of(table: str) -> DataFrame:
+        folders = (f"{star.warehouse.location(table, 'bronze')}/drop_id={drop}" for drop in drop_ids[table])
+        return star.spark.read.schema(BRONZE[table]).parquet(*folders, recursiveFileLookup=True)
+
+    star.retract(batch_id, {} if star.finished.has(batch_id) else {table: rows_of(table) for table in drop_ids})
+    set_aside(star.warehouse, drop_ids)

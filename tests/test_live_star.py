@@ -12,7 +12,7 @@ from ordermart.incremental.star import INPUTS, LiveStar
 from ordermart.reports.sales import sales_and_payments
 from ordermart.sources.schemas import BRONZE
 from ordermart.sources.warehouse import Warehouse
-from ordermart.streaming.star import stream_star
+from ordermart.streaming.star import stream_star, withdraw_streamed_drops
 from tests.support import assert_matches_sql, database_of, failing_before, forget_last_commit, rows_of, write_files
 
 
@@ -79,6 +79,58 @@ def test_rows_wait_for_their_partners_and_only_affected_keys_are_written(spark,
     assert spark.sql(f"SELECT * FROM {joined} JOIN gold.dim_date ON date_day = order_purchase_date").count() == 3
 
 
+def test_rows_taken_back_leave_the_star_of_the_others_and_may_come_again(spark, awkward, tmp_path):
+    whole = {name: pq.read_table(f"{awkward}/{name}.parquet") for name in sorted(set().union(*INPUTS.values()))}
+    chance, star = random.Random(5), LiveStar(Warehouse.at(spark, str(tmp_path)))
+    goes = {name: [chance.random() < 0.3 for _ in range(len(table))] for name, table in whole.items()}
+    leaving = {name: spark.createDataFrame(table.filter(goes[name]), BRONZE[name]) for name, table in whole.items()}
+    staying = {name: table.filter([not gone for gone in goes[name]]) for name, table in whole.items()}
+
+    star.apply("all", {name: spark.createDataFrame(table, BRONZE[name]) for name, table in whole.items()})
+    for change, batch_id, expected in [(star.retract, "gone", staying), (star.apply, "back", whole)]:
+        change(batch_id, leaving)
+        change(batch_id, leaving)
+        for model in INPUTS:
+            assert_matches_sql(spark.table(f"gold.{model}"), database_of(expected), definition(model))
+
+
+def test_a_stopped_withdrawal_is_completed_and_the_stream_goes_on(spark, tmp_path):
+    exports, target = tmp_path / "exports", str(tmp_path / "target")
+    lines, headers = "order_id,order_item_id,product_id,price,freight_value\n", "order_id,customer_id\n"
+    customers = "customer_id,customer_unique_id,customer_state\n"
+    # Made-up exports. Drop 1 holds one of two copies of o2's line, the first address of one person, and all of another.
+    files = {
+        "1/order_items.csv": f"{lines}o1,1,p,10,0\no2,1,p,5,0\n",
+        "1/orders.csv": f"{headers}o1,c1\n",
+        "1/customers.csv": f"{customers}c1,ana,BA\nc3,rui,RS\n",
+        "2/order_items.csv": f"{lines}o2,1,p,5,0\no3,1,p,7,0\no4,1,p,9,0\n",
+        "2/orders.csv": f"{headers}o2,c2\no3,c3\no4,c4\n",
+        "2/customers.csv": f"{customers}c2,ana,SP\nc4,eva,AM\n",
+    }
+
+    def published() -> tuple[list[str], list[tuple]]:
+        people = rows_of(spark.table("gold.dim_customers"), "customer_unique_id", "customer_state", "total_orders")
+        return [order for (order,) in rows_of(spark.table("gold.fct_order"), "order_id")], people
+
+    with pytest.raises(FileNotFoundError):
+        withdraw_streamed_drops(spark, target, [1])
+    stream_star(spark, write_files(exports, files), target)
+    with pytest.raises(OSError, match="made-up"):
+        withdraw_streamed_drops(spark, target, [1, 99], failing_before("fct_order"))
+    assert published() == (["o1", "o2", "o2", "o3", "o4"], [("ana", "BA", 2), ("eva", "AM", 1), ("rui", "RS", 1)])
+
+    star = LiveStar(Warehouse.at(spark, target))
+    (stopped,) = star.unfinished()
+    withdraw_streamed_drops(spark, target, [1])
+    assert star.finished.last_batch_id() == stopped
+    assert published() == (["o2", "o4"], [("ana", "SP", 1), ("eva", "AM", 1)])
+    assert rows_of(star.tables["fct_order"].keys_of(stopped)) == [("o1",), ("o2",), ("o3",)]
+
+    stream_star(spark, write_files(exports, {"3/customers.csv": f"{customers}c3,rui,PR\n"}), target)
+    assert published() == (["o2", "o3", "o4"], [("ana", "SP", 1), ("eva", "AM", 1), ("rui", "PR", 1)])
+    assert rows_of(spark.table("bronze.raw_orders"), "order_id") == [("o2",), ("o3",), ("o4",)]
+
+
 def test_a_stream_without_files_publishes_an_empty_star(spark, tmp_path):
     (tmp_path / "exports").mkdir()
     assert stream_star(spark, str(tmp_path / "exports"), str(tmp_path / "target")).isEmpty()
