@@ -9,8 +9,8 @@ many. If the sample has too few links to tell, probes are planted: made-up partn
 searched like any vector and left out of the result. A descent that settles with too low a recall gets further seeds.
 
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
-component, whose links are counted exactly without being listed. Vectors near the component's centre are all linked by
-the triangle inequality, so a tight group costs one pass. Only the others are compared with everything, tile by tile.
+component, whose links are counted exactly without being listed (see `balls`).
+
 A full list may also have lost a link that leaves the component. So an outside vector that shares a region with a member,
 or lists one, is compared with all members unless the component's centre and radius rule it out. Any link found merges.
 """
@@ -21,11 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from ordermart.llm.balls import SLACK, by_length, centres_of, count_links, with_angle
 from ordermart.llm.batches import map_groups, map_partitions, ranks_within
 from ordermart.llm.words import mix
 from ordermart.operators.components import connected_components
@@ -36,8 +36,6 @@ from ordermart.storage import materialize, working_folder
 # Links rank above all cosines, and among themselves in a fixed random order, so that large groups stay well connected.
 _LINK = 2.0
 _EDGE = "node long, other long, rank double"
-# More than rounding can change an angle, in radians.
-_SLACK = 1e-6
 
 
 class RecallError(RuntimeError):
@@ -164,16 +162,6 @@ def _recall(audited: DataFrame, share: Column, settings: Descent) -> float:
     return min((row.mean for row in means.collect()), default=1.0)
 
 
-def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each vector length, the rows that have it and their unit vectors in double precision."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = pc.list_flatten(vectors.take(rows)).to_numpy().astype(float).reshape(-1, length)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _tiles(count: int, settings: Descent) -> list[slice]:
     return [slice(first, first + settings.tile_size) for first in range(0, count, settings.tile_size)]
 
@@ -181,12 +169,12 @@ def _tiles(count: int, settings: Descent) -> list[slice]:
 def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
     """The true number of `links` of those sampled nodes that have any, and the weight `reached` by them."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(settings.audited).toArrow()
-    probes = {units.shape[1]: (sample["node"].to_numpy()[rows], units) for rows, units in _by_length(sample["vector"])}
+    probes = {units.shape[1]: (sample["node"].to_numpy()[rows], units) for rows, units in by_length(sample["vector"])}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for rows, units in _by_length(batch["vector"]):
+            for rows, units in by_length(batch["vector"]):
                 ids, sampled = shared.value.get(units.shape[1], (rows[:0], units[:0]))
                 others, weights = (batch[name].to_numpy()[rows] for name in ("node", "weight"))
                 links, reached = np.zeros((2, len(ids)), np.int64)
@@ -202,15 +190,15 @@ def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
 
 def _probes(nodes: DataFrame, count: int, settings: Descent) -> DataFrame:
     """For `count` sampled nodes as `origin`, a new `node` whose `vector` is turned away as far as a link allows."""
-    angle = max(math.acos(settings.threshold) - 10 * _SLACK, 0.0)
+    angle = max(math.acos(settings.threshold) - 10 * SLACK, 0.0)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         chance = np.random.default_rng(count)
         for batch in batches:
-            for rows, units in _by_length(batch["vector"]):
+            for rows, units in by_length(batch["vector"]):
                 aside = chance.normal(size=units.shape)
                 aside -= units * (aside * units).sum(axis=1, keepdims=True)
-                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _SLACK)
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), SLACK)
                 yield [batch["node"].take(rows), (math.cos(angle) * units + math.sin(angle) * aside).tolist()]
 
     sample = nodes.orderBy(F.xxhash64("node")).limit(count)
@@ -223,7 +211,7 @@ def _place(points: DataFrame, bits: int, number: int, settings: Descent) -> Data
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for rows, units in _by_length(batch["vector"]):
+            for rows, units in by_length(batch["vector"]):
                 for seeding in range(settings.seedings):
                     planes = np.random.default_rng([number, seeding]).normal(size=(units.shape[1], bits))
                     sides = (units @ planes > 0) @ (1 << np.arange(bits))
@@ -258,7 +246,7 @@ def _compare_within(members: DataFrame, vectors: DataFrame, settings: Descent) -
     """For each member of each small cell, its best partners there above its `bar`. One of the two must be new."""
 
     def compare(table: pa.Table) -> Iterator[list]:
-        for rows, units in _by_length(table["vector"]):
+        for rows, units in by_length(table["vector"]):
             cells, ids, bars = (table[name].to_numpy()[rows] for name in ("cell", "node", "bar"))
             is_old = ~table["is_new"].to_numpy()[rows]
             starts = np.flatnonzero(ranks_within(cells) == 0)
@@ -325,10 +313,9 @@ def _describe_nodes(
         return known.select("node", "weight", "component", (by_lists - 1).alias("n_links"))
     members = having_keys(known.select("node", "component"), crowded, "component").join(nodes, "node")
     members = materialize(members, folder)
-    centres = materialize(_centres(members), folder)
-    members = materialize(_with_angle(members, centres), folder)
-    is_core = F.col("angle") <= math.acos(settings.threshold) / 2 - _SLACK
-    counted = _count_links(members.withColumn("is_core", is_core), settings)
+    centres = materialize(centres_of(members, "component"), folder)
+    members = materialize(with_angle(members, centres, "component"), folder)
+    counted = count_links(members, settings.threshold, settings.tile_size, folder)
     described = known.join(counted, "node", "left").withColumn("n_links", F.coalesce("counted", by_lists) - 1)
 
     met = _encounters(members.select("node", "component"), graph, placed)
@@ -343,27 +330,6 @@ def _describe_nodes(
     return described.select("node", "weight", "component", "n_links")
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    values = members.select("component", F.posexplode("vector").alias("axis", "value"))
-    means = values.groupBy("component", "axis").agg(F.avg("value").alias("value"))
-    return means.groupBy("component").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
-
-
-def _with_angle(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each member's `angle` to its component's centre. It is the widest if the centre has no direction."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            cosines = np.zeros(batch.num_rows)
-            with np.errstate(invalid="ignore"):
-                for (rows, units), (_, middles) in zip(_by_length(batch["vector"]), _by_length(batch["centre"])):
-                    cosines[rows] = (units * middles).sum(axis=1)
-            yield [*batch.columns[:-1], np.arccos(np.clip(np.nan_to_num(cosines, nan=-1), -1, 1))]
-
-    schema = members.withColumn("angle", F.lit(0.0)).schema.toNullable()
-    return map_partitions(lookup(members, centres, "component", "inner"), measure, schema)
-
-
 def _encounters(hosts: DataFrame, graph: DataFrame, placed: DataFrame) -> DataFrame:
     """Each `node` with each `component` of `hosts` that has a member in its list or in one of its regions.
 
@@ -381,20 +347,20 @@ def _guests(met: DataFrame, known: DataFrame, members: DataFrame, centres: DataF
     Such a node is within the component's radius plus the threshold's angle of its centre. Of two crowded components,
     only the later one visits the earlier, so that no pair is met twice.
     """
-    reach = F.max("angle") + math.acos(settings.threshold) + _SLACK
+    reach = F.max("angle") + math.acos(settings.threshold) + SLACK
     balls = members.groupBy("component").agg(reach.alias("reach"), F.max(F.size("vector")).alias("length"))
     crowded = members.selectExpr("node", "true AS is_crowded")
     homes = known.selectExpr("node", "component AS home").join(crowded, "node", "left")
     visits = met.join(homes, "node").where("is_crowded IS NULL OR home > component")
     comparable = lookup(visits, balls, "component", "inner").where("size(vector) = length")
-    return _with_angle(comparable, centres).where("angle <= reach").select("node", "home", "component")
+    return with_angle(comparable, centres, "component").where("angle <= reach").select("node", "home", "component")
 
 
 def _count_crossing(members: DataFrame, guests: DataFrame, settings: Descent) -> DataFrame:
     """Per tile, the weight `counted` on the other side by each member or guest of a `component` that links across."""
 
     def count(tile: pa.Table) -> list:
-        ((_, units),) = _by_length(tile["vector"])
+        ((_, units),) = by_length(tile["vector"])
         weights, counted = tile["weight"].to_numpy(), np.zeros(tile.num_rows, np.int64)
         inside = tile["home"].to_numpy() == tile["component"].to_numpy()
         linked = units[inside] @ units[~inside].T >= settings.threshold
@@ -414,30 +380,3 @@ def _count_crossing(members: DataFrame, guests: DataFrame, settings: Descent) ->
     place = F.expr("if(home = component, chunk * visiting + facing, facing * visiting + chunk)")
     tiles = seats.select(*names, "weight", "vector", place.alias("tile")).groupBy("component", "tile")
     return map_groups(tiles, count, "node long, home long, component long, counted long")
-
-
-def _count_links(members: DataFrame, settings: Descent) -> DataFrame:
-    """The total weight within the threshold of each member, its own included, over its whole component."""
-
-    def count(tile: pa.Table) -> list:
-        ((_, units),) = _by_length(tile["vector"])
-        chunk, weights, counted = tile["chunk"].to_numpy(), tile["weight"].to_numpy(), np.zeros(tile.num_rows, np.int64)
-        low, high = (chunk == tile[side][0].as_py() for side in ("low", "high"))
-        linked = units[low] @ units[high].T >= settings.threshold
-        counted[low], counted[high] = linked @ weights[high], weights[low] @ linked
-        return [tile["node"], counted]
-
-    # The core's chunks are numbered after the others, and never face each other.
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.count_if(~F.col("is_core")) / settings.tile_size).alias("fringe"),
-        F.ceil(F.count_if("is_core") / settings.tile_size).alias("core"),
-        F.expr("sum(weight) FILTER (WHERE is_core) AS core_weight"),
-    )
-    sized = lookup(members, sizes, "component", "inner")
-    chunk = F.expr("if(is_core, fringe + pmod(xxhash64(node), core), pmod(xxhash64(node), fringe))")
-    facing = F.expr("explode(sequence(0, if(is_core, fringe, fringe + core) - 1))")
-    seats = sized.where("fringe > 0").withColumn("chunk", chunk).withColumn("facing", facing)
-    tiles = seats.withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
-    counts = map_groups(tiles.groupBy("component", "low", "high"), count, "node long, counted long")
-    within_core = sized.where("is_core").select("node", "core_weight")
-    return counts.union(within_core).groupBy("node").agg(F.sum("counted").alias("counted"))
