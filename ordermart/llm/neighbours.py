@@ -110,8 +110,9 @@ def _search(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame
     graph, placings, recall = small_table(nodes.sparkSession, [], f"{_EDGE}, is_new boolean"), [], 0.0
     for number in range(settings.max_passes):
         placings.append(materialize(_place(points, bits, number, settings), folder))
-        seeded = materialize(_best(graph.union(_seed(points, placings[-1], number, settings)), settings), folder)
-        graph = _descend(points, seeded, settings, folder)
+        # A node gets at most one list from each seeding, so one shuffle can serve both merging and ranking.
+        seeded = graph.union(_seed(points, placings[-1], number, settings)).repartition("node")
+        graph = _descend(points, materialize(_best(_merged(seeded), settings), folder), settings, folder)
         links = materialize(_links(graph, probes), folder)
         probed = _probe_recall(links, probes, settings) if is_thin else 1.0
         recall = min(_list_recall(links, truth, settings), probed)
@@ -128,8 +129,8 @@ def _search(nodes: DataFrame, settings: Descent, folder: str) -> tuple[DataFrame
 def _descend(points: DataFrame, graph: DataFrame, settings: Descent, folder: str) -> DataFrame:
     """Refine the graph until it settles. That must come, since a list takes no more links once it is full."""
     while True:
-        found = _refine(points, graph, settings)
-        graph = materialize(_best(graph.withColumn("is_new", F.lit(False)).union(found), settings), folder)
+        edges = graph.withColumn("is_new", F.lit(False)).union(_refine(points, graph, settings))
+        graph = materialize(_best(_merged(edges), settings), folder)
         lists = graph.where(F.col("rank") >= _LINK).groupBy("node")
         counted = lists.agg(F.count_if("is_new").alias("new"), F.count("*").alias("held"))
         # Full lists are left out, or one large group would hide the progress of all other vectors.
@@ -280,11 +281,15 @@ def _compare_within(members: DataFrame, vectors: DataFrame, settings: Descent) -
     return map_partitions(cells, whole_cells, _EDGE).withColumn("is_new", F.lit(True))
 
 
+def _merged(edges: DataFrame) -> DataFrame:
+    """Each edge once. One that is found again is not new."""
+    return edges.groupBy("node", "other").agg(F.max("rank").alias("rank"), F.min("is_new").alias("is_new"))
+
+
 def _best(edges: DataFrame, settings: Descent) -> DataFrame:
-    """Each node's list: its best few neighbours, or more if they are all links. An edge found again is not new."""
-    merged = edges.groupBy("node", "other").agg(F.max("rank").alias("rank"), F.min("is_new").alias("is_new"))
+    """Each node's list: its best few neighbours, or more if they are all links."""
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rank"), "other"))
-    listed = merged.withColumn("place", place).where(F.col("place") <= settings.enlarged)
+    listed = edges.withColumn("place", place).where(F.col("place") <= settings.enlarged)
     return listed.where((F.col("place") <= settings.neighbours) | (F.col("rank") >= _LINK)).drop("place")
 
 
