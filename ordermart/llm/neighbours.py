@@ -1,18 +1,20 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction").
 
-Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes. Each step of
-the descent then compares a vector's new neighbours with its other ones, until a step adds next to no links. A list whose
-entries all reach the threshold is saturated and may grow.
+Every vector keeps a short list of its best neighbours. Lists are seeded within cells of random hyperplanes. Each step
+of the descent then compares a vector's new neighbours with its other ones, until a step adds next to no links. A list
+whose entries all reach the threshold is saturated and may grow.
 
-Recall is measured, on a sample that is compared with all vectors. Those with few links are audited apart from those with
-many. If the sample has too few links to tell, probes are planted: made-up partners right at the threshold, which are
-searched like any vector and left out of the result. A descent that settles with too low a recall gets further seeds.
+Recall is measured, on a sample that is compared with all vectors. Those with few links are audited apart from those
+with many. If the sample has too few links to tell, probes are planted: made-up partners right at the threshold, which
+are searched like any vector and left out of the result. A descent that settles with too low a recall gets further
+seeds.
 
 Lists cannot hold a large group of near copies. Wherever one fills up even after growing, it is enlarged to its whole
 component, whose links are counted exactly without being listed (see `balls`).
 
-A full list may also have lost a link that leaves the component. So an outside vector that shares a region with a member,
-or lists one, is compared with all members unless the component's centre and radius rule it out. Any link found merges.
+A full list may also have lost a link that leaves the component. So an outside vector that shares a region with a
+member, or lists one, is compared with all members unless the component's centre and radius rule it out. Any link found
+merges.
 """
 
 import math
@@ -67,8 +69,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -
     """Per vector (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id`, `kept` and the audited `recall`.
 
     Every link has a cosine of at least the threshold in double precision. `component_id` is the smallest id that links
-    lead to, and `kept` marks that vector. `recall` is the lowest of the measured ones. If it is still under `least_recall`
-    after the last pass, RecallError is raised.
+    lead to, and `kept` marks that vector. `recall` is the lowest of the measured ones. If it is still under
+    `least_recall` after the last pass, RecallError is raised.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, the greatest, and give one row. Rows without an
@@ -230,7 +232,7 @@ def _seed(points: DataFrame, placed: DataFrame, number: int, settings: Descent)
 
 
 def _refine(points: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
-    """Compare each node's new neighbours with all its neighbours: those it lists, and the best of those that list it."""
+    """Compare each node's new neighbours with all of them: those it lists, and the best of those that list it."""
     worst, size = F.min("rank"), F.count("*")
     bar = F.when(size >= settings.enlarged, math.inf).when(size >= settings.neighbours, F.least(worst, F.lit(1.0)))
     bars = graph.groupBy("node").agg(F.coalesce(bar, F.lit(-math.inf)).alias("bar"))
