@@ -88,7 +88,7 @@ class LiveStar:
     def publish(self, fact_first: bool = False) -> None:
         """Point the catalog's gold names at the stored batches.
 
-        So that none of its keys dangles meanwhile, the fact goes last when rows have come, and first when they have gone.
+        So that none of its keys dangles, the fact goes last when rows have come, and first when they have gone.
         """
         calendar = self.warehouse.location("dim_date", "gold")
         if exists(self.spark, calendar):
