@@ -77,6 +77,21 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     )
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH, within: str | None = None
+) -> DataFrame:
+    """The pieces of `cut_into_pieces`, each with its `ids` and with the `sequence_id` and `offset` of `pack`.
+
+    Texts are tokenized once, and the pieces stored in scratch space or the working folder `within`. Odd rows and empty
+    tables fare as in those two functions.
+    """
+    pieces = cut_into_pieces(documents, tokenizer_file, end_id, capacity)
+    pieces = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()), within)
+    # The plan is made without the ids, so its sorts move a few numbers a piece.
+    places = pack(pieces.drop("ids"), capacity).select("piece_key", "sequence_id", "offset")
+    return pieces.join(places, "piece_key").drop("piece_key")
+
+
 def join_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence from packed pieces that carry `ids`: `sequence_id`, `ids`, `lengths` and `doc_ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids"))).alias("parts")

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import as_binaries, from_binaries, map_partitions, offsets_of, owners_of, slices, texts_of
-from ordermart.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, join_sequences, pack
+from ordermart.llm.packing import SEQUENCE_LENGTH, join_sequences, pack_documents
 from ordermart.llm.tokens import shared_encoder
-from ordermart.storage import absolute, materialize, working_folder
+from ordermart.storage import absolute, working_folder
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 
@@ -74,10 +74,7 @@ def write_packed_files(
         yield _write_shard(folder, (_padded(batch, sequence_length, dtype) for batch in chain([first], batches)))
 
     with working_folder(spark) as work:
-        pieces = cut_into_pieces(documents, tokenizer_file, end_id, sequence_length)
-        pieces = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()), work)
-        # The plan is made without the ids, which then move only to their sequences.
-        placed = pack(pieces.drop("ids"), sequence_length).join(pieces.select("piece_key", "ids"), "piece_key")
+        placed = pack_documents(documents, tokenizer_file, end_id, sequence_length, work)
         map_partitions(join_sequences(placed), write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
