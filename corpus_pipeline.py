@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.decontamination import find_contamination
 from ordermart.llm.jaccard import drop_near_duplicates
-from ordermart.llm.queries import PACKING_TOKENIZER, TOXIC_FROM, packing_plan, table, tokenizer_file, training_labels
+from ordermart.llm.packing import pack_documents
+from ordermart.llm.queries import PACKING_TOKENIZER, TOXIC_FROM, table, tokenizer_file, training_labels
 from ordermart.llm.secret_scan import redact_secrets
 from ordermart.llm.token_files import write_packed_files
 from ordermart.llm.toxicity import score_toxicity, train_toxicity
@@ -53,8 +54,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences. An empty text is an end id alone, and repeats all count."""
-    return packing_plan(docs)
+    """Place every document's tokens in training sequences: a row per piece, with its place, its `ids` and their CRC.
+
+    `join_sequences` makes whole sequences of the rows. An empty text is an end id alone, and repeats all count.
+    """
+    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), end_id=0)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
