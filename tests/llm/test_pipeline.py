@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
+from ordermart.llm.packing import join_sequences
 from ordermart.llm.queries import table
 from ordermart.llm.token_files import TokenFile
 from ordermart.storage import materialize
@@ -45,15 +46,17 @@ def test_each_stage_takes_effect_and_leaves_clean_and_odd_rows(spark):
 def test_a_whole_run_packs_most_of_the_sample_and_its_files_hold_the_planned_pieces(spark, tmp_path):
     plan = corpus_pipeline.run(spark, data_folder("sf0.001"))
     assert 120 <= plan.where("piece = 0").count() < 190
-    pieces, sequences = [], 0
+    pieces, written, sequences = [], [], 0
     for listed in corpus_pipeline.write_training_files(spark, data_folder("sf0.001"), f"{tmp_path}/out").collect():
         path = f"{tmp_path}/out/{listed.file}"
         for (ids, mask), row in zip(TokenFile(path), pa.ipc.open_stream(path).read_all().to_pylist(), strict=True):
             assert len(ids) == 2048 and mask.tolist() == [place < row["doc_ends"][-1] for place in range(2048)]
             pieces += zip(row["doc_ids"], map(zlib.crc32, np.split(ids.astype("<u4"), row["doc_ends"])))
+            written.append(ids[mask].astype("<u4").tobytes())
             sequences += 1
     assert sorted(pieces) == rows_of(plan, "doc_id", "ids_crc32")
     assert sequences == plan.select("sequence_id").distinct().count()
+    assert sorted(written) == sorted(bytes(row.ids) for row in join_sequences(plan).collect())
 
 
 def test_empty_tables(spark, tmp_path):
