@@ -4,17 +4,20 @@ By the triangle inequality, two vectors are at least as far apart as their dista
 2 q.x = |q|^2 + |x|^2 - |q - x|^2, the largest such difference bounds their inner product from above. Candidates are
 scored in descending order of that bound, until it falls below the k-th best score.
 
+The same bound holds for a whole cell, which is all rows that have one nearest pivot. So a query first searches a block
+of its own cell, and then travels, with the score to beat, only to the cells that could hold a better one.
+
 How much this saves depends on the data: most of the work for clustered vectors or few effective dimensions, and next to
 none for vectors spread evenly over many. The result is exact either way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import map_groups, map_partitions
@@ -34,14 +37,51 @@ from ordermart.storage import materialize, working_folder
 
 # Bounds are loosened by more than single-precision distances and double-precision norms can be off.
 _DISTANCE_ERROR, _NORM_ERROR = 2.0**-21, 2.0**-48
+_NO_SCORE = np.iinfo(np.int64).min
+
+_MEASURED = "vec_id long, components array<long>, distances array<float>"
+_MATCHES = "ids array<long>, scores array<long>"
+
+
+class Regions(NamedTuple):
+    """The region `of_cell` each cell, and the number of `blocks` into which each region's rows are dealt."""
+
+    of_cell: np.ndarray
+    blocks: list[int]
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Per pivot: how many `rows` are nearest to it, and their `least` and `most` distance to every pivot."""
+
+    rows: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+    def upper_bounds(self, queries: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Per query and cell, a score that none of the cell's rows exceeds. It is minus infinity for an empty cell."""
+        slack = _DISTANCE_ERROR * (self.most.max() + distances.max(initial=0))
+        apart = np.zeros((len(queries), len(self.rows)))
+        for least, most, distance in zip(self.least.T, self.most.T, distances.T[:, :, None]):
+            apart = np.maximum(apart, np.maximum(least - distance, distance - most) - slack)
+        # The first pivot is the origin.
+        norms = (self.most[:, 0] + slack) ** 2 + squared_norms(queries).astype(np.float64)[:, None]
+        return (norms * (1 + _NORM_ERROR) - apart**2) / 2
+
+    def regions(self, rows_per_block: int) -> Regions:
+        """A cell is a region of its own, but those too small to be worth a visit form one together."""
+        numbers = np.where(self.rows * 8 >= rows_per_block, np.arange(len(self.rows)), -1)
+        of_cell = np.unique(numbers, return_inverse=True)[1]
+        return Regions(of_cell, [max(-(-int(rows) // rows_per_block), 1) for rows in np.bincount(of_cell, self.rows)])
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """Stored `rows` of `vec_id`, integer `components`, and their `distances` to the `pivots`."""
+    """Stored `rows` of `vec_id`, integer `components`, their `distances` to the `pivots`, and their `cell`."""
 
     rows: DataFrame
     pivots: np.ndarray
+    cells: Cells
     extent: Extent
     scale: int
 
@@ -71,7 +111,8 @@ def build_pivot_table(embeddings: DataFrame, scale: int = 256, pivots: int = 32,
         thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(extent.rows // sample, 1))) == 0)
         drawn = thinned.orderBy(F.hash("vec_id"), "vec_id").limit(sample).toArrow()
         chosen = farthest_first(as_matrix(drawn["components"], extent.length).astype(kind), pivots)
-        return PivotTable(materialize(_with_distances(vectors, chosen)), chosen, extent, scale)
+        rows = materialize(_with_distances(vectors, chosen))
+    return PivotTable(rows, chosen, _cells_of(rows, len(chosen)), extent, scale)
 
 
 def top_inner_products(
@@ -83,40 +124,57 @@ def top_inner_products(
     all are returned, and with no candidates or no queries nothing. `queries` are read as `build_pivot_table` reads its
     rows.
 
-    Both sides are dealt into blocks by id, so copies of one vector spread evenly, and neither is collected or
-    broadcast. A task searches one block of candidates for one block of queries, and passes on `k` rows a query.
+    Within a region, both sides are dealt into blocks by id, so copies of one vector spread evenly, and neither is
+    collected or broadcast. A task searches one block of candidates for one block of queries.
     """
-    length = table.extent.length
+    found = tile_matches(table, queries, k, candidates_per_tile, queries_per_tile)
+    scored = found.selectExpr("query_id", "inline(arrays_zip(ids, scores))").toDF("query_id", "vec_id", "score")
+    best = top_per_key(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def tile_matches(
+    table: PivotTable, queries: DataFrame, k: int, candidates_per_tile: int, queries_per_tile: int
+) -> DataFrame:
+    """For each block that a query had to visit: `query_id`, and the `ids` and `scores` that may be among its best."""
+    length, cells, regions = table.extent.length, table.cells, table.cells.regions(candidates_per_tile)
     # Components beyond the table's length would be multiplied by zero.
     asked = materialize(with_length(_one_per_id(queries, table.scale), length))
-    extent = extent_of(asked)
-    kind = exact_type(length, max(extent.largest, table.extent.largest))
+    kind = exact_type(length, max(extent_of(asked).largest, table.extent.largest))
     pivots = table.pivots.astype(kind)
-    blocks = {
-        "query_block": max(-(-extent.rows // queries_per_tile), 1),
-        "candidate_block": max(-(-table.extent.rows // candidates_per_tile), 1),
-    }
+    asked = _in_blocks(materialize(_with_distances(asked, pivots)), regions).withColumn("to_beat", F.lit(_NO_SCORE))
+    candidates = _in_blocks(table.rows, regions)
 
     def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors = as_matrix(rows["components"], length).astype(kind)
         return rows["vec_id"].to_numpy(), vectors, as_matrix(rows["distances"], len(pivots))
 
-    def search_tile(own_queries: pa.Table, own_candidates: pa.Table) -> list:
-        if not own_queries.num_rows or not own_candidates.num_rows:
-            return [[], [], []]
-        candidates = Candidates(*unpacked(own_candidates))
-        ids, scores, _ = zip(*(candidates.search(*query, k) for query in zip(*unpacked(own_queries))))
-        query_ids = np.repeat(own_queries["vec_id"].to_numpy(), list(map(len, ids)))
-        return [query_ids, np.concatenate(ids), np.concatenate(scores)]
-
-    found = map_groups(
-        _tiles(_with_distances(asked, pivots), "query_block", blocks),
-        search_tile,
-        "query_id long, vec_id long, score long",
-        beside=_tiles(table.rows, "candidate_block", blocks),
-    )
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    def search(visitors: pa.Table, residents: pa.Table) -> list:
+        block, to_beat = Candidates(*unpacked(residents)), visitors["to_beat"].to_numpy()
+        found = [block.search(*query, k, score) for *query, score in zip(*unpacked(visitors), to_beat)]
+        return [visitors["vec_id"], [own.ids for own in found], [own.scores for own in found]]
+
+    def search_at_home(visitors: pa.Table, residents: pa.Table) -> list:
+        _, ids, scores = search(visitors, residents)
+        to_beat = np.array([own[-1] if len(own) == k else _NO_SCORE for own in scores], np.int64)
+        promising = cells.upper_bounds(*unpacked(visitors)[1:]) >= to_beat[:, None]
+        onward = [np.unique(regions.of_cell[own]) for own in promising]
+        carried = visitors.select(["vec_id", "components", "distances", "region", "block"]).columns
+        return [*carried, ids, scores, to_beat, onward]
+
+    # At home a region's queries are spread over its blocks. Abroad, each of them visits all.
+    per_block = [-(-count // blocks) for count, blocks in zip(_per_region(asked, regions), regions.blocks)]
+    at_home, beside = _tiles(asked, candidates, per_block, regions, queries_per_tile)
+    schema = f"{_MEASURED}, home_region int, home_block int, {_MATCHES}, to_beat long, onward array<int>"
+    begun = materialize(map_groups(at_home, search_at_home, schema, beside=beside))
+
+    onward = begun.withColumn("region", F.explode("onward"))
+    visits = onward.withColumn("block", F.explode(F.sequence(F.lit(0), _of_region(regions.blocks) - 1)))
+    visits = visits.where("region != home_region OR block != home_block")
+    visits = visits.select("vec_id", "components", "distances", "to_beat", "region", "block")
+    abroad, beside = _tiles(visits, candidates, _per_region(onward, regions), regions, queries_per_tile)
+    rest = map_groups(abroad, search, f"query_id long, {_MATCHES}", beside=beside)
+    return rest.union(begun.select("vec_id", "ids", "scores"))
 
 
 class Candidates:
@@ -126,7 +184,7 @@ class Candidates:
         self.ids, self.vectors = ids, vectors
         self.by_pivot = np.ascontiguousarray(distances.T)
         self.norms = squared_norms(vectors).astype(np.float64)
-        self.farthest = float(distances.max())
+        self.farthest = float(distances.max(initial=0))
 
     def upper_bounds(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
         """No candidate's inner product with the query is above its bound."""
@@ -135,17 +193,19 @@ class Candidates:
         at_least = np.maximum(largest - _DISTANCE_ERROR * (self.farthest + float(distances.max())), 0)
         return ((self.norms + float(query @ query)) * (1 + _NORM_ERROR) - at_least**2) / 2
 
-    def search(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Found:
-        """Score candidates by descending bound, in steps that double, until none of the rest can win or tie."""
+    def search(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int, to_beat: int = _NO_SCORE) -> Found:
+        """Score candidates by descending bound, in steps that double, until none of the rest can win or tie.
+
+        `to_beat` is a score that `k` candidates elsewhere are known to reach.
+        """
         bounds = self.upper_bounds(query, distances)
-        order = np.argsort(-bounds)
-        order = order[self.ids[order] != own_id]
+        order = np.flatnonzero((bounds >= to_beat) & (self.ids != own_id))
+        order = order[np.argsort(-bounds[order])]
         ids, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        to_beat = np.iinfo(np.int64).min
         while scored < len(order) and bounds[order[scored]] >= to_beat:
             step = order[scored : 2 * scored + 4 * k]
             scored += len(step)
-            products = (self.vectors[step] @ query).astype(np.int64)
+            products = (self.vectors.take(step, axis=0) @ query).astype(np.int64)
             if (good := products >= to_beat).any():
                 ids, scores = np.append(ids, self.ids[step[good]]), np.append(scores, products[good])
                 best = np.lexsort((ids, -scores))[:k]
@@ -177,16 +237,43 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             distances = pivot_distances(as_matrix(batch["components"], pivots.shape[1]), pivots)
-            yield [*batch.columns, as_lists(distances)]
+            yield [*batch.columns, as_lists(distances), distances.argmin(axis=1)]
+
+    return map_partitions(vectors, measure, f"{_MEASURED}, cell int")
+
+
+def _cells_of(rows: DataFrame, pivots: int) -> Cells:
+    """The summary has one row for each pivot at most, however large the table."""
+    ranges = (F.array(*(extreme(F.col("distances")[at]) for at in range(pivots))) for extreme in (F.min, F.max))
+    cells = Cells(np.zeros(pivots, np.int64), np.full((pivots, pivots), np.inf), np.zeros((pivots, pivots)))
+    for cell, *summary in rows.groupBy("cell").agg(F.count("*"), *ranges).collect():
+        cells.rows[cell], cells.least[cell], cells.most[cell] = summary
+    return cells
+
+
+def _of_region(values: Sequence[int]) -> Column:
+    return F.lit(list(values))[F.col("region")]
+
+
+def _in_blocks(rows: DataFrame, regions: Regions) -> DataFrame:
+    placed = rows.withColumn("region", F.lit(regions.of_cell.tolist())[F.col("cell")]).drop("cell")
+    return placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), _of_region(regions.blocks)).cast("int"))
+
 
-    return map_partitions(vectors, measure, "vec_id long, components array<long>, distances array<float>")
+def _per_region(rows: DataFrame, regions: Regions) -> list[int]:
+    counts = dict(rows.groupBy("region").count().collect())
+    return [counts.get(region, 0) for region in range(len(regions.blocks))]
 
 
-def _tiles(rows: DataFrame, own: str, blocks: dict[str, int]) -> GroupedData:
-    """Each row in one block of its `own` side, once for every block of the other side."""
-    (other,) = set(blocks) - {own}
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-    placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+def _tiles(
+    visits: DataFrame, candidates: DataFrame, per_block: Sequence[int], regions: Regions, queries_per_tile: int
+) -> tuple[GroupedData, GroupedData]:
+    """Each block's visitors in shares, and its candidates once for every share. A region without visitors stays put."""
+    shares = [-(-visitors // queries_per_tile) for visitors in per_block]
+    visits = visits.withColumn("share", F.pmod(F.hash("vec_id"), _of_region(shares)))
+    visited = candidates.where(_of_region(shares) > 0)
+    visited = visited.withColumn("share", F.explode(F.sequence(F.lit(0), _of_region(shares) - 1)))
     # Tiles are small in bytes and long in time, so their tasks must not be merged by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(min(tasks, 4 * blocks[own] * blocks[other]), *blocks).groupBy(*blocks)
+    most = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, tile = max(min(most, 4 * int(np.dot(shares, regions.blocks))), 1), ("region", "block", "share")
+    return visits.repartition(tasks, *tile).groupBy(*tile), visited.repartition(tasks, *tile).groupBy(*tile)

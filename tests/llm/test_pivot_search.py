@@ -5,9 +5,11 @@ import pytest
 
 from ordermart.llm.pivot_search import (
     Candidates,
+    Cells,
     build_pivot_table,
     farthest_first,
     pivot_distances,
+    tile_matches,
     top_inner_products,
 )
 from ordermart.llm.queries import best_matches
@@ -44,6 +46,29 @@ def test_no_bound_is_below_its_score_even_where_it_is_tight(length, largest):
         assert all(bound >= score for bound, score in zip(bounds.tolist(), (vectors @ vectors[row]).tolist()))
 
 
+@pytest.mark.parametrize("largest", [3, 5000, 10**8])
+@pytest.mark.parametrize("length", [1, 2, 40])
+def test_no_cell_holds_a_score_above_its_bound(length, largest):
+    vectors = np.random.default_rng(length).integers(-largest, largest, (60, length))
+    candidates, distances = in_memory(vectors)
+    members = [np.flatnonzero(distances.argmin(axis=1) == cell) for cell in np.unique(distances.argmin(axis=1))]
+    least, most = (np.array([end(distances[own], axis=0) for own in members], float) for end in (np.min, np.max))
+    bounds = Cells(np.array(list(map(len, members))), least, most).upper_bounds(candidates.vectors, distances)
+    best = np.column_stack([(vectors @ vectors[own].T).max(axis=1) for own in members])
+    assert all(bound >= score for bound, score in zip(bounds.ravel().tolist(), best.ravel().tolist()))
+
+
+def test_queries_visit_few_blocks_of_a_clustered_table_and_miss_nothing(spark):
+    chance = np.random.default_rng(5)
+    centres = chance.normal(size=(20, 24))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    rows = list(enumerate((centres[chance.integers(20, size=3000)] + chance.normal(0, 0.01, (3000, 24))).tolist()))
+    queries = [*rows[::60], (5000, (centres[0] + centres[1]).tolist()), (5001, (-centres[2]).tolist())]
+    table, asked = build_pivot_table(embeddings(spark, rows)), embeddings(spark, queries)
+    assert rows_of(top_inner_products(table, asked, 5, 60, 2)) == plain_search(rows, queries)
+    assert tile_matches(table, asked, 5, 60, 100).count() < len(queries) * (len(rows) // 60) / 5
+
+
 def test_most_clustered_candidates_are_never_scored():
     chance = np.random.default_rng(3)
     centres = chance.normal(size=(25, 64))
