@@ -101,6 +101,12 @@ def _replace(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> bool:
+    replaced = Warehouse.at(spark, options.target).recover()
+    print("\n".join(replaced) or "No replacement was left half done.")
+    return True
+
+
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> bool:
     withdraw = withdraw_streamed_drops if options.live else withdraw_drops
     _show(withdraw(spark, options.target, options.drops), options)
@@ -206,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("build", parents=[building], help="publish silver and gold").set_defaults(run=_build)
     swap = commands.add_parser("replace", parents=[loading], help="replace all of bronze and gold, or nothing")
     swap.set_defaults(run=_replace)
+    recover = commands.add_parser("recover", parents=[common], help="complete a replacement whose job was killed")
+    recover.set_defaults(run=_recover)
     withdraw = commands.add_parser("withdraw", parents=[common], help="take drops back out, and correct the star")
     withdraw.add_argument("drops", nargs="+", type=int, metavar="DROP", help="a drop's number")
     withdraw.add_argument("--live", action="store_true", help="from the star that stream_star keeps")

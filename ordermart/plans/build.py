@@ -56,6 +56,7 @@ def inventory(mart: Mart, names: Sequence[str]) -> DataFrame:
 def build_warehouse(spark: SparkSession, bronze_folder: str, target: str | None = None) -> DataFrame:
     """Turn the nine bronze tables into nine silver views and a stored four-table star, and list what was published."""
     warehouse = Warehouse.at(spark, target)
+    warehouse.recover()
     side_by_side(spark, lambda table: declare_source(warehouse, bronze_folder, table), BRONZE)
     build_models(warehouse)
     return inventory(Mart.published(spark), [*SILVER, *GOLD])

@@ -32,6 +32,7 @@ def replace_warehouse(
     be run again. `while_writing` sees each table's rows on their way to disk, and can add a condition that stops it.
     """
     warehouse = Warehouse.at(spark, target, while_writing=while_writing)
+    warehouse.recover()
     with working_folder(spark) as work:
         files = read_files(spark, exports, file_names(manifest), work)
         records, report = judge(exports, files, manifest, max_bad_records, work)

@@ -32,6 +32,7 @@ def withdraw_drops(
     Gold is corrected before bronze lets the rows go, so after a failure at any point, withdraw the same ids again.
     """
     warehouse = Warehouse.at(spark, target, before_write)
+    warehouse.recover()
     if unbuilt := [name for name in GOLD if not exists(spark, warehouse.location(name, "gold"))]:
         raise FileNotFoundError(f"{warehouse.root} has not been built: it lacks {', '.join(unbuilt)}")
     before = _row_counts(warehouse)

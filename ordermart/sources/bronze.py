@@ -60,6 +60,8 @@ def write_files(
     and `then` is called for it after that.
     """
     spark = warehouse.spark
+    # Completed any later, a stopped replacement would put this load away with the old rows.
+    warehouse.recover([(entry.table, layer) for entry in manifest])
     fewest_rows = dict(loaded.groupBy("table_name").min("rows_loaded").collect())
 
     def write(entry: Entry, location: str) -> None:

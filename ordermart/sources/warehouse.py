@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from pyspark.sql.types import StructType
 
 from ordermart.functions.cleaning import literal
 from ordermart.session import side_by_side
-from ordermart.storage import absolute, replacing, scratch_folder
+from ordermart.sources.swaps import Swaps
+from ordermart.storage import absolute, scratch_folder
 
 BeforeWrite = Callable[[str], None]
 WhileWriting = Callable[[str, DataFrame], DataFrame]
+# A table's name, its layer, its schema as JSON, and its partition columns.
+Declaration = tuple[str, str | None, dict, Sequence[str]]
 
 log = logging.getLogger(__name__)
 
@@ -105,21 +109,30 @@ class Warehouse:
             rows = self.watched(table.name, laid_out(table.rows, table.partition_by, table.cluster_by))
             rows.write.parquet(draft, partitionBy=list(table.partition_by) or None)
 
-        def declare(table: Table) -> DataFrame:
-            schema, location = table.rows.schema.toNullable(), self.location(table.name, table.layer)
-            stored = self.declare_table(table.name, table.layer, schema, location, table.partition_by)
-            return stored.select(*(f"`{column}`" for column in schema.names))
+        def read_back(table: Table) -> DataFrame:
+            stored = self.spark.table(f"{_namespace(table.layer)}.{table.name}")
+            return stored.select(*(f"`{column}`" for column in table.rows.columns))
 
-        with self.replacing_all([(table.name, table.layer) for table in tables]) as drafts:
+        declarations = [
+            (table.name, table.layer, table.rows.schema.toNullable().jsonValue(), list(table.partition_by))
+            for table in tables
+        ]
+        with self.replacing_all([(table.name, table.layer) for table in tables], declarations) as drafts:
             side_by_side(self.spark, write, zip(tables, drafts))
-        return side_by_side(self.spark, declare, tables)
+        return list(map(read_back, tables))
 
-    def replacing_all(self, tables: Sequence[tuple[str, str | None]]) -> AbstractContextManager[list[str]]:
+    def replacing_all(
+        self, tables: Sequence[tuple[str, str | None]], declarations: Sequence[Declaration] = ()
+    ) -> AbstractContextManager[list[str]]:
         """Folders for the next versions of tables, by name and layer. The current ones stay until all are complete."""
-        archives = {
-            self.location(name, layer): f"{self.root}/replaced/{_namespace(layer)}/{name}" for name, layer in tables
-        }
-        return replacing(self.spark, archives)
+        return self._swaps().replacing(_folders(tables), declarations)
+
+    def recover(self, tables: Sequence[tuple[str, str | None]] | None = None) -> list[str]:
+        """Complete the replacements that killed jobs left half done, and return the folders of their tables.
+
+        Given `tables`, only replacements that include one of them count. No other job may be replacing those meanwhile.
+        """
+        return self._swaps().finish_stopped(None if tables is None else _folders(tables))
 
     def declare_table(
         self, name: str, layer: str | None, schema: StructType, location: str, partition_by: Sequence[str] = ()
@@ -144,6 +157,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
+    def _swaps(self) -> Swaps:
+        def declare(declaration: Declaration) -> None:
+            name, layer, schema, partition_by = declaration
+            self.declare_table(name, layer, StructType.fromJson(schema), self.location(name, layer), partition_by)
+
+        return Swaps(self.spark, self.root, partial(side_by_side, self.spark, declare))
+
     def _qualify(self, name: str, layer: str | None) -> str:
         namespace = _namespace(layer)
         if not self.spark.catalog.databaseExists(namespace):
@@ -160,5 +180,9 @@ class Warehouse:
         return "VIEW" if kind == "VIEW" else "TABLE"
 
 
+def _folders(tables: Sequence[tuple[str, str | None]]) -> list[str]:
+    return [f"{_namespace(layer)}/{name}" for name, layer in tables]
+
+
 def _namespace(layer: str | None) -> str:
     return layer.strip() if layer else "default"

@@ -1,8 +1,8 @@
 """Paths on any Hadoop-compatible file system, and scratch space that outlives an executor."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,35 +63,19 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"cannot move {path} to {destination}")
 
 
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove, in this order, files or folders that the caller itself made in this run. Missing ones are passed over."""
+    for path in paths:
+        system, location = _locate(spark, path)
+        if not system.delete(location, True) and system.exists(location):
+            raise OSError(f"cannot remove {path}")
+
+
 def new_version() -> str:
     """A unique folder name that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-@contextmanager
-def replacing(spark: SparkSession, archives: Mapping[str, str]) -> Iterator[list[str]]:
-    """For each path, a new folder to write into. They take the paths' places only if the block succeeds: all, or none.
-
-    What was at a path is kept, in a folder of its own under that path's archive, on the same file system.
-    """
-    version = new_version()
-    # Readers pass over a name that begins with an underscore, unless it looks like a partition.
-    drafts = {path: f"{path.rpartition('/')[0]}/_draft-{version}-{number}" for number, path in enumerate(archives)}
-    try:
-        yield list(drafts.values())
-        with ExitStack() as undo:
-            for path, draft in drafts.items():
-                steps = [(path, f"{archives[path]}/{version}")] if exists(spark, path) else []
-                for source, destination in (*steps, (draft, path)):
-                    move(spark, source, destination)
-                    undo.callback(move, spark, destination, source)
-            undo.pop_all()
-    finally:
-        for draft in drafts.values():
-            system, location = _locate(spark, draft)
-            system.delete(location, True)
-
-
 def scratch_folder(spark: SparkSession, label: str, expiring: bool = False) -> str:
     """A new, unique path under the shared folder named by `spark.checkpoint.dir`.
 

@@ -13,6 +13,7 @@ from ordermart.plans.build import build_warehouse, inventory
 from ordermart.plans.elt import run_elt
 from ordermart.plans.replace import import_bronze, replace_warehouse
 from ordermart.plans.withdraw import withdraw_drops
+from ordermart.sources import swaps
 from ordermart.sources.schemas import BRONZE
 from ordermart.sources.warehouse import Table, Warehouse
 from tests.support import failing_before, rows_of, write_files
@@ -69,7 +70,7 @@ def test_a_swap_that_fails_half_way_is_undone(spark, tmp_path, monkeypatch):
         move(spark, path, destination)
 
     publish(1)
-    monkeypatch.setattr(storage, "move", refuse_second)
+    monkeypatch.setattr(swaps, "move", refuse_second)
     with pytest.raises(OSError, match="made-up"):
         publish(2)
     assert {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("swapped/*")} == {
