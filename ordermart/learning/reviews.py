@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.rows import top_per_key
 from ordermart.operators.set_clusters import cluster_sets
 from ordermart.session import small_table
-from ordermart.storage import materialize
+from ordermart.storage import materialize, working_folder
 
 HASHED_TERMS = 2**16
 # A complaint word is at least this many times as frequent in unhappy reviews as in the others.
@@ -63,7 +63,15 @@ def review_sentiment_model(spark: SparkSession, source: Source, cutoff: date = d
         return later.select("review_id", "is_negative", F.lit(float(lowest or 0)).alias("negative_probability"))
     regression = LogisticRegression(labelCol="is_negative", regParam=0.005, standardization=False, maxIter=30, tol=1e-4)
     chance = vector_to_array(F.col("probability"))[1].alias("negative_probability")
-    return regression.fit(history).transform(later).select("review_id", "is_negative", chance)
+    model = _without_summary(spark, regression.fit(history))
+    return model.transform(later).select("review_id", "is_negative", chance)
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it is saved. A training summary holds the session, which cannot go to tasks after an `observe`."""
+    with working_folder(spark) as folder:
+        model.save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")
 
 
 def review_topics(spark: SparkSession, source: Source, topics: int = 10, typical_words: int = 4) -> DataFrame:

@@ -7,6 +7,7 @@ from hashlib import md5
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ordermart.definitions import definition, with_definitions
@@ -101,6 +102,18 @@ def test_sentiment_reads_whole_texts_and_ignores_case_and_later_scores(spark):
     assert chance["a"] == chance["b"] == chance["c"] > chance["e"] > chance["d"]
 
 
+def test_sentiment_is_scored_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Made-up comments.
+    history = [(f"h{n}", "o", 1 + 4 * (n % 2), "bom" if n % 2 else "ruim", "2018-01-01") for n in range(20)]
+    later = [("a", "o", 1, "ruim", "2018-07-01"), ("b", "o", 5, "bom", "2018-07-01")]
+    mart = mart_of(spark, raw_order_reviews=records(REVIEW_COLUMNS, *history, *later))
+    (_, _, unhappy), (_, _, happy) = rows_of(review_sentiment_model(spark, mart))
+    assert unhappy > 0.5 > happy
+
+
 def test_topics_recover_planted_complaints(spark):
     # Made-up comments: two complaints, wrapped in words that happy reviews use as well.
     complaints = [(1, "o pedido veio quebrado")] * 6 + [(2, "o pedido veio atrasado. quebrado!")] * 2
