@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from ordermart.models import gold
 from ordermart.models.mart import Mart
 from ordermart.sources.clustered import Keys
+from ordermart.storage import materialize
 
 # The rows of a silver model, as it is after the change, that have some keys.
 Fetch = Callable[[str, Keys], DataFrame]
@@ -27,8 +28,8 @@ class Correction(NamedTuple):
 
 
 def facts_of(orders: Keys, fetch: Fetch, work: str) -> DataFrame:
-    """The fact rows of some orders. Keys are stored in the folder `work`, which must outlast the result."""
-    headers = fetch("stg_orders", orders)
+    """The fact rows of some orders. Keys and headers are stored in the folder `work`, which must outlast them."""
+    headers = materialize(fetch("stg_orders", orders), work)
     customers = fetch("stg_customers", Keys.of("customer_id", [headers], work))
     return gold.fct_order(fetch("stg_order_items", orders), headers, customers, fetch("stg_order_payments", orders))
 

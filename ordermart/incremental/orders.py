@@ -1,9 +1,12 @@
 """Keeping order headers and the fact current from the feed of re-exported headers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.incremental.corrections import facts_of
+from ordermart.models.gold import fact_keys
 from ordermart.models.mart import Mart
 from ordermart.models.silver import stg_order_updates
 from ordermart.operators.rows import keep_first
@@ -69,8 +72,10 @@ class CurrentFact:
 
     def start(self) -> None:
         """Store the mart's fact, and by their keys the models that it rests on, unless that has been done."""
-        stores = {"stg_orders": self.orders, "fct_order": self.table, **self.at_rest}
-        side_by_side(self.mart.spark, lambda model: stores[model].start(self.mart[model]), stores)
+        joined_on = fact_keys(self.mart["stg_order_items"], self.mart["stg_orders"], self.mart["stg_customers"])
+        starts = {"stg_orders": self.orders.start, "fct_order": partial(self.table.start, joined_on=joined_on)}
+        starts |= {model: log.start for model, log in self.at_rest.items()}
+        side_by_side(self.mart.spark, lambda model: starts[model](self.mart[model]), starts)
 
     def apply(self, batch_id: BatchId, raw_updates: DataFrame) -> None:
         """Merge a batch of raw updates into the headers, then bring the changed orders' fact rows in line."""
@@ -78,10 +83,12 @@ class CurrentFact:
             return
         self.orders.apply(batch_id, raw_updates)
         # The current headers, not the batch's own: on a late retry, newer ones may have arrived in between.
-        inputs = {"stg_orders": self.orders.table, **self.at_rest}
+        fetches = {"stg_orders": self.orders.table.fetch}
+        # The joins with those headers drop any rows of other orders.
+        fetches |= {model: partial(log.fetch, exact=False) for model, log in self.at_rest.items()}
         with working_folder(self.mart.spark) as work:
             changed = Keys.of("order_id", [self.orders.table.keys_of(batch_id)], work)
-            facts = facts_of(changed, lambda model, keys: inputs[model].fetch(keys), work)
+            facts = facts_of(changed, lambda model, keys: fetches[model](keys), work)
             self.table.replace(batch_id, facts, cleared=changed.values)
 
     def read(self) -> DataFrame:

@@ -190,6 +190,16 @@ def order_context(
     return with_person(with_payments(orders, payment_totals(payments)), customers, customer_attributes)
 
 
+def even_context(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """As `order_context`, with fewer shuffles and left partitioned by order. No order or token may be hot."""
+    return with_payments(with_person(orders, customers), payment_totals(payments), plain_join)
+
+
+def fact_keys(items: DataFrame, orders: DataFrame, customers: DataFrame) -> list[DataFrame]:
+    """The join keys whose repeats add fact rows to an order, as one-column frames. Those of the lines come first."""
+    return [items.select("order_id"), orders.select("order_id"), customers.select("customer_id")]
+
+
 def line_facts(
     items: DataFrame,
     context: DataFrame,
@@ -223,12 +233,11 @@ def fct_order(
     A sketch of the keys chooses between two plans with the same result. Usually headers, payments and lines meet in one
     partitioning by order. A hot order, or a token repeated so often that it makes one, takes joins that can be split.
     """
-    hot = hot_values(items.select("order_id"), orders.select("order_id"), customers.select("customer_id"))
+    hot = hot_values(*fact_keys(items, orders, customers))
     if any(hot):
         join = partial(salted_lookup, hot=hot[0])
         return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=join)
-    context = with_payments(with_person(orders, customers), payment_totals(payments), plain_join)
-    return line_facts(items, context, day_count=day_count, join=plain_join)
+    return line_facts(items, even_context(orders, customers, payments), day_count=day_count, join=plain_join)
 
 
 def with_seller_key(fact: DataFrame) -> DataFrame:

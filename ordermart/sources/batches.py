@@ -10,6 +10,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.operators.joins import lookup
 from ordermart.session import small_table, union_all
-from ordermart.sources.clustered import ROWS_PER_BUCKET, Keys, sorted_writer, write_clustered
+from ordermart.sources.clustered import ROWS_PER_BUCKET, Keys, has_buckets, sift, sorted_writer, write_clustered
 from ordermart.storage import make_folder, matching
 
 BatchId = int | str
@@ -99,12 +100,12 @@ class BatchLog:
         commits = (_commit_at(self.spark, self.root, sequence) for sequence in tried)
         return next((commit for commit in commits if commit and commit.name == name), None)
 
-    def _commit(self, name: str, rows: DataFrame) -> None:
+    def _commit(self, name: str, rows: DataFrame, write: Callable[[DataFrame, _Commit], None] | None = None) -> None:
         sequence = _count_commits(self.spark, self.root)
         if name != _SNAPSHOT:
             make_folder(self.spark, f"{self.root}/_attempts/{name}/{sequence}")
         numbered = rows.withColumn("_sequence", F.lit(sequence).cast("long"))
-        self._write(numbered, _Commit(sequence, name, f"{self.root}/{sequence:010d}/{name}"))
+        (write or self._write)(numbered, _Commit(sequence, name, f"{self.root}/{sequence:010d}/{name}"))
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.path, "overwrite")
@@ -127,10 +128,10 @@ class KeyedLog(BatchLog):
     compact_after: int = 32
     rows_per_bucket: int = ROWS_PER_BUCKET
 
-    def start(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless the table exists already."""
+    def start(self, rows: DataFrame, joined_on: Sequence[DataFrame] = ()) -> None:
+        """Store the starting rows, unless the table exists already. `joined_on` is as for `write_clustered`."""
         if not self.is_started():
-            self._commit(_SNAPSHOT, rows)
+            self._commit(_SNAPSHOT, rows, partial(self._write, joined_on=joined_on))
 
     def append(self, batch_id: BatchId, rows: DataFrame) -> bool:
         stored = super().append(batch_id, rows)
@@ -150,9 +151,9 @@ class KeyedLog(BatchLog):
         """The table as it stands."""
         return self._merged(self._read)
 
-    def fetch(self, wanted: Keys) -> DataFrame:
-        """The current rows of some keys."""
-        return self._merged(lambda commits: wanted.read(*(commit.path for commit in commits)))
+    def fetch(self, wanted: Keys, exact: bool = True) -> DataFrame:
+        """The current rows of some keys. Unless `exact`, any stored rows of other keys may come along."""
+        return self._merged(lambda commits: wanted.read(*(commit.path for commit in commits), exact=exact))
 
     def current_or_empty(self, schema: StructType) -> DataFrame:
         """As `current`, but without rows if no batch has come yet."""
@@ -165,9 +166,9 @@ class KeyedLog(BatchLog):
     def _merged(self, read: Callable[[Sequence[_Commit]], DataFrame]) -> DataFrame:
         return union_all(read(commits) for commits in self._since_snapshot() if commits).drop("_sequence")
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+    def _write(self, rows: DataFrame, commit: _Commit, joined_on: Sequence[DataFrame] = ()) -> None:
         if commit.name == _SNAPSHOT:
-            write_clustered(rows, commit.path, self.keys[0], self.rows_per_bucket)
+            write_clustered(rows, commit.path, self.keys[0], self.rows_per_bucket, joined_on)
         else:
             sorted_writer(rows, self.keys[0]).parquet(commit.path, "overwrite")
 
@@ -209,6 +210,10 @@ class KeyedTable(KeyedLog):
         summed = both.groupBy(*self.keys).agg(F.max("_is_new").alias("_is_new"), *sums)
         return self.replace(batch_id, summed.where("_is_new").select(*totals.columns))
 
+    def current(self) -> DataFrame:
+        """The table as it stands. Of a large snapshot, only the rows that a batch may have replaced are shuffled."""
+        return self._merged(self._read, is_whole=True)
+
     def view_query(self, without: Collection[str] = ()) -> str:
         """The table as it stands, as SQL for a permanent view. Later batches do not change what that shows."""
         snapshot, batches = self._since_snapshot()
@@ -226,16 +231,22 @@ class KeyedTable(KeyedLog):
             f"SELECT {columns} FROM held LEFT ANTI JOIN newest ON {same_key} AND held._sequence < newest._sequence"
         )
 
-    def _merged(self, read: Callable[[Sequence[_Commit]], DataFrame]) -> DataFrame:
+    def _merged(self, read: Callable[[Sequence[_Commit]], DataFrame], is_whole: bool = False) -> DataFrame:
         snapshot, batches = self._since_snapshot()
         if not batches:
             return read(snapshot).drop("_sequence")
         changes = read(batches)
         newest = changes.groupBy(*self.keys).agg(F.max("_sequence").alias("_sequence"))
         if len(batches) > 1:
-            changes = lookup(changes, newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
+            # Nothing supersedes the last batch, so only the rows of earlier ones are joined.
+            is_last = F.col("_sequence") == batches[0].sequence
+            earlier = lookup(changes.where(~is_last), newest, [*self.keys, "_sequence"], "left_semi", match_nulls=True)
+            changes = changes.where(is_last).unionByName(earlier)
         rows = changes.where("_is_row").drop("_is_row")
         if snapshot:
-            changed = newest.select(*self.keys)
-            rows = lookup(read(snapshot), changed, self.keys, "left_anti", match_nulls=True).unionByName(rows)
+            held, changed = read(snapshot), newest.select(*self.keys)
+            if is_whole and has_buckets(self.spark, snapshot[0].path):
+                held, untouched = sift(held, read(batches), self.keys[0])
+                rows = untouched.unionByName(rows)
+            rows = lookup(held, changed, self.keys, "left_anti", match_nulls=True).unionByName(rows)
         return rows.drop("_sequence")

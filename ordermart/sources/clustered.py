@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import hot_values, lookup
 from ordermart.session import small_table, union_all
 from ordermart.storage import exists, make_folder, matching, materialize, read_bytes, write_bytes
 
@@ -27,30 +27,69 @@ LISTED_KEYS = 256
 _LAYOUT = "_layout.json"
 # Spark hands Parquet a longer list as one set, which prunes only by its least and greatest value.
 _VALUES_PER_LIST = 10
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 2**18
 
 
 def sorted_writer(rows: DataFrame, *order: str) -> DataFrameWriter:
     """A writer of files that are each sorted and finely paged. Nothing is shuffled."""
     writer = rows.sortWithinPartitions(*order).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    # Ids are mostly hexadecimal, which zstd halves and Snappy leaves as it is.
+    return writer.option("compression", "zstd").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_clustered(rows: DataFrame, path: str, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Store `rows` for reading by `key`. The bucket of a hot key is written by many tasks, as many files."""
-    spark, buckets = rows.sparkSession, -(-rows.count() // rows_per_bucket)
+def write_clustered(
+    rows: DataFrame, path: str, key: str, rows_per_bucket: int = ROWS_PER_BUCKET, joined_on: Sequence[DataFrame] = ()
+) -> None:
+    """Store `rows` for reading by `key`. The bucket of a hot key is written by many tasks, as many files.
+
+    If the rows come from joins, give the inputs' join keys as one-column frames `joined_on`. The first is the column
+    that becomes `key`, from the input that has about as many rows as the result. The joins then run only once, and
+    unless one of those keys is hot, the buckets follow the last join's partitions, so its rows are not shuffled again.
+    """
+    spark, buckets = rows.sparkSession, -(-(joined_on[0] if joined_on else rows).count() // rows_per_bucket)
     if buckets <= 1:
         sorted_writer(rows, key).parquet(path, "overwrite")
         return
-    placed = rows.withColumn("_bucket", _bucket_of(key, buckets)).hint("rebalance", "_bucket")
+    if joined_on and not any(hot_values(*joined_on)):
+        # Spark partitions by the same hash, and leaves out a repartitioning that a join has done already.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets, hashing = -(-buckets // partitions) * partitions, "hash"
+        placed = rows.repartition(*joined_on[0].columns).withColumn("_bucket", _bucket_of(key, buckets, hashing))
+    else:
+        hashing = "xxhash64"
+        placed = rows.withColumn("_bucket", _bucket_of(key, buckets, hashing)).hint("rebalance", "_bucket")
     sorted_writer(placed, "_bucket", key).parquet(path, "overwrite", "_bucket")
     filled = {int(folder.rpartition("=")[2]) for folder in matching(spark, f"{path}/_bucket=*")}
     for bucket in set(range(buckets)) - filled:
         make_folder(spark, f"{path}/_bucket={bucket}")
     # Should a crash come before this, the folder is still right, and is merely read whole.
-    layout = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue()}
+    layout = {"key": key, "buckets": buckets, "hashing": hashing, "schema": rows.schema.jsonValue()}
     write_bytes(spark, f"{path}/{_LAYOUT}", json.dumps(layout).encode())
 
 
+def has_buckets(spark: SparkSession, path: str) -> bool:
+    """Whether `write_clustered` found the table in this folder large enough to partition."""
+    return exists(spark, f"{path}/{_LAYOUT}")
+
+
+def sift(rows: DataFrame, values: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may occur in `values`, and the others, whose key surely does not. Null matches null.
+
+    The sieve is a Bloom filter of bounded size, so `rows` are not shuffled, and an exact join needs only the first
+    part. More keys merely let more rows through.
+    """
+    kinds = [frame.schema[key].dataType for frame in (rows, values)]
+    if not (kinds == [StringType()] * 2 or all(isinstance(kind, IntegralType) for kind in kinds)):
+        return rows, rows.limit(0)
+    hashed = f"xxhash64(string({key}), 'sieve')"
+    word = F.expr(f"pmod({hashed}, {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40)))
+    sieve = F.broadcast(values.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 @dataclass(frozen=True)
 class Keys:
     """Distinct `values` of the text or integer column `name`, which are also `listed` if they are few. Null is one."""
@@ -84,18 +123,28 @@ class Keys:
         """The rows that have none of these keys."""
         return lookup(rows, self.values, self.name, "left_anti", match_nulls=True)
 
-    def read(self, *folders: str) -> DataFrame:
-        """The rows with these keys in one folder of `write_clustered`, or in any number of plain Parquet folders."""
+    def read(self, *folders: str, exact: bool = True) -> DataFrame:
+        """The rows with these keys in one folder of `write_clustered`, or in any number of plain Parquet folders.
+
+        Unless `exact`, other rows may come along. That saves a shuffle where a join on the key drops them anyway.
+        """
         spark, described = self.values.sparkSession, f"{folders[0]}/{_LAYOUT}"
         layout = json.loads(read_bytes(spark, described)) if len(folders) == 1 and exists(spark, described) else {}
         if layout.get("key") != self.name:
             return self.among(spark.read.parquet(*folders, recursiveFileLookup=True))
         # At most one number for each folder that a scan would have to list.
-        buckets = self.values.select(_bucket_of(self.name, layout["buckets"])).distinct().collect()
+        bucket = _bucket_of(self.name, layout["buckets"], layout.get("hashing", "xxhash64"))
+        buckets = self.values.select(bucket).distinct().collect()
         schema, paths = StructType.fromJson(layout["schema"]), [f"{folders[0]}/_bucket={at}" for (at,) in buckets]
-        return self.among(spark.read.schema(schema).parquet(*paths)) if paths else small_table(spark, [], schema)
+        if not paths:
+            return small_table(spark, [], schema)
+        rows = spark.read.schema(schema).parquet(*paths)
+        if self.listed is not None:
+            return self.among(rows)
+        candidates, _ = sift(rows, self.values, self.name)
+        return self.among(candidates) if exact else candidates
 
 
-def _bucket_of(key: str, buckets: int) -> Column:
+def _bucket_of(key: str, buckets: int, hashing: str) -> Column:
     # Hashed as text, so that integers of different widths agree.
-    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
+    return F.pmod(F.call_function(hashing, F.col(key).cast("string")), F.lit(buckets))

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField
 
 from ordermart.models.mart import Mart
 from ordermart.sources.schemas import SOURCES
@@ -45,6 +46,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that all stages of `job` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
+def made_up_orders(spark: SparkSession, count: int) -> Mart:
+    """Bronze tables of `count` rows each, in which every order has one line, one payment and one customer."""
+    ids = spark.range(0, count, numPartitions=4).selectExpr("md5(string(id)) AS text")
+
+    def column(field: StructField) -> str:
+        is_id = field.name.endswith("_id") and field.dataType.typeName() == "string"
+        value = "text" if field.name == "order_id" else f"md5(concat(text, '{field.name}'))" if is_id else "1"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return Mart.of(spark, {name: ids.selectExpr(*map(column, schema)) for name, schema in SOURCES.items()})
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
