@@ -11,8 +11,8 @@ from ordermart.models import gold
 from ordermart.models.mart import Mart, Source, open_mart
 from ordermart.models.orders import PAYMENT_TOLERANCE, order_balances
 from ordermart.models.silver import stg_order_items, stg_order_payments
-from ordermart.operators.joins import lookup, salted_lookup
-from ordermart.sources.clustered import Keys, write_clustered
+from ordermart.operators.joins import hot_values, lookup, salted_lookup
+from ordermart.sources.clustered import ROWS_PER_BUCKET, Keys, write_clustered
 from ordermart.sources.warehouse import Warehouse
 from ordermart.storage import bucketed, exists, make_folder, working_folder
 from ordermart.streaming.running import Pace, arriving, keep_adding, keep_current, run_batches
@@ -21,7 +21,12 @@ _DAILY_KEYS = ("order_purchase_date", "customer_region")
 
 
 def stream_fct_order(
-    spark: SparkSession, lines_folder: str, at_rest: Source, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    lines_folder: str,
+    at_rest: Source,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Append the fact rows of arriving order lines to `gold/streamed_fct_order`, and return that table.
 
@@ -31,19 +36,22 @@ def stream_fct_order(
     """
     mart, warehouse = open_mart(spark, at_rest), Warehouse.at(spark, target)
     lines = stg_order_items(arriving(spark, lines_folder, "raw_order_items", pace))
-    context = gold.order_context(mart["stg_orders"], mart["stg_customers"], mart["stg_order_payments"])
+    orders, customers = mart["stg_orders"], mart["stg_customers"]
+    joined_on = [orders.select("order_id"), customers.select("customer_id")]
+    join_context = gold.order_context if any(hot_values(*joined_on)) else gold.even_context
+    context = join_context(orders, customers, mart["stg_order_payments"])
     location = warehouse.location("streamed_fct_order", "gold")
     make_folder(spark, location)
     with working_folder(spark) as stored:
-        write_clustered(context, stored, "order_id")
+        write_clustered(context, stored, "order_id", rows_per_bucket, joined_on)
 
         def append(batch: DataFrame, batch_id: int) -> None:
             partition = (f"streamed_fct_order/batch_id={batch_id}", "gold")
             if exists(spark, warehouse.location(*partition)):
                 return
             with working_folder(spark) as work, warehouse.replacing_all([partition]) as (draft,):
-                own_context = Keys.of("order_id", [batch], work).read(stored)
-                gold.line_facts(batch, own_context, join=salted_lookup).write.parquet(draft)
+                own_context = Keys.of("order_id", [batch], work).read(stored, exact=False)
+                gold.line_facts(batch, own_context, join=salted_lookup).write.parquet(draft, compression="zstd")
 
         run_batches(warehouse, "streamed_fct_order", lines, append, pace)
     schema = gold.line_facts(lines, context).schema

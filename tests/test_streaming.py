@@ -15,7 +15,18 @@ from ordermart.streaming.files import stream_ingest_files
 from ordermart.streaming.headers import daily_defects, stream_order_state, stream_quality_monitor, stream_status_counts
 from ordermart.streaming.lines import stream_daily_revenue, stream_fct_order, stream_order_settlement
 from ordermart.streaming.running import Pace
-from tests.support import arrow_table, assert_matches_sql, at, forget_last_commit, land, records, rows_of, write_files
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    bytes_shuffled,
+    forget_last_commit,
+    land,
+    made_up_orders,
+    records,
+    rows_of,
+    write_files,
+)
 
 PACE = Pace(max_files_per_batch=1, state_partitions=2)
 
@@ -132,3 +143,15 @@ def test_the_stream_takes_the_same_drops_as_a_batch_load(spark, tmp_path):
         spark, write_files(tmp_path / "exports", files), str(tmp_path / "target"), manifest=MANIFEST[:1]
     )
     assert rows_of(loaded, "files_loaded", "rows_loaded") == [(2, 2)]
+
+
+def test_a_streamed_fact_shuffles_little_more_than_one_built_at_once(spark, as_if_large, tmp_path):
+    mart, landing, streamed = made_up_orders(spark, 20_000), str(tmp_path / "lines"), []
+    mart["raw_order_items"].write.parquet(landing)
+    at_once = bytes_shuffled(spark, mart["fct_order"].collect)
+
+    def stream():
+        streamed.append(stream_fct_order(spark, landing, mart, str(tmp_path / "target"), rows_per_bucket=2000))
+
+    assert bytes_shuffled(spark, stream) < 1.6 * at_once
+    assert rows_of(streamed[0]) == rows_of(mart["fct_order"])
