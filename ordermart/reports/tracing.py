@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import strip
 from ordermart.functions.money import total
+from ordermart.models.gold import fact_keys
 from ordermart.models.mart import Source, open_mart
 from ordermart.session import side_by_side, union_all
 from ordermart.sources.clustered import ROWS_PER_BUCKET, Keys, write_clustered
@@ -57,10 +58,11 @@ def store_for_tracing(spark: SparkSession, source: Source, target: str, rows_per
     mart, warehouse = open_mart(spark, source), Warehouse.at(spark, target)
     with warehouse.replacing_all([(table, _LAYER) for table in TRACED]) as drafts:
         folders = dict(zip(TRACED, drafts))
+        joined_on = {"fct_order": fact_keys(mart["stg_order_items"], mart["stg_orders"], mart["stg_customers"])}
 
         def store(table: str) -> None:
             keyed = mart[table].withColumn(_KEY, F.expr(strip("order_id")))
-            write_clustered(keyed, folders[table], _KEY, rows_per_bucket)
+            write_clustered(keyed, folders[table], _KEY, rows_per_bucket, joined_on.get(table, ()))
 
         side_by_side(spark, store, TRACED)
 

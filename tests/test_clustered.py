@@ -13,7 +13,7 @@ from ordermart.session import small_table
 from ordermart.sources.batches import KeyedLog, KeyedTable
 from ordermart.sources.clustered import LISTED_KEYS, Keys, write_clustered
 from ordermart.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, mart_of, ordered, records, rows_of
+from tests.support import assert_matches_sql, bytes_shuffled, made_up_orders, mart_of, ordered, records, rows_of
 
 
 def keys(spark, values, kind="long"):
@@ -85,3 +85,13 @@ def test_a_trace_finds_padded_blank_and_rejected_rows_unchanged(spark, tmp_path,
     assert rows_of(trace.rows["raw_order_items"], "order_id", "price") == [(" ", 1), ("o1", 5), ("o1\t", -2)]
     assert rows_of(trace.summary(), "order_id", "item_rows", "billed") == [("", 1, 2), ("o1", 2, 4), ("unknown", 0, 0)]
     assert main(["trace", "o1", "--target", str(tmp_path)]) == 0 and "-2.00" in capsys.readouterr().out
+
+
+def test_storing_for_tracing_shuffles_each_table_once_and_the_fact_only_to_join_it(spark, as_if_large, tmp_path):
+    mart = made_up_orders(spark, 20_000)
+    raw = [mart[f"raw_{name}"] for name in ("orders", "order_items", "order_payments", "order_reviews")]
+    needed = [mart["fct_order"], *(rows.repartition("order_id") for rows in raw)]
+    least = sum(bytes_shuffled(spark, rows.collect) for rows in needed)
+    assert bytes_shuffled(spark, lambda: store_for_tracing(spark, mart, str(tmp_path), 2000)) < 1.2 * least
+    summary = trace_orders(spark, str(tmp_path), mart["raw_orders"].where("order_id LIKE '0%'")).summary()
+    assert set(rows_of(summary, "header_rows", "item_rows", "fact_rows")) == {(1, 1, 1)}
