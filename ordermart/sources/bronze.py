@@ -10,7 +10,7 @@ from ordermart.session import side_by_side, small_table
 from ordermart.sources.exports import Entry, Manifest, loaded_rows
 from ordermart.sources.schemas import SOURCES
 from ordermart.sources.warehouse import Warehouse
-from ordermart.storage import absolute, exists, matching
+from ordermart.storage import absolute, exists, listing_in_bulk, matching
 
 
 def bronze_path(spark: SparkSession, folder: str, table: str) -> str:
@@ -22,7 +22,8 @@ def bronze_path(spark: SparkSession, folder: str, table: str) -> str:
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table's declared columns, over all loaded drops."""
     schema = SOURCES[table]
-    return spark.read.schema(schema).parquet(bronze_path(spark, folder, table)).selectExpr(*schema.names)
+    with listing_in_bulk(spark):
+        return spark.read.schema(schema).parquet(bronze_path(spark, folder, table)).selectExpr(*schema.names)
 
 
 def declare_source(warehouse: Warehouse, folder: str, table: str) -> None:

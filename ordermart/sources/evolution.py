@@ -20,7 +20,7 @@ from ordermart.functions.cleaning import literal
 from ordermart.models.mart import Mart
 from ordermart.session import side_by_side, small_table, union_all
 from ordermart.sources.bronze import with_drop_id, write_files
-from ordermart.sources.csv import CsvFiles, converted
+from ordermart.sources.csv import CsvFiles, converted, listed_texts
 from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Entry, Manifest, drop_id, file_names, judge, read_files
 from ordermart.sources.inference import KIND_OF_VALUE, TYPE_OF_KINDS, TYPES
 from ordermart.sources.schemas import BRONZE
@@ -163,7 +163,8 @@ def _kinds_seen(columns: DataFrame, records: DataFrame, manifest: Manifest) -> D
     ]
     schema = "file_name string, slot int, table_name string, column_name string"
     slots = small_table(columns.sparkSession, places, schema)
-    values = records.where("defect IS NULL").selectExpr("drop_id", "file_name", "posexplode(texts) AS (slot, value)")
+    fields = F.posexplode(listed_texts(records)).alias("slot", "value")
+    values = records.where("defect IS NULL").select("drop_id", "file_name", fields)
     seen = values.groupBy("drop_id", "file_name", "slot").agg(F.bit_or(F.expr(KIND_OF_VALUE)).alias("kinds"))
     named = seen.join(slots, ["file_name", "slot"]).drop("file_name", "slot")
     return columns.join(named, ["drop_id", *_COLUMN], "left").fillna({"kinds": 0})

@@ -17,7 +17,7 @@ from ordermart.session import small_table
 from ordermart.sources.csv import EXTRA_FIELD, CsvFiles, Layout, good_rows, scan_lines, typed_texts
 from ordermart.sources.inference import column_types
 from ordermart.sources.schemas import BRONZE
-from ordermart.storage import absolute, exists, matching, materialize
+from ordermart.storage import absolute, exists, listing_in_bulk, matching, materialize
 
 MAX_BAD_RECORDS = 1
 DROP_NAME = r"-?[0-9]+"
@@ -71,7 +71,8 @@ def read_files(spark: SparkSession, folder: str, names: str, within: str | None
 
 
 def _scan(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    return scan_lines(spark.read, list(list_drops(spark, folder)) or folder, names)
+    with listing_in_bulk(spark):
+        return scan_lines(spark.read, list(list_drops(spark, folder)) or folder, names)
 
 
 def table_rows(files: CsvFiles, entry: Entry, only_short: bool = False) -> DataFrame:
