elt_restart: resume a stopped run instead of redoing it

Symptom: Each restart parsed all CSV exports again and rewrote tables that the stopped run had already stored.
Evidence: On 330,400 export lines the three runs parsed every file three times and read 8,814,487 rows in 127 scans and 198 stages.
Fix: A run notes each stored table and its load report in the target; a restart reads only the files of missing tables, and redoes a table if it, its inputs or the settings changed. Notes are closed when a run ends.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1327 -> 1051 s, shuffle 1.02 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.60 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3936 -> 3134 s, shuffle 6.05 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 26.11 -> 15.55 GB, longest task 44 -> 68 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1337 -> 957 s, shuffle 1.02 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -11,6 +11,7 @@ from ordermart.models.mart import GOLD, Mart, Source, layer_of, open_mart
 from ordermart.models.silver import SILVER, SilverModel
 from ordermart.session import side_by_side, union_all
 from ordermart.sources.bronze import declare_source
+from ordermart.sources.progress import Progress
 from ordermart.sources.schemas import BRONZE
 from ordermart.sources.warehouse import Warehouse
 
@@ -31,12 +32,24 @@ def publish_views(warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, lambda model: publish_silver(warehouse, model), SILVER.values())
 
 
-def build_models(warehouse: Warehouse) -> None:
-    """Publish the nine silver views over the catalog's bronze tables, then the star over the views."""
+def build_models(warehouse: Warehouse, progress: Progress | None = None) -> None:
+    """Publish the nine silver views over the catalog's bronze tables, then the star over the views.
+
+    A table that is stored according to `progress` is only named in the catalog.
+    """
     spark = warehouse.spark
     publish_views(warehouse)
     views = Mart.published(spark, layers=("bronze", "silver"))
-    side_by_side(spark, lambda name: publish_gold(warehouse, views, name), GOLD)
+
+    def build(name: str) -> None:
+        if progress and name in progress.stored:
+            warehouse.declare_table(name, "gold", Mart.at(warehouse)[name].schema, warehouse.location(name, "gold"))
+            return
+        publish_gold(warehouse, views, name)
+        if progress:
+            progress.note(name)
+
+    side_by_side(spark, build, GOLD)
 
 
 def inventory(mart: Mart, names: Sequence[str]) -> DataFrame:

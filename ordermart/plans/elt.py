@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.models.mart import Mart
+from ordermart.models.mart import GOLD, Mart
 from ordermart.plans.build import build_models
 from ordermart.quality.checks import all_passed, evaluate
 from ordermart.quality.observed import WriteMetrics
 from ordermart.quality.suite import STANDARD_CHECKS
-from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest
+from ordermart.sources.exports import MANIFEST, MAX_BAD_RECORDS, Manifest, list_drops
 from ordermart.sources.loader import load_declared
+from ordermart.sources.progress import Progress, close_progress
+from ordermart.sources.schemas import BRONZE
 from ordermart.sources.warehouse import BeforeWrite, Warehouse
 
 
@@ -41,13 +43,20 @@ def run_elt(
 
     Failed files and failing assertions are reported and block nothing. Any other error reaches the caller. Every step
     replaces its own earlier output, so the way to recover from a stopped run is to start it again on the same target.
+    The tables that it had stored then stay, unless they or their inputs have changed since, and count as written.
 
     Rows are counted, and the fact's row checks evaluated, by the writes themselves.
     """
     metrics = WriteMetrics(STANDARD_CHECKS)
     warehouse = Warehouse.at(spark, target, before_write, metrics)
-    load_report = load_declared(warehouse, exports, manifest, max_bad_records)
-    build_models(warehouse)
+    tables, settings = [entry.table for entry in manifest], (*manifest, max_bad_records)
+    loading = Progress(warehouse, "bronze", tables, list_drops(spark, exports), metrics.rows_written_to, settings)
+    load_report = load_declared(warehouse, exports, manifest, max_bad_records, loading)
+    bronze = [warehouse.location(name, "bronze") for name in BRONZE]
+    building = Progress(warehouse, "gold", GOLD, bronze, metrics.rows_written_to)
+    build_models(warehouse, building)
     mart = Mart.at(warehouse)
     report = warehouse.publish_table(evaluate(mart, STANDARD_CHECKS, metrics.failures()), "quality_report", "quality")
-    return EltRun(mart, load_report, report, {entry.table: 0 for entry in manifest} | metrics.rows_written())
+    close_progress(warehouse)
+    rows_written = dict.fromkeys(tables, 0) | loading.stored | building.stored | metrics.rows_written()
+    return EltRun(mart, load_report, report, rows_written)

@@ -28,6 +28,10 @@ class WriteMetrics:
     def rows_written(self) -> dict[str, int]:
         return {table: observation.get["rows"] for table, observation in self._observations.items()}
 
+    def rows_written_to(self, table: str) -> int:
+        """The rows of one table, or 0 if it was not written. Other tables' writes may still be running."""
+        return self._observations[table].get["rows"] if table in self._observations else 0
+
     def failures(self) -> dict[Check, int]:
         """The failing rows of every row check whose model was written."""
         measured = (pair for observation in self._observations.values() for pair in observation.get.items())

@@ -4,6 +4,8 @@ Every file is vetted before anything is written, so a file over its bad-record b
 tables are partitioned by `drop_id`, which makes a load replace its own earlier attempt and nothing else.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from ordermart.sources.exports import (
     MAX_BAD_RECORDS,
     Entry,
     Manifest,
+    bind_records,
     bound_rows,
     file_names,
     judge,
@@ -26,6 +29,7 @@ from ordermart.sources.exports import (
     vet,
 )
 from ordermart.sources.inference import infer_schema
+from ordermart.sources.progress import Progress
 from ordermart.sources.warehouse import BeforeWrite, Warehouse
 from ordermart.storage import exists, matching, materialize, working_folder
 
@@ -102,31 +106,58 @@ def ingest_bronze(
     return load(Warehouse.at(spark, target, before_write), folder, manifest, max_bad_records)
 
 
-def load_declared(warehouse: Warehouse, folder: str, manifest: Manifest, max_bad_records: int) -> DataFrame:
-    """`ingest_bronze` in the manifest's columns and types."""
+def load_declared(
+    warehouse: Warehouse, folder: str, manifest: Manifest, max_bad_records: int, progress: Progress | None = None
+) -> DataFrame:
+    """`ingest_bronze` in the manifest's columns and types. With `progress`, a stopped load goes on where it was."""
     if exists(warehouse.spark, warehouse.location("column_history", "bronze")):
         raise ValueError(f"{warehouse.root} holds tables of detected types under {TEXT_LAYER}; keep detecting them")
+    if progress and (report := progress.kept_report()) is not None:
+        return _resume_load(warehouse, folder, manifest, report, progress)
     with working_folder(warehouse.spark) as work:
         files = read_files(warehouse.spark, folder, file_names(manifest), work)
         records, report = judge(folder, files, manifest, max_bad_records, work)
-        store_files(warehouse, records, manifest, report.where("status = 'loaded'"))
+        if progress:
+            progress.keep_report(report)
+        store_files(warehouse, records, manifest, report.where("status = 'loaded'"), progress)
         return warehouse.publish_table(report, "load_report", "bronze")
 
 
+def _resume_load(
+    warehouse: Warehouse, folder: str, manifest: Manifest, report: DataFrame, progress: Progress
+) -> DataFrame:
+    """The `report` has every file's fate already, so only the files of the tables that are not yet stored are read."""
+    stored = [entry for entry in manifest if entry.table in progress.stored]
+    side_by_side(warehouse.spark, partial(_declare, warehouse), stored)
+    if missing := [entry for entry in manifest if entry not in stored]:
+        with working_folder(warehouse.spark) as work:
+            records = bind_records(read_files(warehouse.spark, folder, file_names(missing), work), manifest, work)
+            store_files(warehouse, records, missing, report.where("status = 'loaded'"), progress)
+    return warehouse.publish_table(report, "load_report", "bronze")
+
+
 def all_loaded(report: DataFrame) -> bool:
     """Whether no file of a load report failed. An absent file is not a failure."""
     return report.where("status = 'failed'").isEmpty()
 
 
-def store_files(warehouse: Warehouse, records: DataFrame, manifest: Manifest, loaded: DataFrame) -> None:
-    """`write_files` into bronze, naming each table in the catalog as soon as it is written."""
+def store_files(
+    warehouse: Warehouse, records: DataFrame, manifest: Manifest, loaded: DataFrame, progress: Progress | None = None
+) -> None:
+    """`write_files` into bronze, naming each table in the catalog, and in any `progress`, as soon as it is written."""
 
     def declare(entry: Entry) -> None:
-        declare_loaded(warehouse, entry.table, entry.layout.schema, warehouse.location(entry.table, "bronze"))
+        _declare(warehouse, entry)
+        if progress:
+            progress.note(entry.table)
 
     write_files(warehouse, records, manifest, loaded, "bronze", declare)
 
 
+def _declare(warehouse: Warehouse, entry: Entry) -> None:
+    declare_loaded(warehouse, entry.table, entry.layout.schema, warehouse.location(entry.table, "bronze"))
+
+
 def load_detected(spark: SparkSession, folder: str, table: str, target: str | None = None) -> DataFrame:
     """Load one table's file from every drop with detected types, under the bad-record budget, and return the table."""
     ingest_bronze(spark, folder, target, [entry for entry in MANIFEST if entry.table == table], detect_types=True)

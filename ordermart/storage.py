@@ -32,6 +32,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def file_stamps(spark: SparkSession, folder: str) -> list[tuple[str, int, int]] | None:
+    """The path, size and modification time of every file under a folder, sorted, or None if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return None
+    stamps, unlisted = [], [location]
+    while unlisted:
+        for status in system.listStatus(unlisted.pop()):
+            if status.isDirectory():
+                unlisted.append(status.getPath())
+            else:
+                stamps.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(stamps)
+
+
 @contextmanager
 def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark lists many folders with a task per core, unless the session sets a number of its own.
