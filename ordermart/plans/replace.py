@@ -1,5 +1,9 @@
 """Replacing all tables of a warehouse that is in use, as one job that takes effect whole or not at all."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.mart import GOLD, Mart, Source, open_mart
@@ -10,15 +14,37 @@ from ordermart.sources.warehouse import Table, Warehouse, WhileWriting
 from ordermart.storage import working_folder
 
 
+@dataclass(frozen=True)
+class PreparedExports:
+    """The tables that some exports come to, not yet written. The files have been parsed and vetted."""
+
+    tables: Sequence[Table]
+
+
 def import_bronze(spark: SparkSession, source: Source, target: str) -> None:
     """Make a copy of nine existing bronze tables the target's bronze, replacing all of its own or none."""
     mart = open_mart(spark, source)
     Warehouse.at(spark, target).publish_tables([Table(mart[name], name, "bronze") for name in BRONZE])
 
 
+@contextmanager
+def prepare_exports(
+    spark: SparkSession, exports: str, manifest: Manifest = MANIFEST, max_bad_records: int = MAX_BAD_RECORDS
+) -> Iterator[PreparedExports]:
+    """Read an export folder once, as it is now, for any number of attempts at `replace_warehouse` within the block."""
+    with working_folder(spark) as work:
+        files = read_files(spark, exports, file_names(manifest), work)
+        records, report = judge(exports, files, manifest, max_bad_records, work)
+        loaded = {entry.table: loaded_rows(records, entry, report.where("status = 'loaded'")) for entry in manifest}
+        mart = Mart.of(spark, loaded)
+        bronze = [Table(mart[name], name, "bronze", ["drop_id"] if name in loaded else []) for name in BRONZE]
+        gold = [Table(mart[name], name, "gold", cluster_by=CLUSTERING.get(name, ())) for name in GOLD]
+        yield PreparedExports([*bronze, *gold, Table(report, "load_report", "bronze")])
+
+
 def replace_warehouse(
     spark: SparkSession,
-    exports: str,
+    exports: str | PreparedExports,
     target: str | None = None,
     manifest: Manifest = MANIFEST,
     max_bad_records: int = MAX_BAD_RECORDS,
@@ -30,16 +56,15 @@ def replace_warehouse(
     tables and the load report are all written beside the live ones, and swapped in only once the last is complete. If
     any write fails, its error is raised, every table and silver view still shows its old rows, and the job can simply
     be run again. `while_writing` sees each table's rows on their way to disk, and can add a condition that stops it.
+
+    `exports` is a folder, or for a caller that retries the result of `prepare_exports`, which then takes the manifest
+    and the budget.
     """
     warehouse = Warehouse.at(spark, target, while_writing=while_writing)
     warehouse.recover()
-    with working_folder(spark) as work:
-        files = read_files(spark, exports, file_names(manifest), work)
-        records, report = judge(exports, files, manifest, max_bad_records, work)
-        loaded = {entry.table: loaded_rows(records, entry, report.where("status = 'loaded'")) for entry in manifest}
-        mart = Mart.of(spark, loaded)
-        bronze = [Table(mart[name], name, "bronze", ["drop_id"] if name in loaded else []) for name in BRONZE]
-        gold = [Table(mart[name], name, "gold", cluster_by=CLUSTERING.get(name, ())) for name in GOLD]
-        warehouse.publish_tables([*bronze, *gold, Table(report, "load_report", "bronze")])
+    with ExitStack() as scratch:
+        if not isinstance(exports, PreparedExports):
+            exports = scratch.enter_context(prepare_exports(spark, exports, manifest, max_bad_records))
+        warehouse.publish_tables(exports.tables)
     publish_views(warehouse)
     return inventory(Mart.at(warehouse), [*BRONZE, *GOLD])

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermart import storage
 from ordermart.cli import main
-from ordermart.models.mart import GOLD, Mart
+from ordermart.models.mart import GOLD, Mart, layer_of
 from ordermart.models.silver import SILVER
 from ordermart.plans.build import build_warehouse, inventory
 from ordermart.plans.elt import run_elt
-from ordermart.plans.replace import import_bronze, replace_warehouse
+from ordermart.plans.replace import import_bronze, prepare_exports, replace_warehouse
 from ordermart.plans.withdraw import withdraw_drops
 from ordermart.sources import swaps
 from ordermart.sources.schemas import BRONZE
@@ -58,6 +58,32 @@ def test_one_failing_write_leaves_all_tables_old_and_the_retry_makes_all_new(spa
     assert (counts["stg_orders"], counts["stg_geolocation"]) == (6, 0)
 
 
+def test_a_retry_from_prepared_exports_does_not_read_the_files_again(spark, tmp_path):
+    odd = {
+        "3/orders.csv": "order_id,customer_id\n,c1\nno_customer\n,c1\n",
+        "3/order_payments.csv": "",
+        "3/sellers.csv": "seller_id\ns,too many\nt,too many\nu\n",
+    }
+    exports, target = write_files(tmp_path / "exports", DROPS | odd), str(tmp_path / "warehouse")
+    names = [*(f"{layer_of(name)}.{name}" for name in (*BRONZE, *GOLD)), "bronze.load_report"]
+    replace_warehouse(spark, exports, str(tmp_path / "at_once"))
+    expected = [rows_of(spark.table(name)) for name in names]
+
+    def refused(table, rows):
+        return rows.where(F.raise_error("made-up failure").isNull())
+
+    with prepare_exports(spark, exports) as prepared:
+        write_files(Path(exports), dict.fromkeys(DROPS | odd, ""))
+        with pytest.raises(Exception, match="made-up failure"):
+            replace_warehouse(spark, prepared, target, while_writing=refused)
+        replace_warehouse(spark, prepared, target)
+        scratch_files = prepared.tables[0].rows.inputFiles()
+    assert [rows_of(spark.table(name)) for name in names] == expected
+    assert all(target in path for name in names for path in spark.table(name).inputFiles())
+    assert [spark.table(f"bronze.{name}").count() for name in ("raw_orders", "raw_sellers")] == [9, 0]
+    assert scratch_files and not any(storage.exists(spark, path) for path in scratch_files)
+
+
 def test_a_swap_that_fails_half_way_is_undone(spark, tmp_path, monkeypatch):
     warehouse, move = Warehouse.at(spark, str(tmp_path)), storage.move
 
