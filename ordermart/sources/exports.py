@@ -101,9 +101,12 @@ def bound_rows(records: DataFrame, entry: Entry) -> DataFrame:
 
 
 def loaded_rows(records: DataFrame, entry: Entry, loaded: DataFrame) -> DataFrame:
-    """The `bound_rows` of those files that `loaded` names by `drop_id` and `table_name`."""
-    drops = loaded.where(F.col("table_name") == entry.table).select("drop_id")
-    return bound_rows(records, entry).join(drops, "drop_id", "left_semi")
+    """The `bound_rows` of those files that `loaded` names by `drop_id` and `table_name`.
+
+    The ids, one for each listed folder, become a filter. A join would read `loaded` again for every use of the rows.
+    """
+    drops = loaded.where(F.col("table_name") == entry.table).select("drop_id").collect()
+    return bound_rows(records, entry).where(F.col("drop_id").isin([drop for (drop,) in drops]))
 
 
 def record_counts(judged: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -59,6 +60,19 @@ def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that all stages of `job` read from files."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def made_up_orders(spark: SparkSession, count: int) -> Mart:
     """Bronze tables of `count` rows each, in which every order has one line, one payment and one customer."""
     ids = spark.range(0, count, numPartitions=4).selectExpr("md5(string(id)) AS text")

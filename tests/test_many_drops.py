@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from ordermart.session import small_table
 from ordermart.sources.bronze import read_bronze
 from ordermart.sources.csv import Layout, listed_texts
-from ordermart.sources.exports import MANIFEST, Entry, bind_records, bound_rows, file_names, read_files
-from ordermart.storage import listing_in_bulk
-from tests.support import rows_of, settings, write_files
+from ordermart.sources.exports import MANIFEST, Entry, bind_records, bound_rows, file_names, loaded_rows, read_files
+from ordermart.storage import listing_in_bulk, materialize
+from tests.support import rows_of, rows_scanned, settings, write_files
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -70,6 +71,18 @@ def test_a_job_reads_only_the_bound_fields_that_it_uses(spark, tmp_path):
     assert rows_of(tokens) == [("c1",)]
 
 
+def test_using_loaded_rows_does_not_read_the_list_of_loaded_files_again(spark, tmp_path):
+    files = {f"{drop}/orders.csv": "order_id,customer_id\no1,c1\no1,c1\n,c2\n" for drop in (-1, 2, 2**40)}
+    exports = write_files(tmp_path / "exports", files | {"2/order_items.csv": "order_id\no1\n"})
+    records = bind_records(read_files(spark, exports, file_names(MANIFEST)), MANIFEST, str(tmp_path / "work"))
+    named = [*((drop, "raw_orders") for drop in (-1, -1, None, 5, 2**40)), (2, None)]
+    loaded = materialize(small_table(spark, named, "drop_id long, table_name string"))
+    orders, lines = (loaded_rows(records, entry, loaded) for entry in MANIFEST[:2])
+    assert rows_of(orders, "drop_id", "order_id") == [(drop, key) for drop in (-1, 2**40) for key in ("o1", "o1", None)]
+    assert rows_of(lines) == []
+    assert rows_scanned(spark, orders.collect) <= bound_rows(records, MANIFEST[0]).count()
+
+
 def test_wide_and_narrow_files_are_bound_together(spark, tmp_path):
     names, values = [f"c{at}" for at in range(30)], [None if at in (3, 20) else at for at in range(30)]
     lines = (",".join("" if value is None else str(value) for value in reversed(row)) for row in (names, values))
