@@ -224,7 +224,12 @@ def line_facts(
 
 
 def fct_order(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, payments: DataFrame, day_count: DayCount = "elapsed"
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    day_count: DayCount = "elapsed",
+    hot: list[list] | None = None,
 ) -> DataFrame:
     """One row per order line, with money and delivery metrics.
 
@@ -232,8 +237,9 @@ def fct_order(
 
     A sketch of the keys chooses between two plans with the same result. Usually headers, payments and lines meet in one
     partitioning by order. A hot order, or a token repeated so often that it makes one, takes joins that can be split.
+    A caller that has the `hot_values` of the `fact_keys` already passes them as `hot`, which saves their scans.
     """
-    hot = hot_values(*fact_keys(items, orders, customers))
+    hot = hot_values(*fact_keys(items, orders, customers)) if hot is None else hot
     if any(hot):
         join = partial(salted_lookup, hot=hot[0])
         return line_facts(items, order_context(orders, customers, payments), day_count=day_count, join=join)

@@ -1,11 +1,13 @@
 """One handle on every table and model, whether it is stored or has to be derived."""
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models import gold
 from ordermart.models.silver import SILVER, stg_order_updates
+from ordermart.operators.joins import hot_values
 from ordermart.session import small_table
 from ordermart.sources.bronze import read_bronze
 from ordermart.sources.schemas import SOURCES
@@ -17,7 +19,11 @@ GOLD: dict[str, Callable[["Mart"], DataFrame]] = {
     "dim_products": lambda mart: gold.dim_products(mart["stg_products"], mart["stg_product_category"]),
     "dim_date": lambda mart: gold.dim_date(mart.spark),
     "fct_order": lambda mart: gold.fct_order(
-        mart["stg_order_items"], mart["stg_orders"], mart["stg_customers"], mart["stg_order_payments"]
+        mart["stg_order_items"],
+        mart["stg_orders"],
+        mart["stg_customers"],
+        mart["stg_order_payments"],
+        hot=mart.hot_fact_keys,
     ),
 }
 _OPTIONAL: dict[str, Callable[["Mart"], DataFrame]] = {
@@ -80,6 +86,11 @@ class Mart:
         """This mart with some models replaced, such as `fct_order` by one that is kept current batch by batch."""
         return Mart(self.spark, lambda name: frames[name] if name in frames else self._stored(name))
 
+    @cached_property
+    def hot_fact_keys(self) -> list[list]:
+        """The hot join keys of the fact, sketched on first use unless set. They choose its plan, never its rows."""
+        return hot_values(*gold.fact_keys(self["stg_order_items"], self["stg_orders"], self["stg_customers"]))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             stored = self._stored(name)

@@ -26,6 +26,8 @@ def fact_diff(spark: SparkSession, source: Source, target: str | None = None) ->
     newest = newest_updates(mart["stg_order_updates"]).select(*mart["stg_orders"].columns)
     untouched = lookup(mart["stg_orders"], newest.select("order_id"), "order_id", "left_anti")
     updated = mart.using(stg_orders=untouched.union(newest))
+    # An update leaves its order a single header and changes no line or customer, so it makes no key hot.
+    updated.hot_fact_keys = mart.hot_fact_keys
     builds = {"fct_order_old": mart["fct_order"], "fct_order_new": GOLD["fct_order"](updated)}
     warehouse.publish_tables([Table(rows, name, "comparison") for name, rows in builds.items()])
     return compare_tables(spark, *(warehouse.location(name, "comparison") for name in builds), ["order_item_pk"])

@@ -2,16 +2,21 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermart.cli import main
 from ordermart.definitions import definition
+from ordermart.incremental.orders import newest_updates
+from ordermart.models import gold
 from ordermart.models.gold import FACT_COLUMNS
+from ordermart.models.mart import Mart
 from ordermart.operators.differences import difference_totals, differences_by_key
 from ordermart.quality.comparisons import compare_tables, fact_diff
 from ordermart.session import small_table
-from tests.support import assert_matches_sql, ordered, rows_of
+from tests.support import arrow_table, assert_matches_sql, mart_of, ordered, records, rows_of, rows_scanned
 
 
 def plain_differences(old: list[tuple], new: list[tuple], names: list[str], width: int) -> list[tuple]:
@@ -63,3 +68,31 @@ def test_the_fact_before_and_after_the_updates(spark, awkward, awkward_sql, tmp_
     old, new = (spark.table(f"comparison.fct_order_{build}") for build in ("old", "new"))
     assert_matches_sql(old, awkward_sql, definition("fct_order"))
     assert found and found == plain_differences(rows_of(old), rows_of(new), FACT_COLUMNS, 1)
+
+
+def test_the_join_keys_are_sketched_once_for_both_builds(spark, tmp_path):
+    lines = records("order_id order_item_id price freight_value", *((f"o{n}", 1, "1", "0") for n in range(1000)))
+    pq.write_table(arrow_table("raw_order_items", lines), tmp_path / "lines.parquet")
+    mart = mart_of(
+        spark,
+        raw_orders=records("order_id customer_id", ("o1", "c"), ("o1", "c"), (None, "c")),
+        raw_customers=records("customer_id customer_unique_id", ("c", "ana")),
+        raw_order_updates=records("update_id order_id customer_id", (1, "o1", "c"), (2, "o2", "c"), (3, None, "c")),
+    ).using(raw_order_items=spark.read.parquet(f"{tmp_path}/lines.parquet"))
+    found = []
+    scanned = rows_scanned(spark, lambda: found.extend(rows_of(fact_diff(spark, mart).drop("order_item_pk"))))
+    assert found == [("added", 0, 1, 0, 1, None), ("changed", 2, 1, 1, 0, "")]
+    # The sketch, and each build's own scan.
+    assert scanned // len(lines) == 3
+
+
+def test_both_builds_spread_a_hot_order_and_keep_odd_rows(spark, awkward):
+    with patch.object(gold, "salted_lookup", wraps=gold.salted_lookup) as salted:
+        fact_diff(spark, awkward)
+    old, new = (call.kwargs["hot"] for call in salted.call_args_list)
+    assert old == new != []
+
+    mart = Mart.over(spark, awkward)
+    newest = newest_updates(mart["stg_order_updates"]).select(*mart["stg_orders"].columns)
+    sketched_anew = mart.using(stg_orders=mart["stg_orders"].join(newest, "order_id", "left_anti").union(newest))
+    assert rows_of(spark.table("comparison.fct_order_new")) == rows_of(sketched_anew["fct_order"])
