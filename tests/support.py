@@ -70,7 +70,9 @@ def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets its skipped stages first, and those read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 def made_up_orders(spark: SparkSession, count: int) -> Mart:
